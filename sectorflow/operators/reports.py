@@ -1,0 +1,136 @@
+"""Sector-by-date reports: long matrices for dashboards, and wide grids for people."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sectorflow.functions.dates import SLASHED
+from sectorflow.functions.expressions import array_of, named, one_of
+from sectorflow.functions.numbers import finite
+from sectorflow.operators.groups import first_rows
+from sectorflow.operators.logs import KEY
+from sectorflow.operators.momentum import RATIOS
+from sectorflow.operators.sector_names import conform_to_sectors
+
+REPORT_DATES = 120
+REFRESH_DATES = 20
+MEAN_RETURN = "mean_band_return"
+CELL_COLUMNS = ["book_id", "metric", "sector", "trade_date", "cell_value"]
+
+# The blocks of the two reports from top to bottom, with their titles, and the header of the label column.
+RANKING_BLOCKS = {"return_pct": "業種別 時価総額加重平均騰落率", "return_rank": "業種別 騰落率ランキング"}
+FLOW_BLOCKS = {
+    "ratio_5_20": "業種別 売買代金5日平均/20日平均比率",
+    "ratio_3_10": "業種別 売買代金3日平均/10日平均比率",
+}
+LABEL_HEADER = "業種"
+BLANK_ROWS = 3
+
+
+def with_official_rank(cells: DataFrame, sectors: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Set ``return_rank`` among the official sectors that have a return; ties give 1, 1, 3."""
+    ranked = f"if({one_of('sector', sectors)}, return_pct, NULL)"
+    rank = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ranked} DESC NULLS LAST)"
+    return cells.withColumn("return_rank", F.expr(f"if({ranked} IS NULL, NULL, double({rank}))"))
+
+
+def _one_per_key(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    values = (F.max(finite(metric)).alias(metric) for metric in metrics)
+    return lines.groupBy(*KEY).agg(*named(is_repeated="count(1) > 1"), *values)
+
+
+def _per_book(cells: DataFrame, sectors: Sequence[str], metrics: Sequence[str], dates: int) -> DataFrame:
+    slot = f"int(array_position({array_of(sectors)}, sector))"
+    entry = f"if(slot > 0, struct(slot, array({', '.join(metrics)})), NULL)"
+    return (
+        cells.withColumn("slot", F.expr(slot))
+        .groupBy("book_id", "trade_date")
+        .agg(*named(repeated="count_if(is_repeated)", slots=f"map_from_entries(collect_list({entry}))"))
+        .withColumn("age", F.expr("row_number() OVER (PARTITION BY book_id ORDER BY trade_date DESC)"))
+        .groupBy("book_id")
+        .agg(
+            *named(
+                repeated_keys="sum(repeated)",
+                days=f"collect_list(if(age <= {dates}, struct(trade_date, slots), NULL))",
+            )
+        )
+        .withColumn("days", F.expr("array_sort(days, (a, b) -> datediff(a.trade_date, b.trade_date))"))
+    )
+
+
+def ranking_matrices(totals: DataFrame, sectors: Sequence[str], dates: int = REPORT_DATES) -> DataFrame:
+    """One row per book: the returns and ranks of its latest ``days``, and its number of ``repeated_keys``.
+
+    A row holds at most ``dates`` times the official sectors values, however long the book's log is.
+    """
+    cells = with_official_rank(_one_per_key(totals, ["return_pct"]), sectors, ["book_id", "trade_date"])
+    return _per_book(cells, sectors, list(RANKING_BLOCKS), dates)
+
+
+def flow_matrices(lines: DataFrame, sectors: Sequence[str], dates: int = REPORT_DATES) -> DataFrame:
+    """As ``ranking_matrices``, for the two turnover ratios."""
+    return _per_book(_one_per_key(lines, list(FLOW_BLOCKS)), sectors, list(FLOW_BLOCKS), dates)
+
+
+def refused_books(matrices: DataFrame) -> DataFrame:
+    """The books that get no report, because two lines compete for one cell."""
+    return matrices.where("repeated_keys > 0").select("book_id", "repeated_keys")
+
+
+def grid_rows(matrices: DataFrame, sectors: Sequence[str], blocks: Mapping[str, str]) -> DataFrame:
+    """Each book's report as a wide grid: one record per sheet row, with its ``cells`` from left to right.
+
+    A block is a title row, a header row and a row per sector. A cell has a ``text``, a ``value`` or neither.
+    """
+    height = 2 + len(sectors) + BLANK_ROWS
+    labels = [label for title in blocks.values() for label in (title, LABEL_HEADER, *sectors, *[None] * BLANK_ROWS)]
+    text = f"if(slot = 0, date_format(day.trade_date, '{SLASHED}'), NULL)"
+    value = "try_element_at(day.slots, slot)[block]"
+    label_cell = "struct(label AS text, double(NULL) AS value)"
+    date_cells = f"transform(days, day -> named_struct('text', {text}, 'value', {value}))"
+    return (
+        matrices.where("repeated_keys = 0")
+        .selectExpr("*", f"posexplode({array_of(labels[:-BLANK_ROWS])}) AS (above, label)")
+        .select("*", *named(block=f"int(above div {height})", slot=f"above % {height} - 1"))
+        .select("book_id", *named(row_no="above + 1", cells=f"concat(array({label_cell}), {date_cells})"))
+    )
+
+
+def grid_cells(rows: DataFrame) -> DataFrame:
+    """A wide grid with one row per cell, blanks included."""
+    return rows.selectExpr("book_id", "row_no", "posexplode(cells) AS (before, cell)").select(
+        "book_id", "row_no", *named(col_no="before + 1", cell_text="cell.text", cell_value="cell.value")
+    )
+
+
+def latest_dates(lines: DataFrame, count: int = REFRESH_DATES) -> DataFrame:
+    """Each book's latest distinct dates."""
+    dates = lines.select("book_id", "trade_date").distinct()
+    return first_rows(dates, ["book_id"], "trade_date DESC", count).drop("place")
+
+
+def as_cells(matrix: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """One row per key and metric, as ``metric`` and ``cell_value``. Blank cells stay."""
+    return matrix.unpivot(list(keys), list(metrics), "metric", "cell_value")
+
+
+def mean_return_cells(lines: DataFrame, dates: DataFrame, sectors: Sequence[str]) -> DataFrame:
+    """For each date and official sector, the plain mean of ``return_pct`` over its bands and its total."""
+    means = lines.groupBy(*KEY).agg(F.avg("return_pct").alias(MEAN_RETURN))
+    return as_cells(conform_to_sectors(means, dates, sectors), KEY, [MEAN_RETURN])
+
+
+def ratio_cells(lines: DataFrame, dates: DataFrame, sectors: Sequence[str]) -> DataFrame:
+    """For each date and official sector, the ratios of its lowest line on the sheet that has both."""
+    both = " AND ".join(f"{ratio} IS NOT NULL" for ratio in RATIOS)
+    chosen = {ratio: f"max_by({ratio}, if({both}, line_id, NULL))" for ratio in RATIOS}
+    ratios = lines.groupBy(*KEY).agg(*named(**chosen))
+    return as_cells(conform_to_sectors(ratios, dates, sectors), KEY, list(RATIOS))
+
+
+def patch_report(report: DataFrame, cells: DataFrame, dates: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The report with all its cells of ``metrics`` on ``dates`` replaced by the new ones."""
+    replaced = dates.select("*", *named(metric=f"explode({array_of(metrics)})"))
+    kept = report.join(replaced, replaced.columns, "left_anti")
+    return kept.unionByName(cells.withColumn("refreshed", F.lit(True))).select(*CELL_COLUMNS, "refreshed")
