@@ -15,9 +15,9 @@ def cap_band(cap: str, limits: Mapping[str, float] = BAND_LIMITS) -> Column:
     return F.expr(f"CASE {cases} ELSE {literal(LARGEST_BAND)} END")
 
 
-def weighted_mean(value: str, weight: str) -> Column:
+def weighted_mean(weighted_value: str, weight: str) -> Column:
     """Aggregate: a weighted mean whose divisor is at least 1. The weight of a missing value still counts."""
-    return F.expr(f"coalesce(sum({value} * {weight}), 0D) / greatest(sum({weight}), 1D)")
+    return F.expr(f"coalesce(sum({weighted_value}), 0D) / greatest(sum({weight}), 1D)")
 
 
 def advance_ratio(advancers: str = "advancers", decliners: str = "decliners") -> Column:

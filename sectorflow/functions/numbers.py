@@ -14,38 +14,35 @@ _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+
 _SHORT_DECIMAL = r"\A-?+[0-9]{1,14}+(?:\.[0-9]*+)?+\z"
 
 
-def _number(text: str) -> str:
+def _number(text: str, otherwise: str | float | None = None) -> Column:
     value = f"try_cast({text} AS DOUBLE)"
     unusual = f"{text} RLIKE r'{_DECIMAL}' AND abs({value}) < {_SIZE_LIMIT}"
-    return f"CASE WHEN {text} RLIKE r'{_SHORT_DECIMAL}' OR ({unusual}) THEN {value} END"
+    fallback = "NULL" if otherwise is None else otherwise
+    return F.expr(f"if({text} RLIKE r'{_SHORT_DECIMAL}' OR ({unusual}), {value}, double({fallback}))")
 
 
-def _grouped(cell: str) -> str:
-    return _number(f"replace({cell}, ',', '')")
+def _without_commas(cell: str) -> str:
+    return f"replace({cell}, ',', '')"
 
 
-def number(cell: str) -> Column:
+def number(cell: str, missing: float | None = None) -> Column:
     """An ASCII decimal with optional sign, exponent and surrounding spaces. ``1,500`` is not one."""
-    return F.expr(_number(cell))
+    return _number(cell, missing)
 
 
-def grouped_number(cell: str) -> Column:
+def grouped_number(cell: str, missing: float | None = None) -> Column:
     """A number that may have thousands separators."""
-    return F.expr(_grouped(cell))
+    return _number(_without_commas(cell), missing)
 
 
 def scrubbed_number(cell: str) -> Column:
     """The number left after deleting all but digits, points and minus signs: ``1.5%`` is 1.5."""
-    return F.expr(_number(f"regexp_replace({cell}, '[^0-9.-]', '')"))
+    return _number(f"regexp_replace({cell}, '[^0-9.-]', '')")
 
 
 def market_cap(cell: str) -> Column:
     """A grouped number, where the feed's lone ``-`` stands for 0."""
-    return F.expr(f"coalesce({_grouped(cell)}, if({cell} = '-', 0D, NULL))")
-
-
-def or_zero(value: Column) -> Column:
-    return F.coalesce(value, F.lit(0.0))
+    return _number(_without_commas(cell), f"if({cell} = '-', 0, NULL)")
 
 
 def three_decimals(value: str) -> Column:

@@ -67,7 +67,7 @@ def cluster_stocks(points: DataFrame, clusters: int, max_passes: int = 100) -> D
         return points.withColumn("cluster", F.lit(1))
     vectors = points.withColumn("features", array_to_vector("point"))
     laid_out = vectors.repartition(math.ceil(values / VALUES_PER_TASK), "stock_id").sortWithinPartitions("stock_id")
-    assigned = KMeans(k=clusters, seed=1, maxIter=max_passes, tol=0.01).fit(laid_out).transform(vectors)
+    assigned = KMeans(k=clusters, seed=1, maxIter=max_passes, tol=0.01, solver="row").fit(laid_out).transform(vectors)
     firsts = assigned.groupBy("prediction").agg(*named(first_id="min(stock_id)"))
     in_order = firsts.agg(*named(found="sort_array(collect_list(struct(first_id, prediction))).prediction"))
     # One row per cluster.

@@ -5,6 +5,7 @@ five days then traded above its 20-session average.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sectorflow.functions.expressions import named
 from sectorflow.models.fitting import clipped, fit_logistic, log_turnover
@@ -29,7 +30,8 @@ def score_signals(momentum: DataFrame, test_sessions: int = TEST_SESSIONS) -> Da
     signals = materialize(
         momentum.select("*", *named(next_mean=f"avg(turnover) OVER {ahead}", settled_age=settled))
         .where(f"ratio_3_10 > {1 + _NOISE}")
-        .select("stock_id", "trade_date", "session_age", "settled_age", "ratio_3_10", "ma_20", *_LEVELS, *named(lasted=lasted))
+        .withColumn("lasted", F.expr(lasted))
+        .select("stock_id", "trade_date", "session_age", "settled_age", "lasted", "ratio_3_10", "ma_20", *_LEVELS)
     )
     features = [clipped(f"{log_turnover(level)} - {log_turnover('ma_20')}", 2) for level in _LEVELS]
     probability = fit_logistic(signals.where(f"settled_age >= {test_sessions}"), features, "lasted")

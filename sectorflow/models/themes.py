@@ -1,9 +1,9 @@
 """Themes: groups of stocks from any sectors whose turnover surges together.
 
-A stock's *surge* is its log turnover above its own recent level, less the mean surge of its sector that day,
-so that market-wide and sector-wide waves make no theme. Stocks are clustered by their surges in the earlier
-sessions. Clustering finds groups in pure noise too, so each group is then tried on the later sessions, which
-it has never seen. Mean correlations come from each group's summed series; no pair of stocks is ever formed.
+A stock's *surge* is its log turnover above its own recent level, less the mean surge of its sector that day, so
+that market-wide and sector-wide waves make no theme. Stocks are clustered by their surges in the earlier sessions.
+Clustering finds groups in pure noise too, so each group is then tried on the later sessions, which it has never
+seen. Mean correlations come from each group's summed series; no pair of stocks is ever formed.
 """
 
 from pyspark.sql import DataFrame
@@ -22,66 +22,93 @@ MIN_STOCKS = 5
 MIN_COHESION = 0.15
 
 
-def _unit_surges(days: DataFrame, fitted: int) -> DataFrame:
-    """Surges centred and scaled to length 1 per stock and period, so that a dot product is a correlation."""
-    usual = f"(PARTITION BY stock_id ORDER BY session_no ROWS BETWEEN {HORIZON} PRECEDING AND 1 PRECEDING)"
-    raw = materialize(
+def _surges(days: DataFrame) -> DataFrame:
+    earlier = f"(PARTITION BY stock_id ORDER BY session_no ROWS BETWEEN {HORIZON} PRECEDING AND 1 PRECEDING)"
+    above_usual = materialize(
         days.where("turnover > 0")
-        .withColumn("level", F.ln("turnover"))
-        .select("stock_id", "session_no", "trade_date", "sector", *named(surge=f"level - avg(level) OVER {usual}"))
+        .withColumn("surge", F.expr(f"ln(turnover) - avg(ln(turnover)) OVER {earlier}"))
         .where("surge IS NOT NULL")
+        .select("stock_id", "session_no", "trade_date", "sector", "surge")
     )
     sector_day = ["session_no", "sector"]
-    waves = GroupFacts(raw.groupBy(*sector_day).agg(*named(wave="avg(surge)")), sector_day)
-    own = waves.join_to(raw).withColumns({"surge": F.expr("surge - wave"), "held_out": F.expr(f"session_no >= {fitted}")})
+    waves = GroupFacts(above_usual.groupBy(*sector_day).agg(*named(wave="avg(surge)")), sector_day)
+    return waves.join_to(above_usual).withColumn("surge", F.expr("surge - wave")).drop("wave")
+
+
+def _to_unit_length(surges: DataFrame) -> DataFrame:
+    """Centre and scale each stock's surges in each period, so that a dot product is a correlation."""
     period = "OVER (PARTITION BY stock_id, held_out)"
-    unit = f"try_divide(surge - avg(surge) {period}, stddev_pop(surge) {period} * sqrt(count(1) {period}))"
-    return own.withColumn("surge", F.expr(unit)).where("surge IS NOT NULL").drop("wave")
+    length = f"stddev_pop(surge) {period} * sqrt(count(1) {period})"
+    scaled = surges.withColumn("surge", F.expr(f"try_divide(surge - avg(surge) {period}, {length})"))
+    return scaled.where("surge IS NOT NULL")
 
 
-def _members(surges: DataFrame, fitted: int, themes: int) -> DataFrame:
-    gaps = f"transform(array_except(sequence(0, {fitted - 1}), found.session_no), day -> struct(day AS session_no, 0D AS surge))"
-    series = (
+def _members(surges: DataFrame, fitted_sessions: int, themes: int) -> DataFrame:
+    """Cluster the stocks as points with one coordinate per session, which is 0 where a stock did not trade."""
+    absent = f"array_except(sequence(0, {fitted_sessions - 1}), traded.session_no)"
+    gaps = f"transform({absent}, day -> struct(day AS session_no, 0D AS surge))"
+    points = (
         surges.where("NOT held_out")
         .groupBy("stock_id")
-        .agg(*named(found="collect_list(struct(session_no, surge))"))
-        .where(f"size(found) >= {MIN_DAYS}")
-        .select("stock_id", *named(point=f"sort_array(concat(found, {gaps})).surge"))
+        .agg(*named(traded="collect_list(struct(session_no, surge))"))
+        .where(f"size(traded) >= {MIN_DAYS}")
+        .select("stock_id", *named(point=f"sort_array(concat(traded, {gaps})).surge"))
     )
-    return cluster_stocks(series, themes, max_passes=20).select("stock_id", *named(theme_id="cluster"))
-
+    return cluster_stocks(points, themes, max_passes=20).select("stock_id", *named(theme_id="cluster"))
 
-def discover_themes(days: DataFrame, sessions: int, themes: int = 16) -> DataFrame:
-    """Assign stock days with ``session_no``, out of ``sessions`` in all, to at most ``themes`` themes.
 
-    One row per stock. ``affinity`` is its mean correlation with the rest of its theme and ``cohesion`` the
-    theme's mean affinity, each also for the held-out sessions. ``peak_date`` is the theme's strongest surge.
-    """
-    fitted = max(sessions - int(sessions * HELD_OUT_SHARE), 1)
-    surges = materialize(_unit_surges(days, fitted))
-    grouped = surges.join(materialize(_members(surges, fitted, themes)), "stock_id")
-    # One row per theme and calendar day.
-    sums = grouped.groupBy("theme_id", "trade_date").agg(*named(together="sum(surge)"))
-    peaks = sums.withColumn("peak_date", F.expr("max_by(trade_date, together) OVER (PARTITION BY theme_id)"))
-    shared = "surge * (together - surge)"
-    stocks = materialize(
-        grouped.join(F.broadcast(peaks), ["theme_id", "trade_date"])
+def _summed_correlations(surges: DataFrame) -> DataFrame:
+    """Per stock, the sum of its correlations with the rest of its theme, in the fitted and the held-out period."""
+    # One row per theme and calendar day at most.
+    theme_days = (
+        surges.groupBy("theme_id", "trade_date")
+        .agg(*named(together="sum(surge)"))
+        .withColumn("peak_date", F.expr("max_by(trade_date, together) OVER (PARTITION BY theme_id)"))
+    )
+    return (
+        surges.join(F.broadcast(theme_days), ["theme_id", "trade_date"])
+        .withColumn("with_others", F.expr("surge * (together - surge)"))
         .groupBy("theme_id", "stock_id", "peak_date")
         .agg(
-            *named(sector="max_by(sector, trade_date)"),
-            *named(fit=f"sum(if(held_out, NULL, {shared}))", held=f"sum(if(held_out, {shared}, NULL))"),
+            *named(
+                sector="max_by(sector, trade_date)",
+                fitted="sum(with_others) FILTER (WHERE NOT held_out)",
+                held="sum(with_others) FILTER (WHERE held_out)",
+            )
         )
     )
-    facts = stocks.groupBy("theme_id").agg(
-        *named(theme_stocks="count(1)", theme_sectors="count(DISTINCT sector)", held_stocks="count(held)"),
-        *named(cohesion="try_divide(avg(fit), count(1) - 1)", held_out_cohesion="try_divide(avg(held), count(held) - 1)"),
+
+
+def discover_themes(days: DataFrame, sessions: int, themes: int = 16) -> DataFrame:
+    """Sort the stocks into at most ``themes`` groups, from stock days whose ``session_no`` is below ``sessions``.
+
+    One row per stock. ``affinity`` is its mean correlation with the rest of its theme and ``cohesion`` the theme's
+    mean affinity, each also for the held-out sessions. ``peak_date`` is the day of the theme's strongest surge.
+    """
+    fitted_sessions = max(sessions - int(sessions * HELD_OUT_SHARE), 1)
+    in_periods = _surges(days).withColumn("held_out", F.expr(f"session_no >= {fitted_sessions}"))
+    surges = materialize(_to_unit_length(in_periods))
+    members = materialize(_members(surges, fitted_sessions, themes))
+    stocks = materialize(_summed_correlations(surges.join(members, "stock_id")))
+    per_theme = stocks.groupBy("theme_id").agg(
+        *named(
+            theme_stocks="count(1)",
+            theme_sectors="count(DISTINCT sector)",
+            held_stocks="count(held)",
+            cohesion="try_divide(avg(fitted), count(1) - 1)",
+            held_out_cohesion="try_divide(avg(held), count(held) - 1)",
+        )
     )
-    confirmed = f"held_stocks >= {MIN_STOCKS} AND theme_sectors > 1 AND held_out_cohesion >= {MIN_COHESION}"
-    return stocks.join(F.broadcast(facts), "theme_id").select(
+    return stocks.join(F.broadcast(per_theme), "theme_id").selectExpr(
         "theme_id",
         "stock_id",
         "sector",
-        *named(affinity="try_divide(fit, theme_stocks - 1)", held_out_affinity="try_divide(held, held_stocks - 1)"),
-        *("theme_stocks", "theme_sectors", "cohesion", "held_out_cohesion", "peak_date"),
-        *named(is_confirmed=confirmed),
+        "try_divide(fitted, theme_stocks - 1) AS affinity",
+        "try_divide(held, held_stocks - 1) AS held_out_affinity",
+        "theme_stocks",
+        "theme_sectors",
+        "cohesion",
+        "held_out_cohesion",
+        "peak_date",
+        f"held_stocks >= {MIN_STOCKS} AND theme_sectors > 1 AND held_out_cohesion >= {MIN_COHESION} AS is_confirmed",
     )

@@ -127,9 +127,9 @@ def sector_usage(rows: DataFrame) -> DataFrame:
     return usage.join(stocks, "sector").select(*columns)
 
 
-def turnover_by_reading(rows: DataFrame) -> DataFrame:
+def turnover_by_reading(subtotals: DataFrame) -> DataFrame:
     """Each sector's turnover split two ways: plain or comma cells, and stale or current rows."""
-    return rows.groupBy("trade_date", "sector").agg(
+    return subtotals.groupBy("trade_date", "sector").agg(
         *named(
             plain_turnover="sum(turnover_plain)",
             comma_turnover="sum(turnover - turnover_plain)",
@@ -139,12 +139,13 @@ def turnover_by_reading(rows: DataFrame) -> DataFrame:
     )
 
 
-def tracking_gaps(rows: DataFrame, index_returns: DataFrame, window: int = 20) -> DataFrame:
+def tracking_gaps(subtotals: DataFrame, index_returns: DataFrame, window: int = 20) -> DataFrame:
     """Each sector's own cap-weighted return against its index's, and the recent mean size of the gap."""
     recent = f"(PARTITION BY sector ORDER BY trade_date ROWS {window - 1} PRECEDING)"
     return (
-        rows.groupBy("trade_date", "sector")
-        .agg(weighted_mean("change_pct", "market_cap").alias("own_return"))
+        subtotals.repartition("sector")
+        .groupBy("trade_date", "sector")
+        .agg(weighted_mean("cap_change", "market_cap").alias("own_return"))
         .join(index_returns.drop("is_fresh"), ["trade_date", "sector"], "left")
         .withColumn("gap", F.expr("own_return - index_return"))
         .withColumn("mean_abs_gap", F.expr(f"avg(abs(gap)) OVER {recent}"))

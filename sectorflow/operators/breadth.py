@@ -10,28 +10,29 @@ from sectorflow.operators.groups import distinct_id_blocks
 
 def segment_changes(days: DataFrame) -> DataFrame:
     """Mean price change and change in volume per session, once by market and once by sector."""
-    sums = {"stocks": "count(1)", "changes": "count(change_pct)", "change": "sum(change_pct)", "volume": "sum(volume)"}
-    previous = "lag(volume) OVER (PARTITION BY dimension, segment ORDER BY trade_date)"
+    sums = named(stocks="count(1)", changes="count(change_pct)", change="sum(change_pct)", volume="sum(volume)")
+    mean_change = "try_divide(sum(change), sum(changes))"
+    previous_volume = "lag(volume) OVER (PARTITION BY dimension, segment ORDER BY trade_date)"
     return (
         days.groupBy("trade_date", "market", "sector")
-        .agg(*named(**sums))
+        .agg(*sums)
         .selectExpr("*", "stack(2, 'market', coalesce(market, ''), 'sector', sector) AS (dimension, segment)")
         .groupBy("trade_date", "dimension", "segment")
-        .agg(*named(stocks="sum(stocks)", mean_change_pct="try_divide(sum(change), sum(changes))", volume="sum(volume)"))
-        .withColumn("volume_change_pct", F.expr(f"100 * (try_divide(volume, {previous}) - 1)"))
+        .agg(*named(stocks="sum(stocks)", mean_change_pct=mean_change, volume="sum(volume)"))
+        .withColumn("volume_change_pct", F.expr(f"100 * (try_divide(volume, {previous_volume}) - 1)"))
     )
 
 
 def breadth_lines(days: DataFrame) -> DataFrame:
     """Advancers, decliners and their running difference per sector, and for the market as sector ``''``."""
+    running = "sum(advancers - decliners) OVER (PARTITION BY sector ORDER BY trade_date)"
     return (
         days.groupBy("trade_date", "sector")
         .agg(*named(advancers="count_if(advancing)", decliners="count_if(NOT advancing)"))
         .withColumn("sector", F.expr("explode(array(sector, ''))"))
         .groupBy("trade_date", "sector")
         .agg(*named(advancers="sum(advancers)", decliners="sum(decliners)"))
-        .withColumn("advance_ratio", advance_ratio())
-        .withColumn("breadth_line", F.expr("sum(advancers - decliners) OVER (PARTITION BY sector ORDER BY trade_date)"))
+        .withColumns({"advance_ratio": advance_ratio(), "breadth_line": F.expr(running)})
     )
 
 
@@ -45,12 +46,12 @@ def period_league_tables(days: DataFrame, index_returns: DataFrame) -> DataFrame
     key = ["period_kind", "period_start", "sector"]
     # One bit per day of the period counts distinct sessions in the same pass as distinct stocks.
     day_bits = "bit_or(shiftleft(1L, datediff(trade_date, period_start)))"
-    blocks = distinct_id_blocks(_in_periods(days), key, "stock_id", day_bits=day_bits, turnover="sum(turnover)")
-    returns = _in_periods(index_returns).groupBy(*key).agg((100 * (growth("index_return") - 1)).alias("index_return"))
-    rank = "bigint(rank() OVER (PARTITION BY period_kind, period_start ORDER BY turnover DESC))"
-    return (
-        blocks.groupBy(*key)
+    traded = (
+        distinct_id_blocks(_in_periods(days), key, "stock_id", day_bits=day_bits, turnover="sum(turnover)")
+        .groupBy(*key)
         .agg(*named(sessions="bigint(bit_count(bit_or(day_bits)))", stocks="sum(ids)", turnover="sum(turnover)"))
-        .withColumn("turnover_rank", F.expr(rank))
-        .join(returns, key, "left")
     )
+    rank = "bigint(rank() OVER (PARTITION BY period_kind, period_start ORDER BY turnover DESC))"
+    compounded = 100 * (growth("index_return") - 1)
+    returns = _in_periods(index_returns).groupBy(*key).agg(compounded.alias("index_return"))
+    return traded.withColumn("turnover_rank", F.expr(rank)).join(returns, key, "left")

@@ -20,12 +20,13 @@ def inflow_leaders(sector_momentum: DataFrame, stock_momentum: DataFrame, size:
     """In each session's sectors with the highest ratio, the stocks whose average turnover rose most."""
     ratios = sector_momentum.where("ratio_5_20 IS NOT NULL").select(*_GROUP, *named(sector_ratio="ratio_5_20"))
     sectors = first_rows(ratios, ["trade_date"], "sector_ratio DESC, sector", size, "sector_place")
-    added = stock_momentum.select(*_GROUP, "stock_id", *named(added_turnover="ma_5 - ma_20", stock_ratio="ratio_5_20"))
     # At most ``size`` sectors per calendar day.
-    candidates = added.join(F.broadcast(sectors), _GROUP)
-    return first_rows(candidates, _GROUP, "added_turnover DESC, stock_id", size, "stock_place").select(
-        "trade_date", "sector_place", "stock_place", "sector", "sector_ratio", "stock_id", "added_turnover", "stock_ratio"
+    stocks = stock_momentum.join(F.broadcast(sectors), _GROUP).withColumns(
+        {"added_turnover": F.expr("ma_5 - ma_20"), "stock_ratio": F.col("ratio_5_20")}
     )
+    leaders = first_rows(stocks, _GROUP, "added_turnover DESC, stock_id", size, "stock_place")
+    key = ["trade_date", "sector_place", "stock_place"]
+    return leaders.select(*key, "sector", "sector_ratio", "stock_id", "added_turnover", "stock_ratio")
 
 
 def contributors(days: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
@@ -41,27 +42,45 @@ def contributors(days: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     )
 
 
-def capped_weights(days: DataFrame, limit: float = 0.1) -> DataFrame:
-    """Cap weights of which none exceeds ``limit``, or an equal share if that is more, and their return.
+def _cut_lines(days: DataFrame, limit: float) -> DataFrame:
+    """Per group: its ``total`` cap, the ``ceiling`` on a weight, and the cap that stocks are ``cut_above``.
 
-    Sharing out the excess again and again cuts a run of the largest stocks, ``1 / limit`` at most. A stock is
-    in that run if it would exceed the limit once all larger ones are cut, so no iteration is needed. The uncut
-    stocks are then summed afresh, since subtracting a giant from the total would lose their digits.
+    Sharing out the excess again and again cuts a run of the largest stocks, ``1 / limit`` at most. A stock is in
+    that run if it would exceed the ceiling once all larger ones are cut, so no iteration is needed.
     """
-    days = materialize(days.where("market_cap > 0").fillna(0.0, "change_pct"))
     totals = days.groupBy(*_GROUP).agg(*named(total="sum(market_cap)", ceiling=f"greatest({limit}D, 1 / count(1))"))
-    largest = first_rows(days, _GROUP, "market_cap DESC", math.ceil(1 / limit)).join(totals, _GROUP)
     larger = f"sum(market_cap) OVER (PARTITION BY {', '.join(_GROUP)} ORDER BY place) - market_cap"
     is_cut = "market_cap * (1 - (place - 1) * ceiling) > ceiling * (total - larger)"
-    cuts = (
-        largest.withColumn("larger", F.expr(larger))
+    return (
+        first_rows(days, _GROUP, "market_cap DESC", math.ceil(1 / limit))
+        .join(totals, _GROUP)
+        .withColumn("larger", F.expr(larger))
         .groupBy(*_GROUP, "total", "ceiling")
-        .agg(*named(cut_above=f"coalesce(max(if({is_cut}, NULL, market_cap)), 0D)"))
+        .agg(*named(cut_above=f"coalesce(max(if({is_cut}, NULL, market_cap)), min(market_cap))"))
+    )
+
+
+def capped_weights(days: DataFrame, limit: float = 0.1) -> DataFrame:
+    """Cap weights of which none exceeds ``limit``, or an equal share if that is more, and their return.
+
+    The uncut stocks are summed afresh, since subtracting a giant from the total would lose their digits.
+    """
+    days = materialize(days.where("market_cap > 0").fillna(0.0, "change_pct"))
+    cuts = GroupFacts(_cut_lines(days, limit), _GROUP)
+    sums = named(
+        cut_stocks="count_if(market_cap > cut_above)",
+        cut_change="sum(if(market_cap > cut_above, change_pct, 0D))",
+        uncut_cap="sum(if(market_cap > cut_above, 0D, market_cap))",
+        uncut_change="sum(if(market_cap > cut_above, 0D, market_cap * change_pct))",
+    )
+    scales = (
+        cuts.join_to(days)
+        .groupBy(*cuts.frame.columns)
+        .agg(*sums)
+        .withColumn("scale", F.expr("(1 - cut_stocks * ceiling) / uncut_cap"))
+        .select(*cuts.frame.columns, "scale", *named(sector_return="ceiling * cut_change + scale * uncut_change"))
     )
-    is_uncut = "market_cap <= cut_above"
-    uncut_cap = f"if({is_uncut}, market_cap, 0D)"
-    scale = f"coalesce(try_divide(1 - count_if(NOT {is_uncut}) * ceiling, sum({uncut_cap})), 0D)"
-    sector_return = f"ceiling * sum(if({is_uncut}, 0D, change_pct)) + {scale} * sum({uncut_cap} * change_pct)"
-    scales = GroupFacts(cuts, _GROUP).join_to(days).groupBy(*cuts.columns).agg(*named(scale=scale, sector_return=sector_return))
-    weights = named(raw_weight="market_cap / total", capped_weight=f"if({is_uncut}, least(ceiling, scale * market_cap), ceiling)")
-    return GroupFacts(scales, _GROUP).join_to(days).select("trade_date", "stock_id", "sector", *weights, "sector_return")
+    capped = "if(market_cap > cut_above, ceiling, least(ceiling, scale * market_cap))"
+    weights = named(raw_weight="market_cap / total", capped_weight=capped)
+    weighted = GroupFacts(scales, _GROUP).join_to(days)
+    return weighted.select("trade_date", "stock_id", "sector", *weights, "sector_return")

@@ -17,11 +17,12 @@ def return_quantiles(rows: DataFrame, accuracy: int = 400) -> DataFrame:
     Each is a value of its group whose rank is off by at most ``1 / accuracy`` of the group's size.
     """
     returns = with_required(rows.where("is_current"), "change_pct", F.col("change_pct"))
+    quantiles = F.percentile_approx("change_pct", list(QUANTILES.values()), accuracy)
     return (
         returns.withColumn("sector", F.expr("explode(array(sector, ''))"))
         .groupBy("trade_date", "sector")
-        .agg(*named(quotes="count(1)"), F.percentile_approx("change_pct", [*QUANTILES.values()], accuracy).alias("found"))
-        .select("trade_date", "sector", "quotes", *named(**{name: f"found[{at}]" for at, name in enumerate(QUANTILES)}))
+        .agg(*named(quotes="count(1)"), quantiles.alias("found"))
+        .selectExpr("trade_date", "sector", "quotes", *(f"found[{at}] AS {name}" for at, name in enumerate(QUANTILES)))
     )
 
 

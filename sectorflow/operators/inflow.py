@@ -1,31 +1,25 @@
-"""What the inflow signal says over time: its episodes, what followed them, and which sectors lead."""
+"""What the inflow signal says over time: its episodes, what followed them, and shifts in market share."""
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorflow.functions.expressions import array_of, named, one_of
+from sectorflow.functions.expressions import named
 from sectorflow.functions.market import growth
-from sectorflow.functions.workers import ship_with_tasks
 from sectorflow.operators.groups import top_and_bottom
-from sectorflow.operators.sessions import with_session_numbers
-from sectorflow.sources.scratch import materialize
 
-ship_with_tasks(__name__)
+_IN_ORDER = "PARTITION BY sector ORDER BY trade_date"
 
 
 def episodes(momentum: DataFrame) -> DataFrame:
     """The unbroken runs of a sector's rows in which both ratios are above 1."""
-    inflow = "coalesce(ratio_5_20 > 1 AND ratio_3_10 > 1, false)"
-    series = "(PARTITION BY sector ORDER BY trade_date)"
+    shows_inflow = "(ratio_5_20 > 1 AND ratio_3_10 > 1) IS TRUE"
+    # The rows of one run have the same number of rows without inflow before them.
+    run = f"count_if(NOT ({shows_inflow})) OVER ({_IN_ORDER})"
     return (
-        momentum.select(
-            "*", *named(run=f"count_if(NOT {inflow}) OVER {series}", next_date=f"lead(trade_date) OVER {series}")
-        )
-        .where(inflow)
+        momentum.select("*", *named(run=run, next_date=f"lead(trade_date) OVER ({_IN_ORDER})"))
+        .where(shows_inflow)
         .groupBy("sector", "run")
         .agg(
             *named(
@@ -34,7 +28,7 @@ def episodes(momentum: DataFrame) -> DataFrame:
                 sessions="int(count(1))",
                 turnover="sum(turnover)",
                 peak_ratio="max(ratio_5_20)",
-                peak_date="min(struct(-ratio_5_20, trade_date)).trade_date",
+                peak_date="min_by(trade_date, struct(-ratio_5_20, trade_date))",
                 is_open="bool_or(next_date IS NULL)",
             )
         )
@@ -42,22 +36,22 @@ def episodes(momentum: DataFrame) -> DataFrame:
     )
 
 
+def _return_from_here(days: int) -> Column:
+    ahead = Window.partitionBy("sector").orderBy("trade_date").rowsBetween(0, days - 1)
+    compounded = 100 * (growth("index_return").over(ahead) - 1)
+    return F.when(F.count("index_return").over(ahead) == days, compounded).alias(f"return_{days}")
+
+
 def forward_returns(momentum: DataFrame, returns: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
     """Each session's highest and lowest ratios, with the sector's next ``horizons`` returns compounded.
 
-    Signals and returns are merged into one series per sector, in which a signal takes the outlook of the
-    first return after it. That is an as-of join without a range condition.
+    Signals and returns are merged into one series per sector, in which a signal takes the outlook of the first
+    return after it. That is an as-of join without a range condition.
     """
-    from_here = Window.partitionBy("sector").orderBy("trade_date")
-
-    def compounded(days: int):
-        ahead = from_here.rowsBetween(0, days - 1)
-        percent = 100 * (growth("index_return").over(ahead) - 1)
-        return F.when(F.count("index_return").over(ahead) == days, percent).alias(f"return_{days}")
-
-    outlooks = returns.select("trade_date", "sector", F.struct(*map(compounded, horizons)).alias("outlook"))
     signal = ["trade_date", "side", "place", "sector", "ratio_5_20"]
     signals = top_and_bottom(momentum.where("ratio_5_20 IS NOT NULL"), ["trade_date"], "ratio_5_20")
+    outlooks = returns.select("trade_date", "sector", F.struct(*map(_return_from_here, horizons)).alias("outlook"))
+    # On one date the signal comes first, so it does not see that date's own return.
     later = "(PARTITION BY sector ORDER BY trade_date DESC, side NULLS LAST)"
     return (
         signals.select(*signal)
@@ -70,87 +64,10 @@ def forward_returns(momentum: DataFrame, returns: DataFrame, horizons: Sequence[
 
 def share_shifts(daily: DataFrame, window: int = 20) -> DataFrame:
     """Each sector's share of its session's turnover against the mean of its previous ``window`` shares."""
-    before = f"(PARTITION BY sector ORDER BY trade_date ROWS BETWEEN {window} PRECEDING AND 1 PRECEDING)"
+    market = "sum(turnover) OVER (PARTITION BY trade_date)"
+    before = f"({_IN_ORDER} ROWS BETWEEN {window} PRECEDING AND 1 PRECEDING)"
     return (
-        daily.withColumn("turnover_share", F.expr("try_divide(turnover, sum(turnover) OVER (PARTITION BY trade_date))"))
+        daily.withColumn("turnover_share", F.expr(f"try_divide(turnover, {market})"))
         .withColumn("usual_share", F.expr(f"avg(turnover_share) OVER {before}"))
         .withColumn("share_shift", F.expr("turnover_share - usual_share"))
     )
-
-
-def _by_session(values: DataFrame, column: str, sectors: Sequence[str], absent: str) -> DataFrame:
-    """One row per session, with the official sectors' values as the array ``vector``."""
-    return (
-        values.where(one_of("sector", sectors))
-        .groupBy("trade_date")
-        .agg(*named(found=f"map_from_entries(collect_list(struct(sector, {column})))"))
-        .select("trade_date", *named(vector=f"transform({array_of(sectors)}, s -> coalesce(found[s], {absent}))"))
-    )
-
-
-def _correlations(leader: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The count of pairs and the Pearson correlation of one series with each column of a matrix."""
-    paired = ~np.isnan(followers) & ~np.isnan(leader)[:, None]
-    x, y = (np.ma.array(np.broadcast_to(side, paired.shape), mask=~paired) for side in (leader[:, None], followers))
-    varies = ((x.ptp(axis=0) > 0) & (y.ptp(axis=0) > 0)).filled(False)
-    x, y = x - x.mean(axis=0), y - y.mean(axis=0)
-    correlation = (x * y).sum(axis=0) / np.ma.sqrt((x * x).sum(axis=0) * (y * y).sum(axis=0))
-    return paired.sum(axis=0), np.where(varies, correlation.filled(np.nan), np.nan)
-
-
-def lead_lag(momentum: DataFrame, sessions: DataFrame, sectors: Sequence[str], max_lag: int = 5) -> DataFrame:
-    """The correlation of each official sector's ratio with each other's up to ``max_lag`` sessions later.
-
-    No row is made per pair of observations. A task takes one leader and lag, with a row per session, and
-    correlates it with all followers at once.
-    """
-
-    def correlate(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("session_no")
-        pairs, correlation = _correlations(series["ratio"].to_numpy(float), np.stack(series["vector"]))
-        leader, lag = sectors[key[0]], key[1]
-        result = pd.DataFrame(
-            {"leader": leader, "follower": sectors, "lag_sessions": lag, "pairs": pairs, "correlation": correlation}
-        )
-        return result[(pairs > 0) & (result["follower"] != leader)]
-
-    ratios = _by_session(momentum, "ratio_5_20", sectors, "double('nan')")
-    panel = materialize(with_session_numbers(ratios, sessions).select("session_no", "vector"))
-    leaders = (
-        panel.selectExpr("session_no", "posexplode(vector) AS (slot, ratio)")
-        .selectExpr("*", f"explode(sequence(0, {max_lag})) AS lag")
-        .withColumn("session_no", F.expr("session_no + lag"))
-    )
-    schema = "leader string, follower string, lag_sessions int, pairs bigint, correlation double"
-    return leaders.join(panel, "session_no").groupBy("slot", "lag").applyInPandas(correlate, schema)
-
-
-def _resting_shares(flows: np.ndarray, damping: float) -> np.ndarray:
-    """PageRank of a flow matrix, solved exactly. A sector without outflow gives to all alike."""
-    size, outflow = len(flows), flows.sum(axis=1, keepdims=True)
-    steps = np.divide(flows, outflow, out=np.full_like(flows, 1 / size), where=outflow > 0)
-    return np.linalg.solve(np.eye(size) - damping * steps.T, np.full(size, (1 - damping) / size))
-
-
-def rotation_scores(daily: DataFrame, sectors: Sequence[str], damping: float = 0.85) -> DataFrame:
-    """Per month, where the turnover share that official sectors lose from session to session ends up.
-
-    Each loss is passed to the gaining sectors in proportion to their gains. A month is 31 rows at most.
-    """
-
-    def score_month(key: tuple, steps: pd.DataFrame) -> pd.DataFrame:
-        steps = steps.sort_values("trade_date")
-        after, before = (np.stack(steps[side]) for side in ("vector", "before"))
-        change = after / after.sum(axis=1, keepdims=True) - before / before.sum(axis=1, keepdims=True)
-        gains, losses = change.clip(min=0), (-change).clip(min=0)
-        moved = gains.sum(axis=1, keepdims=True)
-        flows = losses.T @ np.divide(gains, moved, out=np.zeros_like(gains), where=moved > 0)
-        totals = {"inflow": flows.sum(axis=0), "outflow": flows.sum(axis=1)}
-        return pd.DataFrame({"month_start": key[0], "sector": sectors, **totals, "score": _resting_shares(flows, damping)})
-
-    sessions = materialize(_by_session(daily, "turnover", sectors, "0D"))
-    panel = with_session_numbers(sessions, sessions)
-    previous = panel.select(*named(session_no="session_no + 1", before="vector"))
-    schema = "month_start date, sector string, inflow double, outflow double, score double"
-    steps = panel.join(previous, "session_no").withColumn("month_start", F.trunc("trade_date", "month"))
-    return steps.groupBy("month_start").applyInPandas(score_month, schema)

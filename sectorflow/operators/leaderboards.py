@@ -29,10 +29,13 @@ _LOWEST = "double('-inf')"
 
 def metric_lines(totals: DataFrame, momentum: DataFrame) -> DataFrame:
     """The typed total rows and momentum lines of the books as one table of ``metric`` and ``metric_value``."""
+    returns, ratios = (
+        lines.select("*", *named(metric=literal(metric), metric_value=metric, stands_for="1L"))
+        for lines, metric in ((totals, RETURN_METRIC), (momentum, RATIO_METRIC))
+    )
+    shared = [*KEY, "line_id", "metric", "metric_value", "stands_for"]
     counts = named(advancers="bigint(advancers)", decliners="bigint(decliners)")
-    returns = totals.select(*KEY, "line_id", *named(metric=literal(RETURN_METRIC), metric_value=RETURN_METRIC), *counts)
-    ratios = momentum.select(*KEY, "line_id", *named(metric=literal(RATIO_METRIC), metric_value=RATIO_METRIC))
-    return returns.unionByName(ratios, allowMissingColumns=True).withColumn("stands_for", F.expr("1L"))
+    return returns.select(*shared, *counts).unionByName(ratios.select(*shared), allowMissingColumns=True)
 
 
 def condense_long_series(lines: DataFrame, size: int = BOARD_SIZE, longest: int = CALENDAR_DAYS) -> DataFrame:
@@ -73,19 +76,28 @@ def _boards(with_streaks: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _with_final_streak(lines: DataFrame, size: int) -> DataFrame:
+    """Each line on both sides, with the streak that its series ends on."""
+    depth = f"sum(stands_for) OVER ({_PER_SERIES} ORDER BY trade_date DESC, line_id)"
+    own_rank = f"rank() OVER ({_PER_SERIES} ORDER BY score DESC NULLS LAST)"
+    above_break = f"min(if(score IS NULL OR own_rank > {size}, depth - 1, NULL)) OVER ({_PER_SERIES})"
+    return (
+        on_both_sides(lines, "metric_value")
+        .select("*", *named(depth=depth, own_rank=own_rank))
+        .withColumn("streak", F.expr(f"coalesce({above_break}, max(depth) OVER ({_PER_SERIES}))"))
+    )
+
+
+def streaks(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """Both streaks of every sector and metric, as of the sector's own last date."""
+    of_side = {f"{side}_streak": f"int(max(if(side = '{side}', streak, 0)))" for side in ("top", "bottom")}
+    return _with_final_streak(lines, size).groupBy(*_SERIES).agg(*named(last_date="max(trade_date)", **of_side))
+
+
 def latest_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The four boards at each book's latest date with total rows. Streaks draw on the whole of each log."""
     latest = lines.where(_IS_RETURN).groupBy("book_id").agg(*named(trade_date="max(trade_date)"))
-    ranked = on_both_sides(lines, "metric_value").select(
-        "*",
-        *named(
-            depth=f"sum(stands_for) OVER ({_PER_SERIES} ORDER BY trade_date DESC, line_id)",
-            own_rank=f"rank() OVER ({_PER_SERIES} ORDER BY score DESC NULLS LAST)",
-        ),
-    )
-    above_break = f"min(if(score IS NULL OR own_rank > {size}, depth - 1, NULL)) OVER ({_PER_SERIES})"
-    streaks = ranked.withColumn("streak", F.expr(f"coalesce({above_break}, max(depth) OVER ({_PER_SERIES}))"))
-    return _boards(streaks.join(latest, latest.columns, "left_semi"), size)
+    return _boards(_with_final_streak(lines, size).join(latest, latest.columns, "left_semi"), size)
 
 
 def replayed_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:

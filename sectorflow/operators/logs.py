@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from sectorflow.functions.dates import any_date
 from sectorflow.functions.expressions import literal, named, one_of, with_required
 from sectorflow.functions.market import advance_ratio
-from sectorflow.functions.numbers import grouped_number, number, or_zero
+from sectorflow.functions.numbers import grouped_number, number
 from sectorflow.operators.groups import number_lines
+from sectorflow.operators.momentum import MEASURES, RATIOS
 from sectorflow.operators.sector_names import resolve_aliases
 from sectorflow.vocabulary import BAND_LABELS, TOTAL_BAND, TOTAL_LABEL
 
@@ -157,7 +158,22 @@ def faulty_entries(sector_log: DataFrame) -> DataFrame:
     }
     return (
         keyed_lines(sector_log)
-        .withColumns({name: or_zero(grouped_number(name)) for name in measures})
+        .withColumns({name: grouped_number(name, missing=0) for name in measures})
+        .groupBy(*KEY)
+        .agg(*named(lines="count(1)", **faults))
+        .where(" OR ".join(faults))
+    )
+
+
+def faulty_ratios(momentum_log: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """The keys of a momentum log that were loaded twice, or whose ratios are not those of their own averages."""
+    implied = {ratio: f"try_divide(ma_{short}, ma_{long})" for ratio, (short, long) in RATIOS.items()}
+    lost = " OR ".join(f"({ratio} IS NULL AND {value} IS NOT NULL)" for ratio, value in implied.items())
+    wrong = " OR ".join(f"abs({ratio} - {value}) > {tolerance}" for ratio, value in implied.items())
+    faults = {"repeated_key": "count(1) > 1", "lost_ratio": f"bool_or({lost})", "wrong_ratio": f"count_if({wrong}) > 0"}
+    return (
+        keyed_lines(momentum_log)
+        .withColumns({name: number(name) if name in RATIOS else grouped_number(name) for name in MEASURES})
         .groupBy(*KEY)
         .agg(*named(lines="count(1)", **faults))
         .where(" OR ".join(faults))

@@ -19,9 +19,10 @@ HORIZON = WINDOWS[-1]
 MEASURES = ["turnover", *(f"ma_{length}" for length in WINDOWS), *RATIOS]
 
 
-def daily_turnover(rows: DataFrame, keys: Sequence[str] = ("sector",)) -> DataFrame:
+def daily_turnover(subtotals: DataFrame, keys: Sequence[str] = ("sector",), column: str = "turnover") -> DataFrame:
     """Turnover per session and key. Stale rows are left out, or a snapshot saved twice would count twice."""
-    return rows.where("is_current").groupBy("trade_date", *keys).agg(*named(turnover="sum(turnover)"))
+    current = subtotals.where("is_current").repartition(*keys)
+    return current.groupBy("trade_date", *keys).agg(*named(turnover=f"sum({column})"))
 
 
 def with_moving_averages(series: DataFrame, keys: Sequence[str], windows: Sequence[int] = WINDOWS) -> DataFrame:
@@ -29,15 +30,12 @@ def with_moving_averages(series: DataFrame, keys: Sequence[str], windows: Sequen
     *shorter, horizon = sorted(windows)
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY session_no"
     in_horizon = f"({in_order} RANGE {horizon - 1} PRECEDING)"
-    averaged = series.select(
-        "*",
-        *named(**{f"ma_{n}": f"avg(turnover) OVER ({in_order} ROWS {n - 1} PRECEDING)" for n in shorter}),
-        *named(**{f"ma_{horizon}": f"avg(turnover) OVER {in_horizon}"}),
-        *named(rows_in_horizon=f"count(1) OVER {in_horizon}"),
-    )
-    return averaged.withColumns(
-        {f"ma_{n}": F.expr(f"if(rows_in_horizon >= {n}, ma_{n}, ma_{horizon})") for n in shorter}
-    ).drop("rows_in_horizon")
+    sums = {f"sum_{n}": f"sum(turnover) OVER ({in_order} ROWS {n - 1} PRECEDING)" for n in shorter}
+    sums |= {"horizon_sum": f"sum(turnover) OVER {in_horizon}", "horizon_rows": f"count(1) OVER {in_horizon}"}
+    horizon_mean = "horizon_sum / horizon_rows"
+    means = {f"ma_{n}": f"if(horizon_rows >= {n}, sum_{n} / {n}, {horizon_mean})" for n in shorter}
+    means[f"ma_{horizon}"] = horizon_mean
+    return series.select("*", *named(**sums)).select(*series.columns, *named(**means))
 
 
 def with_ratios(averages: DataFrame, as_published: bool = True) -> DataFrame:
@@ -49,11 +47,11 @@ def with_ratios(averages: DataFrame, as_published: bool = True) -> DataFrame:
 
 
 def summarize_momentum(
-    rows: DataFrame, sessions: DataFrame, keys: Sequence[str] = ("sector",), scope: Sequence[str] = ()
+    subtotals: DataFrame, sessions: DataFrame, keys: Sequence[str] = ("sector",), scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The momentum summary of stock rows, per session and key."""
+    """The momentum summary per session and key, from subtotals that tell current rows from stale ones."""
     series = [*scope, *keys]
-    daily = with_session_numbers(daily_turnover(rows, series), sessions, scope)
+    daily = with_session_numbers(daily_turnover(subtotals, series), sessions, scope)
     return with_ratios(with_moving_averages(daily, series)).select(*scope, "trade_date", *keys, *MEASURES)
 
 

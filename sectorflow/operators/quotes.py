@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sectorflow.functions.dates import any_date, compact_date, file_date
 from sectorflow.functions.expressions import literal, named, with_required
 from sectorflow.functions.market import cap_band
-from sectorflow.functions.numbers import grouped_number, market_cap, number, or_zero
+from sectorflow.functions.numbers import grouped_number, market_cap, number
 from sectorflow.operators.sector_names import resolve_aliases
 from sectorflow.vocabulary import INDICES, PSEUDO_SECTOR, STOCKS
 
@@ -26,16 +26,14 @@ def dated(lines: DataFrame, feed: str) -> DataFrame:
     return with_required(lines, "trade_date", file_date(feed))
 
 
-def stock_rows(lines: DataFrame, sector_names: DataFrame, keep_unclassified: bool = False) -> DataFrame:
-    """The stock rows among the lines, typed, under their official sector names and with their size band.
+def typed_cells(lines: DataFrame, keep_unclassified: bool = False) -> DataFrame:
+    """The lines of real stocks with their numbers read and their size band.
 
     The two summaries read the turnover cell differently, and both readings are published: ``1,500`` is 1500
     as ``turnover`` but 0 as ``turnover_plain``. A stock that did not move is not ``advancing``.
     """
-    stocks = lines.where(f"NOT {IS_PSEUDO_STOCK}")
-    if not keep_unclassified:
-        stocks = stocks.where(f"NOT {LACKS_SECTOR}")
-    typed = resolve_aliases(dated(stocks, STOCKS), sector_names).withColumns(
+    unwanted = IS_PSEUDO_STOCK if keep_unclassified else f"{IS_PSEUDO_STOCK} OR {LACKS_SECTOR}"
+    typed = lines.where(f"NOT ({unwanted})").withColumns(
         {
             # Comparing the digits spares most jobs from parsing a second date.
             "is_current": F.expr("trim(row_date) <=> substr(file_name, -12, 8)"),
@@ -43,15 +41,38 @@ def stock_rows(lines: DataFrame, sector_names: DataFrame, keep_unclassified: boo
             "price": grouped_number("price"),
             "price_change": number("price_change"),
             "change_pct": number("change_pct"),
-            "volume": or_zero(grouped_number("volume")),
-            "turnover": or_zero(grouped_number("turnover")),
-            "turnover_plain": or_zero(number("turnover")),
+            "volume": grouped_number("volume", missing=0),
+            "turnover": grouped_number("turnover", missing=0),
+            "turnover_plain": number("turnover", missing=0),
             "market_cap": market_cap("market_cap"),
         }
     )
-    return typed.withColumns(
-        {"cap_band": cap_band("market_cap"), "advancing": F.expr("coalesce(price_change, 0D) > 0")}
+    return typed.withColumns({"cap_band": cap_band("market_cap"), "advancing": F.expr("(price_change > 0) IS TRUE")})
+
+
+def stock_rows(lines: DataFrame, sector_names: DataFrame, keep_unclassified: bool = False) -> DataFrame:
+    """The stock rows among the lines: typed, dated and under their official sector names."""
+    return resolve_aliases(typed_cells(dated(lines, STOCKS), keep_unclassified), sector_names)
+
+
+def subtotals(lines: DataFrame, sector_names: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sums over stock rows that all sector figures are made of, per session, sector and ``by``.
+
+    The lines are summed under their file name and sector cell as they stand, and only the few sums are then
+    dated and renamed, which takes a third to a half off the scan. A sector that the feed spells in two ways
+    therefore has two rows. Sums that a job does not use are pruned along with their columns.
+    """
+    sums = named(
+        quotes="count(1)",
+        advancers="count_if(advancing)",
+        cap_change="sum(change_pct * market_cap)",
+        market_cap="sum(market_cap)",
+        turnover="sum(turnover)",
+        turnover_plain="sum(turnover_plain)",
+        turnover_positive="sum(greatest(turnover, 0D))",
     )
+    summed = typed_cells(lines).groupBy("file_name", "sector", *by).agg(*sums)
+    return resolve_aliases(dated(summed, STOCKS), sector_names).drop("file_name")
 
 
 def unusable_lines(lines: DataFrame) -> DataFrame:

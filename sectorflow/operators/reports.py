@@ -1,6 +1,7 @@
 """Sector-by-date reports: long matrices for dashboards, and wide grids for people."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,6 +116,19 @@ def as_cells(matrix: DataFrame, keys: Sequence[str], metrics: Sequence[str]) ->
     return matrix.unpivot(list(keys), list(metrics), "metric", "cell_value")
 
 
+def pivot_dates(cells: DataFrame, keys: Sequence[str], dates: Sequence[date]) -> DataFrame:
+    """One row per key, in order, with a ``YYYY/MM/DD`` column per date. Two cells for one place are an error."""
+    only_value = "if(count(1) = 1, max(cell_value), raise_error('two cells for one sector and date'))"
+    return (
+        cells.groupBy(*keys, F.date_format("trade_date", SLASHED).alias("header"))
+        .agg(*named(cell_value=only_value))
+        .groupBy(*keys)
+        .pivot("header", [f"{day:%Y/%m/%d}" for day in dates])
+        .max("cell_value")
+        .orderBy(*keys)
+    )
+
+
 def mean_return_cells(lines: DataFrame, dates: DataFrame, sectors: Sequence[str]) -> DataFrame:
     """For each date and official sector, the plain mean of ``return_pct`` over its bands and its total."""
     means = lines.groupBy(*KEY).agg(F.avg("return_pct").alias(MEAN_RETURN))
@@ -134,3 +148,28 @@ def patch_report(report: DataFrame, cells: DataFrame, dates: DataFrame, metrics:
     replaced = dates.select("*", *named(metric=f"explode({array_of(metrics)})"))
     kept = report.join(replaced, replaced.columns, "left_anti")
     return kept.unionByName(cells.withColumn("refreshed", F.lit(True))).select(*CELL_COLUMNS, "refreshed")
+
+
+def drift(published: DataFrame, logged: DataFrame) -> DataFrame:
+    """Per book and metric: published cells, those that differ from the log, and logged dates after the last."""
+    report = ["book_id", "metric"]
+    shown = published.where("trade_date IS NOT NULL").groupBy(*KEY, "metric").agg(
+        *named(low="min(cell_value)", high="max(cell_value)", is_shown="true")
+    )
+    cells = shown.join(logged.withColumn("is_logged", F.lit(True)), [*KEY, "metric"], "full")
+    differs = "is_shown AND NOT (low <=> cell_value AND high <=> cell_value)"
+    last_published = f"max(if(cells > 0, trade_date, NULL)) OVER (PARTITION BY {', '.join(report)})"
+    return (
+        cells.groupBy(*report, "trade_date")
+        .agg(*named(cells="count(is_shown)", differing=f"count_if({differs})", is_logged="count(is_logged) > 0"))
+        .withColumn("last_published", F.expr(last_published))
+        .groupBy(*report, "last_published")
+        .agg(
+            *named(
+                last_logged="max(if(is_logged, trade_date, NULL))",
+                dates_behind="count_if((trade_date <= last_published) IS NOT TRUE)",
+                cells="sum(cells)",
+                differing_cells="sum(differing)",
+            )
+        )
+    )

@@ -1,7 +1,7 @@
 """The sector summary: breadth, return and turnover per size band, with each sector's total and rank.
 
-Only ``band_rows`` touches stock-level data, and it aggregates before it shuffles. ``scope`` names leading
-key columns for summarising several independent markets or folders in one plan.
+Everything here starts from ``quotes.subtotals``, a few rows per session and sector however many stocks there
+are. ``scope`` names leading key columns for summarising several independent markets or folders in one plan.
 """
 
 from collections.abc import Sequence
@@ -15,16 +15,18 @@ from sectorflow.functions.numbers import three_decimals
 from sectorflow.vocabulary import TOTAL_BAND
 
 
-def band_rows(rows: DataFrame, scope: Sequence[str] = (), turnover: str = "turnover_plain") -> DataFrame:
+def band_rows(subtotals: DataFrame, scope: Sequence[str] = (), turnover: str = "turnover_plain") -> DataFrame:
     """Per session, sector and occupied band: stocks up and not up, cap-weighted return, whole turnover.
 
-    Pass ``turnover="turnover"`` to count cells with thousands separators, which the summary leaves out.
+    Pass ``turnover="turnover"`` to count cells with thousands separators, which the summary leaves out. The
+    result is partitioned by session, so that totals and ranks need no further shuffle.
     """
     return (
-        rows.groupBy(*scope, "trade_date", "sector", "cap_band")
+        subtotals.repartition(*scope, "trade_date")
+        .groupBy(*scope, "trade_date", "sector", "cap_band")
         .agg(
-            *named(advancers="count_if(advancing)", decliners="count_if(NOT advancing)"),
-            weighted_mean("change_pct", "market_cap").alias("return_pct"),
+            *named(advancers="sum(advancers)", decliners="sum(quotes - advancers)"),
+            weighted_mean("cap_change", "market_cap").alias("return_pct"),
             *named(turnover=f"bigint(sum({turnover}))"),
         )
         .withColumn("return_pct", three_decimals("return_pct"))
@@ -48,17 +50,13 @@ def summarize_sectors(bands: DataFrame, index_returns: DataFrame, scope: Sequenc
     """
     session = [*scope, "trade_date"]
     row = "struct(cap_band, advancers, decliners, return_pct, turnover)"
-    totals = (
-        bands.repartition(*session)
-        .groupBy(*session, "sector")
-        .agg(
-            *named(
-                bands=f"collect_list({row})",
-                advancers="sum(advancers)",
-                decliners="sum(decliners)",
-                turnover="sum(turnover)",
-                cap_band=literal(TOTAL_BAND),
-            )
+    totals = bands.groupBy(*session, "sector").agg(
+        *named(
+            bands=f"collect_list({row})",
+            advancers="sum(advancers)",
+            decliners="sum(decliners)",
+            turnover="sum(turnover)",
+            cap_band=literal(TOTAL_BAND),
         )
     )
     rank = f"bigint(rank() OVER (PARTITION BY {', '.join(session)} ORDER BY return_pct DESC))"
@@ -73,7 +71,7 @@ def turnover_weighted_returns(bands: DataFrame) -> DataFrame:
     """Each sector's return with its bands weighted by their turnover."""
     return bands.groupBy("trade_date", "sector").agg(
         *named(bands="int(count(1))", turnover="sum(turnover)"),
-        weighted_mean("return_pct", "turnover").alias("weighted_return"),
+        weighted_mean("return_pct * turnover", "turnover").alias("weighted_return"),
     )
 
 

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,10 @@ def versions(days: DataFrame, attributes: Sequence[str]) -> DataFrame:
     )
 
 
+def _by_stock_and_date(days: DataFrame) -> DataFrame:
+    return days.repartition("stock_id").sortWithinPartitions("stock_id", "trade_date")
+
+
 def _smooth(batches: Iterator[pd.DataFrame], spans: Sequence[int]) -> Iterator[pd.DataFrame]:
     """Smooth rows that come sorted by stock and date. A batch resumes from the last row of the one before."""
     last = None
@@ -72,24 +78,38 @@ def smoothed_turnover(days: DataFrame, spans: Sequence[int] = (5, 20)) -> DataFr
     """
     series = days.select("stock_id", "trade_date", "turnover")
     schema = ", ".join([series.schema.toDDL(), *(f"ema_{span} double" for span in spans)])
-    in_order = series.repartition("stock_id").sortWithinPartitions("stock_id", "trade_date")
-    return in_order.mapInPandas(lambda batches: _smooth(batches, spans), schema)
+    return _by_stock_and_date(series).mapInPandas(lambda batches: _smooth(batches, spans), schema)
+
+
+def _add_history(batches: Iterator[pa.RecordBatch], history: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """Add the count and the sum of each day's history to rows that come sorted by stock and date."""
+    carried = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*carried, batch])
+        stock, landed, turnover = (rows[name].to_numpy() for name in ("stock_id", "landed_at", "turnover"))
+        known, total = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        for back in range(1, reach + 1):
+            own, past = slice(back, None), slice(None, -back)
+            counts = (stock[past] == stock[own]) & (landed[past] <= landed[own]) & (known[own] < history)
+            known[own] += counts
+            total[own] += np.where(counts, turnover[past], 0)
+        new = slice(len(rows) - len(batch), None)
+        yield batch.append_column("known", pa.array(known[new])).append_column("total", pa.array(total[new]))
+        carried = rows[-reach:].to_batches()
 
 
 def surges(days: DataFrame, outstanding: int, history: int = SURGE_HISTORY, factor: float = 3) -> DataFrame:
     """The days with ``factor`` times the mean turnover of the stock's last ``history`` days known by then.
 
     A day knows the earlier days whose ``landed_at`` is not after its own. ``outstanding`` is the most earlier
-    sessions that any day may not know, so looking back that much further finds every history.
+    sessions that any day may not know, so looking back that much further finds every history. A window frame
+    cannot depend on the current row in this way, so NumPy does the looking back.
     """
-    before = f"({_IN_ORDER} ROWS BETWEEN {history + outstanding} PRECEDING AND 1 PRECEDING)"
-    total = f"aggregate(slice(known, -{history}, {history}), 0D, (total, day) -> total + day.turnover)"
+    schema = f"{days.schema.toDDL()}, known bigint, total double"
     return (
-        days.withColumn("earlier", F.expr(f"collect_list(struct(landed_at, turnover)) OVER {before}"))
-        .withColumn("known", F.expr("explode(array(filter(earlier, day -> day.landed_at <= landed_at)))"))
-        .where(f"size(known) >= {history}")
-        .withColumn("total", F.expr(f"explode(array({total}))"))
-        .where(f"total > 0 AND {history} * turnover >= {factor} * total")
+        _by_stock_and_date(days)
+        .mapInArrow(lambda batches: _add_history(batches, history, history + outstanding), schema)
+        .where(f"known = {history} AND total > 0 AND {history} * turnover >= {factor} * total")
         .select("stock_id", "trade_date", "sector", "turnover", *named(usual_turnover=f"total / {history}"))
         .withColumn("surge", F.expr("turnover / usual_turnover"))
     )

@@ -38,13 +38,13 @@ def unmapped_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the two summaries disagree on turnover: one skips cells with commas, the other stale rows."""
-    return audits.turnover_by_reading(Feeds.read(spark, data_dir).rows)
+    return audits.turnover_by_reading(Feeds.read(spark, data_dir).subtotals("is_current"))
 
 
 def index_tracking_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sector's published return, which is its index's, is from that of its own stocks."""
     feeds = Feeds.read(spark, data_dir)
-    return audits.tracking_gaps(feeds.rows, feeds.index_returns())
+    return audits.tracking_gaps(feeds.subtotals(), feeds.index_returns())
 
 
 def price_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +56,5 @@ def price_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The momentum ratios that were published before an earlier file had landed, with their true values."""
     feeds = Feeds.read(spark, data_dir)
-    daily, files = daily_turnover(feeds.rows), landings(feeds.stock_lines, STOCKS)
+    daily, files = daily_turnover(feeds.subtotals("is_current")), landings(feeds.stock_lines, STOCKS)
     return restatements(*concurrently(spark, lambda: materialize(daily), lambda: materialize(files)))

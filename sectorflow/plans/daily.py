@@ -9,7 +9,6 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +20,12 @@ from sectorflow.plans.digest import post_to_outbox
 from sectorflow.plans.feeds import Feeds
 from sectorflow.plans.reports import refresh_ratios, refresh_returns
 from sectorflow.plans.summaries import summary_files, write_summaries
-from sectorflow.session import concurrently
+from sectorflow.session import concurrently, for_each
 from sectorflow.sources.scratch import output_folder
 from sectorflow.sources.store import AppendTable, publish
 from sectorflow.sources.summary_files import write_sheet
 from sectorflow.sources.tables import read_table
-from sectorflow.vocabulary import MOMENTUM, PRODUCTS, SECTOR, TOTAL_BAND, Product
+from sectorflow.vocabulary import PRODUCTS, TOTAL_BAND, Product
 
 logger = logging.getLogger(__name__)
 
@@ -92,7 +91,7 @@ class MarketBook:
             if waiting:
                 log.append(self.files.read(product, waiting).hint("rebalance"))
 
-        concurrently(self.spark, *(partial(load, product) for product in PRODUCTS))
+        for_each(self.spark, PRODUCTS, load)
 
     @staticmethod
     def _as_book(log: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ def digest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboards.replayed_boards(_metric_lines(spark, data_dir))
 
 
+def sector_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The digest's streaks for every sector of every book, including the sectors that are on no board."""
+    return leaderboards.streaks(_metric_lines(spark, data_dir))
+
+
 def top_five_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dates in a row each sector stayed among its book's five best or five worst by return."""
     return leaderboards.board_runs(_typed_totals(spark, data_dir))

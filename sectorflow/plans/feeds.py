@@ -15,7 +15,7 @@ from sectorflow.operators.sector_names import official_sectors
 from sectorflow.operators.sector_summary import band_rows, summarize_sectors
 from sectorflow.operators.sessions import date_list, file_dates, files_of, trailing_sessions
 from sectorflow.sources.tables import read_table
-from sectorflow.vocabulary import INDICES, MOMENTUM, SECTOR, STOCKS, Product
+from sectorflow.vocabulary import INDICES, SECTOR, STOCKS, Product
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,6 +51,9 @@ class Feeds:
     def official_only(self, rows: DataFrame) -> DataFrame:
         return rows.where(one_of("sector", self.sectors))
 
+    def subtotals(self, *by: str) -> DataFrame:
+        return quotes.subtotals(self.stock_lines, self.sector_names, [*self.scope, *by])
+
     def stock_days(self, *columns: str) -> DataFrame:
         return quotes.stock_days(self.rows, *columns)
 
@@ -61,10 +64,10 @@ class Feeds:
         return self.index_returns().where("is_fresh").drop("is_fresh")
 
     def sector_summary(self) -> DataFrame:
-        return summarize_sectors(band_rows(self.rows, self.scope), self.index_returns(), self.scope)
+        return summarize_sectors(band_rows(self.subtotals("cap_band"), self.scope), self.index_returns(), self.scope)
 
     def momentum_summary(self) -> DataFrame:
-        return summarize_momentum(self.rows, self.sessions, scope=self.scope)
+        return summarize_momentum(self.subtotals("is_current"), self.sessions, scope=self.scope)
 
     def stock_momentum(self) -> DataFrame:
         return momentum_of_stocks(self.stock_days("sector", "turnover"), self.sessions)
@@ -74,10 +77,9 @@ class Feeds:
         stocks, indices = files_of(self.stock_lines, STOCKS, days), files_of(self.index_lines, INDICES, days)
         return replace(self, stock_lines=stocks, index_lines=indices)
 
-    def summaries_of(self, targets: Collection[date]) -> dict[Product, DataFrame]:
-        """Both summaries of some sessions, read from only their files and those their averages go back to."""
+    def summary_of(self, product: Product, targets: Collection[date]) -> DataFrame:
+        """A summary of some sessions, read from only their files and those that their averages go back to."""
+        if product is SECTOR:
+            return self.on(targets).sector_summary()
         lookback = self.on(trailing_sessions(self.session_list, targets, HORIZON))
-        return {
-            SECTOR: self.on(targets).sector_summary(),
-            MOMENTUM: lookback.momentum_summary().where(one_of("trade_date", targets)),
-        }
+        return lookback.momentum_summary().where(one_of("trade_date", targets))

@@ -105,3 +105,8 @@ def migrate_history_logs(spark: SparkSession, data_dir: str, out_dir: str | None
 def audit_sector_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector log entries that were cut off, loaded twice or mislabelled, or whose bands do not add up."""
     return logs.faulty_entries(_worksheet(spark, data_dir, SECTOR))
+
+
+def audit_momentum_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The momentum log entries that were loaded twice, or whose ratios are unreadable or contradict their averages."""
+    return logs.faulty_ratios(_worksheet(spark, data_dir, MOMENTUM))

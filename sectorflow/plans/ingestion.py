@@ -1,7 +1,6 @@
 """Jobs that bring files and raw lines in as typed tables, and that let old raw lines go."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from sectorflow.functions.expressions import literal, named
 from sectorflow.functions.numbers import grouped_number, market_cap, number
 from sectorflow.operators.quotes import unusable_lines
 from sectorflow.plans.feeds import Feeds
-from sectorflow.session import concurrently
+from sectorflow.session import concurrently, for_each
 from sectorflow.sources.csv_files import parse_files, records, rejected_files
 from sectorflow.sources.scratch import materialize, output_folder
 from sectorflow.sources.store import SessionTable, SnapshotTable, publish
@@ -131,5 +130,5 @@ def retention_cleanup(
             .select(*named(feed=literal(feed)), "file_name", "kept_lines", *named(expired_lines="lines - kept_lines"))
         )
 
-    stocks, indices = concurrently(spark, *(partial(retain, feed) for feed in FEED_TABLES))
+    stocks, indices = for_each(spark, FEED_TABLES, retain)
     return stocks.unionByName(indices)

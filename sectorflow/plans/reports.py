@@ -1,24 +1,24 @@
 """Jobs that publish and refresh the sector-by-date reports."""
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sectorflow.functions.expressions import named, one_of
+from sectorflow.functions.expressions import array_of, named, one_of
 from sectorflow.functions.numbers import number, scrubbed_number
 from sectorflow.operators import logs, reports
 from sectorflow.operators.groups import GroupFacts
 from sectorflow.operators.momentum import RATIOS
 from sectorflow.operators.reports import CELL_COLUMNS, FLOW_BLOCKS, MEAN_RETURN, RANKING_BLOCKS
-from sectorflow.operators.sector_names import conform_to_sectors, official_sectors, resolve_aliases
+from sectorflow.operators.sector_names import official_sectors, resolve_aliases
 from sectorflow.operators.sector_summary import with_sector_return
 from sectorflow.plans.feeds import Feeds
 from sectorflow.session import concurrently
 from sectorflow.sources.scratch import materialize, output_folder
 from sectorflow.sources.store import SnapshotTable, publish
 from sectorflow.sources.tables import read_table
-from sectorflow.vocabulary import MOMENTUM
+from sectorflow.vocabulary import MOMENTUM, PRODUCTS
 
 REPORT_SCHEMA = (
     "book_id bigint, metric string, sector string, trade_date date, cell_value double, refreshed boolean"
@@ -121,6 +121,20 @@ def refresh_momentum_flow(spark: SparkSession, data_dir: str, out_dir: str | Non
     return refresh_ratios(lines, official_sectors(names), path, _last_published(spark, data_dir, FLOW_BLOCKS))
 
 
+def _matrix_cells(feeds: Feeds, shown: Sequence[date], metrics: Sequence[str]) -> DataFrame:
+    """The cells of the metrics for every official sector in the sessions shown."""
+    recent, key = feeds.on(shown), ["trade_date", "sector"]
+    matrix = recent.sessions.select("trade_date", *named(sector=f"explode({array_of(feeds.sectors)})"))
+    if RANKING_BLOCKS.keys() & metrics:
+        returns = with_sector_return(recent.subtotals().select(*key).distinct(), recent.index_returns())
+        matrix = reports.with_official_rank(matrix.join(returns, key, "left"), feeds.sectors, ["trade_date"])
+    if FLOW_BLOCKS.keys() & metrics:
+        matrix = matrix.join(feeds.summary_of(MOMENTUM, shown), key, "left")
+    places = feeds.sector_names.groupBy("sector").agg(*named(sector_ord="min(sector_ord)"))
+    labels = ["sector", "sector_ord", "trade_date"]
+    return reports.as_cells(matrix.join(places, "sector"), labels, metrics).select("metric", *labels, "cell_value")
+
+
 def sector_matrices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sessions: int = reports.REPORT_DATES
 ) -> DataFrame:
@@ -129,13 +143,29 @@ def sector_matrices(
     The long table replaces ``<out_dir>/sector_matrices``. Older files than the averages need are not read.
     """
     feeds = Feeds.read(spark, data_dir)
+    cells = _matrix_cells(feeds, feeds.session_list[-sessions:], [*RANKING_BLOCKS, *FLOW_BLOCKS])
+    return publish(cells, f"{output_folder(spark, out_dir)}/sector_matrices")
+
+
+def _wide_matrices(feeds: Feeds, sessions: int, metrics: Sequence[str]) -> DataFrame:
     shown = feeds.session_list[-sessions:]
-    recent, key = feeds.on(shown), ["trade_date", "sector"]
-    returns = with_sector_return(recent.rows.select(*key).distinct(), recent.index_returns())
-    values = returns.join(feeds.summaries_of(shown)[MOMENTUM], key, "left")
-    matrix = conform_to_sectors(values, recent.sessions, feeds.sectors)
-    places = feeds.sector_names.groupBy("sector").agg(F.min("sector_ord").alias("sector_ord"))
-    ranked = reports.with_official_rank(matrix, feeds.sectors, ["trade_date"]).join(places, "sector")
-    labels = ["sector", "sector_ord", "trade_date"]
-    cells = reports.as_cells(ranked, labels, [*RANKING_BLOCKS, *FLOW_BLOCKS])
-    return publish(cells.select("metric", *labels, "cell_value"), f"{output_folder(spark, out_dir)}/sector_matrices")
+    return reports.pivot_dates(_matrix_cells(feeds, shown, metrics), ["metric", "sector_ord", "sector"], shown)
+
+
+def pivot_returns(spark: SparkSession, data_dir: str, sessions: int = reports.REPORT_DATES) -> DataFrame:
+    """The official sectors' returns and ranks with one column for each of the latest sessions, for heat maps."""
+    return _wide_matrices(Feeds.read(spark, data_dir), sessions, list(RANKING_BLOCKS))
+
+
+def pivot_ratios(spark: SparkSession, data_dir: str, sessions: int = reports.REPORT_DATES) -> DataFrame:
+    """The official sectors' turnover ratios with one column for each of the latest sessions, for heat maps."""
+    return _wide_matrices(Feeds.read(spark, data_dir), sessions, list(FLOW_BLOCKS))
+
+
+def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each book's published report has fallen behind its logs, to tell which books need a refresh."""
+    names = read_table(spark, data_dir, "sector_names")
+    history = logs.typed_history(*(read_table(spark, data_dir, f"{p.name}_log") for p in PRODUCTS), names)
+    metrics = ["return_pct", *RATIOS]
+    published = resolve_aliases(_last_published(spark, data_dir, metrics), names)
+    return reports.drift(published, reports.as_cells(history, logs.KEY, metrics))

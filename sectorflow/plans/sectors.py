@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorflow.operators import breadth, estimates, inflow
+from sectorflow.operators import breadth, co_movement, estimates, inflow
 from sectorflow.operators.momentum import daily_turnover, summarize_momentum
 from sectorflow.plans.feeds import Feeds
 from sectorflow.sources.scratch import output_folder
@@ -28,7 +28,7 @@ def period_sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover momentum per sector and size band, to see whether inflow starts in small or large stocks."""
     feeds = Feeds.read(spark, data_dir)
-    return summarize_momentum(feeds.rows, feeds.sessions, keys=["sector", "cap_band"])
+    return summarize_momentum(feeds.subtotals("is_current", "cap_band"), feeds.sessions, keys=["sector", "cap_band"])
 
 
 def inflow_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +44,20 @@ def inflow_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's share of market turnover against its usual share: rotation, not a market-wide surge."""
-    return inflow.share_shifts(daily_turnover(Feeds.read(spark, data_dir).rows))
+    return inflow.share_shifts(daily_turnover(Feeds.read(spark, data_dir).subtotals("is_current")))
 
 
 def sector_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sectors' inflow moves with, or up to five sessions ahead of, which others'."""
     feeds = Feeds.read(spark, data_dir)
-    return inflow.lead_lag(feeds.momentum_summary(), feeds.sessions, feeds.sectors)
+    return co_movement.lead_lag(feeds.momentum_summary(), feeds.sessions, feeds.sectors)
 
 
 def sector_rotation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the sectors in which the turnover that rotates out of other sectors comes to rest."""
     feeds = Feeds.read(spark, data_dir)
-    return inflow.rotation_scores(daily_turnover(feeds.rows.where("turnover > 0")), feeds.sectors)
+    traded = daily_turnover(feeds.subtotals("is_current"), column="turnover_positive").where("turnover > 0")
+    return co_movement.rotation_scores(traded, feeds.sectors)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- uses: log_lines
 WITH lines AS (
     SELECT book_id, trade_date, sector, cap_band,
-        CASE WHEN cap_band = '全体' THEN -1 WHEN cap_band IN ('小型', '中型', '大型', '超大型') THEN 1 ELSE 0 END AS sign,
+        CASE WHEN cap_band = '全体' THEN -1
+            WHEN cap_band IN ('小型', '中型', '大型', '超大型') THEN 1 ELSE 0 END AS sign,
         coalesce($grouped(advancers), 0) AS up, coalesce($grouped(decliners), 0) AS down,
         coalesce($grouped(turnover), 0) AS traded
     FROM log_lines WHERE product = 'sector' AND is_keyed

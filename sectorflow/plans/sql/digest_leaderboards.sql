@@ -1,14 +1,4 @@
--- uses: board_candidates, board_entries
-WITH ranked AS (
-    SELECT *,
-        row_number() OVER (PARTITION BY book_id, metric, side, sector ORDER BY trade_date DESC, line_id) AS age,
-        rank() OVER (PARTITION BY book_id, metric, side, sector ORDER BY score DESC NULLS LAST) AS own_rank
-    FROM board_candidates
-), streaks AS (
-    SELECT book_id, metric, side, sector,
-        CAST(coalesce(min(age) FILTER (score IS NULL OR own_rank > 5) - 1, count(*)) AS INT) AS streak
-    FROM ranked GROUP BY ALL
-)
+-- uses: board_entries, final_streaks
 SELECT book_id, trade_date, metric, side, place, sector, metric_value, streak, advancers, total, advance_ratio
-FROM board_entries JOIN streaks USING (book_id, metric, side, sector)
+FROM board_entries JOIN final_streaks USING (book_id, metric, side, sector)
 QUALIFY trade_date = max(trade_date) OVER (PARTITION BY book_id)

@@ -2,30 +2,18 @@
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.functions.expressions import literal, named
-from sectorflow.operators.momentum import HORIZON, summarize_momentum
+from sectorflow.operators.momentum import HORIZON
 from sectorflow.operators.quotes import dated
-from sectorflow.operators.sector_summary import (
-    band_rows,
-    beside_momentum,
-    summarize_sectors,
-    turnover_weighted_returns,
-)
-from sectorflow.operators.sessions import (
-    date_list,
-    file_dates,
-    finished_sessions,
-    paired_sessions,
-    with_session_numbers,
-)
+from sectorflow.operators.sector_summary import band_rows, beside_momentum, turnover_weighted_returns
+from sectorflow.operators.sessions import date_list, finished_sessions, paired_sessions, with_session_numbers
 from sectorflow.plans.feeds import Feeds
 from sectorflow.plans.ingestion import parse_and_report
-from sectorflow.session import concurrently
+from sectorflow.session import concurrently, for_each
 from sectorflow.sources.csv_files import files_in, parse_files, records
 from sectorflow.sources.scratch import materialize, output_folder
 from sectorflow.sources.store import SnapshotTable
@@ -49,7 +37,7 @@ def momentum_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's return where the trading was: its size bands weighted by turnover."""
-    return turnover_weighted_returns(band_rows(Feeds.read(spark, data_dir).rows))
+    return turnover_weighted_returns(band_rows(Feeds.read(spark, data_dir).subtotals("cap_band")))
 
 
 def summary_files(spark: SparkSession, out_dir: str | None) -> SummaryFiles:
@@ -59,8 +47,7 @@ def summary_files(spark: SparkSession, out_dir: str | None) -> SummaryFiles:
 def write_summaries(feeds: Feeds, files: SummaryFiles, sessions: Collection[date]) -> None:
     """Compute and write both files of each of the sessions, in one plan per product."""
     if sessions:
-        summaries = feeds.summaries_of(sessions).items()
-        concurrently(files.spark, *(partial(files.write, *summary, sessions) for summary in summaries))
+        for_each(files.spark, PRODUCTS, lambda p: files.write(p, feeds.summary_of(p, sessions), sessions))
 
 
 def _process(feeds: Feeds, files: SummaryFiles, sessions: Collection[date]) -> DataFrame:
@@ -139,16 +126,11 @@ def process_landed_folders(spark: SparkSession, data_dir: str, out_dir: str | No
     parsed = parse_and_report(files.join(needed, "file_id", "left_semi"), [STOCKS, INDICES], out_dir)
     lines = (records(parsed, feed).withColumnRenamed("record_no", "line_id") for feed in (STOCKS, INDICES))
     feeds = Feeds(*lines, read_table(spark, data_dir, "sector_names"), scope)
-    bands = band_rows(feeds.rows.join(latest, session, "left_semi"), scope)
-    momentum = summarize_momentum(feeds.rows, file_dates(needed, STOCKS, scope), scope=scope)
-    summaries = {
-        SECTOR: summarize_sectors(bands, feeds.index_returns(), scope),
-        MOMENTUM: momentum.join(latest, session, "left_semi"),
-    }
+    summaries = {SECTOR: feeds.sector_summary, MOMENTUM: feeds.momentum_summary}
 
     def store(product: Product) -> DataFrame:
-        rows = summaries[product]
+        rows = summaries[product]().join(latest, session, "left_semi")
         table = SnapshotTable(spark, f"{out_dir}/folder_{product.name}_summary", rows.schema)
         return table.upsert(rows, replacing=latest).join(latest, session, "left_semi")
 
-    return beside_momentum(*concurrently(spark, *(partial(store, product) for product in PRODUCTS)), scope)
+    return beside_momentum(*for_each(spark, PRODUCTS, store), scope)

@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent actions on it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,3 +37,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def for_each(spark: SparkSession, items: Iterable, action: Callable[[Any], Any]) -> list[Any]:
+    """``concurrently``, with one action per item."""
+    return concurrently(spark, *(partial(action, item) for item in items))

@@ -59,9 +59,11 @@ class SummaryFiles:
             order = [F.expr(f"cap_band = {literal(TOTAL_LABEL)}"), "sector", "cap_band"]
         first, *others = product.headers.values()
         headers = [_MARK + first, *others]
+        # The cost lies in opening many small files, which sizing tasks by bytes would leave to one task.
+        tasks = self.spark.sparkContext.defaultParallelism
         rows = (
-            summary.repartition(self.spark.sparkContext.defaultParallelism, "trade_date")
-            .withColumn("session", F.col("trade_date"))
+            summary.withColumn("session", F.expr("int(date_format(trade_date, 'yyyyMMdd'))"))
+            .repartition(min(tasks, len(sessions) or tasks), "session")
             .sortWithinPartitions("session", *order)
             .select(*product.columns, "session")
             .toDF(*headers, "session")

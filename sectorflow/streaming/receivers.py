@@ -5,17 +5,19 @@ delivery and keeps what later deliveries need in tables. Every write skips the s
 has, which makes it safe to receive a delivery again.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.functions.expressions import literal, named, one_of
+from sectorflow.operators import quotes
 from sectorflow.operators.groups import first_rows, top_and_bottom
 from sectorflow.operators.leaderboards import RATIO_METRIC, RETURN_METRIC
 from sectorflow.operators.momentum import daily_turnover, horizons_at_landing, momentum_over_horizons
-from sectorflow.operators.quotes import index_returns, stock_days, stock_rows
 from sectorflow.operators.sector_summary import band_rows, summarize_sectors
 from sectorflow.operators.stock_history import SURGE_HISTORY, surges
-from sectorflow.session import concurrently
+from sectorflow.session import concurrently, for_each
 from sectorflow.sources.store import AppendTable
 from sectorflow.streaming.deliveries import Delivery
 from sectorflow.vocabulary import INDICES, MOMENTUM, SECTOR, STOCKS, TOTAL_BAND
@@ -29,95 +31,100 @@ STOCK_DAY_SCHEMA = f"stock_id bigint, {TURNOVER_SCHEMA}"
 ALERT_SCHEMA = f"{STOCK_DAY_SCHEMA}, usual_turnover double, surge double"
 
 
-class SectorLogger:
+class Receiver:
+    """Takes deliveries, of which it needs the given ``cells`` per feed, and keeps its tables in one folder."""
+
+    cells: Mapping[str, Sequence[str]]
+    output_name: str
+    output_schema: str
+
+    def __init__(self, spark: SparkSession, sector_names: DataFrame, folder: str):
+        self.spark, self.sector_names, self.folder = spark, sector_names, folder
+        self.output = self.table(self.output_name, self.output_schema)
+
+    def table(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def receive(self, delivery: Delivery) -> None:
+        raise NotImplementedError
+
+
+class SectorLogger(Receiver):
     """Holds each feed's part of a session until the other lands, then logs the session's sector summary."""
 
     cells = {
         STOCKS: ("sector", "price_change", "change_pct", "turnover", "market_cap"),
         INDICES: ("index_name", "change_pct"),
     }
-
-    def __init__(self, spark: SparkSession, sector_names: DataFrame, folder: str):
-        self.spark, self.sector_names = spark, sector_names
-        self.bands = AppendTable(spark, f"{folder}/bands", BAND_SCHEMA)
-        self.returns = AppendTable(spark, f"{folder}/index_returns", INDEX_RETURN_SCHEMA)
-        self.output = AppendTable(spark, f"{folder}/sector_log", SECTOR.schema)
+    output_name, output_schema = "sector_log", SECTOR.schema
 
     def receive(self, delivery: Delivery) -> None:
-        bands = band_rows(stock_rows(delivery.lines(STOCKS), self.sector_names))
+        bands, returns = self.table("bands", BAND_SCHEMA), self.table("index_returns", INDEX_RETURN_SCHEMA)
+        subtotals = quotes.subtotals(delivery.lines(STOCKS), self.sector_names, ["cap_band"])
         concurrently(
             self.spark,
-            lambda: self.bands.append_sessions(bands, delivery.new[STOCKS]),
-            lambda: self.returns.append_sessions(index_returns(delivery.lines(INDICES)), delivery.new[INDICES]),
+            lambda: bands.append_sessions(band_rows(subtotals), delivery.new[STOCKS]),
+            lambda: returns.append_sessions(quotes.index_returns(delivery.lines(INDICES)), delivery.new[INDICES]),
         )
-        summary = summarize_sectors(self.bands.read(), self.returns.read())
-        self.output.append_sessions(summary, delivery.completed_sessions())
+        self.output.append_sessions(summarize_sectors(bands.read(), returns.read()), delivery.completed_sessions())
 
 
-class MomentumLogger:
+class MomentumLogger(Receiver):
     """Logs each session's momentum from the files that had landed by then, wherever batches happen to end."""
 
     cells = {STOCKS: ("sector", "row_date", "turnover")}
-
-    def __init__(self, spark: SparkSession, sector_names: DataFrame, folder: str):
-        self.sector_names = sector_names
-        self.turnover = AppendTable(spark, f"{folder}/turnover", TURNOVER_SCHEMA)
-        self.output = AppendTable(spark, f"{folder}/momentum_log", MOMENTUM.schema)
+    output_name, output_schema = "momentum_log", MOMENTUM.schema
 
     def receive(self, delivery: Delivery) -> None:
         if sessions := delivery.new[STOCKS]:
-            daily = daily_turnover(stock_rows(delivery.lines(STOCKS), self.sector_names))
-            self.turnover.append_sessions(daily, sessions)
+            turnover = self.table("turnover", TURNOVER_SCHEMA)
+            subtotals = quotes.subtotals(delivery.lines(STOCKS), self.sector_names, ["is_current"])
+            turnover.append_sessions(daily_turnover(subtotals), sessions)
             horizons = horizons_at_landing(delivery.stock_landings())
-            self.output.append_sessions(momentum_over_horizons(self.turnover.read(), horizons), sessions)
+            self.output.append_sessions(momentum_over_horizons(turnover.read(), horizons), sessions)
 
 
-class BoardAnnouncer:
+class BoardAnnouncer(Receiver):
     """Puts a session's four leaderboards into an outbox when its second feed lands."""
 
     cells = {**SectorLogger.cells, STOCKS: SectorLogger.cells[STOCKS] + MomentumLogger.cells[STOCKS]}
-
-    def __init__(self, spark: SparkSession, sector_names: DataFrame, folder: str):
-        self.spark = spark
-        self.sectors = SectorLogger(spark, sector_names, folder)
-        self.momentum = MomentumLogger(spark, sector_names, folder)
-        self.output = AppendTable(spark, f"{folder}/outbox", BOARD_SCHEMA)
+    output_name, output_schema = "outbox", BOARD_SCHEMA
 
     def receive(self, delivery: Delivery) -> None:
-        concurrently(self.spark, lambda: self.sectors.receive(delivery), lambda: self.momentum.receive(delivery))
-        totals = self.sectors.output.read().where(f"cap_band = {literal(TOTAL_BAND)}")
+        sectors = SectorLogger(self.spark, self.sector_names, self.folder)
+        momentum = MomentumLogger(self.spark, self.sector_names, self.folder)
+        for_each(self.spark, (sectors, momentum), lambda logger: logger.receive(delivery))
+        totals = sectors.output.read().where(f"cap_band = {literal(TOTAL_BAND)}")
         returns, ratios = (
             log.select("trade_date", "sector", *named(metric=literal(metric), metric_value=metric))
-            for log, metric in ((totals, RETURN_METRIC), (self.momentum.output.read(), RATIO_METRIC))
+            for log, metric in ((totals, RETURN_METRIC), (momentum.output.read(), RATIO_METRIC))
         )
         boards = top_and_bottom(returns.unionByName(ratios), ["trade_date", "metric"], "metric_value")
         self.output.append_sessions(boards, delivery.completed_sessions())
 
 
-class SurgeAlerter:
+class SurgeAlerter(Receiver):
     """Alerts on stocks that trade far above their usual turnover. All history is kept, for late files."""
 
     cells = {STOCKS: ("stock_id", "sector", "row_date", "turnover")}
-
-    def __init__(self, spark: SparkSession, sector_names: DataFrame, folder: str):
-        self.sector_names = sector_names
-        self.days = AppendTable(spark, f"{folder}/stock_days", STOCK_DAY_SCHEMA)
-        self.output = AppendTable(spark, f"{folder}/alerts", ALERT_SCHEMA)
+    output_name, output_schema = "alerts", ALERT_SCHEMA
 
     def receive(self, delivery: Delivery) -> None:
         new, landings = delivery.new[STOCKS], delivery.stock_landings()
-        rows = stock_rows(delivery.lines(STOCKS), self.sector_names)
-        self.days.append_sessions(stock_days(rows, "sector", "turnover"), new)
+        history = self.table("stock_days", STOCK_DAY_SCHEMA)
+        rows = quotes.stock_rows(delivery.lines(STOCKS), self.sector_names)
+        history.append_sessions(quotes.stock_days(rows, "sector", "turnover"), new)
         horizons = horizons_at_landing(landings).where(one_of("trade_date", new))
         (outstanding,) = horizons.agg(F.max("outstanding")).first()
-        days = self._days_in_reach(delivery).join(F.broadcast(landings), "trade_date")
+        # There is one landing per calendar day at most.
+        days = self._in_reach(history.read(), delivery).join(F.broadcast(landings), "trade_date")
         self.output.append_sessions(surges(days, outstanding), new)
 
-    def _days_in_reach(self, delivery: Delivery) -> DataFrame:
-        """The stored days, with only each stock's latest of those that every new file can look back on."""
-        new = delivery.new[STOCKS]
+    @staticmethod
+    def _in_reach(days: DataFrame, delivery: Delivery) -> DataFrame:
+        """Of the days that every new file can look back on, only each stock's latest can matter."""
+        new, known = delivery.new[STOCKS], delivery.known[STOCKS]
         first_day, first_landing = min(new), min(new.values())
-        past = [day for day, landed in delivery.known[STOCKS].items() if day < first_day and landed <= first_landing]
-        days, is_past = self.days.read().where(f"trade_date <= {literal(max(new))}"), one_of("trade_date", past)
+        is_past = one_of("trade_date", [day for day in known if day < first_day and known[day] <= first_landing])
         latest = first_rows(days.where(is_past), ["stock_id"], "trade_date DESC", SURGE_HISTORY).drop("place")
-        return latest.unionByName(days.where(f"NOT {is_past}"))
+        return latest.unionByName(days.where(f"NOT {is_past} AND trade_date <= {literal(max(new))}"))
