@@ -7,6 +7,7 @@ The input tables must exist under their own names.
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _PACKAGES = ("operators", "plans", "streaming")
 
@@ -24,12 +25,19 @@ _CELL_READERS = {
 }
 
 
+def _path(name: str) -> Traversable | None:
+    candidates = (files("sectorflow") / package / "sql" / f"{name}.sql" for package in _PACKAGES)
+    return next((path for path in candidates if path.is_file()), None)
+
+
+def has_statement(name: str) -> bool:
+    return _path(name) is not None
+
+
 def _text(name: str) -> str:
-    for package in _PACKAGES:
-        path = files("sectorflow") / package / "sql" / f"{name}.sql"
-        if path.is_file():
-            return path.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL statement named {name}")
+    if not has_statement(name):
+        raise KeyError(f"no SQL statement named {name}")
+    return _path(name).read_text(encoding="utf-8")
 
 
 def _needs(name: str) -> list[str]:

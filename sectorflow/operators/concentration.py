@@ -67,8 +67,9 @@ def concentration(days: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Per session and sector, over the stock days with turnover: top share, Herfindahl index and median."""
     days = materialize(days.where("turnover > 0"))
     ranges = GroupFacts(_first_ranges(days), _GROUP)
+    equal_parts = f"floor(try_divide(turnover - low, high - low) * {SPLITS})"
     while not ranges.frame.where(f"n > {crowded} AND low < high").isEmpty():
-        ranges = GroupFacts(_split(days, ranges, f"floor((turnover - low) / (high - low) * {SPLITS})"), _GROUP)
+        ranges = GroupFacts(_split(days, ranges, equal_parts), _GROUP)
     middle = " + ".join(f"max(if({_holds(rank)}, high, NULL))" for rank in _MIDDLE_RANKS)
     up_to_half = "n_above + ceil(least(n, (total / 2 - amount_above) / high))"
     return (

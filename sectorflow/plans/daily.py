@@ -87,7 +87,7 @@ class MarketBook:
 
         def load(product: Product) -> None:
             log = self.logs[product]
-            waiting = log.lacking(set(sessions) - set(self.files.lacking(sessions, [product])))
+            waiting = log.lacking(self.files.having(product, sessions))
             if waiting:
                 log.append(self.files.read(product, waiting).hint("rebalance"))
 

@@ -69,6 +69,9 @@ class Feeds:
     def momentum_summary(self) -> DataFrame:
         return summarize_momentum(self.subtotals("is_current"), self.sessions, scope=self.scope)
 
+    def summary(self, product: Product) -> DataFrame:
+        return self.sector_summary() if product is SECTOR else self.momentum_summary()
+
     def stock_momentum(self) -> DataFrame:
         return momentum_of_stocks(self.stock_days("sector", "turnover"), self.sessions)
 

@@ -13,7 +13,7 @@ from sectorflow.operators.sector_summary import band_rows, beside_momentum, turn
 from sectorflow.operators.sessions import date_list, finished_sessions, paired_sessions, with_session_numbers
 from sectorflow.plans.feeds import Feeds
 from sectorflow.plans.ingestion import parse_and_report
-from sectorflow.session import concurrently, for_each
+from sectorflow.session import for_each
 from sectorflow.sources.csv_files import files_in, parse_files, records
 from sectorflow.sources.scratch import materialize, output_folder
 from sectorflow.sources.store import SnapshotTable
@@ -84,11 +84,9 @@ def backfill_summaries(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_summary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every session's two files to ``<out_dir>/summaries`` and return what a reader finds in them."""
     feeds, files = Feeds.read(spark, data_dir), summary_files(spark, out_dir)
-    concurrently(
-        spark,
-        lambda: files.write(SECTOR, feeds.sector_summary()),
-        lambda: files.write(MOMENTUM, feeds.momentum_summary()),
-    )
+    sessions = feeds.session_list
+    # A session that has lost all its rows since the last export must not keep its old file's rows.
+    for_each(spark, PRODUCTS, lambda p: files.write(p, feeds.summary(p), files.having(p, sessions)))
     written = files_in(spark, files.folder.path)
     after_mark = "decode(substr(file_bytes, 4), 'UTF-8')"
     headers = written.select("file_name", *named(header=f"substring_index({after_mark}, '\\n', 1)"))
@@ -126,10 +124,9 @@ def process_landed_folders(spark: SparkSession, data_dir: str, out_dir: str | No
     parsed = parse_and_report(files.join(needed, "file_id", "left_semi"), [STOCKS, INDICES], out_dir)
     lines = (records(parsed, feed).withColumnRenamed("record_no", "line_id") for feed in (STOCKS, INDICES))
     feeds = Feeds(*lines, read_table(spark, data_dir, "sector_names"), scope)
-    summaries = {SECTOR: feeds.sector_summary, MOMENTUM: feeds.momentum_summary}
 
     def store(product: Product) -> DataFrame:
-        rows = summaries[product]().join(latest, session, "left_semi")
+        rows = feeds.summary(product).join(latest, session, "left_semi")
         table = SnapshotTable(spark, f"{out_dir}/folder_{product.name}_summary", rows.schema)
         return table.upsert(rows, replacing=latest).join(latest, session, "left_semi")
 

@@ -43,10 +43,15 @@ class SummaryFiles:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def lacking(self, sessions: Collection[date], products: Collection[Product] = PRODUCTS) -> list[date]:
-        """Those of the sessions that lack the file of at least one of the products."""
+    def having(self, product: Product, sessions: Collection[date]) -> set[date]:
+        """Those of the sessions that have the product's file."""
         names = set(self.folder.names())
-        return [day for day in sessions if any(p.file_name(day) not in names for p in products)]
+        return {day for day in sessions if product.file_name(day) in names}
+
+    def lacking(self, sessions: Collection[date]) -> list[date]:
+        """Those of the sessions that lack at least one of their two files."""
+        names = set(self.folder.names())
+        return [day for day in sessions if any(product.file_name(day) not in names for product in PRODUCTS)]
 
     def write(self, product: Product, summary: DataFrame, sessions: Collection[date] = ()) -> None:
         """Write or replace the file of each session in the summary, leaving all other files alone.
@@ -63,7 +68,7 @@ class SummaryFiles:
         tasks = self.spark.sparkContext.defaultParallelism
         rows = (
             summary.withColumn("session", F.expr("int(date_format(trade_date, 'yyyyMMdd'))"))
-            .repartition(min(tasks, len(sessions) or tasks), "session")
+            .repartition(tasks, "session")
             .sortWithinPartitions("session", *order)
             .select(*product.columns, "session")
             .toDF(*headers, "session")

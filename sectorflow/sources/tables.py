@@ -45,7 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_parts: int | None = None) -> DataFrame:
     """The table as a stream of its Parquet parts, at most ``max_parts`` to a batch."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default a stream ignores a part that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_parts:
         reader = reader.option("maxFilesPerTrigger", max_parts)
     # A file stream accepts a single file only through a glob, and this one matches a folder as well.

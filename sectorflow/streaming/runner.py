@@ -1,9 +1,10 @@
 """Running a stream whose batches are handed to a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -23,6 +24,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
+@contextmanager
+def _state_stores(spark: SparkSession, number: int) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, and keeps that number of state stores for good."""
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, number)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+
+
 def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame], object],
@@ -35,14 +47,8 @@ def run_stream(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**trigger).foreachBatch(lambda batch, _: handle(batch))
-    # A stream copies the session's settings when it starts and keeps that number of state stores for good.
-    settings = stream.sparkSession.conf
-    usual = settings.get(_PARTITIONS)
-    settings.set(_PARTITIONS, state_partitions or usual)
-    try:
+    with _state_stores(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
         query = writer.start()
-    finally:
-        settings.set(_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:
