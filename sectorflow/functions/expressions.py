@@ -46,3 +46,8 @@ def with_required(frame: DataFrame, name: str, value: Column) -> DataFrame:
     from joins, so a cell would be parsed several times. It copies nothing out of a generator.
     """
     return frame.withColumn(name, F.explode(F.array(value))).where(f"{name} IS NOT NULL")
+
+
+def require(frame: DataFrame, name: str) -> DataFrame:
+    """``with_required`` for a parsed column that the frame already has."""
+    return with_required(frame, name, F.col(name))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorflow.functions.expressions import named, with_required
+from sectorflow.functions.expressions import named, require
 from sectorflow.operators.groups import first_rows
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -16,7 +16,7 @@ def return_quantiles(rows: DataFrame, accuracy: int = 400) -> DataFrame:
 
     Each is a value of its group whose rank is off by at most ``1 / accuracy`` of the group's size.
     """
-    returns = with_required(rows.where("is_current"), "change_pct", F.col("change_pct"))
+    returns = require(rows.where("is_current"), "change_pct")
     quantiles = F.percentile_approx("change_pct", list(QUANTILES.values()), accuracy)
     return (
         returns.withColumn("sector", F.expr("explode(array(sector, ''))"))
@@ -28,7 +28,7 @@ def return_quantiles(rows: DataFrame, accuracy: int = 400) -> DataFrame:
 
 def _trades(rows: DataFrame) -> DataFrame:
     identified = rows.where("is_current AND stock_id IS NOT NULL")
-    return with_required(identified, "turnover", F.col("turnover")).where("turnover > 0")
+    return require(identified, "turnover").where("turnover > 0")
 
 
 def activity_sketches(rows: DataFrame) -> DataFrame:

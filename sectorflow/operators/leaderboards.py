@@ -76,13 +76,18 @@ def _boards(with_streaks: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _sided_series(lines: DataFrame) -> DataFrame:
+    """The lines on both sides, doubled only after the shuffle that all the windows over a series share."""
+    return on_both_sides(lines.repartition(*_SERIES), "metric_value")
+
+
 def _with_final_streak(lines: DataFrame, size: int) -> DataFrame:
     """Each line on both sides, with the streak that its series ends on."""
     depth = f"sum(stands_for) OVER ({_PER_SERIES} ORDER BY trade_date DESC, line_id)"
     own_rank = f"rank() OVER ({_PER_SERIES} ORDER BY score DESC NULLS LAST)"
     above_break = f"min(if(score IS NULL OR own_rank > {size}, depth - 1, NULL)) OVER ({_PER_SERIES})"
     return (
-        on_both_sides(lines, "metric_value")
+        _sided_series(lines)
         .select("*", *named(depth=depth, own_rank=own_rank))
         .withColumn("streak", F.expr(f"coalesce({above_break}, max(depth) OVER ({_PER_SERIES}))"))
     )
@@ -110,7 +115,7 @@ def replayed_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     oldest_first = f"{_PER_SERIES} ORDER BY trade_date, line_id DESC"
     earlier = f"({oldest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     to_date = f"({_PER_SERIES} ORDER BY trade_date)"
-    series = on_both_sides(lines, "metric_value").select(
+    series = _sided_series(lines).select(
         "*", *named(height=f"coalesce(sum(stands_for) OVER {earlier}, 0) + 1", bar=f"coalesce(score, {_LOWEST})")
     )
     # The k-th highest so far is the running maximum of each score held down to the (k-1)-th highest before it.

@@ -153,9 +153,9 @@ def patch_report(report: DataFrame, cells: DataFrame, dates: DataFrame, metrics:
 def drift(published: DataFrame, logged: DataFrame) -> DataFrame:
     """Per book and metric: published cells, those that differ from the log, and logged dates after the last."""
     report = ["book_id", "metric"]
-    shown = published.where("trade_date IS NOT NULL").groupBy(*KEY, "metric").agg(
-        *named(low="min(cell_value)", high="max(cell_value)", is_shown="true")
-    )
+    # A cell that was published several times agrees only if all its copies do; a blank copy is the lowest.
+    copies = named(low="min(struct(cell_value)).cell_value", high="max(cell_value)", is_shown="true")
+    shown = published.where("trade_date IS NOT NULL").groupBy(*KEY, "metric").agg(*copies)
     cells = shown.join(logged.withColumn("is_logged", F.lit(True)), [*KEY, "metric"], "full")
     differs = "is_shown AND NOT (low <=> cell_value AND high <=> cell_value)"
     last_published = f"max(if(cells > 0, trade_date, NULL)) OVER (PARTITION BY {', '.join(report)})"

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.functions.expressions import literal, named
 from sectorflow.operators import leaderboards, logs, reports
-from sectorflow.operators.sessions import date_list, paired_sessions, with_open_flag
 from sectorflow.plans.digest import post_to_outbox
 from sectorflow.plans.feeds import Feeds
 from sectorflow.plans.reports import refresh_ratios, refresh_returns
@@ -155,10 +154,9 @@ def daily_run(
     """
     feeds = Feeds.read(spark, data_dir)
     book = MarketBook(spark, feeds, output_folder(spark, out_dir), max_rows)
-    paired = paired_sessions(feeds.stock_lines, feeds.index_lines)
-    open_days = with_open_flag(paired, read_table(spark, data_dir, "market_holidays")).where("is_open")
     run_date = run_date or max(feeds.session_list, default=None)
-    due = [session for session in date_list(open_days) if session <= run_date]
+    open_sessions = feeds.paired_list(read_table(spark, data_dir, "market_holidays"))
+    due = [session for session in open_sessions if session <= run_date]
     stages = {
         "summaries": lambda: book.summarize(due),
         "logs": lambda: book.load_logs(due),
@@ -179,7 +177,7 @@ def rebuild_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     feeds = Feeds.read(spark, data_dir)
     book = MarketBook(spark, feeds, output_folder(spark, out_dir))
-    paired = date_list(paired_sessions(feeds.stock_lines, feeds.index_lines))
+    paired = feeds.paired_list()
     book.summarize(paired)
     book.load_logs(paired)
     return book.refresh_reports()

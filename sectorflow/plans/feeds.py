@@ -13,7 +13,7 @@ from sectorflow.operators import quotes
 from sectorflow.operators.momentum import HORIZON, momentum_of_stocks, summarize_momentum
 from sectorflow.operators.sector_names import official_sectors
 from sectorflow.operators.sector_summary import band_rows, summarize_sectors
-from sectorflow.operators.sessions import date_list, file_dates, files_of, trailing_sessions
+from sectorflow.operators.sessions import date_list, file_dates, files_of, trailing_sessions, with_open_flag
 from sectorflow.sources.tables import read_table
 from sectorflow.vocabulary import INDICES, SECTOR, STOCKS, Product
 
@@ -44,6 +44,13 @@ class Feeds:
     def session_list(self) -> list[date]:
         return date_list(file_dates(self.stock_lines, STOCKS))
 
+    def paired_list(self, holidays: DataFrame | None = None) -> list[date]:
+        """The sessions that have an index file too; given holidays, only those on open days."""
+        dates = file_dates(self.index_lines, INDICES)
+        if holidays is not None:
+            dates = with_open_flag(dates, holidays).where("is_open")
+        return sorted(set(self.session_list) & set(date_list(dates)))
+
     @cached_property
     def sectors(self) -> list[str]:
         return official_sectors(self.sector_names)

@@ -13,7 +13,7 @@ from sectorflow.plans.feeds import Feeds
 from sectorflow.session import concurrently, for_each
 from sectorflow.sources.csv_files import parse_files, records, rejected_files
 from sectorflow.sources.scratch import materialize, output_folder
-from sectorflow.sources.store import SessionTable, SnapshotTable, publish
+from sectorflow.sources.store import SessionTable, publish
 from sectorflow.sources.tables import FEED_TABLES, read_table
 from sectorflow.vocabulary import INDICES, PRODUCTS, STOCKS, Product
 
@@ -87,17 +87,16 @@ def read_summary_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def ingest_stock_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the stock feed into ``<out_dir>/quotes``, partitioned by session, and return that table.
 
-    A session that is loaded again replaces itself and no other. Lines that are no stock rows go to
-    ``<out_dir>/unusable_quotes`` with the reason.
+    A session that is loaded again replaces itself and no other. Each load's lines that are no stock rows
+    become a version of ``<out_dir>/unusable_quotes``, with the reason.
     """
     feeds, out_dir = Feeds.read(spark, data_dir), output_folder(spark, out_dir)
     typed, unusable = feeds.rows.select(*TYPED_QUOTE), unusable_lines(feeds.stock_lines)
     quotes = SessionTable(spark, f"{out_dir}/quotes", typed.schema)
-    set_aside = SnapshotTable(spark, f"{out_dir}/unusable_quotes", unusable.schema)
     stored, _ = concurrently(
         spark,
         lambda: quotes.replace_sessions(typed),
-        lambda: set_aside.upsert(unusable, replacing=feeds.stock_lines.select("file_name")),
+        lambda: publish(unusable, f"{out_dir}/unusable_quotes"),
     )
     return stored
 

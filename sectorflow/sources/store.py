@@ -23,10 +23,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    """The versions in a folder. Without a ``schema``, the table must exist and has that of its last version."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or self._stored_schema()
+
+    def _stored_schema(self) -> StructType:
+        if not self.versions():
+            raise FileNotFoundError(f"no finished table in {self.folder.path}")
+        return self.spark.read.parquet(self.folder / self.versions()[-1]).schema
 
     def _started(self) -> list[str]:
         return [name for name in self.folder.names() if re.fullmatch(r"version=[0-9]{8}", name)]
@@ -68,8 +75,9 @@ class SnapshotTable(_Table):
 class AppendTable(_Table):
     """A table that only grows: its content is all its versions together."""
 
-    def read(self) -> DataFrame:
-        return self._read(self.versions())
+    def read(self, skip: int = 0) -> DataFrame:
+        """The table, or what was added to it after its first ``skip`` versions."""
+        return self._read(self.versions()[skip:])
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as read back."""

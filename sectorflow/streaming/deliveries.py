@@ -48,6 +48,11 @@ class Delivery:
         both = self.known[STOCKS].keys() & self.known[INDICES].keys()
         return both & (self.new[STOCKS].keys() | self.new[INDICES].keys())
 
+    def sessions_before_all_new(self) -> list[date]:
+        """The sessions that are dated, and had landed, before every new stock file."""
+        first_day, first_landing = min(self.new[STOCKS]), min(self.new[STOCKS].values())
+        return [day for day, landed in self.known[STOCKS].items() if day < first_day and landed <= first_landing]
+
     def stock_landings(self) -> DataFrame:
         """``trade_date`` and ``landed_at`` of every stock file so far."""
         return _as_frame(self.batch.sparkSession, {STOCKS: self.known[STOCKS]}).drop("feed")

@@ -18,7 +18,7 @@ from sectorflow.operators.momentum import daily_turnover, horizons_at_landing, m
 from sectorflow.operators.sector_summary import band_rows, summarize_sectors
 from sectorflow.operators.stock_history import SURGE_HISTORY, surges
 from sectorflow.session import concurrently, for_each
-from sectorflow.sources.store import AppendTable
+from sectorflow.sources.store import AppendTable, SnapshotTable
 from sectorflow.streaming.deliveries import Delivery
 from sectorflow.vocabulary import INDICES, MOMENTUM, SECTOR, STOCKS, TOTAL_BAND
 
@@ -104,27 +104,46 @@ class BoardAnnouncer(Receiver):
 
 
 class SurgeAlerter(Receiver):
-    """Alerts on stocks that trade far above their usual turnover. All history is kept, for late files."""
+    """Alerts on stocks that trade far above their usual turnover.
+
+    All stock days are kept, since a late file may look back on any of them. So that a delivery does not have to read
+    them all, every ``fold_every`` deliveries they are folded into a *tail* with only each stock's latest days.
+    """
 
     cells = {STOCKS: ("stock_id", "sector", "row_date", "turnover")}
     output_name, output_schema = "alerts", ALERT_SCHEMA
+    fold_every = SURGE_HISTORY
 
     def receive(self, delivery: Delivery) -> None:
         new, landings = delivery.new[STOCKS], delivery.stock_landings()
         history = self.table("stock_days", STOCK_DAY_SCHEMA)
         rows = quotes.stock_rows(delivery.lines(STOCKS), self.sector_names)
         history.append_sessions(quotes.stock_days(rows, "sector", "turnover"), new)
+
+        # Of the days that every new file can look back on, only each stock's latest matter.
+        is_past = one_of("trade_date", delivery.sessions_before_all_new())
+        days = self._since_usable_tail(history, is_past)
+        days = self._latest(days.where(is_past)).unionByName(days.where(f"NOT {is_past}"))
         horizons = horizons_at_landing(landings).where(one_of("trade_date", new))
         (outstanding,) = horizons.agg(F.max("outstanding")).first()
         # There is one landing per calendar day at most.
-        days = self._in_reach(history.read(), delivery).join(F.broadcast(landings), "trade_date")
-        self.output.append_sessions(surges(days, outstanding), new)
+        self.output.append_sessions(surges(days.join(F.broadcast(landings), "trade_date"), outstanding), new)
+
+        deliveries = len(history.versions())
+        if deliveries % self.fold_every == 0:
+            self._tail(deliveries).replace(self._latest(days))
 
     @staticmethod
-    def _in_reach(days: DataFrame, delivery: Delivery) -> DataFrame:
-        """Of the days that every new file can look back on, only each stock's latest can matter."""
-        new, known = delivery.new[STOCKS], delivery.known[STOCKS]
-        first_day, first_landing = min(new), min(new.values())
-        is_past = one_of("trade_date", [day for day in known if day < first_day and known[day] <= first_landing])
-        latest = first_rows(days.where(is_past), ["stock_id"], "trade_date DESC", SURGE_HISTORY).drop("place")
-        return latest.unionByName(days.where(f"NOT {is_past} AND trade_date <= {literal(max(new))}"))
+    def _latest(days: DataFrame) -> DataFrame:
+        return first_rows(days, ["stock_id"], "trade_date DESC", SURGE_HISTORY).drop("place")
+
+    def _tail(self, deliveries: int) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.folder}/tails/{deliveries}", STOCK_DAY_SCHEMA)
+
+    def _since_usable_tail(self, history: AppendTable, is_past: str) -> DataFrame:
+        """The newest tail that lies wholly in the past, with all the days that were delivered after it."""
+        for deliveries in reversed(range(self.fold_every, len(history.versions()), self.fold_every)):
+            tail = self._tail(deliveries)
+            if tail.versions() and tail.read().where(f"NOT {is_past}").isEmpty():
+                return tail.read().unionByName(history.read(skip=deliveries))
+        return history.read()

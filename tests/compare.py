@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.crosscheck import statement
-from sectorflow.sources.tables import SCHEMAS
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -43,9 +42,8 @@ def assert_same_rows(got: DataFrame | Iterable[tuple], expected: DataFrame | Ite
 def run_sql(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a SQL statement of the library."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            database.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = database.execute(statement(name))
         return [column[0] for column in result.description], result.fetchall()
 

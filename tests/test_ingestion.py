@@ -10,7 +10,7 @@ from tests.builders import BANKS, MONDAY, evening, index, stock, weekdays, write
 from tests.compare import file_states, newest_version, rows_of
 
 
-def test_a_reloaded_session_replaces_its_quotes_and_its_unusable_lines(spark, data_dir, out_dir):
+def test_unusable_lines_are_set_aside_and_a_reloaded_session_replaces_only_itself(spark, data_dir, out_dir):
     first, second = weekdays(2)
     quotes = [
         stock(first, 1),
@@ -21,10 +21,10 @@ def test_a_reloaded_session_replaces_its_quotes_and_its_unusable_lines(spark, da
         stock(second, 6, None),
     ]
     ingest_stock_quotes(spark, write_tables(data_dir, stock_quotes=quotes), out_dir)
+    reasons = {line["stock_id"]: line["reason"] for line in newest_version(out_dir / "unusable_quotes")}
+    assert reasons == {2: "pseudo_stock", 3: "no_sector", 4: "no_file_date", 6: "no_sector"}
     result = ingest_stock_quotes(spark, write_tables(data_dir, stock_quotes=[stock(second, 7)]), out_dir)
     assert sorted(rows_of(result, "trade_date", "stock_id")) == [(first, 1), (second, 7)]
-    reasons = {line["stock_id"]: line["reason"] for line in newest_version(out_dir / "unusable_quotes")}
-    assert reasons == {2: "pseudo_stock", 3: "no_sector", 4: "no_file_date"}
 
 
 def test_retention_keeps_the_thirtieth_day_and_leaves_the_source_alone(spark, tmp_path, data_dir, out_dir):

@@ -33,7 +33,7 @@ def test_appending_known_keys_adds_nothing(spark, out_dir):
     table.append_new(frame(spark, (FIRST, 1), (FIRST, 1)), ["trade_date"])
     table.append_new(frame(spark, (FIRST, 2)), ["trade_date"])
     table.append_sessions(frame(spark, (FIRST, 3), (SECOND, 4)), [FIRST, SECOND])
-    assert sorted(rows_of(table.read())) == [(FIRST, 1), (FIRST, 1), (SECOND, 4)]
+    assert sorted(rows_of(AppendTable(spark, out_dir).read())) == [(FIRST, 1), (FIRST, 1), (SECOND, 4)]
 
 
 def test_a_session_replaces_only_itself_and_can_be_read_alone(spark, out_dir):

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from sectorflow.sources.store import AppendTable
 from sectorflow.streaming import jobs
+from sectorflow.streaming.receivers import SurgeAlerter
 from sectorflow.streaming.runner import Pace
 from tests.builders import MONDAY, SECTOR_NAMES, arrow_table, evening, index, stock, weekdays, write_tables
 from tests.compare import assert_same_rows, rows_of, settings, sql_rows
@@ -139,6 +140,27 @@ def test_the_wait_between_feeds_is_cut_toward_zero(spark, data_dir):
     assert rows_of(jobs.stream_feed_pairing(spark, tables), "status", "wait_seconds") == [("ready", -2)]
 
 
+def test_surges_are_the_same_from_folded_history_even_for_a_very_late_file(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(SurgeAlerter, "fold_every", 1)
+    random, days, zone = Random(1), weekdays(80), LandingZone(data_dir)
+    late = days[30]
+
+    def land(sessions):
+        # Stock 0 pauses for 50 sessions, so its history lies far back.
+        quoted = [(day, number) for day in sessions for number in range(30) if number or not days[24] < day < days[75]]
+        landed = {day: evening(days[65] if day == late else day) for day in sessions}
+        turnover = {key: random.choice([*range(1, 10), 90]) for key in quoted} | {(days[75], 0): 900}
+        zone.land("stock_quotes", [stock(*key, turnover=turnover[key], landed_at=landed[key[0]]) for key in quoted])
+
+    for sessions in (days[:25], days[25:30] + days[31:65], [late], days[65:72], days[72:]):
+        land(sessions)
+    result = jobs.stream_turnover_surges(spark, zone.path, out_dir, Pace(max_parts=1))
+    zone.land("index_quotes", [])
+    expected = sql_rows(zone.path, "stream_turnover_surges")
+    assert late in [alert[1] for alert in expected] and (0, days[75]) in [alert[:2] for alert in expected]
+    assert_same_rows(result, expected)
+
+
 def test_a_stocks_history_may_span_many_arrow_batches(spark, messy):
     _, whole_dir = messy
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
