@@ -7,8 +7,8 @@ from sectorflow.functions.dates import compact_date, file_date
 from sectorflow.functions.expressions import array_of, literal, named
 from sectorflow.functions.market import weighted_mean
 from sectorflow.functions.numbers import grouped_number, market_cap, number
-from sectorflow.operators.groups import GroupFacts, distinct_id_blocks
-from sectorflow.operators.quotes import IS_PSEUDO_STOCK, LACKS_SECTOR, dated
+from sectorflow.operators.groups import distinct_id_blocks
+from sectorflow.operators.quotes import IS_CURRENT, IS_PSEUDO_STOCK, LACKS_SECTOR, dated
 from sectorflow.operators.sessions import (
     days_up_to_latest,
     landings,
@@ -41,7 +41,7 @@ def file_faults(lines: DataFrame) -> DataFrame:
     """Per stock file, finished or not, how many lines have each kind of fault."""
     parsed = lines.withColumns(
         {
-            "file_date": file_date(STOCKS),
+            "is_current": F.expr(IS_CURRENT),
             "row_date": compact_date("row_date"),
             "market_cap": market_cap("market_cap"),
             "change_pct": number("change_pct"),
@@ -53,59 +53,67 @@ def file_faults(lines: DataFrame) -> DataFrame:
         "pseudo_lines": f"count_if({IS_PSEUDO_STOCK})",
         "blank_sectors": f"count_if({LACKS_SECTOR})",
         "bad_dates": "count_if(row_date IS NULL)",
-        "stale_dates": "count_if(row_date != file_date)",
+        "stale_dates": "count_if(row_date IS NOT NULL AND NOT is_current)",
         "missing_caps": "count_if(market_cap IS NULL)",
         "missing_pcts": "count_if(change_pct IS NULL)",
         "comma_turnovers": "count(comma_turnover)",
     }
-    file = ["file_name", "file_date"]
-    blocks = distinct_id_blocks(parsed, file, "stock_id", **counts, with_id="count(stock_id)", landed="max(landed_at)")
-    return blocks.groupBy(*file).agg(
-        *named(**{name: f"sum({name})" for name in counts}),
-        *named(repeated_ids="sum(with_id - ids)", days_late="datediff(date(max(landed)), file_date)"),
+    per_block = {**counts, "with_id": "count(stock_id)", "last": "max(landed_at)"}
+    totals = {name: f"sum({name})" for name in counts}
+    return (
+        distinct_id_blocks(parsed, ["file_name"], "stock_id", **per_block)
+        .groupBy("file_name")
+        .agg(*named(**totals, repeated_ids="sum(with_id - ids)", landed_on="date(max(last))"))
+        .withColumn("file_date", file_date(STOCKS))
+        .withColumn("stale_dates", F.expr("if(file_date IS NULL, 0, stale_dates)"))
+        .select("file_name", "file_date", *counts, "repeated_ids", *named(days_late="datediff(landed_on, file_date)"))
     )
 
 
-def _same_in_neighbours(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``before``, the key's ``lines`` in the previous session, and whether the next session has the key."""
-    series = f"(PARTITION BY {', '.join(keys)} ORDER BY session_no)"
-    before = f"if(lag(session_no) OVER {series} = session_no - 1, lag(lines) OVER {series}, 0)"
-    return counts.select("*", *named(before=before, recurs=f"lead(session_no) OVER {series} <=> session_no + 1"))
-
+def _carried_lines(lines: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per session: the lines whose content the previous one has too, and how many can be paired off one to one.
 
-def snapshot_overlap(lines: DataFrame) -> DataFrame:
-    """Per session, how many of its lines the previous session had too, and whether it is an exact copy.
-
-    Equal lines have equal date cells, and few date cells occur in two neighbouring sessions. Only the lines
-    with those are shuffled and compared in full.
+    Two equal lines have the same date cell, so in one of their sessions the line is stale, and few lines are. Only
+    the lines that share a hash with a stale one are grouped and compared in full.
     """
     content = ["stock_id", *STOCK_CELLS]
-    lines = lines.withColumn("date_cell", F.expr("coalesce(row_date, '')"))
-    cells = materialize(dated(lines.groupBy("file_name", "date_cell").agg(*named(lines="count(1)")), STOCKS))
-    shared = _same_in_neighbours(with_session_numbers(cells, cells), ["date_cell"]).where("before > 0 OR recurs")
-    suspects = GroupFacts(shared.select("file_name", "date_cell"), ["file_name", "date_cell"]).prefilter(lines)
-    copies = dated(suspects, STOCKS).groupBy("trade_date", *content).agg(*named(lines="count(1)"))
-    carried = (
-        _same_in_neighbours(with_session_numbers(copies, cells), content)
+    hashed = lines.withColumn("content_hash", F.xxhash64(*content))
+    stale_hashes = materialize(hashed.where(f"NOT {IS_CURRENT}").select("content_hash").distinct())
+    suspects = hashed.join(stale_hashes, "content_hash", "left_semi")
+    copies = dated(suspects.groupBy("file_name", *content).agg(*named(lines="count(1)")), STOCKS)
+    series = f"(PARTITION BY {', '.join(content)} ORDER BY session_no)"
+    in_previous = f"if(lag(session_no) OVER {series} = session_no - 1, lag(lines) OVER {series}, 0)"
+    return (
+        with_session_numbers(copies, sessions)
+        .withColumn("in_previous", F.expr(in_previous))
         .groupBy("trade_date")
-        .agg(*named(carried="sum(if(before > 0, lines, 0))", matched="sum(least(before, lines))"))
+        .agg(*named(carried="sum(if(in_previous > 0, lines, 0))", paired="sum(least(in_previous, lines))"))
     )
-    sessions = (
-        cells.groupBy("trade_date", compact_date("date_cell").alias("day"))
-        .agg(*named(lines="sum(lines)"))
+
+
+def snapshot_overlap(lines: DataFrame) -> DataFrame:
+    """Per session, how many of its lines the previous session had too, and whether it is an exact copy."""
+    commonest_day = "max_by(day, if(day IS NULL, NULL, struct(lines, day)))"
+    sessions = materialize(
+        dated(lines.groupBy("file_name", "row_date").count(), STOCKS)
+        .groupBy("trade_date", compact_date("row_date").alias("day"))
+        .agg(*named(lines="sum(count)"))
         .groupBy("trade_date")
-        .agg(*named(lines="sum(lines)", content_date="max(if(day IS NULL, NULL, struct(lines, day))).day"))
+        .agg(*named(lines="sum(lines)", content_date=commonest_day))
+    )
+    numbered = with_session_numbers(sessions, sessions)
+    previous = numbered.select(
+        *named(session_no="session_no + 1", previous_session="trade_date", previous_lines="lines")
     )
-    numbered = with_session_numbers(sessions, cells)
-    previous = numbered.select(*named(session_no="session_no + 1", previous_session="trade_date", before="lines"))
     return (
         numbered.join(previous, "session_no", "left")
-        .join(carried, "trade_date", "left")
-        .select(
+        .join(_carried_lines(lines, sessions), "trade_date", "left")
+        .selectExpr(
             "trade_date",
             "previous_session",
             "lines",
-            *named(carried_lines="coalesce(carried, 0)", is_copy="matched <=> lines AND before <=> lines"),
+            "coalesce(carried, 0) AS carried_lines",
+            "paired <=> lines AND paired <=> previous_lines AS is_copy",
             "content_date",
         )
     )

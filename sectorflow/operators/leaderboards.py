@@ -22,7 +22,9 @@ RATIO_METRIC = "ratio_5_20"
 
 _SERIES = ["book_id", "metric", "sector"]
 _BOARD = ["book_id", "trade_date", "metric", "side"]
-_PER_SERIES = f"PARTITION BY {', '.join(_SERIES)}, side"
+_PER_SERIES = f"PARTITION BY {', '.join(_SERIES)}"
+_OLDEST_FIRST = f"{_PER_SERIES}, side ORDER BY trade_date, line_id DESC"
+_EARLIER = f"({_OLDEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _IS_RETURN = f"metric = {literal(RETURN_METRIC)}"
 _LOWEST = "double('-inf')"
 
@@ -76,60 +78,75 @@ def _boards(with_streaks: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _sided_series(lines: DataFrame) -> DataFrame:
-    """The lines on both sides, doubled only after the shuffle that all the windows over a series share."""
-    return on_both_sides(lines.repartition(*_SERIES), "metric_value")
-
-
-def _with_final_streak(lines: DataFrame, size: int) -> DataFrame:
-    """Each line on both sides, with the streak that its series ends on."""
-    depth = f"sum(stands_for) OVER ({_PER_SERIES} ORDER BY trade_date DESC, line_id)"
-    own_rank = f"rank() OVER ({_PER_SERIES} ORDER BY score DESC NULLS LAST)"
-    above_break = f"min(if(score IS NULL OR own_rank > {size}, depth - 1, NULL)) OVER ({_PER_SERIES})"
-    return (
-        _sided_series(lines)
-        .select("*", *named(depth=depth, own_rank=own_rank))
-        .withColumn("streak", F.expr(f"coalesce({above_break}, max(depth) OVER ({_PER_SERIES}))"))
+def _with_final_streaks(lines: DataFrame, size: int) -> DataFrame:
+    """Add the ``top_streak`` and ``bottom_streak`` that each line's series ends on, from one sort by value."""
+    whole, by_value = f"({_PER_SERIES})", f"({_PER_SERIES} ORDER BY metric_value NULLS LAST)"
+    better_lines = named(
+        top_better=f"count(metric_value) OVER {whole} - count(metric_value) OVER {by_value}",
+        bottom_better=f"rank() OVER {by_value} - 1",
     )
+    # Of one date's lines the lowest line_id is the most recent.
+    recency = "struct(trade_date, ~line_id)"
+    breaks, lengths = {}, {}
+    for side in ("top", "bottom"):
+        is_break = f"metric_value IS NULL OR {side}_better >= {size}"
+        breaks[f"{side}_break"] = f"max(if({is_break}, {recency}, NULL)) OVER {whole}"
+        through_break = f"sum(if({recency} < {side}_break, 0, stands_for)) OVER {whole}"
+        lengths[f"{side}_streak"] = f"int({through_break}) - int({side}_break IS NOT NULL)"
+    in_order = lines.repartition(*_SERIES).sortWithinPartitions(*_SERIES, F.asc_nulls_last("metric_value"))
+    return in_order.select("*", *better_lines).select("*", *named(**breaks)).select("*", *named(**lengths))
 
 
 def streaks(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """Both streaks of every sector and metric, as of the sector's own last date."""
-    of_side = {f"{side}_streak": f"int(max(if(side = '{side}', streak, 0)))" for side in ("top", "bottom")}
-    return _with_final_streak(lines, size).groupBy(*_SERIES).agg(*named(last_date="max(trade_date)", **of_side))
+    per_series = named(last_date="max(trade_date)", top_streak="max(top_streak)", bottom_streak="max(bottom_streak)")
+    return _with_final_streaks(lines, size).groupBy(*_SERIES).agg(*per_series)
 
 
 def latest_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The four boards at each book's latest date with total rows. Streaks draw on the whole of each log."""
     latest = lines.where(_IS_RETURN).groupBy("book_id").agg(*named(trade_date="max(trade_date)"))
-    return _boards(_with_final_streak(lines, size).join(latest, latest.columns, "left_semi"), size)
+    entries = _with_final_streaks(lines, size).join(latest, latest.columns, "left_semi")
+    streak = F.expr("if(side = 'top', top_streak, bottom_streak)")
+    return _boards(on_both_sides(entries, "metric_value").withColumn("streak", streak), size)
 
 
-def replayed_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
-    """The boards of every date with total rows, each from the lines up to that date only.
+def _with_running_bar(series: DataFrame, size: int) -> DataFrame:
+    """Add ``bar``, the ``size``-th highest score so far, or minus infinity while there are fewer.
 
-    One pass over each series, oldest first, serves all dates. The *bar* is the ``size``-th highest score so
-    far. It never falls, so a line that has broken a streak stays a break. When it rises, exactly ``size``
-    lines clear it, so any new break is among the last ``size + 1`` lines.
+    The k-th highest so far is the running maximum of each score held down to the (k-1)-th highest before it.
     """
-    oldest_first = f"{_PER_SERIES} ORDER BY trade_date, line_id DESC"
-    earlier = f"({oldest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    to_date = f"({_PER_SERIES} ORDER BY trade_date)"
-    series = _sided_series(lines).select(
-        "*", *named(height=f"coalesce(sum(stands_for) OVER {earlier}, 0) + 1", bar=f"coalesce(score, {_LOWEST})")
-    )
-    # The k-th highest so far is the running maximum of each score held down to the (k-1)-th highest before it.
-    held_down = f"least(coalesce(score, {_LOWEST}), coalesce(max(bar) OVER {earlier}, {_LOWEST}))"
+    score = f"coalesce(score, {_LOWEST})"
+    series = series.withColumn("bar", F.expr(score))
     for _ in range(size - 1):
-        series = series.withColumn("bar", F.expr(held_down))
-    series = series.withColumn("bar", F.expr(f"max(bar) OVER ({oldest_first})"))
-    breaks = [
-        f"if(lag(score, {back}) OVER ({oldest_first}) >= bar, NULL, lag(height, {back}) OVER ({oldest_first}))"
-        for back in range(size + 1)
-    ]
-    series = series.withColumn("last_break", F.expr(f"greatest({', '.join(breaks)}, 0)"))
-    streak = f"sum(stands_for) OVER {to_date} - max(last_break) OVER {to_date}"
-    boards = _boards(series.withColumn("streak", F.expr(streak)), size)
+        series = series.withColumn("bar", F.expr(f"least({score}, coalesce(max(bar) OVER {_EARLIER}, {_LOWEST}))"))
+    return series.withColumn("bar", F.expr(f"max(bar) OVER ({_OLDEST_FIRST})"))
+
+
+def _with_running_streak(series: DataFrame, size: int) -> DataFrame:
+    """Add ``streak`` as of each line's date, in one pass over the series, oldest line first.
+
+    The bar never falls, so a line that has broken a streak stays a break. When the bar rises, exactly ``size`` lines
+    clear it, so any new break is among the last ``size + 1`` lines.
+    """
+
+    def position_if_break(back: int) -> str:
+        score, position = (f"lag({column}, {back}) OVER ({_OLDEST_FIRST})" for column in ("score", "position"))
+        return f"if({score} >= bar, NULL, {position})"
+
+    to_date = f"({_PER_SERIES}, side ORDER BY trade_date)"
+    return (
+        _with_running_bar(series, size)
+        .withColumn("position", F.expr(f"coalesce(sum(stands_for) OVER {_EARLIER}, 0) + 1"))
+        .withColumn("last_break", F.expr(f"greatest(0, {', '.join(map(position_if_break, range(size + 1)))})"))
+        .withColumn("streak", F.expr(f"sum(stands_for) OVER {to_date} - max(last_break) OVER {to_date}"))
+    )
+
+
+def replayed_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """The boards of every date with total rows, each from the lines up to that date only."""
+    series = on_both_sides(lines.repartition(*_SERIES), "metric_value")
+    boards = _boards(_with_running_streak(series, size), size)
     has_totals = F.expr(f"bool_or({_IS_RETURN}) OVER (PARTITION BY book_id, trade_date)")
     return boards.withColumn("has_totals", has_totals).where("has_totals").drop("has_totals")
 

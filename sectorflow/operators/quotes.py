@@ -19,6 +19,8 @@ from sectorflow.vocabulary import INDICES, PSEUDO_SECTOR, STOCKS
 
 IS_PSEUDO_STOCK = f"sector <=> {literal(PSEUDO_SECTOR)}"
 LACKS_SECTOR = "(sector IS NULL OR sector = '')"
+# Comparing the digits with those in the file's name spares most jobs from parsing a second date.
+IS_CURRENT = "trim(row_date) <=> substr(file_name, -12, 8)"
 
 
 def dated(lines: DataFrame, feed: str) -> DataFrame:
@@ -35,8 +37,7 @@ def typed_cells(lines: DataFrame, keep_unclassified: bool = False) -> DataFrame:
     unwanted = IS_PSEUDO_STOCK if keep_unclassified else f"{IS_PSEUDO_STOCK} OR {LACKS_SECTOR}"
     typed = lines.where(f"NOT ({unwanted})").withColumns(
         {
-            # Comparing the digits spares most jobs from parsing a second date.
-            "is_current": F.expr("trim(row_date) <=> substr(file_name, -12, 8)"),
+            "is_current": F.expr(IS_CURRENT),
             "row_date": compact_date("row_date"),
             "price": grouped_number("price"),
             "price_change": number("price_change"),
