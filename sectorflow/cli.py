@@ -1,4 +1,4 @@
-"""The command line: ``sectorflow JOB DATA_DIR [options]``. A job's parameters are its options."""
+"""The command line: ``sectorflow JOB INPUT_DIR [options]``. A job's parameters are its options."""
 
 import argparse
 import inspect
@@ -11,7 +11,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from sectorflow.catalog import JOBS
-from sectorflow.plans.csv_import import import_csv
+from sectorflow.plans.csv_import import import_csv, import_summaries
 from sectorflow.plans.daily import RunFailed
 from sectorflow.session import start_session
 from sectorflow.streaming.runner import Pace
@@ -19,8 +19,10 @@ from sectorflow.streaming.runner import Pace
 FAILED_RUN_STATUS = 2
 
 
-def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    return [option for name, option in inspect.signature(job).parameters.items() if name not in ("spark", "data_dir")]
+def _parameters(job: Callable[..., DataFrame]) -> tuple[str, list[inspect.Parameter]]:
+    """The name of the job's input folder, and its options."""
+    _, folder, *options = inspect.signature(job).parameters.values()
+    return folder.name, options
 
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
@@ -41,12 +43,13 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("sectorflow", description="Where money is moving between stock-market sectors.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (import_csv, *JOBS):
+    for job in (import_csv, import_summaries, *JOBS):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the input tables")
-        for option in _options_of(job):
+        folder, options = _parameters(job)
+        command.add_argument(folder, help="the input folder")
+        for option in options:
             _add_option(command, option)
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print without --save")
@@ -59,9 +62,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("sectorflow").setLevel(logging.INFO)
     if "every" in arguments:
         arguments.pace = Pace(arguments.max_parts, arguments.every)
-    options = {option.name: getattr(arguments, option.name) for option in _options_of(arguments.job)}
+    folder, options = _parameters(arguments.job)
+    values = {option.name: getattr(arguments, option.name) for option in options}
     try:
-        result = arguments.job(start_session(), arguments.data_dir, **options)
+        result = arguments.job(start_session(), getattr(arguments, folder), **values)
     except RunFailed as failure:
         print(failure, file=sys.stderr)
         return FAILED_RUN_STATUS

@@ -99,6 +99,7 @@ def discover_themes(days: DataFrame, sessions: int, themes: int = 16) -> DataFra
             held_out_cohesion="try_divide(avg(held), count(held) - 1)",
         )
     )
+    # One row per theme.
     return stocks.join(F.broadcast(per_theme), "theme_id").selectExpr(
         "theme_id",
         "stock_id",

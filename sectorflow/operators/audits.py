@@ -162,10 +162,13 @@ def tracking_gaps(subtotals: DataFrame, index_returns: DataFrame, window: int =
 
 def price_mismatches(days: DataFrame, holidays: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The stock days whose reported change is not their price minus that of the previous open day."""
-    previous = days.select("stock_id", *named(previous_date="trade_date", previous_price="price"))
+    earlier = "(PARTITION BY stock_id ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    last_open_quote = f"last(if(is_open, struct(trade_date, price), NULL)) IGNORE NULLS OVER {earlier}"
     return (
-        with_previous_open_day(days, holidays)
-        .join(previous, ["previous_date", "stock_id"])
+        with_previous_open_day(with_open_flag(days, holidays), holidays)
+        .withColumn("previous", F.expr(last_open_quote))
+        .where("previous.trade_date = previous_date")
+        .withColumn("previous_price", F.col("previous.price"))
         .select("stock_id", "trade_date", "previous_date", "previous_price", "price", "price_change")
         .withColumn("difference", F.expr("price - previous_price - price_change"))
         .where(f"abs(difference) > {tolerance}")

@@ -49,7 +49,7 @@ def index_tracking_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes whose reported change disagrees with the stock's prices, as after a split or correction."""
-    days = Feeds.read(spark, data_dir).stock_days("price", "price_change")
+    days = Feeds.read(spark, data_dir).stock_series("price", "price_change")
     return audits.price_mismatches(days, read_table(spark, data_dir, "market_holidays"))
 
 

@@ -1,4 +1,4 @@
-"""The job that builds a data folder from a folder of downloaded daily CSV files."""
+"""Jobs that take folders of CSV files in: downloaded feed files, and summaries from before there were feeds."""
 
 from collections.abc import Mapping
 
@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sectorflow.functions.dates import file_date
-from sectorflow.functions.expressions import literal, named, with_required
+from sectorflow.functions.expressions import literal, named, translated, with_required
 from sectorflow.operators.groups import first_rows
-from sectorflow.plans.ingestion import parse_and_report
+from sectorflow.plans.daily import market_log
+from sectorflow.plans.ingestion import parse_and_report, summary_records
+from sectorflow.session import for_each
 from sectorflow.sources.csv_files import files_in, records
 from sectorflow.sources.exchange import tokyo_sector_names
 from sectorflow.sources.filesystem import Folder
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.store import no_rows
 from sectorflow.sources.tables import FEED_TABLES, SCHEMAS, read_table, table_path
-from sectorflow.vocabulary import INDICES, STOCKS
+from sectorflow.vocabulary import BANDS_BY_LABEL, INDICES, PRODUCTS, STOCKS, Product
 
 
 def _create_missing_tables(spark: SparkSession, data_dir: str) -> None:
@@ -36,6 +38,16 @@ def _under_feed_names(files: DataFrame, prefixes: Mapping[str, str]) -> DataFram
     return with_required(files, "file_name", F.coalesce(*names))
 
 
+def _as_feed_lines(found: DataFrame) -> DataFrame:
+    """Give records the ids of feed lines. A line's id is its file's date followed by its place in the file."""
+    ids = {"line_id": F.expr("shiftleft(bigint(substr(file_name, -12, 8)), 32) + record_no")}
+    if "stock_code" in found.columns:
+        # Newer stock codes contain a letter, and get a stable hash as their id.
+        hashed = "if(stock_code IS NULL, NULL, xxhash64(stock_code))"
+        ids["stock_id"] = F.expr(f"coalesce(try_cast(stock_code AS BIGINT), {hashed})")
+    return found.withColumns(ids)
+
+
 def import_csv(
     spark: SparkSession,
     data_dir: str,
@@ -53,21 +65,46 @@ def import_csv(
     tables = {feed: read_table(spark, data_dir, name) for feed, name in FEED_TABLES.items()}
     files = _under_feed_names(files_in(spark, csv_dir), {STOCKS: stock_prefix, INDICES: index_prefix})
     imported = tables[STOCKS].select("file_name").union(tables[INDICES].select("file_name")).distinct()
-    newest_copies = first_rows(files.drop("file_bytes"), ["file_name"], "landed_at DESC, file_id", 1)
+    newest_copies = first_rows(files.drop("file_bytes"), ["file_name"], "modified DESC, file_id", 1)
     new = materialize(newest_copies.join(imported, "file_name", "left_anti"))
-    # One file per feed and calendar day at most.
-    landed = F.broadcast(new.select("file_id", "landed_at"))
-    parsed = parse_and_report(files.join(landed, "file_id", "left_semi"), list(FEED_TABLES), out_dir)
+    # There is one new file per feed and calendar day at most. A test of the time spares opening the older ones.
+    landed = F.broadcast(new.selectExpr("file_id", "CAST(modified AS TIMESTAMP_NTZ) AS landed_at"))
+    (earliest,) = new.selectExpr("unix_micros(min(modified))").first()
+    to_read = files.where(f"modified >= timestamp_micros({earliest or 0})").join(landed, "file_id", "left_semi")
+    parsed = parse_and_report(to_read, list(FEED_TABLES), out_dir)
     for feed, table in tables.items():
-        lines = records(parsed, feed).join(landed, "file_id")
-        lines = lines.withColumn("line_id", F.expr("shiftleft(bigint(substr(file_name, -12, 8)), 32) + record_no"))
-        if feed == STOCKS:
-            # Newer stock codes contain a letter, and get a stable hash as their id.
-            hashed = "if(stock_code IS NULL, NULL, xxhash64(stock_code))"
-            lines = lines.withColumn("stock_id", F.expr(f"coalesce(try_cast(stock_code AS BIGINT), {hashed})"))
+        lines = _as_feed_lines(records(parsed, feed)).join(landed, "file_id").select(*table.columns)
         # With each file's lines in one part, neither a stream nor a rerun ever meets half a file.
-        whole_files = lines.select(*table.columns).repartition("file_name")
-        whole_files.write.option("maxRecordsPerFile", 0).parquet(table_path(data_dir, FEED_TABLES[feed]), "append")
+        writer = lines.repartition("file_name").write.option("maxRecordsPerFile", 0)
+        writer.parquet(table_path(data_dir, FEED_TABLES[feed]), "append")
     outcomes = parsed.groupBy("file_id").agg(*named(records="count(record_no)", rejected_for="max(reason)"))
     report = new.join(outcomes, "file_id", "left").fillna(0, "records")
     return report.select("file_name", "records", "rejected_for")
+
+
+def _as_log_rows(found: DataFrame, product: Product) -> DataFrame:
+    """Typed log rows with unique keys: the first file by name supplies a date and sector, each band once."""
+    key = ["trade_date", "sector"]
+    if "cap_band" in product.columns:
+        found = found.withColumn("cap_band", translated("cap_band", BANDS_BY_LABEL))
+        key.append("cap_band")
+    firsts = first_rows(found.dropna(subset=key), key, "file_name, file_id, record_no", 1)
+    first_file = F.expr("min(file_name) OVER (PARTITION BY trade_date, sector)")
+    chosen = firsts.withColumn("first_file", first_file).where("file_name = first_file")
+    return chosen.select(*(F.col(column).cast(kind) for column, (kind, _) in product.fields.items()))
+
+
+def import_summaries(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Add the summary files below ``csv_dir`` to the daily run's logs in ``out_dir``, to start with a history.
+
+    Dates and sectors that are already logged stay as they are. Returns the rows added to each log.
+    """
+    parsed = parse_and_report(files_in(spark, csv_dir), [product.name for product in PRODUCTS], out_dir)
+
+    def load(product: Product) -> DataFrame:
+        rows = _as_log_rows(summary_records(parsed, product), product)
+        added = market_log(spark, out_dir, product).append_new(rows, ["trade_date", "sector"])
+        return added.agg(*named(product=literal(product.name), rows_added="count(1)"))
+
+    sector, momentum = for_each(spark, PRODUCTS, load)
+    return sector.union(momentum)

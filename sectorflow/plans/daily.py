@@ -68,13 +68,17 @@ def run_stages(stages: Mapping[str, Callable[[], None]], continue_on_error: bool
     return outcomes
 
 
+def market_log(spark: SparkSession, out_dir: str, product: Product) -> AppendTable:
+    return AppendTable(spark, f"{out_dir}/{product.name}_log", product.schema)
+
+
 class MarketBook:
     """The summaries, logs, reports and outbox of one market, kept in one folder."""
 
     def __init__(self, spark: SparkSession, feeds: Feeds, out_dir: str, max_rows: int = logs.SHEET_ROWS):
         self.spark, self.feeds, self.out_dir, self.max_rows = spark, feeds, out_dir, max_rows
         self.files = summary_files(spark, out_dir)
-        self.logs = {p: AppendTable(spark, f"{out_dir}/{p.name}_log", p.schema) for p in PRODUCTS}
+        self.logs = {product: market_log(spark, out_dir, product) for product in PRODUCTS}
         self.boards: DataFrame | None = None
 
     def summarize(self, sessions: Sequence[date]) -> None:
@@ -157,6 +161,8 @@ def daily_run(
     run_date = run_date or max(feeds.session_list, default=None)
     open_sessions = feeds.paired_list(read_table(spark, data_dir, "market_holidays"))
     due = [session for session in open_sessions if session <= run_date]
+    passed_over = sum(session <= run_date for session in feeds.session_list) - len(due)
+    logger.info("up to %s: %d sessions to keep, %d closed or without an index file", run_date, len(due), passed_over)
     stages = {
         "summaries": lambda: book.summarize(due),
         "logs": lambda: book.load_logs(due),

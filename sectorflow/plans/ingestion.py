@@ -69,18 +69,20 @@ def read_index_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return records(parsed, INDICES).withColumns(typed).select("file_id", "record_no", *typed)
 
 
-def read_summary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every record of the landed summary files of both products, typed, in either of their two encodings."""
-    kinds = [product.name for product in PRODUCTS]
-    parsed = parse_and_report(read_table(spark, data_dir, "landed_files"), kinds, out_dir)
+def summary_records(parsed: DataFrame, product: Product) -> DataFrame:
+    """The records of the product's files, with dates and numbers read and all other cells as they are."""
+    readers = {"date": any_date, "bigint": grouped_number, "double": grouped_number}
+    cells = {column: readers[kind](column) for column, (kind, _) in product.fields.items() if kind in readers}
+    return records(parsed, product.name).withColumns({**cells, "product": F.lit(product.name)})
 
-    def typed(product: Product) -> DataFrame:
-        readers = {"date": any_date, "string": F.col, "bigint": grouped_number, "double": grouped_number}
-        cells = [readers[kind](column).alias(column) for column, (kind, _) in product.fields.items()]
-        found = records(parsed, product.name)
-        return found.select("file_id", "record_no", *named(product=literal(product.name)), *cells)
 
-    sector, momentum = map(typed, PRODUCTS)
+def read_summary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every record of the landed summary files of both products, typed, in either of their two encodings."""
+    parsed = parse_and_report(read_table(spark, data_dir, "landed_files"), [p.name for p in PRODUCTS], out_dir)
+    sector, momentum = (
+        summary_records(parsed, product).select("file_id", "record_no", "product", *product.columns)
+        for product in PRODUCTS
+    )
     return sector.unionByName(momentum, allowMissingColumns=True)
 
 

@@ -22,7 +22,7 @@ def advance_decline_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly league tables of the sectors' turnover, with their compounded index returns."""
     feeds = Feeds.read(spark, data_dir)
-    return breadth.period_league_tables(feeds.stock_days("sector", "turnover"), feeds.fresh_index_returns())
+    return breadth.period_league_tables(feeds.stock_series("sector", "turnover"), feeds.fresh_index_returns())
 
 
 def band_momentum(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def stock_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_stock_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's momentum from exponential averages, which do not jump when an old spike leaves a window."""
-    smoothed = stock_history.smoothed_turnover(Feeds.read(spark, data_dir).stock_days("turnover"))
+    smoothed = stock_history.smoothed_turnover(Feeds.read(spark, data_dir).stock_series("turnover"))
     return smoothed.withColumn("ratio_5_20", F.try_divide("ema_5", "ema_20"))
 
 
@@ -54,13 +54,13 @@ def approx_heavy_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stocks move between size bands, which shifts band totals without any real inflow."""
-    return stock_history.band_moves(Feeds.read(spark, data_dir).stock_days("sector", "market_cap", "turnover"))
+    return stock_history.band_moves(Feeds.read(spark, data_dir).stock_series("sector", "market_cap", "turnover"))
 
 
 def stock_classification_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each stock's name, market and sector with their validity dates, stored in ``<out_dir>/stock_history``."""
     attributes = ["stock_name", "market", "sector"]
-    history = stock_history.versions(Feeds.read(spark, data_dir).stock_days(*attributes), attributes)
+    history = stock_history.versions(Feeds.read(spark, data_dir).stock_series(*attributes), attributes)
     return publish(history, f"{output_folder(spark, out_dir)}/stock_history")
 
 

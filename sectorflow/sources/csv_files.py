@@ -114,7 +114,7 @@ def _read_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
 
 
 def files_in(spark: SparkSession, path: str) -> DataFrame:
-    """The table of all ``.csv`` files below a folder, each also with the time that it ``landed_at``."""
+    """The table of all ``.csv`` files below a folder, each also with the time when it was ``modified``."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     return reader.load(path).select(
         *named(
@@ -122,7 +122,7 @@ def files_in(spark: SparkSession, path: str) -> DataFrame:
             folder="regexp_replace(path, '/[^/]*$', '')",
             file_name="substring_index(path, '/', -1)",
             file_bytes="content",
-            landed_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
+            modified="modificationTime",
         )
     )
 

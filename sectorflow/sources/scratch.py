@@ -1,13 +1,15 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
+import logging
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from sectorflow.functions.expressions import named
 from sectorflow.sources.filesystem import Folder
 
+logger = logging.getLogger(__name__)
+
 _scratch_roots: dict[str, str] = {}
 
 
@@ -33,7 +35,10 @@ def scratch_path(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or scratch space for a trial run."""
-    return str(out_dir) if out_dir else scratch_path(spark)
+    if out_dir:
+        return str(out_dir)
+    logger.info("no out_dir given: what would go there is kept only until the application ends")
+    return scratch_path(spark)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -44,7 +49,6 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(frame: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
-    """Materialize a frame and, in the same pass, take a whole-number SQL aggregate of it (0 if null)."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, *named(measure=aggregate)))
-    return stored, observation.get.get("measure") or 0
+    """Materialize a frame and take a whole-number SQL aggregate of it, which is 0 if there are no rows."""
+    stored = materialize(frame)
+    return stored, stored.selectExpr(aggregate).first()[0] or 0

@@ -13,7 +13,7 @@ from sectorflow.functions.dates import SLASHED
 from sectorflow.functions.expressions import literal, translated
 from sectorflow.sources.filesystem import Folder
 from sectorflow.sources.store import no_rows
-from sectorflow.vocabulary import BAND_LABELS, PRODUCTS, TOTAL_LABEL, Product
+from sectorflow.vocabulary import BAND_LABELS, BANDS_BY_LABEL, PRODUCTS, TOTAL_LABEL, Product
 
 _MARK = codecs.BOM_UTF8.decode()
 _FORMAT = {
@@ -99,8 +99,7 @@ class SummaryFiles:
             .toDF(*product.columns)
         )
         if "cap_band" in product.columns:
-            bands = {label: band for band, label in BAND_LABELS.items()}
-            rows = rows.withColumn("cap_band", translated("cap_band", bands))
+            rows = rows.withColumn("cap_band", translated("cap_band", BANDS_BY_LABEL))
         return rows
 
 

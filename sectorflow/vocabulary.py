@@ -16,6 +16,7 @@ BAND_LIMITS = {"small": 10_000, "mid": 100_000, "large": 1_000_000}
 LARGEST_BAND = "mega"
 TOTAL_BAND = "all"
 BAND_LABELS = {"small": "小型", "mid": "中型", "large": "大型", "mega": "超大型", "all": "全体"}
+BANDS_BY_LABEL = {label: band for band, label in BAND_LABELS.items()}
 TOTAL_LABEL = BAND_LABELS[TOTAL_BAND]
 
 # CSV headers of the feeds, by column.

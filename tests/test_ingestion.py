@@ -2,10 +2,12 @@
 
 from datetime import timedelta
 
-from sectorflow.plans.csv_import import import_csv
+from sectorflow.plans.csv_import import import_csv, import_summaries
+from sectorflow.plans.daily import daily_run, market_log
 from sectorflow.plans.ingestion import ingest_stock_quotes, retention_cleanup
 from sectorflow.plans.stocks import stock_momentum
 from sectorflow.plans.summaries import sector_summary
+from sectorflow.vocabulary import SECTOR
 from tests.builders import BANKS, MONDAY, evening, index, stock, weekdays, write_tables
 from tests.compare import file_states, newest_version, rows_of
 
@@ -67,3 +69,18 @@ def test_downloaded_files_are_imported_once_and_can_be_summarised(spark, tmp_pat
     totals = sector_summary(spark, str(data_dir)).where("cap_band = 'all'")
     assert sorted(rows_of(totals, "turnover", "sector", "return_pct")) == [(9, BANKS, 0.0), (12, BANKS, 1.5)]
     assert sorted(rows_of(stock_momentum(spark, str(data_dir)), "ma_3")) == [(5.0,), (7.0,), (8.0,)]
+
+
+def test_old_summary_files_become_the_history_of_the_daily_run(spark, tmp_path, data_dir, out_dir):
+    old = tmp_path / "old"
+    old.mkdir()
+    header = "日付,業種,時価総額帯,時価総額加重平均騰落率\n"
+    first = "2024/12/30,銀行業,全体,1\n2024/12/30,銀行業,全体,2\njunk,銀行業,全体,3\n"
+    second = "2024-12-30,銀行業,小型,4\n2024-12-27,銀行業,全体,5\n"
+    (old / "a_sector_summary.csv").write_text(header + first, "cp932")
+    (old / "b_sector_summary.csv").write_text(header + second, "utf-8-sig")
+    for added in (2, 0):
+        assert dict(rows_of(import_summaries(spark, str(old), str(out_dir)))) == {"sector": added, "momentum": 0}
+    assert sorted(rows_of(market_log(spark, out_dir, SECTOR).read(), "return_pct")) == [(1,), (5,)]
+    tables = write_tables(data_dir, stock_quotes=[stock(MONDAY)], index_quotes=[index(MONDAY)])
+    assert set(rows_of(daily_run(spark, tables, out_dir), "metric", "streak")) == {("return_pct", 3), ("ratio_5_20", 1)}

@@ -1,6 +1,7 @@
 """The streaming jobs under every way of cutting, stopping and repeating their input."""
 
 import os
+import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -15,6 +16,7 @@ from sectorflow.sources.store import AppendTable
 from sectorflow.streaming import jobs
 from sectorflow.streaming.receivers import SurgeAlerter
 from sectorflow.streaming.runner import Pace
+from sectorflow.vocabulary import MOMENTUM
 from tests.builders import MONDAY, SECTOR_NAMES, arrow_table, evening, index, stock, weekdays, write_tables
 from tests.compare import assert_same_rows, rows_of, settings, sql_rows
 from tests.messy import MessyMarket
@@ -34,11 +36,12 @@ class LandingZone:
 
     def land(self, feed: str, lines: list[dict]) -> None:
         self.parts += 1
-        part = f"{self.path}/{feed}.parquet/part-{self.parts}.parquet"
+        unfinished = Path(f"{self.path}/{feed}.parquet/_part-{self.parts}.parquet")
         numbered = [{"line_id": 1000 * self.parts + number, **line} for number, line in enumerate(lines)]
-        pq.write_table(arrow_table(feed, numbered), part)
+        pq.write_table(arrow_table(feed, numbered), unfinished)
         # Streams take parts in the order of their times, and a month between them must not make any too late.
-        os.utime(part, (0, 1e9 + self.parts * 30 * 86400))
+        os.utime(unfinished, (0, 1e9 + self.parts * 30 * 86400))
+        unfinished.rename(unfinished.with_name(unfinished.name[1:]))
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +137,24 @@ def test_a_part_that_was_written_long_ago_is_still_taken(spark, data_dir, out_di
     assert sorted(rows_of(jobs.stream_stock_master(spark, zone.path, out_dir), "stock_id")) == [(1,), (2,)]
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, data_dir, out_dir):
+    zone, days = LandingZone(data_dir), weekdays(2)
+    log = AppendTable(spark, f"{out_dir}/momentum_stream/momentum_log", MOMENTUM.schema)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_momentum, spark, zone.path, out_dir, Pace(every="1 second"))
+        try:
+            for day in days:
+                zone.land("stock_quotes", [stock(day)])
+                while not (spark.streams.active or running.done()):
+                    time.sleep(0.1)
+                spark.streams.active[0].processAllAvailable()
+                assert not log.lacking([day])
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(rows_of(running.result(), "trade_date")) == [(day,) for day in days]
+
+
 def test_the_wait_between_feeds_is_cut_toward_zero(spark, data_dir):
     early = index(MONDAY, landed_at=evening(MONDAY) - timedelta(seconds=2.7))
     tables = write_tables(data_dir, stock_quotes=[stock(MONDAY)], index_quotes=[early])
