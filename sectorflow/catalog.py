@@ -1,6 +1,18 @@
 """Every job that needs only a session and a data folder."""
 
-from sectorflow.plans import audits, daily, digest, history, ingestion, learning, reports, sectors, stocks, summaries
+from sectorflow.plans import (
+    audits,
+    daily,
+    dashboards,
+    digest,
+    history,
+    ingestion,
+    learning,
+    reports,
+    sectors,
+    stocks,
+    summaries,
+)
 from sectorflow.streaming import jobs as streams
 
 JOBS = (
@@ -29,10 +41,10 @@ JOBS = (
     reports.momentum_flow_report,
     reports.refresh_sector_ranking,
     reports.refresh_momentum_flow,
-    reports.sector_matrices,
-    reports.pivot_returns,
-    reports.pivot_ratios,
     reports.report_drift,
+    dashboards.sector_matrices,
+    dashboards.pivot_returns,
+    dashboards.pivot_ratios,
     digest.digest_leaderboards,
     digest.digest_messages,
     digest.digest_replay,

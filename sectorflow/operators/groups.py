@@ -10,8 +10,12 @@ from sectorflow.sources.scratch import materialize_and_measure
 
 BOARD_SIZE = 5
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 256
-BLOCK_BITS = 16
+# Lines are numbered in blocks of 2 ** 16 ids, and those in blocks of 2 ** 24, of which 2 ** 24 cover all ids.
+BLOCK_BITS = (16, 24)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int, name: str = "place") -> DataFrame:
@@ -39,26 +43,34 @@ def number_lines(
     keys: Sequence[str],
     sections: Mapping[str, str] | None = None,
     limit: int | None = None,
-    block_bits: int = BLOCK_BITS,
+    block_bits: Sequence[int] = BLOCK_BITS,
 ) -> DataFrame:
     """Add ``row_no``, each line's position in its group, and keep the first ``limit`` lines if one is given.
 
-    Lines are ordered by ``sections`` (non-null columns, each with ``ASC`` or ``DESC``), then by ``line_id``.
-    Since that is unique, a block of ids holds at most ``2 ** block_bits`` lines. Blocks are numbered on their
-    own, and only their sizes meet in one task to tell each block where it starts.
+    Lines are ordered by ``sections`` (non-null columns, each with ``ASC`` or ``DESC``), then by ``line_id``. Since
+    that is unique, a block of neighbouring ids has a bounded number of lines. Each block is numbered on its own, and
+    learns where it starts from the sizes of the blocks before it, which are added up in the same way.
     """
-    sections = {**(sections or {}), "block": "ASC"}
-    block = [*keys, *sections]
-    order = ", ".join(f"{column} {direction}" for column, direction in sections.items())
-    blocked = lines.withColumn("block", F.expr(f"shiftright(line_id, {block_bits})"))
-    starts = blocked.groupBy(*block).count().select(
-        *block, *named(before=f"sum(count) OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) - count")
-    )
-    if limit is not None:
-        starts = starts.where(f"before < {limit}")
-    row_no = F.expr(f"before + row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY line_id)")
-    numbered = blocked.join(starts, block).withColumn("row_no", row_no).drop("block", "before")
-    return numbered if limit is None else numbered.where(f"row_no <= {limit}")
+    sections = sections or {}
+
+    def with_lines_before(parts: DataFrame, position: str, level: int) -> DataFrame:
+        if level == len(block_bits):
+            partition, order = keys, [f"{column} {direction}" for column, direction in sections.items()]
+            placed = parts.withColumn("before", F.lit(0))
+        else:
+            block = f"block_{level}"
+            partition, order = [*keys, *sections, block], []
+            blocked = parts.withColumn(block, F.shiftright(position, block_bits[level]))
+            blocks = blocked.groupBy(*partition).agg(*named(size="sum(size)"))
+            starts = with_lines_before(blocks, block, level + 1).drop("size")
+            # The window needs a shuffle by block anyway, so the join shares it.
+            placed = blocked.join(starts.hint("shuffle_hash"), partition)
+        through = f"sum(size) OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join([*order, position])})"
+        counted = placed.select(*parts.columns, *named(before=f"before + {through} - size"))
+        return counted if limit is None else counted.where(f"before < {limit}")
+
+    numbered = with_lines_before(lines.withColumn("size", F.lit(1)), "line_id", 0)
+    return numbered.select(*lines.columns, *named(row_no="before + 1"))
 
 
 def spreads_evenly(rows: DataFrame, column: str, tolerance: float = 2) -> bool:
@@ -66,7 +78,7 @@ def spreads_evenly(rows: DataFrame, column: str, tolerance: float = 2) -> bool:
 
     Only that column is read, and only the counts per partition are shuffled.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows)
     sizes = rows.groupBy(*named(partition=f"pmod(hash({column}), {partitions})")).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     return not total or largest <= tolerance * total / partitions
@@ -92,10 +104,10 @@ class GroupFacts:
         self.is_small = size <= BROADCAST_BYTES
 
     def join_to(self, rows: DataFrame, spread_by: str = "stock_id") -> DataFrame:
-        """The rows with their group's facts. Facts too large to broadcast are copied to ``SALTS`` subgroups."""
+        """The rows with their group's facts. If those are too large to broadcast, the join is salted."""
         if self.is_small:
             return rows.join(F.broadcast(self.frame), self.keys)
-        salted = rows.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {SALTS})"))
+        salted = rows.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {_shuffle_partitions(rows)})"))
         copies = salted.select(*self.keys, "salt").distinct().join(self.frame, self.keys)
         return salted.join(copies, [*self.keys, "salt"]).drop("salt")
 

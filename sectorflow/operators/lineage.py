@@ -7,22 +7,21 @@ from sectorflow.operators.groups import join_lookup
 from sectorflow.sources.scratch import materialize
 
 
-def _lowest_parents(links: DataFrame, as_name: str) -> DataFrame:
-    return links.groupBy(*named(**{as_name: "node"})).agg(*named(lowest="min(parent)"))
+def _lowest_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(*named(lowest="min(parent)"))
 
 
-def _flatten(links: DataFrame) -> DataFrame:
-    """One large-star and one small-star step of Kiveris et al., "Connected Components in MapReduce and Beyond"."""
-    raised = (
-        join_lookup(links, _lowest_parents(links, "parent"), ["parent"], "left")
-        .select("node", *named(parent="coalesce(lowest, parent)"))
-        .distinct()
-    )
-    return (
-        join_lookup(raised, _lowest_parents(raised, "node"), ["node"])
-        .select(*named(node="if(parent = lowest, node, parent)", parent="lowest"))
-        .distinct()
-    )
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move each link up to its parent's lowest parent."""
+    grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
+    moved = join_lookup(links, grandparents, ["parent"], "left")
+    return moved.select("node", *named(parent="coalesce(lowest, parent)")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang each node, and all its other parents, under its lowest parent."""
+    moved = join_lookup(links, _lowest_parents(links), ["node"])
+    return moved.select(*named(node="if(parent = lowest, node, parent)", parent="lowest")).distinct()
 
 
 def _is_flat(links: DataFrame) -> bool:
@@ -34,11 +33,12 @@ def _is_flat(links: DataFrame) -> bool:
 def smallest_connected(links: DataFrame) -> DataFrame:
     """Relink each ``node`` to the smallest id that it is connected with. Every ``parent`` is below its node.
 
-    The number of passes grows with the logarithm of the longest chain, and the links never grow in number.
+    This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
+    passes grow about with the logarithm of the longest chain, and the links never grow in number.
     """
     links = materialize(links.distinct())
     while not _is_flat(links):
-        links = materialize(_flatten(links))
+        links = materialize(_small_star(_large_star(links)))
     return links
 
 

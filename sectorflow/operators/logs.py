@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.functions.dates import any_date
-from sectorflow.functions.expressions import literal, named, one_of, require, with_required
+from sectorflow.functions.expressions import literal, named, one_of, with_required
 from sectorflow.functions.market import advance_ratio
 from sectorflow.functions.numbers import grouped_number, number
 from sectorflow.operators.groups import number_lines
@@ -59,7 +59,7 @@ def _logged_keys(log: DataFrame, offered: DataFrame) -> DataFrame:
     """The distinct keys that a dated log has on the offered dates. The rest of its history is not shuffled."""
     # One row per calendar day at most.
     dates = F.broadcast(offered.select("trade_date").distinct())
-    return require(log, "trade_date").join(dates, "trade_date", "left_semi").select(*KEY).distinct()
+    return log.join(dates, "trade_date", "left_semi").select(*KEY).distinct()
 
 
 def new_lines(exports: DataFrame, log: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def newest_rows(summary_log: DataFrame, max_rows: int = SHEET_ROWS) -> DataFrame
 def file_counts(exports: DataFrame, log: DataFrame) -> DataFrame:
     """What a bulk load does with each file: lines offered, unkeyed, added and skipped, and the log's size."""
     offers = with_dates(csv_files(exports)).groupBy(*KEY, "file_name").agg(*named(lines="count(1)"))
-    logged = _logged_keys(with_dates(log), offers).withColumn("logged", F.lit(True))
+    logged = _logged_keys(keyed_lines(log), offers).withColumn("logged", F.lit(True))
     first_file = f"min(file_name) OVER (PARTITION BY {', '.join(KEY)})"
     judged = offers.join(logged, KEY, "left").select(
         "*",

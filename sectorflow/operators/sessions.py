@@ -77,7 +77,7 @@ def with_open_flag(rows: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def with_previous_open_day(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``previous_date``: the last open day before ``trade_date``, across holidays of any length."""
-    # Of the weekdays that directly precede a holiday, those that are no holiday each start a closure.
+    # The weekday before a holiday is its eve. The last open day before a holiday is the latest eve that is open.
     closures = (
         _weekday_holidays(holidays)
         .withColumn("eve", previous_weekday("holiday_date"))

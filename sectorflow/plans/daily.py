@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.functions.expressions import literal, named
-from sectorflow.operators import leaderboards, logs, reports
+from sectorflow.operators import grids, leaderboards, logs
 from sectorflow.plans.digest import post_to_outbox
 from sectorflow.plans.feeds import Feeds
 from sectorflow.plans.reports import refresh_ratios, refresh_returns
@@ -109,8 +109,8 @@ class MarketBook:
     def publish_reports(self) -> None:
         """Replace ``sector_ranking.csv`` and ``momentum_flow.csv``."""
         (totals, momentum), sectors = self._sheets(), self.feeds.sectors
-        ranking = reports.grid_rows(reports.ranking_matrices(totals, sectors), sectors, reports.RANKING_BLOCKS)
-        flow = reports.grid_rows(reports.flow_matrices(momentum, sectors), sectors, reports.FLOW_BLOCKS)
+        ranking = grids.grid_rows(grids.ranking_matrices(totals, sectors), sectors, grids.RANKING_BLOCKS)
+        flow = grids.grid_rows(grids.flow_matrices(momentum, sectors), sectors, grids.FLOW_BLOCKS)
         concurrently(
             self.spark,
             lambda: write_sheet(ranking, f"{self.out_dir}/reports", "sector_ranking.csv"),

@@ -31,18 +31,17 @@ def load_log(
 ) -> DataFrame:
     """Add the new keys of ``exports`` to ``<out_dir>/<product>_sheets`` and return the books' worksheets.
 
-    The first load takes over the existing worksheet; every later one writes only the lines it adds. A load
-    is one write, so it either happened or did not. ``<out_dir>/<product>_load_report`` has its counts.
+    The log starts as a copy of the existing worksheet, and a load writes only the lines that it adds. A load is one
+    write, so it either happened or did not. ``<out_dir>/<product>_load_report`` has its counts.
     """
     spark = worksheet.sparkSession
     out_dir = output_folder(spark, out_dir)
     taken_over = logs.as_load(logs.with_dates(worksheet), 0)
     table = AppendTable(spark, f"{out_dir}/{product.name}_sheets", taken_over.schema)
-    load_no = len(table.versions()) + 1
-    if load_no == 1:
-        table.append(taken_over.unionByName(logs.as_load(logs.new_lines(exports, taken_over), load_no)))
-    else:
-        table.append(logs.as_load(logs.new_lines(exports, table.read()), load_no))
+    if not table.versions():
+        table.append(taken_over)
+    load_no = len(table.versions())
+    table.append(logs.as_load(logs.new_lines(exports, table.read()), load_no))
     stored = table.read()
     publish(logs.load_report(stored, load_no, max_rows), f"{out_dir}/{product.name}_load_report")
     return logs.as_sheet(stored, max_rows).select("book_id", "row_no", "source_file", *product.columns)

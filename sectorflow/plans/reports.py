@@ -1,43 +1,35 @@
-"""Jobs that publish and refresh the sector-by-date reports."""
+"""Jobs that publish, refresh and check each book's sector-by-date reports, from its logs."""
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorflow.functions.expressions import array_of, named, one_of
+from sectorflow.functions.expressions import named, one_of
 from sectorflow.functions.numbers import number, scrubbed_number
-from sectorflow.operators import logs, reports
+from sectorflow.operators import grids, logs, matrices
+from sectorflow.operators.grids import FLOW_BLOCKS, RANKING_BLOCKS
 from sectorflow.operators.groups import GroupFacts
-from sectorflow.operators.momentum import RATIOS
-from sectorflow.operators.reports import CELL_COLUMNS, FLOW_BLOCKS, MEAN_RETURN, RANKING_BLOCKS
+from sectorflow.operators.matrices import CELL_COLUMNS, MEAN_RETURN, RATIO_METRICS, RETURN_METRICS
 from sectorflow.operators.sector_names import official_sectors, resolve_aliases
-from sectorflow.operators.sector_summary import with_sector_return
-from sectorflow.plans.feeds import Feeds
 from sectorflow.session import concurrently
 from sectorflow.sources.scratch import materialize, output_folder
 from sectorflow.sources.store import SnapshotTable, publish
 from sectorflow.sources.tables import read_table
-from sectorflow.vocabulary import MOMENTUM, PRODUCTS
+from sectorflow.vocabulary import PRODUCTS
 
-REPORT_SCHEMA = (
-    "book_id bigint, metric string, sector string, trade_date date, cell_value double, refreshed boolean"
-)
+REPORT_SCHEMA = "book_id bigint, metric string, sector string, trade_date date, cell_value double, refreshed boolean"
 
 
-def _publish_grids(
-    matrices: DataFrame, sectors: Sequence[str], blocks: Mapping[str, str], path: str
-) -> DataFrame:
+def _publish_grids(books: DataFrame, sectors: Sequence[str], blocks: Mapping[str, str], path: str) -> DataFrame:
     """Replace the grid of every book that has a valid one. The other books keep what they had."""
-    spark, matrices = matrices.sparkSession, materialize(matrices)
-    rows = reports.grid_rows(matrices, sectors, blocks)
-    books = matrices.where("repeated_keys = 0").select("book_id")
+    spark, books = books.sparkSession, materialize(books)
+    rows, accepted = grids.grid_rows(books, sectors, blocks), grids.accepted_books(books).select("book_id")
     stored, _ = concurrently(
         spark,
-        lambda: SnapshotTable(spark, path, rows.schema).upsert(rows, replacing=books),
-        lambda: publish(reports.refused_books(matrices), f"{path}_refusals"),
+        lambda: SnapshotTable(spark, path, rows.schema).upsert(rows, replacing=accepted),
+        lambda: publish(grids.refused_books(books), f"{path}_refusals"),
     )
-    return reports.grid_cells(stored.join(books, "book_id", "left_semi"))
+    return grids.grid_cells(stored.join(accepted, "book_id", "left_semi"))
 
 
 def sector_ranking_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,8 +40,8 @@ def sector_ranking_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     sectors = official_sectors(read_table(spark, data_dir, "sector_names"))
     totals = logs.keyed_totals(read_table(spark, data_dir, "sector_log"))
-    matrices = reports.ranking_matrices(totals.withColumn("return_pct", number("return_pct")), sectors)
-    return _publish_grids(matrices, sectors, RANKING_BLOCKS, f"{output_folder(spark, out_dir)}/ranking_grids")
+    books = grids.ranking_matrices(totals.withColumn("return_pct", number("return_pct")), sectors)
+    return _publish_grids(books, sectors, RANKING_BLOCKS, f"{output_folder(spark, out_dir)}/ranking_grids")
 
 
 def momentum_flow_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,18 +51,18 @@ def momentum_flow_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     sectors = official_sectors(read_table(spark, data_dir, "sector_names"))
     lines = logs.keyed_lines(read_table(spark, data_dir, "momentum_log"))
-    matrices = reports.flow_matrices(lines.withColumns({ratio: number(ratio) for ratio in RATIOS}), sectors)
-    return _publish_grids(matrices, sectors, FLOW_BLOCKS, f"{output_folder(spark, out_dir)}/flow_grids")
+    books = grids.flow_matrices(lines.withColumns({ratio: number(ratio) for ratio in RATIO_METRICS}), sectors)
+    return _publish_grids(books, sectors, FLOW_BLOCKS, f"{output_folder(spark, out_dir)}/flow_grids")
 
 
 def refresh_returns(lines: DataFrame, sectors: Sequence[str], path: str, seed: DataFrame | None = None) -> DataFrame:
     """Upsert the band means of a typed sector log's latest dates into the report stored at ``path``."""
-    return _refresh(lines, sectors, reports.mean_return_cells, ["return_pct", MEAN_RETURN], path, seed)
+    return _refresh(lines, sectors, matrices.mean_return_cells, ["return_pct", MEAN_RETURN], path, seed)
 
 
 def refresh_ratios(lines: DataFrame, sectors: Sequence[str], path: str, seed: DataFrame | None = None) -> DataFrame:
     """Upsert the ratios of a typed momentum log's latest dates into the report stored at ``path``."""
-    return _refresh(lines, sectors, reports.ratio_cells, list(RATIOS), path, seed)
+    return _refresh(lines, sectors, matrices.ratio_cells, RATIO_METRICS, path, seed)
 
 
 def _refresh(
@@ -83,9 +75,9 @@ def _refresh(
 ) -> DataFrame:
     table = SnapshotTable(lines.sparkSession, path, REPORT_SCHEMA)
     report = table.read() if seed is None or table.versions() else seed
-    dates = GroupFacts(reports.latest_dates(lines), ["book_id", "trade_date"])
+    dates = GroupFacts(matrices.latest_dates(lines), ["book_id", "trade_date"])
     cells = new_cells(dates.prefilter(lines), dates.frame, sectors)
-    return table.replace(reports.patch_report(report, cells, dates.frame, replaced_metrics))
+    return table.replace(matrices.patch_report(report, cells, dates.frame, replaced_metrics))
 
 
 def _last_published(spark: SparkSession, data_dir: str, metrics: Sequence[str]) -> DataFrame:
@@ -107,7 +99,7 @@ def refresh_sector_ranking(spark: SparkSession, data_dir: str, out_dir: str | No
     names = read_table(spark, data_dir, "sector_names")
     lines = _scrubbed(read_table(spark, data_dir, "sector_log"), names, ["return_pct"])
     path = f"{output_folder(spark, out_dir)}/ranking_cells"
-    return refresh_returns(lines, official_sectors(names), path, _last_published(spark, data_dir, RANKING_BLOCKS))
+    return refresh_returns(lines, official_sectors(names), path, _last_published(spark, data_dir, RETURN_METRICS))
 
 
 def refresh_momentum_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,56 +108,15 @@ def refresh_momentum_flow(spark: SparkSession, data_dir: str, out_dir: str | Non
     The report is kept in ``<out_dir>/flow_cells``. A log line that lacks one ratio supplies neither.
     """
     names = read_table(spark, data_dir, "sector_names")
-    lines = _scrubbed(read_table(spark, data_dir, "momentum_log"), names, RATIOS)
+    lines = _scrubbed(read_table(spark, data_dir, "momentum_log"), names, RATIO_METRICS)
     path = f"{output_folder(spark, out_dir)}/flow_cells"
-    return refresh_ratios(lines, official_sectors(names), path, _last_published(spark, data_dir, FLOW_BLOCKS))
-
-
-def _matrix_cells(feeds: Feeds, shown: Sequence[date], metrics: Sequence[str]) -> DataFrame:
-    """The cells of the metrics for every official sector in the sessions shown."""
-    recent, key = feeds.on(shown), ["trade_date", "sector"]
-    matrix = recent.sessions.select("trade_date", *named(sector=f"explode({array_of(feeds.sectors)})"))
-    if RANKING_BLOCKS.keys() & metrics:
-        returns = with_sector_return(recent.subtotals().select(*key).distinct(), recent.index_returns())
-        matrix = reports.with_official_rank(matrix.join(returns, key, "left"), feeds.sectors, ["trade_date"])
-    if FLOW_BLOCKS.keys() & metrics:
-        matrix = matrix.join(feeds.summary_of(MOMENTUM, shown), key, "left")
-    places = feeds.sector_names.groupBy("sector").agg(*named(sector_ord="min(sector_ord)"))
-    labels = ["sector", "sector_ord", "trade_date"]
-    return reports.as_cells(matrix.join(places, "sector"), labels, metrics).select("metric", *labels, "cell_value")
-
-
-def sector_matrices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sessions: int = reports.REPORT_DATES
-) -> DataFrame:
-    """Return, rank and both ratios of every official sector in the latest sessions, straight from the feeds.
-
-    The long table replaces ``<out_dir>/sector_matrices``. Older files than the averages need are not read.
-    """
-    feeds = Feeds.read(spark, data_dir)
-    cells = _matrix_cells(feeds, feeds.session_list[-sessions:], [*RANKING_BLOCKS, *FLOW_BLOCKS])
-    return publish(cells, f"{output_folder(spark, out_dir)}/sector_matrices")
-
-
-def _wide_matrices(feeds: Feeds, sessions: int, metrics: Sequence[str]) -> DataFrame:
-    shown = feeds.session_list[-sessions:]
-    return reports.pivot_dates(_matrix_cells(feeds, shown, metrics), ["metric", "sector_ord", "sector"], shown)
-
-
-def pivot_returns(spark: SparkSession, data_dir: str, sessions: int = reports.REPORT_DATES) -> DataFrame:
-    """The official sectors' returns and ranks with one column for each of the latest sessions, for heat maps."""
-    return _wide_matrices(Feeds.read(spark, data_dir), sessions, list(RANKING_BLOCKS))
-
-
-def pivot_ratios(spark: SparkSession, data_dir: str, sessions: int = reports.REPORT_DATES) -> DataFrame:
-    """The official sectors' turnover ratios with one column for each of the latest sessions, for heat maps."""
-    return _wide_matrices(Feeds.read(spark, data_dir), sessions, list(FLOW_BLOCKS))
+    return refresh_ratios(lines, official_sectors(names), path, _last_published(spark, data_dir, RATIO_METRICS))
 
 
 def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each book's published report has fallen behind its logs, to tell which books need a refresh."""
     names = read_table(spark, data_dir, "sector_names")
     history = logs.typed_history(*(read_table(spark, data_dir, f"{p.name}_log") for p in PRODUCTS), names)
-    metrics = ["return_pct", *RATIOS]
+    metrics = ["return_pct", *RATIO_METRICS]
     published = resolve_aliases(_last_published(spark, data_dir, metrics), names)
-    return reports.drift(published, reports.as_cells(history, logs.KEY, metrics))
+    return matrices.drift(published, matrices.as_cells(history, logs.KEY, metrics))

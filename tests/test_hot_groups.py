@@ -34,7 +34,7 @@ def test_lines_are_numbered_across_blocks(spark, limit):
     in_order = sorted(lines, key=lambda line: (-line[1], line[2]))
     sheets = [[line for line in in_order if line[0] == book][:limit] for book in (0, 1)]
     expected = [(*line, number) for sheet in sheets for number, line in enumerate(sheet, 1)]
-    assert_same_rows(groups.number_lines(frame, ["book"], {"load": "DESC"}, limit, block_bits=4), expected)
+    assert_same_rows(groups.number_lines(frame, ["book"], {"load": "DESC"}, limit, block_bits=(4, 2)), expected)
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from sectorflow.operators.reports import pivot_dates
-from sectorflow.plans import reports
+from sectorflow.operators.matrices import pivot_dates
+from sectorflow.plans import dashboards, reports
 from tests.builders import BANKS, BUILDERS, MINING, MONDAY, OFFICIAL, log_line, weekdays, write_tables
 from tests.compare import assert_same_rows, newest_version, rows_of, sql_rows
 
@@ -66,7 +66,7 @@ def test_a_line_without_both_ratios_refreshes_neither(spark, data_dir):
 
 
 def test_the_wide_matrices_hold_the_cells_of_the_long_table(spark, sample_dir):
-    wide = reports.pivot_returns(spark, sample_dir).union(reports.pivot_ratios(spark, sample_dir))
+    wide = dashboards.pivot_returns(spark, sample_dir).union(dashboards.pivot_ratios(spark, sample_dir))
     dates = wide.columns[3:]
     cells = [(metric, sector, *cell) for metric, _, sector, *values in rows_of(wide) for cell in zip(dates, values)]
     long = sql_rows(sample_dir, "sector_matrices")
