@@ -66,6 +66,8 @@ JOBS = (
     sectors.band_momentum,
     sectors.inflow_episodes,
     sectors.inflow_forward_returns,
+    sectors.inflow_signal_scorecard,
+    sectors.inflow_participation,
     sectors.turnover_share_shift,
     sectors.sector_lead_lag,
     sectors.sector_rotation_scores,
@@ -81,6 +83,8 @@ JOBS = (
     stocks.cap_band_migration,
     stocks.stock_classification_history,
     stocks.listing_lineage,
+    stocks.company_momentum,
+    stocks.split_adjusted_prices,
     learning.stock_sector_beta,
     learning.forecast_sector_turnover,
     learning.inflow_persistence_model,

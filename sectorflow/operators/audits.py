@@ -9,13 +9,7 @@ from sectorflow.functions.market import weighted_mean
 from sectorflow.functions.numbers import grouped_number, market_cap, number
 from sectorflow.operators.groups import distinct_id_blocks
 from sectorflow.operators.quotes import IS_CURRENT, IS_PSEUDO_STOCK, LACKS_SECTOR, dated
-from sectorflow.operators.sessions import (
-    days_up_to_latest,
-    landings,
-    with_open_flag,
-    with_previous_open_day,
-    with_session_numbers,
-)
+from sectorflow.operators.sessions import days_up_to_latest, landings, with_open_flag, with_session_numbers
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.tables import STOCK_CELLS
 from sectorflow.vocabulary import INDICES, STOCKS
@@ -158,18 +152,3 @@ def tracking_gaps(subtotals: DataFrame, index_returns: DataFrame, window: int =
         .withColumn("gap", F.expr("own_return - index_return"))
         .withColumn("mean_abs_gap", F.expr(f"avg(abs(gap)) OVER {recent}"))
     )
-
-
-def price_mismatches(days: DataFrame, holidays: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """The stock days whose reported change is not their price minus that of the previous open day."""
-    earlier = "(PARTITION BY stock_id ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    last_open_quote = f"last(if(is_open, struct(trade_date, price), NULL)) IGNORE NULLS OVER {earlier}"
-    return (
-        with_previous_open_day(with_open_flag(days, holidays), holidays)
-        .withColumn("previous", F.expr(last_open_quote))
-        .where("previous.trade_date = previous_date")
-        .withColumn("previous_price", F.col("previous.price"))
-        .select("stock_id", "trade_date", "previous_date", "previous_price", "price", "price_change")
-        .withColumn("difference", F.expr("price - previous_price - price_change"))
-        .where(f"abs(difference) > {tolerance}")
-    )

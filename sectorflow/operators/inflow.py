@@ -9,6 +9,10 @@ from sectorflow.functions.expressions import named
 from sectorflow.functions.market import growth
 from sectorflow.operators.groups import top_and_bottom
 
+HORIZONS = (1, 5, 20)
+
+# Means of equal values can differ in their last digits; that is no difference.
+_NOISE = 1e-6
 _IN_ORDER = "PARTITION BY sector ORDER BY trade_date"
 
 
@@ -42,7 +46,7 @@ def _return_from_here(days: int) -> Column:
     return F.when(F.count("index_return").over(ahead) == days, compounded).alias(f"return_{days}")
 
 
-def forward_returns(momentum: DataFrame, returns: DataFrame, horizons: Sequence[int] = (1, 5, 20)) -> DataFrame:
+def forward_returns(momentum: DataFrame, returns: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Each session's highest and lowest ratios, with the sector's next ``horizons`` returns compounded.
 
     Signals and returns are merged into one series per sector, in which a signal takes the outlook of the first
@@ -62,6 +66,45 @@ def forward_returns(momentum: DataFrame, returns: DataFrame, horizons: Sequence[
     )
 
 
+def scorecard(outcomes: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Per month and horizon of ``forward_returns``: how the top sectors did against the bottom ones.
+
+    The ``spread`` of a session is the mean return of its top sectors minus that of its bottom sectors.
+    """
+    per_horizon = ", ".join(f"{days}, return_{days}" for days in horizons)
+    sides = {f"{side}_return": f"avg(later_return) FILTER (WHERE side = '{side}')" for side in ("top", "bottom")}
+    return (
+        outcomes.selectExpr("*", f"stack({len(horizons)}, {per_horizon}) AS (horizon, later_return)")
+        .groupBy("trade_date", "horizon")
+        .agg(*named(**sides))
+        .withColumn("spread", F.expr("top_return - bottom_return"))
+        .where("spread IS NOT NULL")
+        .groupBy(*named(month_start="trunc(trade_date, 'month')"), "horizon")
+        .agg(
+            *named(
+                sessions="count(1)",
+                top_return="avg(top_return)",
+                bottom_return="avg(bottom_return)",
+                mean_spread="avg(spread)",
+                hit_rate=f"avg(int(spread > {_NOISE}))",
+            )
+        )
+    )
+
+
+def participation(stock_momentum: DataFrame) -> DataFrame:
+    """Per session and sector, the share of its stocks that show inflow themselves, and their share of turnover."""
+    shows_inflow = f"ratio_5_20 > {1 + _NOISE} AND ratio_3_10 > {1 + _NOISE}"
+    return stock_momentum.groupBy("trade_date", "sector").agg(
+        *named(
+            stocks="count(1)",
+            inflow_stocks=f"count_if({shows_inflow})",
+            stock_share=f"count_if({shows_inflow}) / count(1)",
+            turnover_share=f"try_divide(sum(if({shows_inflow}, turnover, 0D)), sum(turnover))",
+        )
+    )
+
+
 def share_shifts(daily: DataFrame, window: int = 20) -> DataFrame:
     """Each sector's share of its session's turnover against the mean of its previous ``window`` shares."""
     market = "sum(turnover) OVER (PARTITION BY trade_date)"

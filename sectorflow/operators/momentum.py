@@ -61,6 +61,13 @@ def momentum_of_stocks(days: DataFrame, sessions: DataFrame) -> DataFrame:
     return with_ratios(averages, as_published=False)
 
 
+def momentum_of_companies(days: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The averages and ratios, in full precision, of stock days added up by their ``company_id``."""
+    daily = days.groupBy("company_id", "trade_date").agg(*named(listings="count(1)", turnover="sum(turnover)"))
+    averages = with_moving_averages(with_session_numbers(daily, sessions), ["company_id"])
+    return with_ratios(averages, as_published=False).select("company_id", "trade_date", "listings", *MEASURES)
+
+
 def horizons_at_landing(landings: DataFrame) -> DataFrame:
     """What could be seen when each session's file landed.
 

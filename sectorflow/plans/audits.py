@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorflow.operators import audits
+from sectorflow.operators import audits, prices
 from sectorflow.operators.momentum import daily_turnover, restatements
 from sectorflow.operators.quotes import stock_rows
 from sectorflow.operators.sessions import landings
@@ -50,7 +50,7 @@ def index_tracking_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes whose reported change disagrees with the stock's prices, as after a split or correction."""
     days = Feeds.read(spark, data_dir).stock_series("price", "price_change")
-    return audits.price_mismatches(days, read_table(spark, data_dir, "market_holidays"))
+    return prices.mismatches(prices.with_previous_close(days, read_table(spark, data_dir, "market_holidays")))
 
 
 def late_file_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

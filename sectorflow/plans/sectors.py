@@ -42,6 +42,16 @@ def inflow_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflow.forward_returns(feeds.official_only(feeds.momentum_summary()), feeds.fresh_index_returns())
 
 
+def inflow_signal_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, whether the sectors with the most inflow went on to beat those with the least."""
+    return inflow.scorecard(inflow_forward_returns(spark, data_dir))
+
+
+def inflow_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a sector's stocks take part in its inflow, to tell a sector move from one stock's news."""
+    return inflow.participation(Feeds.read(spark, data_dir).stock_momentum())
+
+
 def turnover_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's share of market turnover against its usual share: rotation, not a market-wide surge."""
     return inflow.share_shifts(daily_turnover(Feeds.read(spark, data_dir).subtotals("is_current")))

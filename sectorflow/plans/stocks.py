@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.operators import constituents, estimates, stock_history
+from sectorflow.operators import constituents, estimates, prices, stock_history
 from sectorflow.operators.concentration import concentration
 from sectorflow.operators.lineage import companies
-from sectorflow.operators.momentum import MEASURES
+from sectorflow.operators.momentum import MEASURES, momentum_of_companies
 from sectorflow.operators.quotes import dated
 from sectorflow.plans.feeds import Feeds
 from sectorflow.sources.scratch import output_folder
@@ -67,3 +67,17 @@ def stock_classification_history(spark: SparkSession, data_dir: str, out_dir: st
 def listing_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company behind each stock id, followed through renames and code changes."""
     return companies(dated(read_table(spark, data_dir, "stock_quotes"), STOCKS))
+
+
+def company_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnover momentum per company, whose averages carry on where a new stock id would start afresh."""
+    feeds = Feeds.read(spark, data_dir)
+    owners = listing_lineage(spark, data_dir).select("stock_id", "company_id")
+    days = feeds.stock_series("turnover").join(owners, "stock_id")
+    return momentum_of_companies(days, feeds.sessions)
+
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's prices restated for the splits that its quotes reveal, so that they compare over time."""
+    days = Feeds.read(spark, data_dir).stock_series("price", "price_change")
+    return prices.adjust_for_splits(prices.with_previous_close(days, read_table(spark, data_dir, "market_holidays")))

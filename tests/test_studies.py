@@ -114,3 +114,17 @@ def test_lineage_follows_a_long_chain_and_a_name_that_many_share(spark, data_dir
     expected += [(stock_id, 1000, 2000, 1, last, last) for stock_id in range(1000, 3000)]
     expected += [(1, 1, 1, 0, first, first), (2, 2, 1, 0, last, last)]
     assert_same_rows(stocks.listing_lineage(spark, write_tables(data_dir, stock_quotes=quotes)), expected)
+
+
+def test_a_company_keeps_its_averages_through_a_code_change(spark, data_dir):
+    first, second = weekdays(2)
+    quotes = [stock(first, 5, stock_name="same", turnover=10), stock(second, 9, stock_name="same", turnover=30)]
+    result = stocks.company_momentum(spark, write_tables(data_dir, stock_quotes=quotes))
+    assert sorted(rows_of(result, "company_id", "trade_date", "ma_20")) == [(5, first, 10), (5, second, 20)]
+
+
+def test_prices_before_a_split_are_restated_but_a_small_correction_is_no_split(spark, data_dir):
+    prices_and_changes = [(400, 0), (204, 4), (210, 5), (2200, 100)]
+    quotes = [stock(day, price=p, price_change=c) for day, (p, c) in zip(weekdays(4), prices_and_changes)]
+    result = stocks.split_adjusted_prices(spark, write_tables(data_dir, stock_quotes=quotes)).orderBy("trade_date")
+    assert rows_of(result, "split_factor", "adjusted_price") == [(None, 2000), (0.5, 2040), (None, 2100), (10, 2200)]
