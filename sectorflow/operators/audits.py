@@ -134,7 +134,7 @@ def turnover_by_reading(subtotals: DataFrame) -> DataFrame:
     return subtotals.groupBy("trade_date", "sector").agg(
         *named(
             plain_turnover="sum(turnover_plain)",
-            comma_turnover="sum(turnover - turnover_plain)",
+            comma_turnover="sum(turnover_comma)",
             stale_turnover="sum(if(is_current, 0D, turnover))",
             current_turnover="sum(if(is_current, turnover, 0D))",
         )

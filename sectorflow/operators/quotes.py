@@ -70,6 +70,7 @@ def subtotals(lines: DataFrame, sector_names: DataFrame, by: Sequence[str] = ())
         market_cap="sum(market_cap)",
         turnover="sum(turnover)",
         turnover_plain="sum(turnover_plain)",
+        turnover_comma="sum(turnover - turnover_plain)",
         turnover_positive="sum(greatest(turnover, 0D))",
     )
     summed = typed_cells(lines).groupBy("file_name", "sector", *by).agg(*sums)

@@ -31,6 +31,17 @@ def files_of(lines: DataFrame, feed: str, days: Collection[date]) -> DataFrame:
     return lines.where(one_of("file_name", [feed_file_name(feed, day) for day in sorted(days)]))
 
 
+def lines_since(lines: DataFrame, feed: str, first_day: date) -> DataFrame:
+    """The lines dated on or after a day, by their file's date or, for a misnamed file, by when they landed.
+
+    A scan cannot use that test, so it is also told the lowest file name that has any such line.
+    """
+    is_recent = F.coalesce(file_date(feed), F.to_date("landed_at")) >= first_day
+    files = lines.groupBy("file_name").agg(*named(landed_at="max(landed_at)"))
+    (lowest_name,) = files.where(is_recent).agg(F.min("file_name")).first()
+    return lines.where(F.col("file_name") >= F.lit(lowest_name)).where(is_recent)
+
+
 def trailing_sessions(sessions: Sequence[date], targets: Collection[date], length: int) -> list[date]:
     """Of the sorted sessions, the ``length`` that end with each target."""
     wanted = set(targets)
@@ -38,14 +49,18 @@ def trailing_sessions(sessions: Sequence[date], targets: Collection[date], lengt
     return sorted({session for end in ends for session in sessions[max(end - length, 0) : end]})
 
 
-def with_session_numbers(rows: DataFrame, sessions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add ``session_no``, which is 0 for the first session, and ``session_age``, 0 for the latest."""
-    numbers = (
+def session_numbers(sessions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each session's ``session_no``, which is 0 for the first, and ``session_age``, which is 0 for the latest."""
+    return (
         sessions.groupBy(*scope)
         .agg(*named(days="sort_array(collect_set(trade_date))"))
         .selectExpr(*scope, "size(days) AS total", "posexplode(days) AS (session_no, trade_date)")
         .selectExpr(*scope, "trade_date", "session_no", "total - 1 - session_no AS session_age")
     )
+
+
+def with_session_numbers(rows: DataFrame, sessions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    numbers = session_numbers(sessions, scope)
     return rows.join(numbers if scope else F.broadcast(numbers), [*scope, "trade_date"])
 
 

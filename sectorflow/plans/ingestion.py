@@ -9,9 +9,10 @@ from sectorflow.functions.dates import any_date, compact_date, file_date
 from sectorflow.functions.expressions import literal, named
 from sectorflow.functions.numbers import grouped_number, market_cap, number
 from sectorflow.operators.quotes import unusable_lines
+from sectorflow.operators.sessions import lines_since
 from sectorflow.plans.feeds import Feeds
 from sectorflow.session import concurrently, for_each
-from sectorflow.sources.csv_files import parse_files, records, rejected_files
+from sectorflow.sources.csv_files import landed_files, parse_files, records, rejected_files
 from sectorflow.sources.scratch import materialize, output_folder
 from sectorflow.sources.store import SessionTable, publish
 from sectorflow.sources.tables import FEED_TABLES, read_table
@@ -19,13 +20,19 @@ from sectorflow.vocabulary import INDICES, PRODUCTS, STOCKS, Product
 
 RETENTION_DAYS = 30
 
-STOCK_RECORD = [
-    *("file_id", "record_no", "trade_date", "stock_code", "stock_name", "sector", "row_date"),
-    *("price_change", "change_pct", "turnover", "market_cap"),
-]
 TYPED_QUOTE = [
-    *("line_id", "trade_date", "stock_id", "row_date", "is_current", "sector"),
-    *("market_cap", "cap_band", "advancing", "change_pct", "turnover", "turnover_plain"),
+    "line_id",
+    "trade_date",
+    "stock_id",
+    "row_date",
+    "is_current",
+    "sector",
+    "market_cap",
+    "cap_band",
+    "advancing",
+    "change_pct",
+    "turnover",
+    "turnover_plain",
 ]
 
 
@@ -42,21 +49,24 @@ def read_stock_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Nothing is mapped or left out yet: repeats and pseudo-stocks stay, and unreadable cells are null.
     """
-    parsed = parse_and_report(read_table(spark, data_dir, "landed_files"), [STOCKS], out_dir)
+    parsed = parse_and_report(landed_files(spark, data_dir), [STOCKS], out_dir)
     typed = {
         "trade_date": file_date(STOCKS),
+        "stock_code": F.col("stock_code"),
+        "stock_name": F.col("stock_name"),
+        "sector": F.col("sector"),
         "row_date": compact_date("row_date"),
         "price_change": number("price_change"),
         "change_pct": number("change_pct"),
         "turnover": grouped_number("turnover"),
         "market_cap": market_cap("market_cap"),
     }
-    return records(parsed, STOCKS).withColumns(typed).select(*STOCK_RECORD)
+    return records(parsed, STOCKS).withColumns(typed).select("file_id", "record_no", *typed)
 
 
 def read_index_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every record of the landed index files, typed. ``is_first`` marks the one that counts for its name."""
-    parsed = parse_and_report(read_table(spark, data_dir, "landed_files"), [INDICES], out_dir)
+    parsed = parse_and_report(landed_files(spark, data_dir), [INDICES], out_dir)
     # A partition is part of one file, which has already passed through one task as a single cell.
     first = "min(record_no) OVER (PARTITION BY file_id, index_name)"
     typed = {
@@ -78,7 +88,7 @@ def summary_records(parsed: DataFrame, product: Product) -> DataFrame:
 
 def read_summary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every record of the landed summary files of both products, typed, in either of their two encodings."""
-    parsed = parse_and_report(read_table(spark, data_dir, "landed_files"), [p.name for p in PRODUCTS], out_dir)
+    parsed = parse_and_report(landed_files(spark, data_dir), [p.name for p in PRODUCTS], out_dir)
     sector, momentum = (
         summary_records(parsed, product).select("file_id", "record_no", "product", *product.columns)
         for product in PRODUCTS
@@ -120,8 +130,7 @@ def retention_cleanup(
 
     def retain(feed: str) -> DataFrame:
         lines = read_table(spark, data_dir, FEED_TABLES[feed])
-        day = F.coalesce(file_date(feed), F.to_date("landed_at"))
-        recent = lines.where(day >= as_of - timedelta(days)) if as_of else lines
+        recent = lines_since(lines, feed, as_of - timedelta(days)) if as_of else lines
         kept = publish(recent, f"{out_dir}/retained_{FEED_TABLES[feed]}")
         before = lines.groupBy("file_name").agg(*named(lines="count(1)"))
         after = kept.groupBy("file_name").agg(*named(kept_lines="count(1)"))

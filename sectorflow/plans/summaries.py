@@ -6,15 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.functions.expressions import literal, named
+from sectorflow.functions.expressions import named
 from sectorflow.operators.momentum import HORIZON
 from sectorflow.operators.quotes import dated
 from sectorflow.operators.sector_summary import band_rows, beside_momentum, turnover_weighted_returns
-from sectorflow.operators.sessions import date_list, finished_sessions, paired_sessions, with_session_numbers
+from sectorflow.operators.sessions import date_list, finished_sessions, paired_sessions, session_numbers
 from sectorflow.plans.feeds import Feeds
 from sectorflow.plans.ingestion import parse_and_report
 from sectorflow.session import for_each
-from sectorflow.sources.csv_files import files_in, parse_files, records
+from sectorflow.sources.csv_files import files_in, landed_files, parse_files, records
 from sectorflow.sources.scratch import materialize, output_folder
 from sectorflow.sources.store import SnapshotTable
 from sectorflow.sources.summary_files import SummaryFiles
@@ -103,12 +103,16 @@ def export_summary_files(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def _files_for_latest_session(files: DataFrame) -> DataFrame:
-    """Per folder, the feed files that its latest session needs. Only names are read to choose them."""
+def _counted_files(files: DataFrame) -> DataFrame:
+    """Each folder's feed files, one per name, with their ``session_age``. Only names are read to choose them.
+
+    The files that the folder's latest session does not need are marked ``check_only``.
+    """
     newest = files.groupBy("folder", "file_name").agg(*named(file_id="max(file_id)"))
-    stocks, indices = (dated(newest, feed).withColumn("feed", F.lit(feed)) for feed in (STOCKS, INDICES))
-    aged = with_session_numbers(stocks.unionByName(indices), stocks, ["folder"])
-    return aged.where(f"session_age < if(feed = {literal(STOCKS)}, {HORIZON}, 1)")
+    stocks = dated(newest, STOCKS).withColumn("sessions_needed", F.lit(HORIZON))
+    indices = dated(newest, INDICES).withColumn("sessions_needed", F.lit(1))
+    aged = stocks.union(indices).join(session_numbers(stocks, ["folder"]), ["folder", "trade_date"], "left")
+    return aged.withColumn("check_only", F.expr("(session_age < sessions_needed) IS NOT TRUE"))
 
 
 def process_landed_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,17 +121,18 @@ def process_landed_folders(spark: SparkSession, data_dir: str, out_dir: str | No
     A file that cannot be read is reported and counts as a session without rows. The summaries are stored in
     ``<out_dir>/folder_<product>_summary``, replacing earlier ones of the same folder and date.
     """
-    files, out_dir = read_table(spark, data_dir, "landed_files"), output_folder(spark, out_dir)
+    out_dir, names = output_folder(spark, out_dir), read_table(spark, data_dir, "sector_names")
     scope, session = ["folder"], ["folder", "trade_date"]
-    needed = materialize(_files_for_latest_session(files))
-    latest = needed.where("session_age = 0").select(*session)
-    parsed = parse_and_report(files.join(needed, "file_id", "left_semi"), [STOCKS, INDICES], out_dir)
-    lines = (records(parsed, feed).withColumnRenamed("record_no", "line_id") for feed in (STOCKS, INDICES))
-    feeds = Feeds(*lines, read_table(spark, data_dir, "sector_names"), scope)
+    counted = materialize(_counted_files(read_table(spark, data_dir, "landed_files")))
+    latest = counted.where("session_age = 0")
+    to_read = landed_files(spark, data_dir).join(counted.select("file_id", "check_only"), "file_id")
+    parsed = parse_and_report(to_read, [STOCKS, INDICES], out_dir)
 
     def store(product: Product) -> DataFrame:
-        rows = feeds.summary(product).join(latest, session, "left_semi")
+        needed = parsed.join(latest, "file_id", "left_semi") if product is SECTOR else parsed
+        lines = (records(needed, feed).withColumnRenamed("record_no", "line_id") for feed in (STOCKS, INDICES))
+        rows = Feeds(*lines, names, scope).summary(product).join(latest, session, "left_semi")
         table = SnapshotTable(spark, f"{out_dir}/folder_{product.name}_summary", rows.schema)
-        return table.upsert(rows, replacing=latest).join(latest, session, "left_semi")
+        return table.upsert(rows, replacing=latest.select(*session)).join(latest, session, "left_semi")
 
     return beside_momentum(*for_each(spark, PRODUCTS, store), scope)

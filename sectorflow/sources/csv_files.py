@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sectorflow.functions.dates import file_date
 from sectorflow.functions.expressions import literal, named, one_of, with_required
 from sectorflow.functions.workers import ship_with_tasks
+from sectorflow.sources.tables import read_table
 from sectorflow.vocabulary import INDEX_HEADERS, INDICES, PRODUCTS, STOCK_HEADERS, STOCKS
 
 ship_with_tasks(__name__)
@@ -81,7 +82,7 @@ def _split(text: str) -> Iterator[list[str]]:
     return ([cell.replace(_LONE_RETURN, "\r") for cell in record] for record in _split(masked))
 
 
-def _read_file(content: bytes | None, layout: Layout) -> Iterator[dict]:
+def _read_file(content: bytes | None, layout: Layout, check_only: bool) -> Iterator[dict]:
     """The file's records as runs of columns, or one row that says why there are none."""
     try:
         records = _split(_decode(content, layout))
@@ -93,7 +94,7 @@ def _read_file(content: bytes | None, layout: Layout) -> Iterator[dict]:
         yield {"record_no": [None], "reason": [str(reason)]}
         return
     done = 0
-    while run := list(islice(records, _BATCH_RECORDS)):
+    while not check_only and (run := list(islice(records, _BATCH_RECORDS))):
         cells = list(islice(zip_longest(*run), max(positions.values()) + 1))
         columns = {column: cells[at] for column, at in positions.items() if at < len(cells)}
         yield {"record_no": range(done + 1, done + len(run) + 1), **columns}
@@ -104,7 +105,7 @@ def _read_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
     pending = {name: [] for name in schema.names}
     for batch in batches:
         for file in batch.to_pylist():
-            for run in _read_file(file["file_bytes"], LAYOUTS[file["kind"]]):
+            for run in _read_file(file["file_bytes"], LAYOUTS[file["kind"]], file["check_only"]):
                 for name, values in pending.items():
                     values.extend(run.get(name) or [file.get(name)] * len(run["record_no"]))
                 if len(pending["record_no"]) >= _BATCH_RECORDS:
@@ -127,6 +128,12 @@ def files_in(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input table of files. Parsing costs far more than moving them, so a table of few splits is spread out."""
+    files, cores = read_table(spark, data_dir, "landed_files"), spark.sparkContext.defaultParallelism
+    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_id")
+
+
 def files_of_kind(files: DataFrame, *kinds: str) -> DataFrame:
     """The finished files of the given feeds and summaries, judged by name, with their ``kind``."""
     tests = {feed: file_date(feed).isNotNull() for feed in (STOCKS, INDICES)}
@@ -135,10 +142,15 @@ def files_of_kind(files: DataFrame, *kinds: str) -> DataFrame:
 
 
 def parse_files(files: DataFrame, *kinds: str) -> DataFrame:
-    """Read the files of the given kinds in one pass. Take ``records`` and ``rejected_files`` from this."""
+    """Read the files of the given kinds in one pass. Take ``records`` and ``rejected_files`` from this.
+
+    A file that is marked in an optional column ``check_only`` is checked like any other but gives no records.
+    """
+    if "check_only" not in files.columns:
+        files = files.withColumn("check_only", F.lit(False))
     cells = {column: pa.string() for kind in kinds for column in LAYOUTS[kind].headers}
     schema = pa.schema({**_FILE_FIELDS, "reason": pa.string(), "record_no": pa.int32(), **cells})
-    chosen = files_of_kind(files, *kinds).select(*_FILE_FIELDS, "file_bytes")
+    chosen = files_of_kind(files, *kinds).select(*_FILE_FIELDS, "file_bytes", "check_only")
     return chosen.mapInArrow(lambda batches: _read_files(batches, schema), from_arrow_schema(schema))
 
 

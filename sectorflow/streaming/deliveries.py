@@ -11,7 +11,7 @@ from datetime import date, datetime
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from sectorflow.functions.expressions import literal, named
 from sectorflow.operators.groups import distinct_id_blocks
@@ -77,20 +77,24 @@ def _files_in(batch: DataFrame) -> DataFrame:
     return dated_by_feed(blocks.groupBy(*file).agg(*named(landed_at="max(landed_at)", twice="sum(lines) > sum(ids)")))
 
 
+def _landings(files: Sequence[Row]) -> Landings:
+    return {feed: {file.trade_date: file.landed_at for file in files if file.feed == feed} for feed in FEED_TABLES}
+
+
 def follow_files(lines: DataFrame, receive: Callable[[Delivery], None], state_dir: str, pace: Pace) -> None:
     """Pass the files of a ``feed_stream`` to ``receive``. A file's lines must come in one batch."""
 
     def handle(batch: DataFrame) -> None:
         ledger = AppendTable(batch.sparkSession, f"{state_dir}/ledger", LEDGER_SCHEMA)
-        known, new = ({feed: {} for feed in FEED_TABLES} for _ in range(2))
-        for file in ledger.read().collect():
-            known[file.feed][file.trade_date] = file.landed_at
-        unseen = [file for file in _files_in(batch).collect() if file.trade_date not in known[file.feed]]
-        for file in unseen:
-            known[file.feed][file.trade_date] = new[file.feed][file.trade_date] = file.landed_at
-        if unseen:
-            once = batch.dropDuplicates(["feed", "line_id"]) if any(file.twice for file in unseen) else batch
-            receive(Delivery(once, new, known))
-            ledger.append(_as_frame(batch.sparkSession, new).coalesce(1))
+        # Both lists have one entry per feed and calendar day at most.
+        earlier, arrived = ledger.read().collect(), _files_in(batch).collect()
+        seen = _landings(earlier)
+        new = [file for file in arrived if file.trade_date not in seen[file.feed]]
+        if not new:
+            return
+        if any(file.twice for file in new):
+            batch = batch.dropDuplicates(["feed", "line_id"])
+        receive(Delivery(batch, new=_landings(new), known=_landings(earlier + new)))
+        ledger.append(_as_frame(batch.sparkSession, _landings(new)).coalesce(1))
 
     run_stream(lines, handle, f"{state_dir}/checkpoint", pace)

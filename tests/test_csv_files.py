@@ -85,7 +85,7 @@ def stock_file(day, turnover, folder="a"):
     return landed(f"stocks_{day:%Y%m%d}.csv", f'業種,日付,売買代金\n銀行,{day:%Y%m%d},"{turnover}"\n', folder)
 
 
-def test_each_folder_stands_alone(spark, data_dir):
+def test_each_folder_stands_alone(spark, data_dir, out_dir):
     days = weekdays(21)
     files = [
         stock_file(days[0], 9000),
@@ -98,8 +98,11 @@ def test_each_folder_stands_alone(spark, data_dir):
         landed(INDEX_FILE, "指数名,前日比（％）\n銀行業,2\n", "b"),
         stock_file(days[0], 10, "c"),
         landed("stocks_20250107.csv", "", "c"),
+        landed("indices_20200101.csv", "not needed, but checked", "c"),
     ]
-    result = process_landed_folders(spark, write_tables(data_dir, landed_files=files)).where("cap_band = 'all'")
+    tables = write_tables(data_dir, landed_files=files)
+    result = process_landed_folders(spark, tables, out_dir).where("cap_band = 'all'")
+    assert len(newest_version(out_dir / "rejected_stocks_indices_files")) == 20
     assert sorted(rows_of(result, "folder", "trade_date", "return_pct", "turnover", "day_turnover", "ma_20")) == [
         ("a", days[20], 0.0, 0, 1500.0, 1000.0),
         ("b", days[0], 2.0, 10, 10.0, 10.0),

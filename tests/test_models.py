@@ -1,5 +1,7 @@
 """The learned products: accuracy on data they have not seen, no view of the future, and repeatability."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -45,6 +47,35 @@ def test_the_forecast_beats_both_naive_ones(spark, sample_dir, sessions, out_dir
     assert list(report.values()) == pytest.approx([len(tested), *errors])
 
 
+@pytest.fixture(scope="module")
+def spells_dir(tmp_path_factory):
+    """One made-up stock per sector, whose turnover comes in spells and is now and then absent, junk or negative."""
+    random, level, quotes = np.random.default_rng(2), np.zeros(len(OFFICIAL)), []
+    for day in weekdays(130):
+        level = 0.85 * level + 0.25 * random.normal(size=len(level))
+        for number, sector in enumerate(OFFICIAL):
+            usual = int(np.exp(8 + number / 4 + level[number] + 0.2 * random.normal()))
+            turnover = random.choice([usual, f"{usual:,}", "-", "NaN", -5], p=[0.88, 0.1, 0.01, 0.005, 0.005])
+            quotes += [stock(day, number, sector, turnover=turnover)] * (random.random() > 0.05)
+    return write_tables(tmp_path_factory.mktemp("spells"), stock_quotes=quotes)
+
+
+def test_both_models_learn_from_spells_despite_odd_days(spark, spells_dir, out_dir):
+    forecasts = learning.forecast_sector_turnover(spark, spells_dir, out_dir)
+    scores = learning.inflow_persistence_model(spark, spells_dir, out_dir)
+    assert all(predicted >= 0 for (predicted,) in rows_of(forecasts, "predicted"))
+    assert all(0 < probability < 1 for (probability,) in rows_of(scores, "probability"))
+    (forecast,), (score,) = (newest_version(out_dir / name) for name in ("forecast_errors", "persistence_errors"))
+    assert forecast["predicted_error"] < min(forecast["last_turnover_error"], forecast["last_ma_20_error"])
+    assert score["model_error"] < score["constant_error"]
+
+
+def test_without_training_sessions_the_models_fall_back_on_the_level_and_even_odds(spark, data_dir):
+    tables = write_tables(data_dir, stock_quotes=[stock(d, turnover=t) for d, t in zip(weekdays(4), [7, 7, 7, 70])])
+    assert_same_rows(rows_of(learning.forecast_sector_turnover(spark, tables), "predicted"), [(7.0,)] * 3)
+    assert rows_of(learning.inflow_persistence_model(spark, tables), "lasted", "probability") == [(None, 0.5)]
+
+
 def test_a_forecast_does_not_see_its_own_session(spark, sample_dir, sessions, data_dir):
     def first_forecasts(tables):
         result = learning.forecast_sector_turnover(spark, tables).where(f"trade_date = '{sessions[-20]}'")
@@ -127,6 +158,19 @@ def test_peer_groups_are_tight_settled_and_repeatable(spark, sample_dir):
         assert_same_rows(learning.cluster_stock_profiles(spark, sample_dir), result)
 
 
+def test_eight_planted_peer_groups_are_found_and_unusable_days_ignored(spark, data_dir):
+    kinds = list(product([1e3, 1e6], [1e2, 1e5], [0.5, 4]))
+    quotes = [
+        stock(day, number, market_cap=cap + number, turnover=turnover + number, change_pct=swing * (-1) ** at)
+        for number, (cap, turnover, swing) in enumerate(kinds * 5)
+        for at, day in enumerate(weekdays(20))
+    ]
+    last = weekdays(21)[-1]
+    quotes += [stock(last, 0, market_cap="-"), stock(last, 1, turnover=-9), stock(last, 2, change_pct="")]
+    result = learning.cluster_stock_profiles(spark, write_tables(data_dir, stock_quotes=quotes))
+    assert sorted(rows_of(result, "stock_id", "peer_group")) == [(number, number % 8 + 1) for number in range(40)]
+
+
 @pytest.mark.parametrize(("caps", "groups"), [([5], [1]), ([5, 5, 5], [1, 1, 1]), ([9, 5, 9], [1, 2, 1])])
 def test_fewer_distinct_stocks_than_groups(spark, data_dir, caps, groups):
     quotes = [stock(day, number, market_cap=cap) for day in weekdays(20) for number, cap in enumerate(caps)]

@@ -7,6 +7,7 @@ from sectorflow.operators.matrices import pivot_dates
 from sectorflow.plans import dashboards, reports
 from tests.builders import BANKS, BUILDERS, MINING, MONDAY, OFFICIAL, log_line, weekdays, write_tables
 from tests.compare import assert_same_rows, newest_version, rows_of, sql_rows
+from tests.messy import MessyMarket
 
 
 def test_the_ranking_grid_has_two_blocks_of_the_last_120_dates(spark, data_dir):
@@ -65,11 +66,12 @@ def test_a_line_without_both_ratios_refreshes_neither(spark, data_dir):
     assert result.count() == 2 * 33 and filled == [("ratio_3_10", 2), ("ratio_5_20", 1)]
 
 
-def test_the_wide_matrices_hold_the_cells_of_the_long_table(spark, sample_dir):
-    wide = dashboards.pivot_returns(spark, sample_dir).union(dashboards.pivot_ratios(spark, sample_dir))
+def test_the_wide_matrices_hold_the_cells_of_the_long_table(spark, data_dir):
+    tables = write_tables(data_dir, **MessyMarket(seed=6).tables())
+    wide = dashboards.pivot_returns(spark, tables).union(dashboards.pivot_ratios(spark, tables))
     dates = wide.columns[3:]
     cells = [(metric, sector, *cell) for metric, _, sector, *values in rows_of(wide) for cell in zip(dates, values)]
-    long = sql_rows(sample_dir, "sector_matrices")
+    long = sql_rows(tables, "sector_matrices")
     assert dates == sorted(dates)
     assert_same_rows(cells, [(metric, sector, f"{day:%Y/%m/%d}", value) for metric, sector, _, day, value in long])
 
