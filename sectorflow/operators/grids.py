@@ -77,19 +77,17 @@ def grid_rows(matrices: DataFrame, sectors: Sequence[str], blocks: Mapping[str,
 
     A block is a title row, a header row and a row per sector. A cell has a ``text``, a ``value`` or neither.
     """
-    height = 2 + len(sectors) + BLANK_ROWS
-    labels = [label for title in blocks.values() for label in (title, LABEL_HEADER, *sectors, *[None] * BLANK_ROWS)]
-    # Within a block, slot -1 is the title, 0 the header, and the sectors follow from 1.
-    text = f"if(slot = 0, date_format(day.trade_date, '{SLASHED}'), NULL)"
-    value = "try_element_at(day.slots, slot)[block]"
-    label_cell = "struct(label AS text, double(NULL) AS value)"
-    date_cells = f"transform(days, day -> named_struct('text', {text}, 'value', {value}))"
-    return (
-        accepted_books(matrices)
-        .selectExpr("*", f"posexplode({array_of(labels[:-BLANK_ROWS])}) AS (above, label)")
-        .select("*", *named(block=f"int(above div {height})", slot=f"above % {height} - 1"))
-        .select("book_id", *named(row_no="above + 1", cells=f"concat(array({label_cell}), {date_cells})"))
-    )
+    block_rows = [[title, LABEL_HEADER, *sectors, *[None] * BLANK_ROWS] for title in blocks.values()]
+    labels = [label for block in block_rows for label in block][:-BLANK_ROWS]
+    # A row's place follows from the rows above it. Slot -1 is a title, 0 a header, and sectors count from 1.
+    block, slot = f"int(above div {len(block_rows[0])})", f"above % {len(block_rows[0])} - 1"
+    text = f"if({slot} = 0, date_format(day.trade_date, '{SLASHED}'), NULL)"
+    value = f"try_element_at(day.slots, {slot})[{block}]"
+    label_cell = "named_struct('text', label, 'value', double(NULL))"
+    cells = f"array_prepend(transform(days, day -> named_struct('text', {text}, 'value', {value})), {label_cell})"
+    grid = f"transform({array_of(labels)}, (label, above) -> {cells})"
+    rows = accepted_books(matrices).selectExpr("book_id", f"posexplode({grid}) AS (above, cells)")
+    return rows.selectExpr("book_id", "above + 1 AS row_no", "cells")
 
 
 def grid_cells(rows: DataFrame) -> DataFrame:
