@@ -21,7 +21,11 @@ from sectorflow.vocabulary import INDICES, SECTOR, STOCKS, Product
 
 @dataclass(frozen=True, eq=False)
 class Feeds:
-    """Raw feed lines with their sector names. ``scope`` names columns that separate independent markets."""
+    """Raw feed lines with their sector names.
+
+    ``scope`` names columns that separate independent markets in the two summaries. ``keep_unclassified`` admits the
+    lines without a sector as stock rows.
+    """
 
     stock_lines: DataFrame
     index_lines: DataFrame

@@ -29,6 +29,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.isFile(self._at(name))
+
     def names(self, inside: str = "") -> list[str]:
         """The sorted names in this folder or in one below it; none if it does not exist."""
         if not self.has(inside):

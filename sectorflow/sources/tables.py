@@ -8,6 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorflow.sources.filesystem import Folder
 from sectorflow.vocabulary import INDEX_HEADERS, INDICES, MOMENTUM, SECTOR, STOCK_HEADERS, STOCKS
 
 
@@ -49,5 +50,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_parts: int |
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_parts:
         reader = reader.option("maxFilesPerTrigger", max_parts)
-    # A file stream accepts a single file only through a glob, and this one matches a folder as well.
-    return reader.parquet(table_path(data_dir, "{" + name + "}"))
+    # A stream takes a single file only through a glob, but finds a folder's partitions only without one.
+    is_one_file = Folder(spark, data_dir).is_file(f"{name}.parquet")
+    return reader.parquet(table_path(data_dir, "{" + name + "}" if is_one_file else name))

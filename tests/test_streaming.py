@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sectorflow.plans import summaries
 from sectorflow.sources.store import AppendTable
 from sectorflow.streaming import jobs
 from sectorflow.streaming.receivers import SurgeAlerter
@@ -186,3 +187,13 @@ def test_a_stocks_history_may_span_many_arrow_batches(spark, messy):
     _, whole_dir = messy
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         assert_same_rows(jobs.stream_turnover_surges(spark, whole_dir), sql_rows(whole_dir, "stream_turnover_surges"))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_sector_summary, summaries.process_latest_session])
+def test_feed_tables_may_be_partitioned_by_file_name(spark, tmp_path, data_dir, job):
+    days = weekdays(3)
+    tables = {"stock_quotes": [stock(day, turnover=day.day) for day in days], "index_quotes": list(map(index, days))}
+    zone = LandingZone(data_dir)
+    for feed, lines in tables.items():
+        pq.write_to_dataset(arrow_table(feed, lines), f"{zone.path}/{feed}.parquet", partition_cols=["file_name"])
+    assert_same_rows(job(spark, zone.path), sql_rows(write_tables(tmp_path / "flat", **tables), job.__name__))
