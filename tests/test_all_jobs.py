@@ -1,6 +1,7 @@
 """Every job on three data sets: the sample market, a very messy one and an empty one."""
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
@@ -75,3 +76,15 @@ def test_empty_tables_give_no_rows_of_the_usual_types(on_nothing, on_sample, nam
     usual_types, usual_rows = on_sample[name].result()
     assert usual_rows and not rows
     assert types == [(column, kind) for column, kind in usual_types if not column[0].isdigit()]
+
+
+def test_every_job_that_writes_gives_the_same_when_repeated_on_its_own_output(spark, on_messy, messy_dir, out_dir):
+    def run_twice(job):
+        name = job.__name__
+        job(spark, messy_dir, out_dir / name)
+        # A backfill returns what it had left to do, which is nothing the second time.
+        expected = [] if name == "backfill_summaries" else on_messy[name].result()[1]
+        assert_same_rows(job(spark, messy_dir, out_dir / name), expected)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(run_twice, [job for job in JOBS if "out_dir" in signature(job).parameters]))
