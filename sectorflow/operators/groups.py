@@ -14,7 +14,7 @@ BROADCAST_BYTES = 64 * 2**20
 BLOCK_BITS = (16, 24)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -78,7 +78,7 @@ def spreads_evenly(rows: DataFrame, column: str, tolerance: float = 2) -> bool:
 
     Only that column is read, and only the counts per partition are shuffled.
     """
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows)
     sizes = rows.groupBy(*named(partition=f"pmod(hash({column}), {partitions})")).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     return not total or largest <= tolerance * total / partitions
@@ -107,7 +107,7 @@ class GroupFacts:
         """The rows with their group's facts. If those are too large to broadcast, the join is salted."""
         if self.is_small:
             return rows.join(F.broadcast(self.frame), self.keys)
-        salted = rows.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {_shuffle_partitions(rows)})"))
+        salted = rows.withColumn("salt", F.expr(f"pmod(hash({spread_by}), {shuffle_partitions(rows)})"))
         copies = salted.select(*self.keys, "salt").distinct().join(self.frame, self.keys)
         return salted.join(copies, [*self.keys, "salt"]).drop("salt")
 

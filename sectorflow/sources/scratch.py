@@ -44,7 +44,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table. This cuts its lineage and tells the planner its size."""
     path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
