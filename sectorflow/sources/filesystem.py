@@ -26,6 +26,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
+    @property
+    def uri(self) -> str:
+        """The absolute address with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString().rstrip("/")
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
