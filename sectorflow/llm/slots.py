@@ -15,13 +15,17 @@ ARTICLE_SHARE = 0.2
 
 
 class Template:
-    """A host's classes of tokens, and the ``usual_prose`` of its slots on the pages that fill them."""
+    """A host's classes of tokens, and the ``usual_prose`` of each slot on the pages that have it."""
 
     def __init__(self, stored: str | None):
         parts = json.loads(stored or "{}")
-        self.sizes = {entry["class"]: len(entry["tokens"]) for entry in parts.get("classes", ())}
-        self.class_of = {token: entry["class"] for entry in parts.get("classes", ()) for token in entry["tokens"]}
-        self.usual_prose = {entry["slot"]: entry["prose"] for entry in parts.get("slots", ())}
+        classes = {entry["class"]: entry for entry in parts.get("classes", ())}
+        self.sizes = {group: len(entry["tokens"]) for group, entry in classes.items()}
+        self.class_of = {token: group for group, entry in classes.items() for token in entry["tokens"]}
+        self.usual_prose = {
+            entry["slot"]: entry["prose"] / classes.get(self.class_of.get(entry["slot"]), parts)["pages"]
+            for entry in parts.get("slots", ())
+        }
 
     def match(self, codes: Sequence[int]) -> tuple[list[int | None], set[tuple[int, int | None]]]:
         """The slot of each token, and the orders in which the page has each class.
@@ -78,7 +82,10 @@ def _furniture(page: Page, blocks: list[Token]) -> set[Element]:
     prose, landmarks = _totals(page, prose), _totals(page, landmarks)
     boxes = {element for element in marked if element.tag == "form" or element.tag not in FURNITURE}
     wrappers = {element for element in boxes if landmarks[element] and 2 * prose[element] > prose[page.elements[0]]}
-    return _with_insides(page, marked - wrappers)
+    # The headline belongs to the article, even in the article's own header.
+    headers = {element for element in marked if element.parent.tag == "article" and element.parent not in inside}
+    headlines = {element for element in _with_insides(page, headers) if element.tag == "h1"}
+    return _with_insides(page, marked - wrappers) - headlines
 
 
 def _article(page: Page, weights: Counter) -> set[Element]:
@@ -97,21 +104,30 @@ def _article(page: Page, weights: Counter) -> set[Element]:
     return _with_insides(page, {box})
 
 
+def _weights(page: Page, filled: list[tuple[Token, int | None]], template: Template) -> Counter:
+    """A slot weighs what it usually holds on the host, so a short article still outweighs a long box beside it."""
+    in_slot, weights = Counter(), Counter()
+    for block, slot in filled:
+        in_slot[slot] += block.prose
+    for block, slot in filled:
+        if block.prose:
+            weights[block.element] += block.prose / in_slot[slot] * template.usual_prose.get(slot, in_slot[slot])
+    for token in page.tokens:
+        if token.code in template.usual_prose and not in_slot[token.code]:
+            in_slot[token.code] = template.usual_prose[token.code]
+            weights[token.element if token.code >= 0 else token.element.parent] += in_slot[token.code]
+    return weights
+
+
 def main_text(page: Page, template: Template) -> str:
     """The blocks of the page's article that are not part of the template, in page order."""
     slots, _ = template.match([token.code for token in page.tokens])
-    # Where no page has prose of its own, the pages are copies and what they share is their article.
     filled = [(token, slot) for token, slot in zip(page.tokens, slots) if token.text]
+    # Where no page has prose of its own, the pages are copies and what they share is their article.
     filled = [(block, slot) for block, slot in filled if slot is not None or not template.usual_prose]
     furniture = _furniture(page, [block for block, _ in filled])
     filled = [(block, slot) for block, slot in filled if block.element not in furniture]
-    # A slot weighs what it usually holds on the host, so a short article still outweighs a long box beside it.
-    in_slot, weights = Counter(), Counter()
-    for block, slot in filled:
-        in_slot[slot] += block.prose
-    for block, slot in filled:
-        weights[block.element] += block.prose and block.prose / in_slot[slot] * template.usual_prose.get(slot, in_slot[slot])
-    article, headline, texts = _article(page, weights), [], []
+    article, headline, texts = _article(page, _weights(page, filled, template)), [], []
     for block, _ in filled:
         tag = block.element.tag
         if block.element not in article:

@@ -72,7 +72,7 @@ def _extract(row: dict, template: Template) -> list[tuple]:
 
 
 def _equivalence_classes(outlines: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The frequent tokens of each host with their ``class``.
+    """The frequent tokens of each host with their ``class``. A class needs a tag; texts alone are a copied article.
 
     Each occurrence adds its page's random key to the token's sum, so equal sums mean equal occurrence vectors.
     """
@@ -85,43 +85,41 @@ def _equivalence_classes(outlines: DataFrame, hosts: DataFrame) -> DataFrame:
         *named(support="count_if(is_first)", **{"class": "xxhash64(sum(CAST(page_key AS DECIMAL(28))))"})
     )
     recurring = join_lookup(tokens.where("support > 1"), hosts, ["host"])
-    return recurring.where(f"support >= if(is_tag, {MIN_SUPPORT}, 0.5) * pages").drop("pages")
+    frequent = recurring.where(f"support >= if(is_tag, {MIN_SUPPORT}, 0.5) * pages")
+    classes = frequent.groupBy("host", "class", "support").agg(
+        *named(tags="collect_list(token) FILTER (WHERE is_tag)", members="collect_list(struct(token, element, is_tag))")
+    )
+    is_fixed = f"is_tag OR support >= {MIN_TEXT_PAGES} + int(NOT array_contains(tags, element))"
+    members = classes.where("size(tags) > 0").selectExpr("host", "class", "support", "tags", "inline(members)")
+    return members.where(is_fixed).drop("tags")
 
 
 def _templates(tokens: DataFrame, hosts: DataFrame) -> DataFrame:
-    """The ``classes`` of every host. A class needs a tag; texts alone are a repeated article."""
-    listed = tokens.groupBy("host", "class").agg(
-        *named(
-            support="max(support)",
-            tags="collect_list(token) FILTER (WHERE is_tag)",
-            texts="collect_list(struct(token, element)) FILTER (WHERE NOT is_tag)",
-        )
-    )
-    fixed = f"filter(texts, text -> support >= {MIN_TEXT_PAGES} + int(NOT array_contains(tags, text.element))).token"
-    classes = listed.where("size(tags) > 0").groupBy("host")
-    return hosts.join(classes.agg(*named(classes=f"collect_list(struct(class, tags || {fixed} AS tokens))")), "host", "left")
+    listed = tokens.groupBy("host", "class").agg(*named(pages="max(support)", tokens="collect_list(token)"))
+    classes = listed.groupBy("host").agg(*named(classes="collect_list(struct(class, pages, tokens))"))
+    return hosts.join(classes, "host", "left")
 
 
 def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    stored = templates.select("host", F.to_json(F.struct(*templates.drop("host", "pages").columns)).alias("template"))
+    stored = templates.select("host", F.to_json(F.struct(*templates.drop("host").columns)).alias("template"))
     return GroupFacts(stored, ["host"]).join_to(pages, "page_key")
 
 
 def deduce_templates(outlines: DataFrame) -> DataFrame:
-    """Each host's valid ``classes`` and the usual prose in its ``slots``."""
+    """Each host's number of ``pages``, its valid ``classes``, and the prose in its ``slots``."""
     hosts = materialize(outlines.groupBy("host").agg(*named(pages="count(1)")))
     tokens = materialize(_equivalence_classes(outlines.where("host != ''"), hosts))
     voters = _with_templates(outlines.select("host", "page_key", "codes"), _templates(tokens, hosts))
     votes = _map_pages(voters, _vote, "host string, class long, order long", "template").groupBy("host", "class")
     verdicts = votes.agg(*named(is_valid="count(order) = count(1) AND min(order) = max(order)"))
     # An invalid class falls apart into its elements, whose tags are in order and nested on any page.
-    valid = tokens.join(verdicts, ["host", "class"]).withColumn("class", F.expr("if(is_valid, class, xxhash64(class, element))"))
-    templates = materialize(_templates(valid, hosts))
+    repaired = F.expr("if(is_valid, class, xxhash64(class, element))")
+    templates = materialize(_templates(tokens.join(verdicts, ["host", "class"]).withColumn("class", repaired), hosts))
     matched = _with_templates(outlines.drop("elements"), templates)
     slots = (
         _map_pages(matched, _weigh, "host string, slot long, prose long", "template")
         .groupBy("host", "slot")
-        .agg(*named(prose="sum(prose) / count(1)"))
+        .agg(*named(prose="sum(prose)"))
         .groupBy("host")
         .agg(*named(slots="collect_list(struct(slot, prose))"))
     )
@@ -136,7 +134,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     columns are ignored.
     """
     located = with_host_and_path(pages.select(*named(page_id="bigint(page_id)", url="make_valid_utf8(url)"), "html"))
-    keyed = located.select("page_id", "url", "host", *named(page_key="xxhash64(page_id, url, html)", html=readable("html")))
+    content = named(page_key="xxhash64(page_id, url, html)", html=readable("html"))
+    keyed = located.select("page_id", "url", "host", *content)
     outline = "host string, page_key long, codes array<long>, elements array<long>, prose array<int>"
     outlines = materialize(_map_pages(keyed.drop("page_id", "url"), _outline, outline, "html"))
     matched = _with_templates(keyed, deduce_templates(outlines)).select("page_id", "url", "html", "template")
