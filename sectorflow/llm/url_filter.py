@@ -97,7 +97,8 @@ def segment_names(names: DataFrame, word_counts: DataFrame, seeds: Collection[st
 
     @F.pandas_udf("array<string>")
     def split(name: pd.Series, words: pd.Series, log_shares: pd.Series) -> pd.Series:
-        return pd.Series([segment(one, dict(zip(*known)), -math.log(total)) for one, *known in zip(name, words, log_shares)])
+        entries = zip(name, words, log_shares)
+        return pd.Series([segment(one, dict(zip(*known)), -math.log(total)) for one, *known in entries])
 
     keyed = materialize(names.select("name").distinct().select("name", *named(name_key="xxhash64(name)")))
     parts = keyed.selectExpr("name_key", rf"explode(regexp_extract_all(name, r'(?=(.{{1,{LONGEST_WORD}}}))')) AS rest")
@@ -132,7 +133,8 @@ def fit_naive_bayes(examples: DataFrame) -> tuple[float, DataFrame]:
         for uses, words in (("bad", blocked_words), ("good", allowed_words))
     )
     # Decimals add up to the same in any order.
-    return math.log((blocked + 1) / (allowed + 1)), counts.selectExpr("word", f"CAST({bad} - {good} AS DECIMAL(8, 5)) AS evidence")
+    evidence = counts.selectExpr("word", f"CAST({bad} - {good} AS DECIMAL(8, 5)) AS evidence")
+    return math.log((blocked + 1) / (allowed + 1)), evidence
 
 
 def judge_urls(
@@ -152,17 +154,20 @@ def judge_urls(
     """
 
     def located(rows: DataFrame, kept: str) -> DataFrame:
-        return with_host_and_path(rows.select(kept, "url")).selectExpr(kept, "host", "path", "xxhash64(host, path) AS address")
+        return with_host_and_path(rows.select(kept, "url")).drop("url").withColumn("address", F.xxhash64("host", "path"))
 
     urls = located(pages, "page_id")
     taught = None if examples is None else located(examples.where("blocked IS NOT NULL"), "blocked")
     every = urls if taught is None else urls.unionByName(taught, allowMissingColumns=True)
     worded = materialize(_url_words(every.select("address", "host", "path").distinct(), word_counts, seeds))
+    # A word counts once per address, or one endless path would outweigh whole sites.
+    bags = worded.withColumn("words", F.array_distinct("words"))
     if taught is None:
-        prior, evidence = fit_naive_bayes(worded.selectExpr("words", f"arrays_overlap(words, {array_of(seeds)}) AS blocked"))
+        labelled = bags.withColumn("blocked", F.expr(f"arrays_overlap(words, {array_of(seeds)})"))
     else:
-        prior, evidence = fit_naive_bayes(taught.select("address", "blocked").distinct().join(worded, "address"))
-    weighed = join_lookup(worded.selectExpr("address", "explode(words) AS word"), evidence, ["word"])
+        labelled = bags.join(taught.select("address", "blocked").distinct(), "address")
+    prior, evidence = fit_naive_bayes(labelled)
+    weighed = join_lookup(bags.selectExpr("address", "explode(words) AS word"), evidence, ["word"])
     scored = worded.join(weighed.groupBy("address").agg(*named(evidence="sum(evidence)")), "address", "left")
     odds = f"({prior!r}D + coalesce(evidence, 0))"
     ruled = join_lookup(urls, scored, ["address"], "left").withColumn("ruling", F.expr(_longest_rule(rules)))
