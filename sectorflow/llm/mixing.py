@@ -122,7 +122,7 @@ class Mixture:
         return reached.agg(*named(last="max(array(block_rank, doc_key))", rest="sum(tokens)"))
 
     def report(self) -> DataFrame:
-        """Per ``source``: its ``available`` tokens, the ``exponent``, its ``weight``, ``budget`` and tokens ``drawn``."""
+        """Per ``source``: its ``available`` tokens, ``exponent``, ``weight``, ``budget`` and tokens ``drawn``."""
         drawn = "whole_epochs * available + coalesce(rest, 0) AS drawn"
         return self._facts.frame.selectExpr("name AS source", "available", "exponent", "weight", "budget", drawn)
 

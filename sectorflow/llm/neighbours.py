@@ -119,9 +119,8 @@ def _rank_along(curves: Curves, points: DataFrame, indexed: int) -> DataFrame:
         keys = curves.keys(_matrix(pa.table({"embedding": embedding})))
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
-    keyed = points.select(
-        "vec_id", "is_query", F.posexplode(keys_of("embedding")).alias("curve", "key"), *named(same="xxhash64(embedding)")
-    ).withColumn("places", F.expr("int(NOT is_query)"))
+    keys = F.posexplode(keys_of("embedding")).alias("curve", "key")
+    keyed = points.select("vec_id", "is_query", keys, *named(same="xxhash64(embedding)", places="int(NOT is_query)"))
     # A query stands before all copies of its vector, next to those with the smallest ids.
     ranked = with_offsets(materialize(keyed), ["curve", "key", "same", "places", "vec_id"], "places", "before")
     return ranked.select("vec_id", "is_query", "curve", *named(rank=f"before - curve * {indexed}L"))
@@ -190,4 +189,4 @@ def nearest_neighbours(
         truth = exact_neighbours(trial, points.where("NOT is_query"), count)
         window, trial_recall = _measure_window(truth, ranks, recall)
         found = _search_windows(ranks, points, usual.indexed, window, count).distinct()
-    return _rerank(found, count).withColumns({"window": F.lit(window).cast("long"), "trial_recall": F.lit(trial_recall)})
+    return _rerank(found, count).select("*", *named(window=f"{window}L", trial_recall=f"{trial_recall}D"))

@@ -154,7 +154,8 @@ def judge_urls(
     """
 
     def located(rows: DataFrame, kept: str) -> DataFrame:
-        return with_host_and_path(rows.select(kept, "url")).drop("url").withColumn("address", F.xxhash64("host", "path"))
+        split = with_host_and_path(rows.select(kept, "url"))
+        return split.select(kept, "host", "path", *named(address="xxhash64(host, path)"))
 
     urls = located(pages, "page_id")
     taught = None if examples is None else located(examples.where("blocked IS NOT NULL"), "blocked")

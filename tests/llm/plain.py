@@ -49,11 +49,11 @@ def shingles(text: str | None, width: int) -> set[tuple[str, ...]]:
 
 
 def links(sets: dict[int, set], threshold: Fraction) -> list[tuple[int, int]]:
-    return [
-        (one, other)
-        for one, other in combinations(sorted(sets), 2)
-        if (shared := len(sets[one] & sets[other])) and shared >= threshold * (len(sets[one]) + len(sets[other]) - shared)
-    ]
+    def similarity(one: set, other: set) -> Fraction | int:
+        shared = len(one & other)
+        return shared and Fraction(shared, len(one) + len(other) - shared)
+
+    return [(a, b) for a, b in combinations(sorted(sets), 2) if similarity(sets[a], sets[b]) >= threshold]
 
 
 def groups(sets: dict[int, set], linked: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:

@@ -58,7 +58,8 @@ def test_the_tree_returns_exactly_the_pairs_whose_summed_minima_suffice():
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "tile_bytes", "common"), [(3, "0.9", 2**22, 10**6), (5, "0.8", 60_000, 0), (2, "0.5", 90_000, 150)]
+    ("width", "threshold", "tile_bytes", "common"),
+    [(3, "0.9", 2**22, 10**6), (5, "0.8", 60_000, 0), (2, "0.5", 90_000, 150)],
 )
 def test_the_join_loses_no_link_however_it_is_sharded(spark, monkeypatch, width, threshold, tile_bytes, common):
     monkeypatch.setattr(cells, "COMMON_SHINGLES", common)
@@ -76,7 +77,8 @@ def test_one_row_of_each_group_stays(spark):
     random = Random(2)
     text, other = prose(random, 200), prose(random, 200)
     rows = [(2, text), (2, text), (3, edited(random, text, 2)), (4, other), (5, None), (6, ""), (None, "nameless")]
-    docs = with_clashes(documents(spark, [*rows, (7, "one text"), (7, "or another")]), "place", "component_id", "version")
+    rows += [(7, "one text"), (7, "or another")]
+    docs = with_clashes(documents(spark, rows), "place", "component_id", "version")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(rows_of(kept, "doc_id", "place")) == [(doc_id, "mine") for doc_id in (2, 4, 5, 6, 7)]

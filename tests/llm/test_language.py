@@ -19,7 +19,8 @@ LANGUAGES = list(SYLLABLES)
 def model(spark):
     random = Random(1)
     rows = [(at, prose(random, 60, lang), lang) for at, lang in enumerate(LANGUAGES * 10 + ["north"] * 60)]
-    return fit_language_model(documents(spark, [*rows, (None, None, "void"), (0, "12", "digits"), (1, "abc")]), steps=40)
+    unusable = [(None, None, "void"), (0, "12", "digits"), (1, "abc")]
+    return fit_language_model(documents(spark, rows + unusable), steps=40)
 
 
 def test_backpropagation_matches_finite_differences():

@@ -21,7 +21,8 @@ def test_every_id_lies_in_one_piece_and_all_sequences_but_the_last_are_full(spar
     docs = with_clashes(documents(spark, enumerate(texts)), "ids", "lap", "position", "start", "_range")
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for doc_id, start, length, crc, doc_tokens, sequence, offset, _, ids in sorted(rows_of(pack_for_training(docs))):
-        assert start == sum(map(len, by_doc[doc_id, doc_tokens])) // 4 and (4 * length, crc) == (len(ids), zlib.crc32(ids))
+        assert start == sum(map(len, by_doc[doc_id, doc_tokens])) // 4
+        assert (4 * length, crc) == (len(ids), zlib.crc32(ids))
         by_doc[doc_id, doc_tokens].append(ids)
         by_sequence[sequence].append((offset, length))
     expected = [token_ids(TOKENIZER, text, 0) for text in texts]

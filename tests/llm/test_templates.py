@@ -27,7 +27,7 @@ PAGES = "page_id long, url string, html string"
         ("<article><header><h1>a</h1><p>by someone</p></header><p>b</p><footer>tags</footer>", "a\n\nb"),
         ("<p>a <button>x</button><span hidden><span>y</span>z</span>b<p style='display: none'>c", "a b"),
         ("<form><div class='has-sidebar'><main><p>a</main><div class=sidebar></div></div></form>", "a"),
-        ("<h1>a</h1><div><p>long enough<ul><li>c<li><a href=x>link</a></ul></div><div>d</div>", "a\n\nlong enough\n\nc"),
+        ("<h1>a</h1><div><p>long enough<ul><li>c<li><a>link</a></ul></div><div>d</div>", "a\n\nlong enough\n\nc"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table></div></p>d<!-- never closed", "a\n\nb\n\nc\n\nd"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         pytest.param("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";<a href='", "deep \ufffd", id="deep"),
