@@ -58,6 +58,8 @@ _BATCH_RECORDS = 20_000
 # The csv module ends a record at a lone carriage return, which here is cell text. A surrogate, which no
 # decoded text can contain, takes its place while the file is split.
 _LONE_RETURN = "\ud800"
+# Windows-31J has no character for these bytes, but Python's codec makes one up for each.
+_UNASSIGNED = b"\x80\xa0\xfd\xfe\xff".decode("cp932")
 
 
 class _Rejected(Exception):
@@ -69,9 +71,12 @@ def _decode(content: bytes | None, layout: Layout) -> str:
         raise _Rejected("no content")
     marked = layout.may_be_utf8 and content.startswith(codecs.BOM_UTF8)
     try:
-        return content.decode("utf-8-sig" if marked else "cp932")
+        text = content.decode("utf-8-sig" if marked else "cp932")
     except UnicodeDecodeError as error:
         raise _Rejected(f"not {'UTF-8' if marked else 'Windows-31J'}") from error
+    if not marked and any(stand_in in text for stand_in in _UNASSIGNED):
+        raise _Rejected("not Windows-31J")
+    return text
 
 
 def _split(text: str) -> Iterator[list[str]]:
