@@ -60,16 +60,18 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> str:
 def cluster_stocks(points: DataFrame, clusters: int, max_passes: int = 100) -> DataFrame:
     """Group rows of ``stock_id`` and a ``point`` array by k-means. ``cluster`` counts from 1 by smallest id.
 
-    The seeded start depends on the layout of the rows, so they are first laid out by their ids alone.
+    ``settled`` tells whether the centres came to rest before ``max_passes``. The seeded start depends on the layout of
+    the rows, so they are first laid out by their ids alone.
     """
     points, values = materialize_and_measure(points, "sum(size(point))")
     if not values:
-        return points.withColumn("cluster", F.lit(1))
+        return points.select("*", *named(cluster="1", settled="true"))
     vectors = points.withColumn("features", array_to_vector("point"))
     laid_out = vectors.repartition(math.ceil(values / VALUES_PER_TASK), "stock_id").sortWithinPartitions("stock_id")
-    assigned = KMeans(k=clusters, seed=1, maxIter=max_passes, tol=0.01, solver="row").fit(laid_out).transform(vectors)
+    model = KMeans(k=clusters, seed=1, maxIter=max_passes, tol=0.01, solver="row").fit(laid_out)
+    assigned = model.transform(vectors).withColumn("settled", F.lit(model.summary.numIter < max_passes))
     firsts = assigned.groupBy("prediction").agg(*named(first_id="min(stock_id)"))
     in_order = firsts.agg(*named(found="sort_array(collect_list(struct(first_id, prediction))).prediction"))
     # One row per cluster.
     numbers = F.broadcast(in_order.selectExpr("posexplode(found) AS (before, prediction)"))
-    return assigned.join(numbers, "prediction").select(*points.columns, *named(cluster="before + 1"))
+    return assigned.join(numbers, "prediction").select(*points.columns, *named(cluster="before + 1"), "settled")

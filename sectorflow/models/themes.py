@@ -1,11 +1,13 @@
 """Themes: groups of stocks from any sectors whose turnover surges together.
 
 A stock's *surge* is its log turnover above its own recent level, less the mean surge of its sector that day, so
-that market-wide and sector-wide waves make no theme. Stocks are clustered by their surges in the earlier sessions.
-Clustering finds groups in pure noise too, so each group is then tried on the later sessions, which it has never
-seen. Mean correlations come from each group's summed series; no pair of stocks is ever formed.
+that market-wide and sector-wide waves make no theme. Stocks are clustered by their surges. Clustering finds groups in
+pure noise too, so every other block of sessions is held out, and the core of each cluster is then tried on those. Both
+halves reach through the whole history, so a theme is found whenever it began. Mean correlations come from each group's
+summed series; no pair of stocks is ever formed.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,15 @@ from sectorflow.operators.groups import GroupFacts
 from sectorflow.operators.momentum import HORIZON
 from sectorflow.sources.scratch import materialize
 
-HELD_OUT_SHARE = 1 / 3
+BLOCK_SESSIONS = 3
 MIN_DAYS = 20
+# Clusters whose summed surges correlate this well are one theme.
+SAME_THEME = 0.7
 # A theme is confirmed if it has this many stocks, from several sectors, with this mean correlation when held out.
 MIN_STOCKS = 5
 MIN_COHESION = 0.15
+# The standard errors by which a stock's correlation with its cluster, and a theme's cohesion, must exceed chance.
+MIN_EVIDENCE = 3.5
 
 
 def _surges(days: DataFrame) -> DataFrame:
@@ -35,30 +41,57 @@ def _surges(days: DataFrame) -> DataFrame:
     return waves.join_to(above_usual).withColumn("surge", F.expr("surge - wave")).drop("wave")
 
 
+def _without_echo(surges: DataFrame) -> DataFrame:
+    """Take out what each surge owes to the day before. Otherwise one long spell would confirm itself in both halves."""
+    before = "coalesce(lag(surge) OVER (PARTITION BY stock_id ORDER BY session_no), 0)"
+    echo = "coalesce(try_divide(sum(surge * before) OVER {0}, sum(before * before) OVER {0}), 0) * before"
+    fresh = F.expr(f"surge - {echo.format('(PARTITION BY stock_id)')}")
+    return surges.withColumn("before", F.expr(before)).withColumn("surge", fresh).drop("before")
+
+
 def _to_unit_length(surges: DataFrame) -> DataFrame:
-    """Centre and scale each stock's surges in each period, so that a dot product is a correlation."""
-    period = "OVER (PARTITION BY stock_id, held_out)"
-    length = f"stddev_pop(surge) {period} * sqrt(count(1) {period})"
-    scaled = surges.withColumn("surge", F.expr(f"try_divide(surge - avg(surge) {period}, {length})"))
+    """Centre and scale each stock's surges in each half, so that a dot product is a correlation."""
+    half = "OVER (PARTITION BY stock_id, held_out)"
+    length = f"stddev_pop(surge) {half} * sqrt(count(1) {half})"
+    scaled = surges.withColumn("surge", F.expr(f"try_divide(surge - avg(surge) {half}, {length})"))
     return scaled.where("surge IS NOT NULL")
 
 
-def _members(surges: DataFrame, fitted_sessions: int, themes: int) -> DataFrame:
-    """Cluster the stocks as points with one coordinate per session, which is 0 where a stock did not trade."""
-    absent = f"array_except(sequence(0, {fitted_sessions - 1}), traded.session_no)"
-    gaps = f"transform({absent}, day -> struct(day AS session_no, 0D AS surge))"
+def _clusters(surges: DataFrame, sessions: int, themes: int) -> DataFrame:
+    """Cluster the stocks as points with one coordinate per fitted session, which is 0 where a stock did not trade."""
+    fitted = f"filter(sequence(0, {sessions - 1}), day -> day DIV {BLOCK_SESSIONS} % 2 = 0)"
+    gaps = f"transform(array_except({fitted}, traded.session_no), day -> struct(day AS session_no, 0D AS surge))"
     points = (
-        surges.where("NOT held_out")
-        .groupBy("stock_id")
-        .agg(*named(traded="collect_list(struct(session_no, surge))"))
-        .where(f"size(traded) >= {MIN_DAYS}")
+        surges.groupBy("stock_id")
+        .agg(*named(days="count(1)", traded="collect_list(struct(session_no, surge)) FILTER (WHERE NOT held_out)"))
+        .where(f"days >= {MIN_DAYS}")
         .select("stock_id", *named(point=f"sort_array(concat(traded, {gaps})).surge"))
     )
-    return cluster_stocks(points, themes, max_passes=20).select("stock_id", *named(theme_id="cluster"))
+    return cluster_stocks(points, themes)
+
+
+def _cores(clusters: DataFrame) -> DataFrame:
+    """The stocks that clearly follow the rest of their cluster, under one ``theme_id`` for clusters that are alike."""
+    coordinates = clusters.selectExpr("cluster", "posexplode(point) AS (axis, surge)")
+    # One row per cluster and calendar day at most.
+    sums = coordinates.groupBy("cluster", "axis").agg(*named(surge="sum(surge)")).toArrow().to_pandas()
+    sums = sums.pivot(index="cluster", columns="axis", values="surge")
+    lengths, themes = np.linalg.norm(sums, axis=1), sums.index.tolist()
+    for later, earlier in np.argwhere(np.tril(sums @ sums.T > SAME_THEME * np.outer(lengths, lengths), -1)):
+        themes[later] = min(themes[later], themes[earlier])
+    rows = list(zip(sums.index.tolist(), themes, sums.to_numpy().tolist()))
+    merged = F.broadcast(clusters.sparkSession.createDataFrame(rows, "cluster int, theme_id int, total array<double>"))
+    dot = "aggregate(zip_with({}, rest, (a, b) -> a * b), 0D, (sum, product) -> sum + product)"
+    return (
+        clusters.join(merged, "cluster")
+        .withColumn("rest", F.expr("zip_with(total, point, (all, own) -> all - own)"))
+        .where(f"{dot.format('point')} > {MIN_EVIDENCE} * sqrt({dot.format('rest')} / size(point))")
+        .select("stock_id", "theme_id")
+    )
 
 
 def _summed_correlations(surges: DataFrame) -> DataFrame:
-    """Per stock, the sum of its correlations with the rest of its theme, in the fitted and the held-out period."""
+    """Per stock, the sum of its correlations with the rest of its theme, in the fitted and the held-out half."""
     # One row per theme and calendar day at most.
     theme_days = (
         surges.groupBy("theme_id", "trade_date")
@@ -74,22 +107,13 @@ def _summed_correlations(surges: DataFrame) -> DataFrame:
                 sector="max_by(sector, trade_date)",
                 fitted="sum(with_others) FILTER (WHERE NOT held_out)",
                 held="sum(with_others) FILTER (WHERE held_out)",
+                held_days="count_if(held_out)",
             )
         )
     )
 
 
-def discover_themes(days: DataFrame, sessions: int, themes: int = 16) -> DataFrame:
-    """Sort the stocks into at most ``themes`` groups, from stock days whose ``session_no`` is below ``sessions``.
-
-    One row per stock. ``affinity`` is its mean correlation with the rest of its theme and ``cohesion`` the theme's
-    mean affinity, each also for the held-out sessions. ``peak_date`` is the day of the theme's strongest surge.
-    """
-    fitted_sessions = max(sessions - int(sessions * HELD_OUT_SHARE), 1)
-    in_periods = _surges(days).withColumn("held_out", F.expr(f"session_no >= {fitted_sessions}"))
-    surges = materialize(_to_unit_length(in_periods))
-    members = materialize(_members(surges, fitted_sessions, themes))
-    stocks = materialize(_summed_correlations(surges.join(members, "stock_id")))
+def _confirmed(stocks: DataFrame) -> DataFrame:
     per_theme = stocks.groupBy("theme_id").agg(
         *named(
             theme_stocks="count(1)",
@@ -97,13 +121,15 @@ def discover_themes(days: DataFrame, sessions: int, themes: int = 16) -> DataFra
             held_stocks="count(held)",
             cohesion="try_divide(avg(fitted), count(1) - 1)",
             held_out_cohesion="try_divide(avg(held), count(held) - 1)",
+            held_products="sum(held_days) * (count(held) - 1) / 2",
         )
     )
+    holds_up = f"held_out_cohesion >= {MIN_COHESION} AND held_out_cohesion * sqrt(held_products) >= {MIN_EVIDENCE}"
     # One row per theme.
-    return stocks.join(F.broadcast(per_theme), "theme_id").selectExpr(
-        "theme_id",
+    confirmed = F.broadcast(per_theme.where(f"held_stocks >= {MIN_STOCKS} AND theme_sectors > 1 AND {holds_up}"))
+    return stocks.join(confirmed, "theme_id").selectExpr(
         "stock_id",
-        "sector",
+        "theme_id",
         "try_divide(fitted, theme_stocks - 1) AS affinity",
         "try_divide(held, held_stocks - 1) AS held_out_affinity",
         "theme_stocks",
@@ -111,5 +137,21 @@ def discover_themes(days: DataFrame, sessions: int, themes: int = 16) -> DataFra
         "cohesion",
         "held_out_cohesion",
         "peak_date",
-        f"held_stocks >= {MIN_STOCKS} AND theme_sectors > 1 AND held_out_cohesion >= {MIN_COHESION} AS is_confirmed",
     )
+
+
+def discover_themes(days: DataFrame, sessions: int, themes: int = 16) -> DataFrame:
+    """Find at most ``themes`` themes among stock days whose ``session_no`` is below ``sessions``.
+
+    One row per stock, with nulls if it is in no confirmed theme. ``affinity`` is its mean correlation with the rest of
+    its theme and ``cohesion`` the theme's mean affinity, each also for the held-out sessions. ``peak_date`` is the day
+    of the theme's strongest surge, and ``settled`` tells whether the clustering came to rest.
+    """
+    days = materialize(days)
+    in_halves = _without_echo(_surges(days)).withColumn("held_out", F.expr(f"session_no DIV {BLOCK_SESSIONS} % 2 = 1"))
+    surges = materialize(_to_unit_length(in_halves))
+    clusters = materialize(_clusters(surges, sessions, themes))
+    members = _confirmed(materialize(_summed_correlations(surges.join(_cores(clusters), "stock_id"))))
+    stocks = days.groupBy("stock_id").agg(*named(sector="max_by(sector, trade_date)"))
+    settled = clusters.where("NOT settled").isEmpty()
+    return stocks.join(members, "stock_id", "left").withColumn("settled", F.lit(settled))

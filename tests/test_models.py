@@ -178,17 +178,21 @@ def test_fewer_distinct_stocks_than_groups(spark, data_dir, caps, groups):
     assert sorted(rows_of(result, "stock_id", "peer_group")) == list(enumerate(groups))
 
 
-def test_planted_themes_are_confirmed_and_sector_waves_are_not(spark, data_dir):
+@pytest.mark.parametrize("onsets", [(0, 80), ()], ids=["an old and a new theme", "only noise"])
+def test_planted_themes_are_confirmed_and_sector_waves_are_not(spark, data_dir, onsets):
     random, days = np.random.default_rng(1), weekdays(120)
-    planted = [range(0, 20), range(20, 35)]
+    planted = [range(0, 20), range(20, 35)][: len(onsets)]
     level = 10 + 0.3 * random.normal(size=(200, 120)) + random.normal(size=(5, 120))[np.arange(200) % 5]
-    for members in planted:
-        level[members] += 1.5 * (random.random(120) < 0.15)
+    for members, onset in zip(planted, onsets):
+        level[members, onset:] += 1.5 * (random.random(120 - onset) < 0.15)
+    # Stock 0 lists halfway and stock 199 in the last week.
+    listed = {0: 50, 199: 115}
     quotes = [
         stock(day, number, OFFICIAL[number % 5], turnover=int(np.exp(level[number, at])))
         for at, day in enumerate(days)
         for number in range(200)
+        if at >= listed.get(number, 0)
     ]
-    result = learning.inflow_theme_discovery(spark, write_tables(data_dir, stock_quotes=quotes), themes=6)
-    confirmed = result.where("is_confirmed").toArrow().to_pandas().groupby("theme_id")["stock_id"]
-    assert [sorted(members) for _, members in confirmed] == [list(members) for members in planted]
+    result = learning.inflow_theme_discovery(spark, write_tables(data_dir, stock_quotes=quotes)).toArrow().to_pandas()
+    assert sorted(result.stock_id) == list(range(200)) and result.settled.all()
+    assert [sorted(members) for _, members in result.groupby("theme_id")["stock_id"]] == list(map(list, planted))
