@@ -2,6 +2,7 @@
 
 from sectorflow.plans import (
     audits,
+    books,
     daily,
     dashboards,
     digest,
@@ -27,6 +28,7 @@ JOBS = (
     summaries.process_latest_session,
     summaries.pending_sessions,
     summaries.backfill_summaries,
+    summaries.expire_and_summarise,
     summaries.export_summary_files,
     summaries.process_landed_folders,
     history.load_sector_log,
@@ -34,6 +36,7 @@ JOBS = (
     history.bulk_load_sector_log,
     history.bulk_load_momentum_log,
     history.bulk_load_counts,
+    history.skipped_corrections,
     history.migrate_history_logs,
     history.audit_sector_log,
     history.audit_momentum_log,
@@ -52,6 +55,8 @@ JOBS = (
     digest.top_five_runs,
     daily.daily_run,
     daily.rebuild_history,
+    books.daily_book_run,
+    books.catch_up_books,
     audits.missing_sessions,
     audits.feed_quality_audit,
     audits.stale_snapshots,
@@ -67,6 +72,7 @@ JOBS = (
     sectors.inflow_episodes,
     sectors.inflow_forward_returns,
     sectors.inflow_signal_scorecard,
+    sectors.inflow_portfolio_backtest,
     sectors.inflow_participation,
     sectors.turnover_share_shift,
     sectors.sector_lead_lag,

@@ -29,7 +29,7 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     flag = "--" + option.name.replace("_", "-")
     kind, *_ = get_args(option.annotation) or [option.annotation]
     if kind is Pace:
-        parser.add_argument("--max-parts", type=int, help="Parquet parts per batch; default: all that have landed")
+        parser.add_argument("--max-files", type=int, help="feed files per step; default: all that have landed")
         parser.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sectorflow").setLevel(logging.INFO)
     if "every" in arguments:
-        arguments.pace = Pace(arguments.max_parts, arguments.every)
+        arguments.pace = Pace(arguments.max_files, arguments.every)
     folder, options = _parameters(arguments.job)
     values = {option.name: getattr(arguments, option.name) for option in options}
     try:

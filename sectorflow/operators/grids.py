@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.functions.dates import SLASHED
-from sectorflow.functions.expressions import array_of, named
+from sectorflow.functions.expressions import array_of, literal, named, one_of
 from sectorflow.functions.numbers import finite
 from sectorflow.operators.logs import KEY
-from sectorflow.operators.matrices import REPORT_DATES, with_official_rank
+from sectorflow.operators.matrices import CELL_COLUMNS, REPORT_DATES, as_shown, latest_dates, with_official_rank
 
 # The blocks of the two reports from top to bottom, with their titles, and the header of the label column.
 RANKING_BLOCKS = {"return_pct": "業種別 時価総額加重平均騰落率", "return_rank": "業種別 騰落率ランキング"}
@@ -24,28 +24,40 @@ LABEL_HEADER = "業種"
 BLANK_ROWS = 3
 
 
-def _one_per_key(lines: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def _shown_or_repeated(lines: DataFrame, metrics: Sequence[str], dates: int) -> DataFrame:
+    """One row per key of each book's latest dates. Of its older history only the repeated keys go any further."""
     values = (F.max(finite(metric)).alias(metric) for metric in metrics)
-    return lines.groupBy(*KEY).agg(*named(is_repeated="count(1) > 1"), *values)
+    keys = lines.groupBy(*KEY).agg(*named(is_repeated="count(1) > 1"), *values)
+    shown = latest_dates(lines, dates).withColumn("is_appended", F.lit(False))
+    return keys.join(shown, ["book_id", "trade_date"], "left").where("is_appended IS NOT NULL OR is_repeated")
 
 
-def _per_book(cells: DataFrame, sectors: Sequence[str], metrics: Sequence[str], dates: int) -> DataFrame:
-    """Pack a book's latest dates, each with a map from a sector's ``slot`` in the display order to its values."""
+def _per_book(cells: DataFrame, sectors: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """Pack a book's dates, each with a map from a sector's ``slot`` in the display order to its values.
+
+    A date that ``is_appended`` comes after those that are not, and one for which that is null is not shown.
+    """
     slot = f"int(array_position({array_of(sectors)}, sector))"
     entry = f"if(slot > 0, struct(slot, array({', '.join(metrics)})), NULL)"
+    order = "coalesce(nullif(int(a.is_appended) - int(b.is_appended), 0), datediff(a.trade_date, b.trade_date))"
     return (
         cells.withColumn("slot", F.expr(slot))
         .groupBy("book_id", "trade_date")
-        .agg(*named(repeated="count_if(is_repeated)", slots=f"map_from_entries(collect_list({entry}))"))
-        .withColumn("age", F.expr("row_number() OVER (PARTITION BY book_id ORDER BY trade_date DESC)"))
+        .agg(
+            *named(
+                repeated="count_if(is_repeated)",
+                is_appended="min(is_appended)",
+                slots=f"map_from_entries(collect_list({entry}))",
+            )
+        )
         .groupBy("book_id")
         .agg(
             *named(
                 repeated_keys="sum(repeated)",
-                days=f"collect_list(if(age <= {dates}, struct(trade_date, slots), NULL))",
+                days="collect_list(if(is_appended IS NULL, NULL, struct(trade_date, is_appended, slots)))",
             )
         )
-        .withColumn("days", F.expr("array_sort(days, (a, b) -> datediff(a.trade_date, b.trade_date))"))
+        .withColumn("days", F.expr(f"array_sort(days, (a, b) -> {order})"))
     )
 
 
@@ -54,13 +66,21 @@ def ranking_matrices(totals: DataFrame, sectors: Sequence[str], dates: int = REP
 
     A row holds no more than ``dates`` dates of the official sectors, however long the book's log is.
     """
-    cells = with_official_rank(_one_per_key(totals, ["return_pct"]), sectors, ["book_id", "trade_date"])
-    return _per_book(cells, sectors, list(RANKING_BLOCKS), dates)
+    cells = with_official_rank(_shown_or_repeated(totals, ["return_pct"], dates), sectors, ["book_id", "trade_date"])
+    return _per_book(cells, sectors, list(RANKING_BLOCKS))
 
 
 def flow_matrices(lines: DataFrame, sectors: Sequence[str], dates: int = REPORT_DATES) -> DataFrame:
     """As ``ranking_matrices``, for the two turnover ratios."""
-    return _per_book(_one_per_key(lines, list(FLOW_BLOCKS)), sectors, list(FLOW_BLOCKS), dates)
+    return _per_book(_shown_or_repeated(lines, list(FLOW_BLOCKS), dates), sectors, list(FLOW_BLOCKS))
+
+
+def cell_matrices(cells: DataFrame, sectors: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """As ``ranking_matrices``, for all dated cells of the official sectors. Of repeated cells the greatest shows."""
+    placed = as_shown(cells).where(f"trade_date IS NOT NULL AND {one_of('sector', sectors)}")
+    values = {metric: f"max(if(metric = {literal(metric)}, cell_value, NULL))" for metric in metrics}
+    keys = placed.groupBy(*KEY).agg(*named(is_repeated="false", is_appended="min(is_appended)", **values))
+    return _per_book(keys, sectors, metrics)
 
 
 def accepted_books(matrices: DataFrame) -> DataFrame:
@@ -95,3 +115,18 @@ def grid_cells(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("book_id", "row_no", "posexplode(cells) AS (before, cell)").select(
         "book_id", "row_no", *named(col_no="before + 1", cell_text="cell.text", cell_value="cell.value")
     )
+
+
+def cells_of(rows: DataFrame, blocks: Mapping[str, str]) -> DataFrame:
+    """The reverse of ``grid_rows``: the cells of wide grids by metric, sector and date."""
+    is_header = "get(cells, 1).text IS NOT NULL"
+    headers = rows.where(is_header).groupBy("book_id").agg(*named(days="max(cells.text)", at="collect_list(row_no)"))
+    block = "size(filter(at, header -> header < row_no)) - 1"
+    labelled = rows.where(f"NOT ({is_header} OR {one_of('cells[0].text', blocks.values())})").join(headers, "book_id")
+    return (
+        labelled.select("*", *named(metric=f"{array_of(blocks)}[{block}]", sector="cells[0].text"))
+        .selectExpr("book_id", "metric", "sector", "inline(arrays_zip(days, cells)) AS (day, cell)")
+        .withColumns({"trade_date": F.try_to_date("day", SLASHED), "cell_value": F.col("cell.value")})
+        .where("trade_date IS NOT NULL")
+        .select(*CELL_COLUMNS)
+    )

@@ -73,17 +73,6 @@ def number_lines(
     return numbered.select(*lines.columns, *named(row_no="before + 1"))
 
 
-def spreads_evenly(rows: DataFrame, column: str, tolerance: float = 2) -> bool:
-    """Whether a shuffle by the column would give no partition more than ``tolerance`` times the mean of rows.
-
-    Only that column is read, and only the counts per partition are shuffled.
-    """
-    partitions = shuffle_partitions(rows)
-    sizes = rows.groupBy(*named(partition=f"pmod(hash({column}), {partitions})")).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return not total or largest <= tolerance * total / partitions
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which very many may share a key, to an aggregate by that key.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sectorflow.functions.dates import CALENDAR_DAYS
 from sectorflow.functions.expressions import literal, named
 from sectorflow.functions.market import advance_ratio
-from sectorflow.operators.groups import BOARD_SIZE, first_rows, number_lines, on_both_sides, top_and_bottom
+from sectorflow.operators.groups import BOARD_SIZE, first_rows, join_lookup, number_lines, on_both_sides, top_and_bottom
 from sectorflow.operators.logs import KEY
 from sectorflow.sources.scratch import materialize
 
@@ -67,8 +67,12 @@ def condense_long_series(lines: DataFrame, size: int = BOARD_SIZE, longest: int
     return materialize(lines.join(long_series, _SERIES, "left_anti").unionByName(condensed))
 
 
-def _boards(with_streaks: DataFrame, size: int) -> DataFrame:
-    return first_rows(with_streaks, _BOARD, "score DESC NULLS LAST, sector, line_id", size).select(
+def _entries(sided: DataFrame, size: int) -> DataFrame:
+    return first_rows(sided, _BOARD, "score DESC NULLS LAST, sector, line_id", size)
+
+
+def _as_boards(entries: DataFrame) -> DataFrame:
+    return entries.select(
         *_BOARD,
         "place",
         "sector",
@@ -78,37 +82,35 @@ def _boards(with_streaks: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _with_final_streaks(lines: DataFrame, size: int) -> DataFrame:
-    """Add the ``top_streak`` and ``bottom_streak`` that each line's series ends on, from one sort by value."""
-    whole, by_value = f"({_PER_SERIES})", f"({_PER_SERIES} ORDER BY metric_value NULLS LAST)"
-    better_lines = named(
-        top_better=f"count(metric_value) OVER {whole} - count(metric_value) OVER {by_value}",
-        bottom_better=f"rank() OVER {by_value} - 1",
-    )
-    # Of one date's lines the lowest line_id is the most recent.
-    recency = "struct(trade_date, ~line_id)"
-    breaks, lengths = {}, {}
-    for side in ("top", "bottom"):
-        is_break = f"metric_value IS NULL OR {side}_better >= {size}"
-        breaks[f"{side}_break"] = f"max(if({is_break}, {recency}, NULL)) OVER {whole}"
-        through_break = f"sum(if({recency} < {side}_break, 0, stands_for)) OVER {whole}"
-        lengths[f"{side}_streak"] = f"int({through_break}) - int({side}_break IS NOT NULL)"
-    in_order = lines.repartition(*_SERIES).sortWithinPartitions(*_SERIES, F.asc_nulls_last("metric_value"))
-    return in_order.select("*", *better_lines).select("*", *named(**breaks)).select("*", *named(**lengths))
+def _final_streaks(sided: DataFrame, size: int) -> DataFrame:
+    """The ``streak`` that each series ends on, per side, and its ``last_date``. No series is gathered or sorted whole.
+
+    The ``size``-th best score is the bar, the latest line below it is the break, and the lines since are counted.
+    """
+    series = [*_SERIES, "side"]
+    # Of one date's lines the lowest line_id is the most recent. As one number, that order needs no sort.
+    recency = f"CAST(unix_date(trade_date) AS DECIMAL(6)) * {2**64}BD - line_id"
+    bars = first_rows(sided, series, "score DESC NULLS LAST", size).groupBy(*series).agg(*named(bar="min(score)"))
+    last_break = named(last_break=f"max(if(score >= bar, NULL, {recency}))")
+    breaks = join_lookup(sided, bars, series).groupBy(*series).agg(*last_break)
+    since = f"sum(if({recency} <= last_break, 0, stands_for))"
+    return join_lookup(sided, breaks, series).groupBy(*series).agg(*named(last_date="max(trade_date)", streak=since))
 
 
 def streaks(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """Both streaks of every sector and metric, as of the sector's own last date."""
-    per_series = named(last_date="max(trade_date)", top_streak="max(top_streak)", bottom_streak="max(bottom_streak)")
-    return _with_final_streaks(lines, size).groupBy(*_SERIES).agg(*per_series)
+    sides = {f"{side}_streak": f"int(max(if(side = '{side}', streak, NULL)))" for side in ("top", "bottom")}
+    per_side = _final_streaks(on_both_sides(lines, "metric_value"), size)
+    return per_side.groupBy(*_SERIES).agg(*named(last_date="max(last_date)", **sides))
 
 
 def latest_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
-    """The four boards at each book's latest date with total rows. Streaks draw on the whole of each log."""
+    """The four boards at each book's latest date with total rows. Streaks are found only for their entries."""
     latest = lines.where(_IS_RETURN).groupBy("book_id").agg(*named(trade_date="max(trade_date)"))
-    entries = _with_final_streaks(lines, size).join(latest, latest.columns, "left_semi")
-    streak = F.expr("if(side = 'top', top_streak, bottom_streak)")
-    return _boards(on_both_sides(entries, "metric_value").withColumn("streak", streak), size)
+    candidates = on_both_sides(lines.join(latest, latest.columns, "left_semi"), "metric_value")
+    entries, series = materialize(_entries(candidates, size)), [*_SERIES, "side"]
+    pasts = on_both_sides(lines, "metric_value").join(entries, series, "left_semi")
+    return _as_boards(entries.join(_final_streaks(pasts, size), series))
 
 
 def _with_running_bar(series: DataFrame, size: int) -> DataFrame:
@@ -146,7 +148,7 @@ def _with_running_streak(series: DataFrame, size: int) -> DataFrame:
 def replayed_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The boards of every date with total rows, each from the lines up to that date only."""
     series = on_both_sides(lines.repartition(*_SERIES), "metric_value")
-    boards = _boards(_with_running_streak(series, size), size)
+    boards = _as_boards(_entries(_with_running_streak(series, size), size))
     has_totals = F.expr(f"bool_or({_IS_RETURN}) OVER (PARTITION BY book_id, trade_date)")
     return boards.withColumn("has_totals", has_totals).where("has_totals").drop("has_totals")
 

@@ -4,14 +4,16 @@ A *book* is one desk's workbook with its own logs. A line is *keyed* if it has a
 The key is book, date and sector; the band is not part of it, so a sector's bands load together or not at all.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorflow.functions.dates import any_date
+from sectorflow.functions.dates import SLASHED, any_date
 from sectorflow.functions.expressions import literal, named, one_of, with_required
 from sectorflow.functions.market import advance_ratio
 from sectorflow.functions.numbers import grouped_number, number
-from sectorflow.operators.groups import number_lines
+from sectorflow.operators.groups import join_lookup, number_lines
 from sectorflow.operators.momentum import MEASURES, RATIOS
 from sectorflow.operators.sector_names import resolve_aliases
 from sectorflow.vocabulary import BAND_LABELS, TOTAL_BAND, TOTAL_LABEL
@@ -55,11 +57,14 @@ def as_load(lines: DataFrame, load_no: int) -> DataFrame:
     return lines.withColumns({"load_no": F.lit(load_no), "source_file": source}).drop("file_name")
 
 
-def _logged_keys(log: DataFrame, offered: DataFrame) -> DataFrame:
-    """The distinct keys that a dated log has on the offered dates. The rest of its history is not shuffled."""
+def _on_offered_dates(log: DataFrame, offered: DataFrame) -> DataFrame:
+    """The lines that a dated log has on the offered dates. The rest of its history is not shuffled."""
     # One row per calendar day at most.
-    dates = F.broadcast(offered.select("trade_date").distinct())
-    return log.join(dates, "trade_date", "left_semi").select(*KEY).distinct()
+    return log.join(F.broadcast(offered.select("trade_date").distinct()), "trade_date", "left_semi")
+
+
+def _logged_keys(log: DataFrame, offered: DataFrame) -> DataFrame:
+    return _on_offered_dates(log, offered).select(*KEY).distinct()
 
 
 def new_lines(exports: DataFrame, log: DataFrame) -> DataFrame:
@@ -74,6 +79,28 @@ def new_lines(exports: DataFrame, log: DataFrame) -> DataFrame:
     return offered.join(winners, [*KEY, "file_name"], "left_semi")
 
 
+def discarded_values(exports: DataFrame, log: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The numbers on the lines that a load skips which differ from those that the dated log has after it.
+
+    A line is compared with the lowest one of its key and band on the sheet, if there is any.
+    """
+    offered, added = keyed_lines(exports), new_lines(exports, log)
+    band = named(band="array(cap_band)" if "cap_band" in log.columns else "array(string(NULL))")
+    cells = f"struct({', '.join(measures)})"
+    loaded = _on_offered_dates(log, offered).unionByName(added.drop("file_name"))
+    counterparts = loaded.groupBy(*KEY, *band).agg(*named(logged=f"max_by({cells}, line_id)"))
+    skipped = offered.join(added, "line_id", "left_anti").select("*", *band)
+    pairs = ", ".join(f"{literal(name)}, {name}, logged.{name}" for name in measures)
+    line = ["book_id", "file_name", "trade_date", "sector"]
+    return (
+        join_lookup(skipped, counterparts, [*KEY, "band"], "left")
+        .selectExpr("*", f"stack({len(measures)}, {pairs}) AS (column_name, offered_value, logged_value)")
+        .selectExpr("line_id", "column_name", *line, "band[0] AS cap_band", "offered_value", "logged_value")
+        .withColumns({name: grouped_number(name) for name in ("offered_value", "logged_value")})
+        .where("offered_value IS NOT NULL AND NOT offered_value <=> logged_value")
+    )
+
+
 def as_sheet(log: DataFrame, max_rows: int | None = None) -> DataFrame:
     """A stored log as its worksheet shows it: ``row_no`` from the newest load and last file downwards.
 
@@ -84,6 +111,11 @@ def as_sheet(log: DataFrame, max_rows: int | None = None) -> DataFrame:
     return number_lines(ordered, ["book_id"], sections, max_rows).drop("file_order")
 
 
+def as_worksheet(sheet: DataFrame) -> DataFrame:
+    """A numbered log in the form of the input tables, so that every job on those can read it."""
+    return sheet.withColumns({"line_id": F.col("row_no"), "trade_date": F.date_format("trade_date", SLASHED)})
+
+
 def load_report(log: DataFrame, load_no: int, max_rows: int | None = None) -> DataFrame:
     """Per book, the rows that a load added and the rows that the worksheet has afterwards."""
     total = "count(1)" if max_rows is None else f"least(count(1), {max_rows})"

@@ -66,11 +66,15 @@ def ratio_cells(lines: DataFrame, dates: DataFrame, sectors: Sequence[str]) -> D
     return as_cells(conform_to_sectors(ratios, dates, sectors), KEY, RATIO_METRICS)
 
 
-def patch_report(report: DataFrame, cells: DataFrame, dates: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """The report with all its cells of ``metrics`` on ``dates`` replaced by the new ones."""
+def without_dates(report: DataFrame, dates: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """The report without its cells of ``metrics`` on the books' ``dates``."""
     replaced = dates.select("*", *named(metric=f"explode({array_of(metrics)})"))
-    kept = report.join(replaced, replaced.columns, "left_anti")
-    return kept.unionByName(cells.withColumn("refreshed", F.lit(True))).select(*CELL_COLUMNS, "refreshed")
+    return report.join(replaced, replaced.columns, "left_anti")
+
+
+def as_shown(cells: DataFrame) -> DataFrame:
+    """The cells under the metric of the block that shows them: a refreshed mean stands among the returns."""
+    return cells.replace(MEAN_RETURN, "return_pct", "metric")
 
 
 def drift(published: DataFrame, logged: DataFrame) -> DataFrame:

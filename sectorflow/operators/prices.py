@@ -27,19 +27,34 @@ def mismatches(closes: DataFrame, tolerance: float = 0.005) -> DataFrame:
     )
 
 
-def adjust_for_splits(closes: DataFrame, smallest_split: float = 1.25) -> DataFrame:
-    """Every price in terms of the stock's latest shares.
-
-    After a split the feed reports the change from the restated previous close. Where that is at least
-    ``smallest_split`` times above or below the close on record, their quotient is the day's ``split_factor``, and it
-    applies to all earlier prices.
+def adjust_for_splits(days: DataFrame, smallest_split: float = 1.25, smallest_unseen: float = 1.75) -> DataFrame:
+    """Every price in terms of the stock's latest shares, from numbered stock days.
+
+    After a split the feed reports the change from the restated previous close. Its quotient with the last close on
+    record is the day's ``split_factor``, which applies to all earlier prices, if it is at least ``smallest_split``
+    times above or below 1 and the price itself has moved by about as much. Across a gap, or without a reported change,
+    the quotient includes ordinary moves and must reach ``smallest_unseen``. A day on which either the quotient or the
+    price jumps, but that is not taken for a split, ``is_doubtful``.
     """
-    quotient = F.expr("try_divide(price - price_change, previous_price)")
-    is_split = (quotient >= smallest_split) | ((quotient > 0) & (quotient <= 1 / smallest_split))
+    in_order = Window.partitionBy("stock_id").orderBy("trade_date")
+    close = F.lag("price").over(in_order)
+    is_seen = (F.lag("session_no").over(in_order) == F.col("session_no") - 1) & F.col("price_change").isNotNull()
+    moves = days.where("price > 0").select(
+        "stock_id",
+        "trade_date",
+        "price",
+        (F.expr("price - coalesce(price_change, 0)") / close).alias("quotient"),
+        (F.col("price") / close).alias("move"),
+        F.when(is_seen, smallest_split).otherwise(smallest_unseen).alias("needed"),
+    )
+    is_split = "quotient > 0 AND (quotient >= needed OR quotient <= 1 / needed)"
+    is_split += " AND 2 * abs(ln(try_divide(move, quotient))) < abs(ln(quotient))"
+    jumps = f"greatest(quotient, move) >= {smallest_split}D OR least(quotient, move) <= 1 / {smallest_split}D"
     later = Window.partitionBy("stock_id").orderBy(F.desc("trade_date")).rowsBetween(Window.unboundedPreceding, -1)
     adjustment = F.coalesce(F.product("split_factor").over(later), F.lit(1.0))
     return (
-        closes.where("price IS NOT NULL")
-        .select("stock_id", "trade_date", "price", F.when(is_split, quotient).alias("split_factor"))
+        moves.withColumn("split_factor", F.expr(f"if({is_split}, quotient, NULL)"))
         .withColumn("adjusted_price", F.col("price") * adjustment)
+        .withColumn("is_doubtful", F.expr(f"split_factor IS NULL AND ({jumps}) IS TRUE"))
+        .drop("quotient", "move", "needed")
     )

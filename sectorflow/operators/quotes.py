@@ -86,20 +86,13 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
     return with_required(with_dates, "reason", F.expr(reason)).drop("trade_date")
 
 
-def stock_days(rows: DataFrame, *columns: str, by_stock: bool = False) -> DataFrame:
+def stock_days(rows: DataFrame, *columns: str) -> DataFrame:
     """``trade_date``, ``stock_id`` and the given columns of every stock day.
 
     Repeats are merged before the shuffle. Afterwards a stock has at most one row per calendar day, which is what
     makes windows over a stock safe however many lines carry its id.
-
-    ``by_stock`` shuffles by stock first instead, so that such windows need no second shuffle. Use it only when no
-    id is on a large share of the rows.
     """
-    current = rows.where("is_current AND stock_id IS NOT NULL")
-    if by_stock:
-        days = current.repartition("stock_id").groupBy("stock_id", "trade_date")
-    else:
-        days = current.groupBy("trade_date", "stock_id")
+    days = rows.where("is_current AND stock_id IS NOT NULL").groupBy("trade_date", "stock_id")
     last_rows = days.agg(*named(last_row=f"max_by(struct({', '.join(columns)}), line_id)"))
     return last_rows.select("trade_date", "stock_id", "last_row.*")
 

@@ -74,9 +74,8 @@ def import_csv(
     parsed = parse_and_report(to_read, list(FEED_TABLES), out_dir)
     for feed, table in tables.items():
         lines = _as_feed_lines(records(parsed, feed)).join(landed, "file_id").select(*table.columns)
-        # With each file's lines in one part, neither a stream nor a rerun ever meets half a file.
-        writer = lines.repartition("file_name").write.option("maxRecordsPerFile", 0)
-        writer.parquet(table_path(data_dir, FEED_TABLES[feed]), "append")
+        # Rebalancing keeps a small file in one part and splits a large one among tasks.
+        lines.hint("rebalance", "file_name").write.parquet(table_path(data_dir, FEED_TABLES[feed]), "append")
     outcomes = parsed.groupBy("file_id").agg(*named(records="count(record_no)", rejected_for="max(reason)"))
     report = new.join(outcomes, "file_id", "left").fillna(0, "records")
     return report.select("file_name", "records", "rejected_for")

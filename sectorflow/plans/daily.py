@@ -9,26 +9,29 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.functions.expressions import literal, named
-from sectorflow.operators import grids, leaderboards, logs
+from sectorflow.operators import leaderboards, logs
+from sectorflow.operators.matrices import REFRESH_DATES
 from sectorflow.plans.digest import post_to_outbox
 from sectorflow.plans.feeds import Feeds
-from sectorflow.plans.reports import refresh_ratios, refresh_returns
+from sectorflow.plans.reports import FLOW, RANKING, REPORTS, PublishedReport, Report
 from sectorflow.plans.summaries import summary_files, write_summaries
-from sectorflow.session import concurrently, for_each
-from sectorflow.sources.scratch import output_folder
+from sectorflow.session import for_each
+from sectorflow.sources.scratch import materialize, output_folder
 from sectorflow.sources.store import AppendTable, publish
 from sectorflow.sources.summary_files import write_sheet
 from sectorflow.sources.tables import read_table
-from sectorflow.vocabulary import PRODUCTS, TOTAL_BAND, Product
+from sectorflow.vocabulary import PRODUCTS, SECTOR, TOTAL_BAND, Product
 
 logger = logging.getLogger(__name__)
 
 OUTCOME_SCHEMA = "run_date date, stage string, status string, seconds double, error string"
+REPORT_FILES = {RANKING: "sector_ranking.csv", FLOW: "momentum_flow.csv"}
 
 
 @dataclass(frozen=True)
@@ -80,10 +83,12 @@ class MarketBook:
         self.files = summary_files(spark, out_dir)
         self.logs = {product: market_log(spark, out_dir, product) for product in PRODUCTS}
         self.boards: DataFrame | None = None
+        self._is_summarized = self._is_logged = False
 
     def summarize(self, sessions: Sequence[date]) -> None:
         """Write the summary files that the sessions still lack."""
         write_summaries(self.feeds, self.files, self.files.lacking(sessions))
+        self._is_summarized = True
 
     def load_logs(self, sessions: Sequence[date]) -> None:
         """Append the written summaries of the sessions that each log does not have."""
@@ -95,42 +100,52 @@ class MarketBook:
                 log.append(self.files.read(product, waiting).hint("rebalance"))
 
         for_each(self.spark, PRODUCTS, load)
+        self._is_logged = self._is_summarized
 
     @staticmethod
     def _as_book(log: DataFrame) -> DataFrame:
         """The book operators on a single log, whose keys are unique and need no line to break ties."""
         return log.select("*", *named(book_id="0L", line_id="0L"))
 
-    def _sheets(self) -> tuple[DataFrame, DataFrame]:
+    @cached_property
+    def _sheets(self) -> dict[Product, DataFrame]:
         """The total rows and the momentum rows among the first ``max_rows`` of each log."""
-        sector, momentum = (self._as_book(logs.newest_rows(self.logs[p].read(), self.max_rows)) for p in PRODUCTS)
-        return sector.where(f"cap_band = {literal(TOTAL_BAND)}"), momentum
+
+        def sheet(product: Product) -> DataFrame:
+            rows = self._as_book(logs.newest_rows(self.logs[product].read(), self.max_rows))
+            return materialize(rows.where(f"cap_band = {literal(TOTAL_BAND)}") if product is SECTOR else rows)
+
+        return dict(zip(PRODUCTS, for_each(self.spark, PRODUCTS, sheet)))
+
+    def _change_reports(self, change: Callable[[PublishedReport], DataFrame]) -> list[DataFrame]:
+        """Change both stored reports, and write each one's grid as its CSV file."""
+        sectors, folder = self.feeds.sectors, f"{self.out_dir}/reports"
+
+        def apply(kind: Report) -> DataFrame:
+            report = PublishedReport(self.spark, kind, sectors, folder)
+            result = change(report)
+            write_sheet(report.grids.read(), folder, REPORT_FILES[kind])
+            return result
+
+        return for_each(self.spark, REPORTS, apply)
 
     def publish_reports(self) -> None:
-        """Replace ``sector_ranking.csv`` and ``momentum_flow.csv``."""
-        (totals, momentum), sectors = self._sheets(), self.feeds.sectors
-        ranking = grids.grid_rows(grids.ranking_matrices(totals, sectors), sectors, grids.RANKING_BLOCKS)
-        flow = grids.grid_rows(grids.flow_matrices(momentum, sectors), sectors, grids.FLOW_BLOCKS)
-        concurrently(
-            self.spark,
-            lambda: write_sheet(ranking, f"{self.out_dir}/reports", "sector_ranking.csv"),
-            lambda: write_sheet(flow, f"{self.out_dir}/reports", "momentum_flow.csv"),
-        )
+        """Replace both reports."""
+        sheets = self._sheets
+        self._change_reports(lambda report: report.replace(report.matrices_of(sheets[report.kind.product])))
 
     def announce(self) -> None:
         """Store the latest session's leaderboards and put their message into the outbox, unless it is there."""
-        boards = leaderboards.latest_boards(leaderboards.metric_lines(*self._sheets()))
+        if not self._is_logged:
+            raise RuntimeError("a session is announced only once, so that waits until both logs are complete")
+        boards = leaderboards.latest_boards(leaderboards.metric_lines(*self._sheets.values()))
         self.boards = publish(boards, f"{self.out_dir}/leaderboards")
         post_to_outbox(self.boards, f"{self.out_dir}/outbox")
 
-    def refresh_reports(self) -> DataFrame:
-        """Upsert each log's latest dates into the stored report cells, and return all cells."""
-        sector, momentum = (self._as_book(self.logs[product].read()) for product in PRODUCTS)
-        sectors = self.feeds.sectors
-        returns, ratios = concurrently(
-            self.spark,
-            lambda: refresh_returns(sector, sectors, f"{self.out_dir}/reports/return_cells"),
-            lambda: refresh_ratios(momentum, sectors, f"{self.out_dir}/reports/ratio_cells"),
+    def refresh_reports(self, dates: int) -> DataFrame:
+        """Patch each log's latest dates into its report, and return all cells."""
+        returns, ratios = self._change_reports(
+            lambda report: report.refresh(self._as_book(self.logs[report.kind.product].read()), dates, lay_out_all=True)
         )
         return returns.unionByName(ratios).drop("book_id", "refreshed")
 
@@ -176,14 +191,17 @@ def daily_run(
     return book.boards.drop("book_id")
 
 
-def rebuild_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Summarise and log every session that has both feeds, then refresh the reports' last 20 dates.
+def rebuild_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dates: int = REFRESH_DATES
+) -> DataFrame:
+    """Summarise and log every session that has both feeds, then patch the last ``dates`` into the reports.
 
-    Unlike the daily run it applies no calendar and no row limit. Returns the cells of both reports.
+    Unlike the daily run it applies no calendar and no row limit. Returns the cells of both reports, which include
+    those that a daily run has published in the same folder.
     """
     feeds = Feeds.read(spark, data_dir)
     book = MarketBook(spark, feeds, output_folder(spark, out_dir))
     paired = feeds.paired_list()
     book.summarize(paired)
     book.load_logs(paired)
-    return book.refresh_reports()
+    return book.refresh_reports(dates)

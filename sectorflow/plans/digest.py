@@ -1,57 +1,65 @@
-"""Jobs that turn the books' logs into leaderboards and chat messages."""
+"""Jobs that turn the books' logs into leaderboards and chat messages.
+
+Given an ``out_dir``, they see the logs as the loads into that folder have left them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.functions.numbers import grouped_number, number
 from sectorflow.operators import leaderboards, logs
 from sectorflow.operators.digest import render_messages
-from sectorflow.operators.groups import first_rows
-from sectorflow.sources.scratch import output_folder
+from sectorflow.plans.history import current_log
+from sectorflow.sources.scratch import materialize, output_folder
 from sectorflow.sources.store import AppendTable
-from sectorflow.sources.tables import read_table
+from sectorflow.vocabulary import PRODUCTS, SECTOR
+
+
+def _typed_totals(sector_log: DataFrame) -> DataFrame:
+    numbers = {name: grouped_number(name) for name in ("advancers", "decliners", "return_pct")}
+    return logs.keyed_totals(sector_log).withColumns(numbers)
 
 
-def _typed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = logs.keyed_totals(read_table(spark, data_dir, "sector_log"))
-    return totals.withColumns({name: grouped_number(name) for name in ("advancers", "decliners", "return_pct")})
+def typed_lines(sector_log: DataFrame, momentum_log: DataFrame) -> DataFrame:
+    """The lines of two worksheets that boards are made of. Their text is read once."""
+    ratios = logs.keyed_lines(momentum_log).withColumn("ratio_5_20", number("ratio_5_20"))
+    return materialize(leaderboards.metric_lines(_typed_totals(sector_log), ratios))
 
 
-def _metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    momentum = logs.keyed_lines(read_table(spark, data_dir, "momentum_log"))
-    ratios = momentum.withColumn("ratio_5_20", number("ratio_5_20"))
-    return leaderboards.condense_long_series(leaderboards.metric_lines(_typed_totals(spark, data_dir), ratios))
+def _current_lines(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    return typed_lines(*(current_log(spark, data_dir, out_dir, product) for product in PRODUCTS))
 
 
 def post_to_outbox(boards: DataFrame, path: str) -> DataFrame:
-    """Add the message of each book and date that the outbox does not have yet, and return the outbox."""
+    """Return the boards' messages, and add those to the outbox whose book and date it does not have yet."""
     messages = render_messages(boards)
     outbox = AppendTable(boards.sparkSession, path, messages.schema)
-    outbox.append_new(messages, ["book_id", "trade_date"])
-    return outbox.read()
+    if not outbox.versions():
+        return outbox.append(messages)
+    outbox.append_new(messages := materialize(messages), ["book_id", "trade_date"])
+    return messages
 
 
-def digest_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each book's latest five best and worst sectors by return and by turnover ratio, with their streaks."""
-    return leaderboards.latest_boards(_metric_lines(spark, data_dir))
+    return leaderboards.latest_boards(_current_lines(spark, data_dir, out_dir))
 
 
 def digest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put each book's latest digest into ``<out_dir>/digest_outbox``, once, and return it. Nothing is sent."""
-    boards = digest_leaderboards(spark, data_dir)
-    outbox = post_to_outbox(boards, f"{output_folder(spark, out_dir)}/digest_outbox")
-    return first_rows(outbox, ["book_id"], "trade_date DESC", 1).drop("place")
+    """Return each book's latest digest, and put it into ``<out_dir>/digest_outbox`` once per date. Nothing is sent."""
+    boards = digest_leaderboards(spark, data_dir, out_dir)
+    return post_to_outbox(boards, f"{output_folder(spark, out_dir)}/digest_outbox")
 
 
-def digest_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The leaderboards that each book's digest would have shown on every past date, without hindsight."""
-    return leaderboards.replayed_boards(_metric_lines(spark, data_dir))
+    return leaderboards.replayed_boards(leaderboards.condense_long_series(_current_lines(spark, data_dir, out_dir)))
 
 
-def sector_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_streaks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The digest's streaks for every sector of every book, including the sectors that are on no board."""
-    return leaderboards.streaks(_metric_lines(spark, data_dir))
+    return leaderboards.streaks(_current_lines(spark, data_dir, out_dir))
 
 
-def top_five_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_five_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How many dates in a row each sector stayed among its book's five best or five worst by return."""
-    return leaderboards.board_runs(_typed_totals(spark, data_dir))
+    return leaderboards.board_runs(_typed_totals(current_log(spark, data_dir, out_dir, SECTOR)))

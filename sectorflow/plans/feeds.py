@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.functions.expressions import one_of
 from sectorflow.operators import quotes
-from sectorflow.operators.groups import spreads_evenly
 from sectorflow.operators.momentum import HORIZON, momentum_of_stocks, summarize_momentum
 from sectorflow.operators.sector_names import official_sectors
 from sectorflow.operators.sector_summary import band_rows, summarize_sectors
@@ -38,6 +37,9 @@ class Feeds:
         names = ("stock_quotes", "index_quotes", "sector_names")
         return cls(*(read_table(spark, data_dir, name) for name in names))
 
+    def lines(self, feed: str) -> DataFrame:
+        return self.stock_lines if feed == STOCKS else self.index_lines
+
     @cached_property
     def rows(self) -> DataFrame:
         return quotes.stock_rows(self.stock_lines, self.sector_names, self.keep_unclassified)
@@ -70,11 +72,6 @@ class Feeds:
     def stock_days(self, *columns: str) -> DataFrame:
         return quotes.stock_days(self.rows, *columns)
 
-    def stock_series(self, *columns: str) -> DataFrame:
-        """Stock days for work per stock, in one shuffle if a count of the ids shows that none is hot."""
-        no_hot_id = spreads_evenly(self.stock_lines.where("stock_id IS NOT NULL"), "stock_id")
-        return quotes.stock_days(self.rows, *columns, by_stock=no_hot_id)
-
     def index_returns(self) -> DataFrame:
         return quotes.index_returns(self.index_lines, self.scope)
 
@@ -91,7 +88,7 @@ class Feeds:
         return self.sector_summary() if product is SECTOR else self.momentum_summary()
 
     def stock_momentum(self) -> DataFrame:
-        return momentum_of_stocks(self.stock_series("sector", "turnover"), self.sessions)
+        return momentum_of_stocks(self.stock_days("sector", "turnover"), self.sessions)
 
     def on(self, days: Collection[date]) -> Self:
         """The feeds with only the files of the given days."""

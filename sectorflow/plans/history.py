@@ -26,55 +26,73 @@ def _of_both_products(frame_of: Callable[[Product], DataFrame]) -> DataFrame:
     return sector.unionByName(momentum, allowMissingColumns=True)
 
 
+def _open_log(product: Product, worksheet: DataFrame, out_dir: str) -> tuple[AppendTable, DataFrame]:
+    """The stored log, and the lines of the worksheet that it has not taken over yet."""
+    lines = logs.as_load(logs.with_dates(worksheet), 0)
+    table = AppendTable(worksheet.sparkSession, f"{out_dir}/{product.name}_sheets", lines.schema)
+    return table, lines.join(table.read().where("load_no = 0"), ["book_id", "line_id"], "left_anti")
+
+
+def current_log(spark: SparkSession, data_dir: str, out_dir: str | None, product: Product) -> DataFrame:
+    """The books' worksheets, with all that has been loaded into ``out_dir`` on top."""
+    worksheet = _worksheet(spark, data_dir, product)
+    if out_dir:
+        table, waiting = _open_log(product, worksheet, out_dir)
+        if table.versions():
+            return logs.as_worksheet(logs.as_sheet(table.read().unionByName(waiting))).select(*worksheet.columns)
+    return worksheet
+
+
 def load_log(
     product: Product, worksheet: DataFrame, exports: DataFrame, out_dir: str | None, max_rows: int | None = None
 ) -> DataFrame:
     """Add the new keys of ``exports`` to ``<out_dir>/<product>_sheets`` and return the books' worksheets.
 
-    The log starts as a copy of the existing worksheet, and a load writes only the lines that it adds. A load is one
-    write, so it either happened or did not. ``<out_dir>/<product>_load_report`` has its counts.
+    A load first takes over the worksheet's lines that are not stored yet, and writes only those and the lines that
+    it adds. It is one write, so it either happened or did not. ``<out_dir>/<product>_load_report`` has its counts.
     """
-    spark = worksheet.sparkSession
-    out_dir = output_folder(spark, out_dir)
-    taken_over = logs.as_load(logs.with_dates(worksheet), 0)
-    table = AppendTable(spark, f"{out_dir}/{product.name}_sheets", taken_over.schema)
-    if not table.versions():
-        table.append(taken_over)
-    load_no = len(table.versions())
-    table.append(logs.as_load(logs.new_lines(exports, table.read()), load_no))
+    out_dir = output_folder(worksheet.sparkSession, out_dir)
+    table, waiting = _open_log(product, worksheet, out_dir)
+    (load_no,) = table.read().selectExpr("coalesce(max(load_no), 0) + 1").first() if table.versions() else (1,)
+    added = logs.new_lines(exports, table.read().unionByName(waiting))
+    table.append_any(waiting.unionByName(logs.as_load(added, load_no)))
     stored = table.read()
     publish(logs.load_report(stored, load_no, max_rows), f"{out_dir}/{product.name}_load_report")
     return logs.as_sheet(stored, max_rows).select("book_id", "row_no", "source_file", *product.columns)
 
 
-def _daily_load(spark: SparkSession, data_dir: str, out_dir: str | None, product: Product) -> DataFrame:
+def daily_load(spark: SparkSession, data_dir: str, out_dir: str | None, product: Product, max_rows: int) -> DataFrame:
     newest = logs.newest_file(_exports(spark, data_dir, product))
-    return load_log(product, _worksheet(spark, data_dir, product), newest, out_dir, logs.SHEET_ROWS)
+    return load_log(product, _worksheet(spark, data_dir, product), newest, out_dir, max_rows)
 
 
-def _bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None, product: Product) -> DataFrame:
+def bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None, product: Product) -> DataFrame:
     waiting = logs.csv_files(_exports(spark, data_dir, product))
     return load_log(product, _worksheet(spark, data_dir, product), waiting, out_dir)
 
 
-def load_sector_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put each book's newest sector summary on top of its log, and show the log's first 19,800 lines."""
-    return _daily_load(spark, data_dir, out_dir, SECTOR)
+def load_sector_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = logs.SHEET_ROWS
+) -> DataFrame:
+    """Put each book's newest sector summary on top of its log, and show the log's first ``max_rows`` lines."""
+    return daily_load(spark, data_dir, out_dir, SECTOR, max_rows)
 
 
-def load_momentum_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put each book's newest momentum summary on top of its log, and show the log's first 19,800 lines."""
-    return _daily_load(spark, data_dir, out_dir, MOMENTUM)
+def load_momentum_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = logs.SHEET_ROWS
+) -> DataFrame:
+    """Put each book's newest momentum summary on top of its log, and show the log's first ``max_rows`` lines."""
+    return daily_load(spark, data_dir, out_dir, MOMENTUM, max_rows)
 
 
 def bulk_load_sector_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all waiting sector summaries in name order; the first source of a date and sector wins."""
-    return _bulk_load(spark, data_dir, out_dir, SECTOR)
+    return bulk_load(spark, data_dir, out_dir, SECTOR)
 
 
 def bulk_load_momentum_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all waiting momentum summaries in name order; the first source of a date and sector wins."""
-    return _bulk_load(spark, data_dir, out_dir, MOMENTUM)
+    return bulk_load(spark, data_dir, out_dir, MOMENTUM)
 
 
 def bulk_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +102,17 @@ def bulk_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def skipped_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers that a bulk load would discard because their date and sector are logged with other values."""
+
+    def of(product: Product) -> DataFrame:
+        measures = [column for column in product.columns if column not in (*logs.KEY, "cap_band")]
+        waiting = logs.csv_files(_exports(spark, data_dir, product))
+        return logs.discarded_values(waiting, logs.with_dates(_worksheet(spark, data_dir, product)), measures)
+
+    return _of_both_products(of)
+
+
 def migrate_history_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge both all-text worksheets into the typed table ``<out_dir>/sector_history`` and return it.
 

@@ -14,11 +14,13 @@ from sectorflow.plans.feeds import Feeds
 from sectorflow.session import concurrently, for_each
 from sectorflow.sources.csv_files import landed_files, parse_files, records, rejected_files
 from sectorflow.sources.scratch import materialize, output_folder
-from sectorflow.sources.store import SessionTable, publish
-from sectorflow.sources.tables import FEED_TABLES, read_table
+from sectorflow.sources.store import KeyedTable, SessionTable, publish
+from sectorflow.sources.tables import FEED_TABLES, has_table, read_table
 from sectorflow.vocabulary import INDICES, PRODUCTS, STOCKS, Product
 
 RETENTION_DAYS = 30
+# The small tables that jobs read along with the feeds.
+FEED_COMPANIONS = ("sector_names", "market_holidays", "output_listing")
 
 TYPED_QUOTE = [
     "line_id",
@@ -99,20 +101,38 @@ def read_summary_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 def ingest_stock_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the stock feed into ``<out_dir>/quotes``, partitioned by session, and return that table.
 
-    A session that is loaded again replaces itself and no other. Each load's lines that are no stock rows
-    become a version of ``<out_dir>/unusable_quotes``, with the reason.
+    A session that is loaded again replaces itself and no other, even if it has no usable line left. The lines that
+    are no stock rows are kept by file in ``<out_dir>/unusable_quotes``, with the reason.
     """
     feeds, out_dir = Feeds.read(spark, data_dir), output_folder(spark, out_dir)
     typed, unusable = feeds.rows.select(*TYPED_QUOTE), unusable_lines(feeds.stock_lines)
     quotes = SessionTable(spark, f"{out_dir}/quotes", typed.schema)
+    set_aside = KeyedTable(spark, f"{out_dir}/unusable_quotes", ["file_name"], unusable.schema)
     stored, _ = concurrently(
         spark,
-        lambda: quotes.replace_sessions(typed),
-        lambda: publish(unusable, f"{out_dir}/unusable_quotes"),
+        lambda: quotes.replace_sessions(typed, feeds.session_list),
+        lambda: set_aside.upsert(unusable, replacing=feeds.stock_lines),
     )
     return stored
 
 
+def expire(feeds: Feeds, data_dir: str, out_dir: str, as_of: date | None, days: int) -> Feeds:
+    """Make ``<out_dir>/retained`` a data folder whose feeds lack their old lines, and return the feeds from there."""
+    spark, folder = feeds.stock_lines.sparkSession, f"{out_dir}/retained"
+    as_of = as_of or max(feeds.session_list, default=None)
+    feed_of = {name: feed for feed, name in FEED_TABLES.items()}
+
+    def retain(name: str) -> None:
+        rows = read_table(spark, data_dir, name)
+        if as_of and name in feed_of:
+            rows = lines_since(rows, feed_of[name], as_of - timedelta(days))
+        publish(rows, f"{folder}/{name}")
+
+    companions = [name for name in FEED_COMPANIONS if has_table(spark, data_dir, name)]
+    for_each(spark, [*feed_of, *companions], retain)
+    return Feeds.read(spark, folder)
+
+
 def retention_cleanup(
     spark: SparkSession,
     data_dir: str,
@@ -123,22 +143,19 @@ def retention_cleanup(
     """Write each feed without its old lines as a new table version, and account for every file.
 
     A line's age goes by its file's date or, for a misnamed file, by the day it landed. ``as_of`` is the
-    latest session unless given. The source tables are left as they are.
+    latest session unless given. The source tables are left as they are, and any job on the feeds can take
+    ``<out_dir>/retained`` as its data folder.
     """
-    out_dir = output_folder(spark, out_dir)
-    as_of = as_of or max(Feeds.read(spark, data_dir).session_list, default=None)
-
-    def retain(feed: str) -> DataFrame:
-        lines = read_table(spark, data_dir, FEED_TABLES[feed])
-        recent = lines_since(lines, feed, as_of - timedelta(days)) if as_of else lines
-        kept = publish(recent, f"{out_dir}/retained_{FEED_TABLES[feed]}")
-        before = lines.groupBy("file_name").agg(*named(lines="count(1)"))
-        after = kept.groupBy("file_name").agg(*named(kept_lines="count(1)"))
+    feeds = Feeds.read(spark, data_dir)
+    retained = expire(feeds, data_dir, output_folder(spark, out_dir), as_of, days)
+
+    def account(feed: str) -> DataFrame:
+        before = feeds.lines(feed).groupBy("file_name").agg(*named(lines="count(1)"))
+        after = retained.lines(feed).groupBy("file_name").agg(*named(kept_lines="count(1)"))
         return (
             before.join(after, "file_name", "left")
             .fillna(0, "kept_lines")
             .select(*named(feed=literal(feed)), "file_name", "kept_lines", *named(expired_lines="lines - kept_lines"))
         )
 
-    stocks, indices = for_each(spark, FEED_TABLES, retain)
-    return stocks.unionByName(indices)
+    return account(STOCKS).unionByName(account(INDICES))

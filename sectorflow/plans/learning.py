@@ -19,7 +19,7 @@ from sectorflow.sources.store import publish
 def stock_sector_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each stock's daily return follows its sector's index, by least squares."""
     feeds = Feeds.read(spark, data_dir)
-    return sector_betas(feeds.stock_series("sector", "change_pct"), feeds.fresh_index_returns())
+    return sector_betas(feeds.stock_days("sector", "change_pct"), feeds.fresh_index_returns())
 
 
 def forecast_sector_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,16 +46,16 @@ def inflow_persistence_model(spark: SparkSession, data_dir: str, out_dir: str |
 def infer_stock_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's sector judged by its price moves alone, to place unclassified stocks and doubt others."""
     feeds = replace(Feeds.read(spark, data_dir), keep_unclassified=True)
-    return infer_sectors(feeds.stock_series("sector", "change_pct"), feeds.fresh_index_returns(), feeds.sectors)
+    return infer_sectors(feeds.stock_days("sector", "change_pct"), feeds.fresh_index_returns(), feeds.sectors)
 
 
 def cluster_stock_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight learned peer groups by size, turnover and volatility, as an alternative to fixed size bands."""
-    return peer_groups(Feeds.read(spark, data_dir).stock_series("market_cap", "turnover", "change_pct"))
+    return peer_groups(Feeds.read(spark, data_dir).stock_days("market_cap", "turnover", "change_pct"))
 
 
 def inflow_theme_discovery(spark: SparkSession, data_dir: str, themes: int = 16) -> DataFrame:
-    """Groups of stocks across sectors whose turnover surges together, and whether later sessions confirm them."""
+    """Each stock's theme, if any: a group across sectors whose turnover surges together, also on held-out days."""
     feeds = Feeds.read(spark, data_dir)
-    days = with_session_numbers(feeds.stock_series("sector", "turnover"), feeds.sessions)
+    days = with_session_numbers(feeds.stock_days("sector", "turnover"), feeds.sessions)
     return discover_themes(days, len(feeds.session_list), themes)

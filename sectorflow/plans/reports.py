@@ -1,35 +1,163 @@
-"""Jobs that publish, refresh and check each book's sector-by-date reports, from its logs."""
+"""Jobs that publish, refresh and check each book's sector-by-date reports, from its logs.
+
+Given an ``out_dir``, they see the logs as the loads into that folder have left them, and work on the same two reports.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorflow.functions.expressions import named, one_of
 from sectorflow.functions.numbers import number, scrubbed_number
 from sectorflow.operators import grids, logs, matrices
-from sectorflow.operators.grids import FLOW_BLOCKS, RANKING_BLOCKS
 from sectorflow.operators.groups import GroupFacts
-from sectorflow.operators.matrices import CELL_COLUMNS, MEAN_RETURN, RATIO_METRICS, RETURN_METRICS
+from sectorflow.operators.matrices import CELL_COLUMNS, MEAN_RETURN, RATIO_METRICS, REFRESH_DATES
 from sectorflow.operators.sector_names import official_sectors, resolve_aliases
+from sectorflow.plans.history import current_log
 from sectorflow.session import concurrently
 from sectorflow.sources.scratch import materialize, output_folder
-from sectorflow.sources.store import SnapshotTable, publish
+from sectorflow.sources.store import KeyedTable, publish
 from sectorflow.sources.tables import read_table
-from sectorflow.vocabulary import PRODUCTS
-
-REPORT_SCHEMA = "book_id bigint, metric string, sector string, trade_date date, cell_value double, refreshed boolean"
-
+from sectorflow.vocabulary import MOMENTUM, PRODUCTS, SECTOR, Product
+
+CELL_SCHEMA = """book_id bigint, metric string, sector string, trade_date date, cell_value double, refreshed boolean,
+    is_appended boolean"""
+GRID_SCHEMA = """book_id bigint, row_no int, cells array<struct<text string, value double>>, from_log boolean,
+    is_patched boolean"""
+
+
+@dataclass(frozen=True, eq=False)
+class Report:
+    """A kind of report: the ``measures`` that it takes from which lines of a log, and what a refresh replaces."""
+
+    name: str
+    product: Product
+    shown_lines: Callable[[DataFrame], DataFrame]
+    measures: Sequence[str]
+    blocks: Mapping[str, str]
+    matrices: Callable[[DataFrame, Sequence[str]], DataFrame]
+    refreshed_cells: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+    replaced_metrics: Sequence[str]
+
+
+RANKING = Report(
+    name="ranking",
+    product=SECTOR,
+    shown_lines=logs.keyed_totals,
+    measures=["return_pct"],
+    blocks=grids.RANKING_BLOCKS,
+    matrices=grids.ranking_matrices,
+    refreshed_cells=matrices.mean_return_cells,
+    replaced_metrics=["return_pct", MEAN_RETURN],
+)
+FLOW = Report(
+    name="flow",
+    product=MOMENTUM,
+    shown_lines=logs.keyed_lines,
+    measures=RATIO_METRICS,
+    blocks=grids.FLOW_BLOCKS,
+    matrices=grids.flow_matrices,
+    refreshed_cells=matrices.ratio_cells,
+    replaced_metrics=RATIO_METRICS,
+)
+REPORTS = (RANKING, FLOW)
+
+
+class PublishedReport:
+    """One kind of report of all books, kept as ``<name>_grids`` for readers and as ``<name>_cells`` for patching.
+
+    A book's report starts from its imported cells, if any. Publishing from the log replaces it in full, and a refresh
+    patches whichever it is. Either writes only the books or dates that it changes.
+    """
 
-def _publish_grids(books: DataFrame, sectors: Sequence[str], blocks: Mapping[str, str], path: str) -> DataFrame:
-    """Replace the grid of every book that has a valid one. The other books keep what they had."""
-    spark, books = books.sparkSession, materialize(books)
-    rows, accepted = grids.grid_rows(books, sectors, blocks), grids.accepted_books(books).select("book_id")
-    stored, _ = concurrently(
-        spark,
-        lambda: SnapshotTable(spark, path, rows.schema).upsert(rows, replacing=accepted),
-        lambda: publish(grids.refused_books(books), f"{path}_refusals"),
-    )
-    return grids.grid_cells(stored.join(accepted, "book_id", "left_semi"))
+    def __init__(self, spark: SparkSession, kind: Report, sectors: Sequence[str], folder: str):
+        self.spark, self.kind, self.sectors, self.path = spark, kind, sectors, f"{folder}/{kind.name}"
+        self.grids = KeyedTable(spark, f"{self.path}_grids", ["book_id"], GRID_SCHEMA)
+        self.cells = KeyedTable(spark, f"{self.path}_cells", ["book_id", "metric", "trade_date"], CELL_SCHEMA)
+
+    def imported_cells(self) -> DataFrame:
+        return self.cells.read().limit(0)
+
+    def matrices_of(self, lines: DataFrame) -> DataFrame:
+        return self.kind.matrices(lines, self.sectors)
+
+    def replace(self, books: DataFrame) -> DataFrame:
+        """Lay out the matrices as their books' reports, and return all grids."""
+        rows = grids.grid_rows(books, self.sectors, self.kind.blocks)
+        return self.grids.upsert(rows.select("*", *named(from_log="true", is_patched="false")))
+
+    def publish(self, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Replace the report of every book whose log allows one. Returns their grids, and the refused books."""
+        lines = self.kind.shown_lines(log).withColumns({name: number(name) for name in self.kind.measures})
+        books = materialize(self.matrices_of(lines))
+        stored, refused = concurrently(
+            self.spark,
+            lambda: self.replace(books),
+            lambda: publish(grids.refused_books(books), f"{self.path}_grids_refusals"),
+        )
+        return stored.join(grids.accepted_books(books), "book_id", "left_semi"), refused
+
+    def _sources(self) -> tuple[DataFrame, DataFrame]:
+        """The cells that the reports start from, and the stored ones that no publication has replaced since."""
+        from_log = self.grids.read().where("from_log")
+        unpatched = from_log.where("NOT is_patched")
+        imported = self.imported_cells().join(from_log.where("row_no = 1"), "book_id", "left_anti")
+        start = imported.select(*CELL_COLUMNS).unionByName(grids.cells_of(unpatched, self.kind.blocks))
+        stored = self.cells.read().join(unpatched.where("row_no = 1"), "book_id", "left_anti")
+        return start.select("*", *named(refreshed="false", is_appended="false")), stored
+
+    def current_cells(self) -> DataFrame:
+        """Every cell of the reports as they stand."""
+        start, stored = self._sources()
+        patched = stored.where("refreshed").select("book_id", "trade_date").distinct()
+        start = matrices.without_dates(start, patched, self.kind.replaced_metrics)
+        return self.cells.without(stored, start).unionByName(start)
+
+    def refresh(self, lines: DataFrame, dates: int = REFRESH_DATES, lay_out_all: bool = False) -> DataFrame:
+        """Patch each book's latest ``dates`` of a typed log into its report, and return all cells.
+
+        The grids that exist are patched too; with ``lay_out_all`` every book gets one.
+        """
+        day = ["book_id", "trade_date"]
+        latest = GroupFacts(matrices.latest_dates(lines, dates), day)
+        columns = DataFrame.unionByName(*self._sources()).where(one_of("sector", self.sectors))
+        places = latest.prefilter(columns).groupBy(*day).agg(*named(is_appended="min(is_appended)"))
+        new = self.kind.refreshed_cells(latest.prefilter(lines), latest.frame, self.sectors).join(places, day, "left")
+        kept = matrices.without_dates(self.current_cells(), latest.frame, self.kind.replaced_metrics)
+        patched = kept.unionByName(new.fillna(True, "is_appended").withColumn("refreshed", F.lit(True)))
+        cells = self.cells.upsert(patched, replacing=self.cells.read())
+        if lay_out_all or self.grids.exists():
+            origins = self.grids.read().where("row_no = 1").select("book_id", "from_log")
+            books = grids.cell_matrices(cells, self.sectors, list(self.kind.blocks))
+            rows = grids.grid_rows(materialize(books), self.sectors, self.kind.blocks)
+            rows = rows.join(origins, "book_id", "left" if lay_out_all else "inner").fillna(False, "from_log")
+            self.grids.upsert(rows.withColumn("is_patched", F.lit(True)))
+        return cells.drop("is_appended")
+
+
+class BookReport(PublishedReport):
+    """The reports of a data folder's books, which start from its ``report_cells``."""
+
+    def __init__(self, spark: SparkSession, kind: Report, data_dir: str, out_dir: str | None):
+        self.data_dir, self.names = data_dir, read_table(spark, data_dir, "sector_names")
+        super().__init__(spark, kind, official_sectors(self.names), output_folder(spark, out_dir))
+
+    def imported_cells(self) -> DataFrame:
+        cells = read_table(self.spark, self.data_dir, "report_cells").where(one_of("metric", self.kind.blocks))
+        return logs.with_dates(cells).withColumn("cell_value", number("cell"))
+
+    def refresh_from_text(self, log: DataFrame, dates: int, lay_out_all: bool = False) -> DataFrame:
+        """``refresh`` from a worksheet, whose aliases are mapped and whose numbers lose any stray characters."""
+        lines = resolve_aliases(logs.dated_lines(log), self.names)
+        typed = lines.withColumns({name: scrubbed_number(name) for name in self.kind.measures})
+        return self.refresh(typed, dates, lay_out_all)
+
+
+def _publish(spark: SparkSession, data_dir: str, out_dir: str | None, kind: Report) -> DataFrame:
+    rows, _ = BookReport(spark, kind, data_dir, out_dir).publish(current_log(spark, data_dir, out_dir, kind.product))
+    return grids.grid_cells(rows)
 
 
 def sector_ranking_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,10 +166,7 @@ def sector_ranking_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     The grids go to ``<out_dir>/ranking_grids``. A book with two total rows for one date and sector is refused
     and listed in ``<out_dir>/ranking_grids_refusals``.
     """
-    sectors = official_sectors(read_table(spark, data_dir, "sector_names"))
-    totals = logs.keyed_totals(read_table(spark, data_dir, "sector_log"))
-    books = grids.ranking_matrices(totals.withColumn("return_pct", number("return_pct")), sectors)
-    return _publish_grids(books, sectors, RANKING_BLOCKS, f"{output_folder(spark, out_dir)}/ranking_grids")
+    return _publish(spark, data_dir, out_dir, RANKING)
 
 
 def momentum_flow_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,74 +174,42 @@ def momentum_flow_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
     The grids go to ``<out_dir>/flow_grids``, and refused books to ``<out_dir>/flow_grids_refusals``.
     """
-    sectors = official_sectors(read_table(spark, data_dir, "sector_names"))
-    lines = logs.keyed_lines(read_table(spark, data_dir, "momentum_log"))
-    books = grids.flow_matrices(lines.withColumns({ratio: number(ratio) for ratio in RATIO_METRICS}), sectors)
-    return _publish_grids(books, sectors, FLOW_BLOCKS, f"{output_folder(spark, out_dir)}/flow_grids")
-
+    return _publish(spark, data_dir, out_dir, FLOW)
 
-def refresh_returns(lines: DataFrame, sectors: Sequence[str], path: str, seed: DataFrame | None = None) -> DataFrame:
-    """Upsert the band means of a typed sector log's latest dates into the report stored at ``path``."""
-    return _refresh(lines, sectors, matrices.mean_return_cells, ["return_pct", MEAN_RETURN], path, seed)
 
-
-def refresh_ratios(lines: DataFrame, sectors: Sequence[str], path: str, seed: DataFrame | None = None) -> DataFrame:
-    """Upsert the ratios of a typed momentum log's latest dates into the report stored at ``path``."""
-    return _refresh(lines, sectors, matrices.ratio_cells, RATIO_METRICS, path, seed)
-
-
-def _refresh(
-    lines: DataFrame,
-    sectors: Sequence[str],
-    new_cells: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
-    replaced_metrics: Sequence[str],
-    path: str,
-    seed: DataFrame | None,
+def refresh_sector_ranking(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dates: int = REFRESH_DATES
 ) -> DataFrame:
-    table = SnapshotTable(lines.sparkSession, path, REPORT_SCHEMA)
-    report = table.read() if seed is None or table.versions() else seed
-    dates = GroupFacts(matrices.latest_dates(lines), ["book_id", "trade_date"])
-    cells = new_cells(dates.prefilter(lines), dates.frame, sectors)
-    return table.replace(matrices.patch_report(report, cells, dates.frame, replaced_metrics))
-
-
-def _last_published(spark: SparkSession, data_dir: str, metrics: Sequence[str]) -> DataFrame:
-    cells = logs.with_dates(read_table(spark, data_dir, "report_cells").where(one_of("metric", metrics)))
-    return cells.withColumn("cell_value", number("cell")).select(*CELL_COLUMNS, *named(refreshed="false"))
+    """Rewrite each book's last logged ``dates`` in its return report, as plain means over the size bands.
 
-
-def _scrubbed(log: DataFrame, sector_names: DataFrame, columns: Sequence[str]) -> DataFrame:
-    lines = resolve_aliases(logs.dated_lines(log), sector_names)
-    return lines.withColumns({column: scrubbed_number(column) for column in columns})
-
-
-def refresh_sector_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite each book's last 20 logged dates in its return report, as plain means over the size bands.
-
-    The report is kept in ``<out_dir>/ranking_cells``, which starts from the cells last published. Other dates
+    The cells are kept in ``<out_dir>/ranking_cells``, and a grid that was published there is patched. Other dates
     and the ranks stay as they are. Units and other stray characters in the log's numbers are ignored.
     """
-    names = read_table(spark, data_dir, "sector_names")
-    lines = _scrubbed(read_table(spark, data_dir, "sector_log"), names, ["return_pct"])
-    path = f"{output_folder(spark, out_dir)}/ranking_cells"
-    return refresh_returns(lines, official_sectors(names), path, _last_published(spark, data_dir, RETURN_METRICS))
+    log = current_log(spark, data_dir, out_dir, SECTOR)
+    return BookReport(spark, RANKING, data_dir, out_dir).refresh_from_text(log, dates)
 
 
-def refresh_momentum_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite each book's last 20 logged dates in its report of both turnover ratios.
+def refresh_momentum_flow(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, dates: int = REFRESH_DATES
+) -> DataFrame:
+    """Rewrite each book's last logged ``dates`` in its report of both turnover ratios.
 
-    The report is kept in ``<out_dir>/flow_cells``. A log line that lacks one ratio supplies neither.
+    The cells are kept in ``<out_dir>/flow_cells``. A log line that lacks one ratio supplies neither.
     """
-    names = read_table(spark, data_dir, "sector_names")
-    lines = _scrubbed(read_table(spark, data_dir, "momentum_log"), names, RATIO_METRICS)
-    path = f"{output_folder(spark, out_dir)}/flow_cells"
-    return refresh_ratios(lines, official_sectors(names), path, _last_published(spark, data_dir, RATIO_METRICS))
+    log = current_log(spark, data_dir, out_dir, MOMENTUM)
+    return BookReport(spark, FLOW, data_dir, out_dir).refresh_from_text(log, dates)
+
 
+def report_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each book's published report has fallen behind its logs, to tell which books need a refresh.
 
-def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each book's published report has fallen behind its logs, to tell which books need a refresh."""
+    Nothing is written. What has been loaded, published or refreshed in ``out_dir`` counts.
+    """
     names = read_table(spark, data_dir, "sector_names")
-    history = logs.typed_history(*(read_table(spark, data_dir, f"{p.name}_log") for p in PRODUCTS), names)
-    metrics = ["return_pct", *RATIO_METRICS]
-    published = resolve_aliases(_last_published(spark, data_dir, metrics), names)
-    return matrices.drift(published, matrices.as_cells(history, logs.KEY, metrics))
+    history = logs.typed_history(*(current_log(spark, data_dir, out_dir, product) for product in PRODUCTS), names)
+    ranking, flow = (BookReport(spark, kind, data_dir, out_dir).current_cells() for kind in REPORTS)
+    published = matrices.as_shown(ranking).where(one_of("metric", RANKING.measures)).unionByName(flow)
+    returns, ratios = (
+        matrices.as_cells(history.where(f"{kind.product.name}_lines > 0"), logs.KEY, kind.measures) for kind in REPORTS
+    )
+    return matrices.drift(resolve_aliases(published, names), returns.union(ratios))

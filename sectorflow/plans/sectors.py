@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorflow.operators import breadth, co_movement, estimates, inflow
+from sectorflow.operators import breadth, co_movement, estimates, inflow, portfolio
 from sectorflow.operators.momentum import daily_turnover, summarize_momentum
 from sectorflow.plans.feeds import Feeds
 from sectorflow.sources.scratch import output_folder
-from sectorflow.sources.store import SnapshotTable
+from sectorflow.sources.store import KeyedTable
 
 
 def market_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def advance_decline_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly league tables of the sectors' turnover, with their compounded index returns."""
     feeds = Feeds.read(spark, data_dir)
-    return breadth.period_league_tables(feeds.stock_series("sector", "turnover"), feeds.fresh_index_returns())
+    return breadth.period_league_tables(feeds.stock_days("sector", "turnover"), feeds.fresh_index_returns())
 
 
 def band_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,13 @@ def inflow_signal_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflow.scorecard(inflow_forward_returns(spark, data_dir))
 
 
+def inflow_portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding the stocks of the five strongest inflow sectors would have earned, against the whole market."""
+    feeds = Feeds.read(spark, data_dir)
+    days = feeds.stock_days("sector", "market_cap", "change_pct")
+    return portfolio.backtest(days, feeds.official_only(feeds.momentum_summary()))
+
+
 def inflow_participation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a sector's stocks take part in its inflow, to tell a sector move from one stock's news."""
     return inflow.participation(Feeds.read(spark, data_dir).stock_momentum())
@@ -82,5 +89,5 @@ def approx_active_stocks(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     feeds = Feeds.read(spark, data_dir)
     sketches = estimates.activity_sketches(feeds.rows)
-    table = SnapshotTable(spark, f"{output_folder(spark, out_dir)}/activity_sketches", sketches.schema)
+    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/activity_sketches", ["trade_date"], sketches.schema)
     return estimates.active_stocks(table.upsert(sketches, replacing=feeds.sessions))

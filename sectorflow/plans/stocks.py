@@ -8,6 +8,7 @@ from sectorflow.operators.concentration import concentration
 from sectorflow.operators.lineage import companies
 from sectorflow.operators.momentum import MEASURES, momentum_of_companies
 from sectorflow.operators.quotes import dated
+from sectorflow.operators.sessions import with_session_numbers
 from sectorflow.plans.feeds import Feeds
 from sectorflow.sources.scratch import output_folder
 from sectorflow.sources.store import publish
@@ -22,7 +23,7 @@ def stock_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothed_stock_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's momentum from exponential averages, which do not jump when an old spike leaves a window."""
-    smoothed = stock_history.smoothed_turnover(Feeds.read(spark, data_dir).stock_series("turnover"))
+    smoothed = stock_history.smoothed_turnover(Feeds.read(spark, data_dir).stock_days("turnover"))
     return smoothed.withColumn("ratio_5_20", F.try_divide("ema_5", "ema_20"))
 
 
@@ -54,13 +55,13 @@ def approx_heavy_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stocks move between size bands, which shifts band totals without any real inflow."""
-    return stock_history.band_moves(Feeds.read(spark, data_dir).stock_series("sector", "market_cap", "turnover"))
+    return stock_history.band_moves(Feeds.read(spark, data_dir).stock_days("sector", "market_cap", "turnover"))
 
 
 def stock_classification_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each stock's name, market and sector with their validity dates, stored in ``<out_dir>/stock_history``."""
     attributes = ["stock_name", "market", "sector"]
-    history = stock_history.versions(Feeds.read(spark, data_dir).stock_series(*attributes), attributes)
+    history = stock_history.versions(Feeds.read(spark, data_dir).stock_days(*attributes), attributes)
     return publish(history, f"{output_folder(spark, out_dir)}/stock_history")
 
 
@@ -73,11 +74,11 @@ def company_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover momentum per company, whose averages carry on where a new stock id would start afresh."""
     feeds = Feeds.read(spark, data_dir)
     owners = listing_lineage(spark, data_dir).select("stock_id", "company_id")
-    days = feeds.stock_series("turnover").join(owners, "stock_id")
+    days = feeds.stock_days("turnover").join(owners, "stock_id")
     return momentum_of_companies(days, feeds.sessions)
 
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's prices restated for the splits that its quotes reveal, so that they compare over time."""
-    days = Feeds.read(spark, data_dir).stock_series("price", "price_change")
-    return prices.adjust_for_splits(prices.with_previous_close(days, read_table(spark, data_dir, "market_holidays")))
+    feeds = Feeds.read(spark, data_dir)
+    return prices.adjust_for_splits(with_session_numbers(feeds.stock_days("price", "price_change"), feeds.sessions))

@@ -6,17 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorflow.functions.expressions import named
+from sectorflow.functions.expressions import array_of, named
 from sectorflow.operators.momentum import HORIZON
 from sectorflow.operators.quotes import dated
 from sectorflow.operators.sector_summary import band_rows, beside_momentum, turnover_weighted_returns
 from sectorflow.operators.sessions import date_list, finished_sessions, paired_sessions, session_numbers
 from sectorflow.plans.feeds import Feeds
-from sectorflow.plans.ingestion import parse_and_report
+from sectorflow.plans.ingestion import RETENTION_DAYS, expire, parse_and_report
 from sectorflow.session import for_each
 from sectorflow.sources.csv_files import files_in, landed_files, parse_files, records
 from sectorflow.sources.scratch import materialize, output_folder
-from sectorflow.sources.store import SnapshotTable
+from sectorflow.sources.store import KeyedTable
 from sectorflow.sources.summary_files import SummaryFiles
 from sectorflow.sources.tables import read_table
 from sectorflow.vocabulary import INDICES, MOMENTUM, PRODUCTS, SECTOR, STOCKS, Product
@@ -81,6 +81,24 @@ def backfill_summaries(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _process(Feeds.read(spark, data_dir), files, pending)
 
 
+def expire_and_summarise(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Expire old feed lines, then write and return both summaries of every session from what is retained alone.
+
+    ``lost_sessions`` counts the expired sessions that a session's averages would have looked back on. Where it is not
+    0 they differ from those published, so the files go to a folder of their own, ``<out_dir>/retained/summaries``.
+    """
+    feeds, out_dir = Feeds.read(spark, data_dir), output_folder(spark, out_dir)
+    retained = expire(feeds, data_dir, out_dir, None, days)
+    sessions = retained.session_list
+    # The expired sessions are the oldest, so they are what a horizon lacks, as far as there were any.
+    lacking = f"{HORIZON} - array_position({array_of(sessions, 'DATE')}, trade_date)"
+    lost = f"int(least(greatest({lacking}, 0), {len(feeds.session_list) - len(sessions)}))"
+    both = _process(retained, summary_files(spark, f"{out_dir}/retained"), sessions)
+    return both.withColumn("lost_sessions", F.expr(lost))
+
+
 def export_summary_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every session's two files to ``<out_dir>/summaries`` and return what a reader finds in them."""
     feeds, files = Feeds.read(spark, data_dir), summary_files(spark, out_dir)
@@ -132,7 +150,7 @@ def process_landed_folders(spark: SparkSession, data_dir: str, out_dir: str | No
         needed = parsed.join(latest, "file_id", "left_semi") if product is SECTOR else parsed
         lines = (records(needed, feed).withColumnRenamed("record_no", "line_id") for feed in (STOCKS, INDICES))
         rows = Feeds(*lines, names, scope).summary(product).join(latest, session, "left_semi")
-        table = SnapshotTable(spark, f"{out_dir}/folder_{product.name}_summary", rows.schema)
-        return table.upsert(rows, replacing=latest.select(*session)).join(latest, session, "left_semi")
+        table = KeyedTable(spark, f"{out_dir}/folder_{product.name}_summary", session, rows.schema)
+        return table.upsert(rows, replacing=latest).join(latest, session, "left_semi")
 
     return beside_momentum(*for_each(spark, PRODUCTS, store), scope)

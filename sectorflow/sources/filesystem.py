@@ -52,6 +52,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def put_in_place(self, staged: str, name: str) -> None:
         """Give a finished file its public name, so that a reader never sees half of it."""
         source, target = self._at(staged), self._at(name)

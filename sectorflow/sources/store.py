@@ -1,19 +1,25 @@
 """Output tables on plain Parquet that are safe to interrupt.
 
 Every write goes to a new numbered subfolder and counts once Spark has put its ``_SUCCESS`` marker there. A
-write that stops halfway is never read, no plan overwrites what it reads, and nothing is ever deleted. A table
+write that stops halfway is never read, no plan overwrites what it reads, and no stored row is ever deleted. A table
 has one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sectorflow.functions.expressions import one_of
+from sectorflow.functions.expressions import named, one_of
 from sectorflow.sources.filesystem import Folder
+from sectorflow.sources.scratch import materialize
+
+# This many appended versions are merged into one folder, this many of those again, and so on.
+MERGE_EVERY = 32
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -35,18 +41,25 @@ class _Table:
             raise FileNotFoundError(f"no finished table in {self.folder.path}")
         return self.spark.read.parquet(self.folder / self.versions()[-1]).schema
 
-    def _started(self) -> list[str]:
-        return [name for name in self.folder.names() if re.fullmatch(r"version=[0-9]{8}", name)]
+    @staticmethod
+    def _started(names: Collection[str]) -> list[str]:
+        return sorted(name for name in names if re.fullmatch(r"version=[0-9]{8}", name))
 
     def versions(self) -> list[str]:
-        """The names of the finished writes, oldest first."""
-        return [name for name in self._started() if self.folder.has(f"{name}/_SUCCESS")]
+        """The names of the finished writes, oldest first. A note beside each spares a look into it."""
+        names = self.folder.names()
+        noted = {name[-8:] for name in names if name.startswith("_done-")}
+        return [name for name in self._started(names) if name[-8:] in noted or self.folder.has(f"{name}/_SUCCESS")]
+
+    def _save(self, rows: DataFrame, name: str, *partition_by: str) -> None:
+        writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.folder / name)
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        last = max((int(name[-8:]) for name in self._started()), default=0)
+        last = max((int(name[-8:]) for name in self._started(self.folder.names())), default=0)
         version = f"version={last + 1:08d}"
-        writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.folder / version)
+        self._save(rows, version, *partition_by)
+        self.folder.create(f"_done-{version[-8:]}", b"")
         return version
 
     def _read(self, names: Sequence[str], **options: str) -> DataFrame:
@@ -66,26 +79,44 @@ class SnapshotTable(_Table):
         """Make the rows the table's content and return them as read back."""
         return self._read([self._write(rows)])
 
-    def upsert(self, rows: DataFrame, replacing: DataFrame) -> DataFrame:
-        """Put the rows in place of all stored ones with a key in ``replacing``, and return the table."""
-        untouched = self.read().join(replacing.distinct(), replacing.columns, "left_anti")
-        return self.replace(untouched.unionByName(rows))
-
 
 class AppendTable(_Table):
-    """A table that only grows: its content is all its versions together."""
+    """A table that only grows: its content is all its versions together.
+
+    Runs of versions are copied into ``_merged``, so that years of daily writes are read from a few dozen folders.
+    """
 
     def read(self, skip: int = 0) -> DataFrame:
         """The table, or what was added to it after its first ``skip`` versions."""
-        return self._read(self.versions()[skip:])
+        versions, parts = self.versions(), []
+        merged = self.folder.names("_merged") if len(versions) >= MERGE_EVERY else []
+        runs = sorted((tuple(map(int, name.split("-"))), f"_merged/{name}") for name in merged)
+        while skip < len(versions):
+            from_here = ((end, name) for (first, end), name in reversed(runs) if first == skip)
+            finished = ((end, name) for end, name in from_here if self.folder.has(f"{name}/_SUCCESS"))
+            skip, part = next(finished, (skip + 1, versions[skip]))
+            parts.append(part)
+        return self._read(parts, recursiveFileLookup="true")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as read back."""
-        return self._read([self._write(rows)])
+        added = self._read([self._write(rows)])
+        end, run = len(self.versions()), 1
+        while end % (run * MERGE_EVERY) == 0:
+            run *= MERGE_EVERY
+        if run > 1:
+            self._save(self.read(skip=end - run).hint("rebalance"), f"_merged/{end - run}-{end}")
+        return added
+
+    def append_any(self, rows: DataFrame) -> DataFrame:
+        """As ``append``, but a table that exists gets no version for no rows."""
+        if self.versions() and (rows := materialize(rows)).isEmpty():
+            return rows
+        return self.append(rows)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add the rows whose key is not stored yet, so that doing it again adds nothing."""
-        return self.append(rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti"))
+        return self.append_any(rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti"))
 
     def append_sessions(self, rows: DataFrame, sessions: Collection[date]) -> None:
         """Add the rows of those sessions that the table does not have yet."""
@@ -99,22 +130,86 @@ class AppendTable(_Table):
         return sorted(set(sessions) - {row.trade_date for row in stored.collect()})
 
 
+class KeyedTable:
+    """A table in which the rows of a key are replaced together. A write holds only the keys that it changes.
+
+    It appends their new rows, and for each key a mark that hides the rows of earlier writes. Keys may be null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
+        own = StructType.fromDDL("write_no int, is_mark boolean")
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys = list(keys)
+        self._changes = AppendTable(spark, path, schema and StructType([*schema, *own]))
+        self._columns = self._changes.schema.names[: -len(own)]
+
+    def exists(self) -> bool:
+        return bool(self._changes.versions())
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str, condition: str = "true") -> DataFrame:
+        others = keys.toDF(*(f"other_{name}" for name in keys.columns))
+        same_key = " AND ".join(f"{key} <=> other_{key}" for key in self.keys)
+        return rows.join(others, F.expr(f"{same_key} AND {condition}"), how)
+
+    def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """Those of the rows whose key none of the others has."""
+        return self._join(rows, others.select(*self.keys).distinct(), "left_anti")
+
+    def read(self) -> DataFrame:
+        rows = self._changes.read()
+        if len(self._changes.versions()) > 1:
+            marks = rows.where("is_mark").groupBy(*self.keys).agg(*named(write_no="max(write_no)"))
+            rows = self._join(rows.where("NOT is_mark"), marks, "left_anti", "write_no < other_write_no")
+        return rows.select(*self._columns)
+
+    def _digest(self, sign: int) -> Column:
+        return F.expr(f"{sign} * CAST(xxhash64(to_json(struct({', '.join(self._columns)}))) AS DECIMAL(20)) AS digest")
+
+    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Put the rows in place of the stored ones with their keys or a key in ``replacing``, and return the table."""
+        write_no, rows = len(self._changes.versions()), rows.select(*self._columns, *named(is_mark="false"))
+        if write_no:
+            rows = materialize(rows)
+            touched = rows.select(*self.keys).union((rows if replacing is None else replacing).select(*self.keys))
+            stored = self._join(self.read(), touched.distinct(), "left_semi")
+            both = rows.select(*self.keys, self._digest(1)).union(stored.select(*self.keys, self._digest(-1)))
+            differences = both.groupBy(*self.keys).agg(*named(is_mark="sum(digest) != 0"))
+            marks = materialize(differences.where("is_mark"))
+            if marks.isEmpty():
+                return self.read()
+            rows = self._join(rows, marks, "left_semi").unionByName(marks, allowMissingColumns=True)
+        self._changes.append(rows.withColumn("write_no", F.lit(write_no)))
+        return self.read()
+
+
 class SessionTable(_Table):
-    """A table with a folder per ``trade_date``, in which the newest write of each date counts."""
+    """A table with a folder per ``trade_date``, in which the newest write of each date counts.
+
+    Each write ends by listing the folders that count from then on, and a read needs only the newest list.
+    """
+
+    def _folders(self) -> dict[str, str]:
+        lists = [name for name in self.folder.names() if name.startswith("_sessions-")]
+        if lists:
+            return json.loads(self.folder.read(lists[-1]))
+        return {name: version for version in self.versions() for name in self._dates_in(version)}
+
+    def _dates_in(self, version: str) -> list[str]:
+        return [name for name in self.folder.names(version) if name.startswith("trade_date=")]
 
     def read(self) -> DataFrame:
-        newest = {
-            name: f"{version}/{name}"
-            for version in self.versions()
-            for name in self.folder.names(version)
-            if name.startswith("trade_date=")
-        }
-        return self._read(list(newest.values()), basePath=self.folder.path)
-
-    def replace_sessions(self, rows: DataFrame) -> DataFrame:
-        """Replace the dates that the rows have, keep the others and return the table."""
+        return self._read([f"{version}/{name}" for name, version in self._folders().items()], basePath=self.folder.path)
+
+    def replace_sessions(self, rows: DataFrame, sessions: Collection[date] = ()) -> DataFrame:
+        """Replace the ``sessions`` and the dates that the rows have, keep the others and return the table."""
+        replaced = {f"trade_date={session}" for session in sessions}
+        folders = {name: version for name, version in self._folders().items() if name not in replaced}
         # Rebalancing gives a small session one file and splits a large one among tasks.
-        self._write(rows.hint("rebalance", "trade_date"), "trade_date")
+        version = self._write(rows.hint("rebalance", "trade_date"), "trade_date")
+        folders |= dict.fromkeys(self._dates_in(version), version)
+        with self.folder.staging() as staging:
+            self.folder.create(f"{staging}/list", json.dumps(folders).encode())
+            self.folder.put_in_place(f"{staging}/list", f"_sessions-{version[-8:]}")
         return self.read()
 
 

@@ -1,7 +1,8 @@
 """The input tables and their declared schemas.
 
-A data folder holds each table as ``<name>.parquet``, a single file or a folder of parts. Cells are kept as
-the text that was delivered; ``line_id`` is unique in its table and rises within a file or worksheet.
+A data folder holds each table as ``<name>.parquet``, a single file or a folder of parts, or else as the snapshot
+table ``<name>`` that a job has written. Cells are kept as the text that was delivered; ``line_id`` is unique in its
+table and rises within a file or worksheet.
 """
 
 from collections.abc import Iterable
@@ -9,6 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.sources.filesystem import Folder
+from sectorflow.sources.store import SnapshotTable
 from sectorflow.vocabulary import INDEX_HEADERS, INDICES, MOMENTUM, SECTOR, STOCK_HEADERS, STOCKS
 
 
@@ -40,16 +42,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    folder = Folder(spark, data_dir)
+    return folder.has(f"{name}.parquet") or folder.has(name)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    folder = Folder(spark, data_dir)
+    if not folder.has(f"{name}.parquet") and (written := SnapshotTable(spark, folder / name, SCHEMAS[name])).versions():
+        return written.read()
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_parts: int | None = None) -> DataFrame:
-    """The table as a stream of its Parquet parts, at most ``max_parts`` to a batch."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream. A batch has all the parts that have landed, since a file may lie in any of them."""
     # By default a stream ignores a part that was written a week before the newest one it has seen.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if max_parts:
-        reader = reader.option("maxFilesPerTrigger", max_parts)
     # A stream takes a single file only through a glob, but finds a folder's partitions only without one.
     is_one_file = Folder(spark, data_dir).is_file(f"{name}.parquet")
     return reader.parquet(table_path(data_dir, "{" + name + "}" if is_one_file else name))

@@ -1,26 +1,37 @@
 """Turning streams of feed lines into deliveries of whole files, each delivered once.
 
-A ledger remembers the files that have been dealt with, one row per feed and date. It is written last in every
-batch: a batch that was stopped halfway is delivered again, and a file that is sent twice is not. There is no
-watermark, because no file is ever too late.
+A batch holds all the Parquet parts that have landed, and its files are delivered in landing order. A ledger remembers
+the files that have been dealt with, one row per feed and date. It is written last in every delivery: one that was
+stopped halfway is made again, and a file that is sent twice is not. There is no watermark, because no file is ever
+too late.
+
+What a file has caused is never revised. Lines that it did not have when it was delivered are therefore set aside in
+the table ``late_lines``, with a warning.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from sectorflow.functions.expressions import literal, named
-from sectorflow.operators.groups import distinct_id_blocks
+from sectorflow.functions.expressions import literal, named, one_of
 from sectorflow.operators.sessions import dated_by_feed, files_of
+from sectorflow.sources.scratch import materialize
 from sectorflow.sources.store import AppendTable
 from sectorflow.sources.tables import FEED_TABLES, stream_table
 from sectorflow.streaming.runner import Pace, run_stream
 from sectorflow.vocabulary import INDICES, STOCKS
 
+logger = logging.getLogger(__name__)
+
+# The ids of a file's lines are kept as one bit mask for every 64 neighbouring ids.
+ID_MASK_SCHEMA = "feed string, file_name string, id_block bigint, id_mask bigint"
+_ID_BLOCK, _ID_BIT = "shiftright(line_id, 6)", "shiftleft(1L, int(line_id & 63))"
 LEDGER_SCHEMA = "feed string, trade_date date, landed_at timestamp_ntz"
 
 Landings = dict[str, dict[date, datetime]]
@@ -58,11 +69,11 @@ class Delivery:
         return _as_frame(self.batch.sparkSession, {STOCKS: self.known[STOCKS]}).drop("feed")
 
 
-def feed_stream(spark: SparkSession, data_dir: str, cells: Mapping[str, Sequence[str]], pace: Pace) -> DataFrame:
+def feed_stream(spark: SparkSession, data_dir: str, cells: Mapping[str, Sequence[str]]) -> DataFrame:
     """One stream of the lines of the feeds in ``cells``. Only the cells named there are read; others are null."""
 
     def lines_of(feed: str) -> DataFrame:
-        lines = stream_table(spark, data_dir, FEED_TABLES[feed], pace.max_parts)
+        lines = stream_table(spark, data_dir, FEED_TABLES[feed])
         wanted = {"line_id", "file_name", "landed_at", *cells[feed]}
         columns = {name: name if name in wanted else f"CAST(NULL AS {kind})" for name, kind in lines.dtypes}
         return lines.select(*named(feed=literal(feed), **columns))
@@ -70,11 +81,32 @@ def feed_stream(spark: SparkSession, data_dir: str, cells: Mapping[str, Sequence
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), map(lines_of, cells))
 
 
-def _files_in(batch: DataFrame) -> DataFrame:
-    """The finished files of a batch, and whether any of a file's lines is in the batch twice."""
-    file = ["feed", "file_name"]
-    blocks = distinct_id_blocks(batch, file, "line_id", lines="count(1)", landed_at="max(landed_at)")
-    return dated_by_feed(blocks.groupBy(*file).agg(*named(landed_at="max(landed_at)", twice="sum(lines) > sum(ids)")))
+def _id_masks(batch: DataFrame) -> DataFrame:
+    blocks = batch.groupBy("feed", "file_name", *named(id_block=_ID_BLOCK))
+    return blocks.agg(*named(id_mask=f"bit_or({_ID_BIT})", lines="count(1)", landed_at="max(landed_at)"))
+
+
+def _files_in(batch: DataFrame) -> list[Row]:
+    """The finished files of a batch in landing order, and whether any of a file's lines is in the batch twice."""
+    facts = named(landed_at="max(landed_at)", twice="sum(lines) > sum(bit_count(id_mask))")
+    # There is one per feed and calendar day at most.
+    files = dated_by_feed(_id_masks(batch).groupBy("feed", "file_name").agg(*facts)).collect()
+    return sorted(files, key=lambda file: (file.landed_at, file.file_name))
+
+
+def _lines_of(batch: DataFrame, files: Sequence[Row]) -> DataFrame:
+    return batch.where(one_of("file_name", [file.file_name for file in files])).where("startswith(file_name, feed)")
+
+
+def _set_aside_unseen(lines: DataFrame, delivered: DataFrame, path: str) -> None:
+    """Store those lines of delivered files whose ids are not in the ``delivered`` masks."""
+    block = ["feed", "file_name", "id_block"]
+    masks = delivered.groupBy(*block).agg(*named(id_mask="bit_or(id_mask)"))
+    matched = lines.select("*", *named(id_block=_ID_BLOCK)).join(masks, block, "left")
+    unseen = matched.where(f"coalesce(id_mask, 0) & {_ID_BIT} = 0").dropDuplicates(["feed", "line_id"])
+    if count := (unseen := materialize(unseen)).count():
+        AppendTable(lines.sparkSession, path, lines.schema).append_new(unseen, ["feed", "line_id"])
+        logger.warning("%d lines came after their files had been dealt with, and are set aside in %s", count, path)
 
 
 def _landings(files: Sequence[Row]) -> Landings:
@@ -82,19 +114,23 @@ def _landings(files: Sequence[Row]) -> Landings:
 
 
 def follow_files(lines: DataFrame, receive: Callable[[Delivery], None], state_dir: str, pace: Pace) -> None:
-    """Pass the files of a ``feed_stream`` to ``receive``. A file's lines must come in one batch."""
+    """Pass the files of a ``feed_stream`` to ``receive``, whole and in landing order."""
 
     def handle(batch: DataFrame) -> None:
-        ledger = AppendTable(batch.sparkSession, f"{state_dir}/ledger", LEDGER_SCHEMA)
-        # Both lists have one entry per feed and calendar day at most.
-        earlier, arrived = ledger.read().collect(), _files_in(batch).collect()
-        seen = _landings(earlier)
+        spark = batch.sparkSession
+        ledger = AppendTable(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
+        line_ids = AppendTable(spark, f"{state_dir}/line_ids", ID_MASK_SCHEMA)
+        known, arrived = ledger.read().collect(), _files_in(batch)
+        seen = _landings(known)
+        if again := [file for file in arrived if file.trade_date in seen[file.feed]]:
+            _set_aside_unseen(_lines_of(batch, again), _lines_of(line_ids.read(), again), f"{state_dir}/late_lines")
         new = [file for file in arrived if file.trade_date not in seen[file.feed]]
-        if not new:
-            return
-        if any(file.twice for file in new):
-            batch = batch.dropDuplicates(["feed", "line_id"])
-        receive(Delivery(batch, new=_landings(new), known=_landings(earlier + new)))
-        ledger.append(_as_frame(batch.sparkSession, _landings(new)).coalesce(1))
+        for files in batched(new, pace.max_files or len(new) or 1):
+            own = _lines_of(batch, files)
+            once = own.dropDuplicates(["feed", "line_id"]) if any(file.twice for file in files) else own
+            known += files
+            receive(Delivery(once, new=_landings(files), known=_landings(known)))
+            line_ids.append(_id_masks(own))
+            ledger.append(_as_frame(spark, _landings(files)).coalesce(1))
 
     run_stream(lines, handle, f"{state_dir}/checkpoint", pace)

@@ -1,8 +1,9 @@
 """The streaming jobs. Each follows the feed tables in ``data_dir`` and returns its output table.
 
 A job keeps its checkpoint, state and output in its own folder below ``out_dir``. Started again with the same
-``out_dir`` it takes only what has landed since. Where batches end and how often the job was stopped make no
-difference to the result.
+``out_dir`` it takes only what has landed since. Its pace, how files are spread over Parquet parts, and how often it was
+stopped make no difference to the result. A file must be complete when a batch first sees it; see ``deliveries`` for
+lines that come after that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,17 @@ from sectorflow.operators.quotes import stock_rows
 from sectorflow.operators.sessions import feed_status
 from sectorflow.operators.stock_history import as_master_rows, newest_per_stock
 from sectorflow.sources.scratch import output_folder
-from sectorflow.sources.store import SnapshotTable
+from sectorflow.sources.store import KeyedTable, SnapshotTable
 from sectorflow.sources.tables import read_table
 from sectorflow.streaming.deliveries import feed_stream, follow_files
 from sectorflow.streaming.receivers import BoardAnnouncer, MomentumLogger, SectorLogger, SurgeAlerter
-from sectorflow.streaming.runner import CATCH_UP, Pace, run_stream
+from sectorflow.streaming.runner import CATCH_UP, Pace, run_stream, with_state_stores
 from sectorflow.vocabulary import INDICES, STOCKS
 
 
 def _receive_files(spark: SparkSession, data_dir: str, folder: str, pace: Pace, receiver_type: type) -> DataFrame:
     receiver = receiver_type(spark, read_table(spark, data_dir, "sector_names"), folder)
-    follow_files(feed_stream(spark, data_dir, receiver.cells, pace), receiver.receive, folder, pace)
+    follow_files(feed_stream(spark, data_dir, receiver.cells), receiver.receive, folder, pace)
     return receiver.output.read()
 
 
@@ -58,10 +59,10 @@ def stream_feed_pairing(
 ) -> DataFrame:
     """Keep a table of which dates have both feeds, and how long one feed waited for the other."""
     folder = f"{output_folder(spark, out_dir)}/pairing_stream"
-    status = feed_status(feed_stream(spark, data_dir, {STOCKS: (), INDICES: ()}, pace))
-    table = SnapshotTable(spark, f"{folder}/status", status.schema)
     # The state is one row per calendar day at any scale, so more stores would only mean more files.
-    run_stream(status, table.replace, f"{folder}/checkpoint", pace, "complete", state_partitions=2)
+    status = feed_status(feed_stream(with_state_stores(spark, 2), data_dir, {STOCKS: (), INDICES: ()}))
+    table = SnapshotTable(spark, f"{folder}/status", status.schema)
+    run_stream(status, table.replace, f"{folder}/checkpoint", pace, "complete")
     return table.read()
 
 
@@ -71,12 +72,13 @@ def stream_stock_master(
     """Keep a table of every stock's latest quote and classification. Late and repeated lines do no harm."""
     folder = f"{output_folder(spark, out_dir)}/master_stream"
     cells = ("stock_id", "stock_name", "market", "sector", "row_date", "price", "market_cap")
-    lines = feed_stream(spark, data_dir, {STOCKS: cells}, pace)
+    lines = feed_stream(spark, data_dir, {STOCKS: cells})
     updates = as_master_rows(stock_rows(lines, read_table(spark, data_dir, "sector_names")))
-    master = SnapshotTable(spark, f"{folder}/master", updates.schema)
+    master = KeyedTable(spark, f"{folder}/master", ["stock_id"], updates.schema)
 
     def merge(batch: DataFrame) -> None:
-        master.replace(newest_per_stock(batch.unionByName(master.read())))
+        quoted = newest_per_stock(batch)
+        master.upsert(newest_per_stock(quoted.unionByName(master.read().join(quoted, "stock_id", "left_semi"))))
 
     run_stream(updates, merge, f"{folder}/checkpoint", pace)
     return master.read()

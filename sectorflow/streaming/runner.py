@@ -1,38 +1,33 @@
 """Running a stream whose batches are handed to a function."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its input. By default it takes all that has landed in one batch and then ends.
 
-    ``max_parts`` limits the Parquet parts of each table per batch. ``every``, such as ``"5 minutes"``, keeps
-    the stream running until it is stopped.
+    ``max_files`` limits the whole feed files that are dealt with in one step, in streams that go by files.
+    ``every``, such as ``"5 minutes"``, keeps the stream running until it is stopped.
     """
 
-    max_parts: int | None = None
+    max_files: int | None = None
     every: str | None = None
 
 
 CATCH_UP = Pace()
 
 
-@contextmanager
-def _state_stores(spark: SparkSession, number: int) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, and keeps that number of state stores for good."""
-    usual = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, number)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
+def with_state_stores(spark: SparkSession, number: int) -> SparkSession:
+    """A session of its own for a stream, which keeps the number of state stores that it starts with for good."""
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, "spark.sql.shuffle.partitions": number}.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
 
 
 def run_stream(
@@ -41,14 +36,11 @@ def run_stream(
     checkpoint: str,
     pace: Pace,
     output_mode: str = "append",
-    state_partitions: int | None = None,
 ) -> None:
     """Hand each batch to ``handle``, which may see a batch again after a stop and must allow for that."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**trigger).foreachBatch(lambda batch, _: handle(batch))
-    with _state_stores(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
-        query = writer.start()
+    query = writer.trigger(**trigger).foreachBatch(lambda batch, _: handle(batch)).start()
     try:
         query.awaitTermination()
     finally:

@@ -12,6 +12,7 @@ import pytest
 from sectorflow.plans.ingestion import read_index_files, read_stock_files, read_summary_files
 from sectorflow.plans.summaries import process_landed_folders
 from sectorflow.vocabulary import INDEX_HEADERS, MOMENTUM, SECTOR, STOCK_HEADERS
+from sectorflow.sources.store import KeyedTable
 from tests.builders import BANKS, MONDAY, landed, weekdays, write_tables
 from tests.compare import assert_same_rows, newest_version, rows_of, sql_rows
 from tests.plain import to_date, to_grouped, to_number
@@ -60,9 +61,12 @@ def test_unreadable_files_are_reported_and_foreign_ones_ignored(spark, data_dir,
         landed(STOCK_FILE, "業種,売買代金\n"),
         landed(STOCK_FILE + ".part", good),
         landed(INDEX_FILE, None),
+        # Two bytes that the encoding does not assign are put in on purpose.
+        landed(STOCK_FILE, good.encode("cp932") + b"\xff\xfe,2\n"),
     ]
     assert rows_of(read_stock_files(spark, write_tables(data_dir, landed_files=files), out_dir)) == []
     reasons = {file["file_id"]: file["reason"] for file in newest_version(out_dir / "rejected_stocks_files")}
+    assert reasons.pop(8) == "not Windows-31J"
     assert reasons == {1: "no content", 2: "not Windows-31J", 3: "no header 業種, 売買代金", 4: "no header 売買代金"}
 
 
@@ -116,7 +120,9 @@ def test_a_rerun_replaces_a_folders_summary_of_that_date_only(spark, data_dir, o
     files += [stock_file(first, 3), stock_file(second, 4, "b")]
     result = process_landed_folders(spark, write_tables(data_dir, landed_files=files), out_dir)
     assert set(rows_of(result, "day_turnover")) == {(3.0,), (4.0,)}
-    assert sorted(row["turnover"] for row in newest_version(out_dir / "folder_momentum_summary")) == [2, 3, 4]
+    table = out_dir / "folder_momentum_summary"
+    assert sorted(rows_of(KeyedTable(spark, table, ["folder", "trade_date"]).read(), "turnover")) == [(2,), (3,), (4,)]
+    assert sorted(row["turnover"] for row in newest_version(table) if not row["is_mark"]) == [3, 4]
 
 
 @pytest.fixture(scope="module")

@@ -57,6 +57,13 @@ def test_the_outbox_gets_one_payload_per_book_and_date(spark, data_dir, out_dir)
     assert sorted(rows_of(spark.read.parquet(f"{out_dir}/digest_outbox"), "trade_date")) == [(first,), (second,)]
 
 
+def test_messages_follow_the_logs_after_a_correction(spark, data_dir, out_dir):
+    mistyped = [log_line("2099/01/06", return_pct=1), log_line(MONDAY, book_id=2, return_pct=1)]
+    digest.digest_messages(spark, write_tables(data_dir, sector_log=mistyped), out_dir)
+    corrected = digest.digest_messages(spark, write_tables(data_dir, sector_log=[log_line(MONDAY)]), out_dir)
+    assert rows_of(corrected, "book_id", "trade_date") == [(1, MONDAY)]
+
+
 def test_condensing_heavily_repeated_keys_changes_no_board(spark):
     random = Random(3)
     # Each sector has one usual value and, rarely or often, others, so that streaks of ties run across dates.

@@ -65,14 +65,12 @@ def test_facts_too_large_to_broadcast_give_the_same_result(spark, data_dir, monk
     assert_same_rows(job(spark, tables), sql_rows(tables, job.__name__))
 
 
-def test_a_hot_stock_is_merged_before_it_is_shuffled(spark, tmp_path, sample_dir):
-    def shuffles_raw_lines_by_stock(tables):
-        return "REPARTITION_BY_COL" in plan_of(stocks.stock_momentum(spark, tables))
-
+def test_a_hot_stock_is_merged_before_it_is_shuffled(spark, tmp_path):
     tables = MessyMarket(seed=5).tables()
     tables["stock_quotes"] += [{**line, "stock_id": 7} for line in tables["stock_quotes"][::2]]
     hot_dir = write_tables(tmp_path, **tables)
-    assert shuffles_raw_lines_by_stock(sample_dir) and not shuffles_raw_lines_by_stock(hot_dir)
+    plan = plan_of(stocks.stock_momentum(spark, hot_dir))
+    assert "partial_max_by" in plan and "REPARTITION_BY_COL" not in plan
     for job in (stocks.stock_momentum, stocks.smoothed_stock_momentum, audits.price_change_audit):
         assert_same_rows(job(spark, hot_dir), sql_rows(hot_dir, job.__name__))
 

@@ -6,7 +6,8 @@ from sectorflow.plans.csv_import import import_csv, import_summaries
 from sectorflow.plans.daily import daily_run, market_log
 from sectorflow.plans.ingestion import ingest_stock_quotes, retention_cleanup
 from sectorflow.plans.stocks import stock_momentum
-from sectorflow.plans.summaries import sector_summary
+from sectorflow.plans.summaries import expire_and_summarise, sector_summary
+from sectorflow.sources.store import KeyedTable
 from sectorflow.vocabulary import SECTOR
 from tests.builders import BANKS, MONDAY, evening, index, stock, weekdays, write_tables
 from tests.compare import file_states, newest_version, rows_of
@@ -27,6 +28,11 @@ def test_unusable_lines_are_set_aside_and_a_reloaded_session_replaces_only_itsel
     assert reasons == {2: "pseudo_stock", 3: "no_sector", 4: "no_file_date", 6: "no_sector"}
     result = ingest_stock_quotes(spark, write_tables(data_dir, stock_quotes=[stock(second, 7)]), out_dir)
     assert sorted(rows_of(result, "trade_date", "stock_id")) == [(first, 1), (second, 7)]
+    set_aside = KeyedTable(spark, out_dir / "unusable_quotes", ["file_name"])
+    assert sorted(rows_of(set_aside.read(), "stock_id")) == [(2,), (3,), (4,)]
+    emptied = ingest_stock_quotes(spark, write_tables(data_dir, stock_quotes=[stock(first, 8, "")]), out_dir)
+    assert rows_of(emptied, "trade_date", "stock_id") == [(second, 7)]
+    assert sorted(rows_of(set_aside.read(), "stock_id")) == [(4,), (8,)]
 
 
 def test_retention_keeps_the_thirtieth_day_and_leaves_the_source_alone(spark, tmp_path, data_dir, out_dir):
@@ -39,10 +45,21 @@ def test_retention_keeps_the_thirtieth_day_and_leaves_the_source_alone(spark, tm
     result = retention_cleanup(spark, str(data_dir), out_dir)
     assert rows_of(result, "sum(kept_lines)", "sum(expired_lines)") == [(3, 3)]
     assert file_states(data_dir) == source
-    kept = {name: newest_version(out_dir / f"retained_{name}") for name in ("stock_quotes", "index_quotes")}
+    kept = {name: newest_version(out_dir / "retained" / name) for name in ("stock_quotes", "index_quotes")}
     assert sorted(line["line_id"] for line in kept["stock_quotes"]) == [1, 2]
     again = retention_cleanup(spark, write_tables(tmp_path / "kept", **kept))
     assert rows_of(again, "sum(kept_lines)", "sum(expired_lines)") == [(3, 0)]
+    assert set(rows_of(sector_summary(spark, f"{out_dir}/retained"), "trade_date")) == {(MONDAY,), (ago(30),)}
+
+
+def test_averages_over_the_retained_feed_lack_the_expired_sessions(spark, data_dir, out_dir):
+    days = weekdays(24)
+    tables = write_tables(data_dir, stock_quotes=[stock(day, turnover=10 * at) for at, day in enumerate(days)])
+    result = expire_and_summarise(spark, tables, out_dir, days=29).where("cap_band = 'all'")
+    found = sorted(rows_of(result, "trade_date", "ma_20", "lost_sessions"))
+    assert found[:2] == [(days[2], 20, 2), (days[3], 25, 2)]
+    assert found[-5:-1] == [(days[19], 105, 2), (days[20], 110, 1), (days[21], 115, 0), (days[22], 125, 0)]
+    assert len(list((out_dir / "retained/summaries").glob("*.csv"))) == 2 * 22
 
 
 def test_downloaded_files_are_imported_once_and_can_be_summarised(spark, tmp_path, data_dir):

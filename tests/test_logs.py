@@ -54,6 +54,34 @@ def test_loads_build_on_each_other_and_a_key_below_the_cut_stays_known(spark, da
     assert newest_version(out_dir / "sector_load_report") == [{"book_id": 1, "rows_added": 0, "total_rows": 3}]
 
 
+def test_a_later_load_takes_over_new_books_and_lines_before_it_tests_keys(spark, data_dir, out_dir):
+    first, second = weekdays(2)
+    log = [log_line(first, return_pct=1)]
+    history.load_sector_log(spark, write_tables(data_dir, sector_log=log), out_dir)
+    log += [log_line(second, return_pct=2), log_line(first, book_id=2, return_pct=5)]
+    log += [log_line(second, book_id=2, return_pct=6)]
+    exports = [log_line(second, book_id=2, return_pct=99, file_name="a.csv")]
+    tables = write_tables(data_dir, sector_log=log, sector_exports=exports)
+    for _ in range(2):
+        result = rows_of(history.load_sector_log(spark, tables, out_dir), "book_id", "row_no", "return_pct")
+        assert sorted(result) == [(1, 1, "1"), (1, 2, "2"), (2, 1, "5"), (2, 2, "6")]
+    assert len(newest_version(out_dir / "sector_sheets")) == 3
+
+
+def test_only_skipped_numbers_that_differ_from_the_log_are_corrections(spark, data_dir):
+    log = [log_line(MONDAY, turnover=1), log_line("2025-1-6", turnover="1,500", advancers="-", decliners=3)]
+    exports = [
+        log_line(MONDAY, file_name="a.csv", turnover=1500, advancers=2, decliners="junk"),
+        log_line(MONDAY, file_name="a.csv", cap_band=None, turnover=7),
+        log_line(MONDAY, MINING, file_name="a.csv", cap_band=None, turnover=8),
+        log_line(MONDAY, MINING, file_name="b.csv", cap_band=None, turnover=9),
+        log_line(MONDAY, file_name="c.csv.bak", turnover=10),
+    ]
+    result = history.skipped_corrections(spark, write_tables(data_dir, sector_log=log, sector_exports=exports))
+    found = sorted(rows_of(result, "line_id", "column_name", "offered_value", "logged_value"))
+    assert found == [(1, "advancers", 2, None), (2, "turnover", 7, None), (4, "turnover", 9, 8)]
+
+
 def test_migration_keeps_the_first_loaded_line_and_sets_aside_unkeyed_ones(spark, data_dir, out_dir):
     sector_log = [
         log_line(MONDAY, advancers=9, decliners=9, return_pct=9),

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 
 from sectorflow.operators.matrices import pivot_dates
 from sectorflow.plans import dashboards, reports
+from sectorflow.sources.store import KeyedTable
 from tests.builders import BANKS, BUILDERS, MINING, MONDAY, OFFICIAL, log_line, weekdays, write_tables
 from tests.compare import assert_same_rows, newest_version, rows_of, sql_rows
 from tests.messy import MessyMarket
@@ -34,7 +35,8 @@ def test_refused_and_empty_books_keep_their_earlier_grid(spark, data_dir, out_di
     assert publish([log_line(MONDAY, book_id=book, ratio_5_20=1) for book in (1, 2, 3)]) == {1, 2, 3}
     assert publish([log_line("2025/1/7", book_id=book, ratio_5_20=2) for book in (1, 2, 2)]) == {1}
     assert newest_version(out_dir / "flow_grids_refusals") == [{"book_id": 2, "repeated_keys": 1}]
-    stored = newest_version(out_dir / "flow_grids")
+    assert {row["book_id"] for row in newest_version(out_dir / "flow_grids")} == {1}
+    stored = KeyedTable(spark, out_dir / "flow_grids", ["book_id"]).read().toArrow().to_pylist()
     values = [(row["book_id"], cell["value"]) for row in stored for cell in row["cells"] if cell["value"]]
     assert len(stored) == 3 * 73 and sorted(values) == [(1, 2.0), (2, 1.0), (3, 1.0)]
 
@@ -57,6 +59,9 @@ def test_a_refresh_replaces_logged_dates_and_builds_on_the_stored_report(spark,
     assert refresh(log) == expected
     assert refresh(log) == expected
     assert refresh([log_line(third, return_pct=4)]) == [*expected, (third, "mean_band_return", 4)]
+    assert {row["trade_date"] for row in newest_version(out_dir / "ranking_cells")} == {third}
+    published.append(log_line(first, book_id=2, metric="return_pct", cell=1))
+    assert refresh([]) == [(first, "return_pct", 1), *expected, (third, "mean_band_return", 4)]
 
 
 def test_a_line_without_both_ratios_refreshes_neither(spark, data_dir):

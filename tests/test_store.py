@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from sectorflow.sources import store
+from sectorflow.sources.filesystem import Folder
 from sectorflow.sources.scratch import materialize, shared_folder
-from sectorflow.sources.store import AppendTable, SessionTable, SnapshotTable
-from tests.compare import file_states, plan_of, rows_of
+from sectorflow.sources.store import AppendTable, KeyedTable, SessionTable, SnapshotTable
+from tests.compare import assert_same_rows, file_states, newest_version, plan_of, rows_of
 
 SCHEMA = "trade_date date, value int"
 FIRST, SECOND = date(2025, 1, 6), date(2025, 1, 7)
@@ -19,13 +21,31 @@ def frame(spark, *rows):
     return spark.sql(f"SELECT * FROM VALUES {values} AS t (trade_date, value)")
 
 
-def test_a_snapshot_replaces_by_key_and_keeps_its_old_versions(spark, out_dir):
-    table = SnapshotTable(spark, out_dir, SCHEMA)
-    table.replace(frame(spark, (FIRST, 1), (SECOND, 2), (SECOND, 3)))
+def test_an_upsert_writes_only_the_keys_that_it_changes(spark, out_dir):
+    def pairs(values):
+        return spark.sql(f"SELECT string(key) AS key, value FROM VALUES {values} AS t (key, value)")
+
+    table = KeyedTable(spark, out_dir, ["key"], "key string, value int")
+    table.upsert(pairs("('kept', 1), ('same', 2), ('changed', 3), ('changed', 3), ('emptied', 4), (NULL, 5)"))
     before = file_states(out_dir)
-    update = frame(spark, (SECOND, 4))
-    assert sorted(rows_of(table.upsert(update, replacing=update.select("trade_date")))) == [(FIRST, 1), (SECOND, 4)]
-    assert before.items() <= file_states(out_dir).items()
+    for _ in range(2):
+        stored = table.upsert(pairs("('same', 2), ('changed', 3), (NULL, 6)"), replacing=pairs("('emptied', 0)"))
+        assert_same_rows(stored, [("kept", 1), ("same", 2), ("changed", 3), (None, 6)])
+    assert before.items() <= file_states(out_dir).items() and len(list(out_dir.glob("version=*"))) == 2
+    assert {row["key"] for row in newest_version(out_dir)} == {"changed", "emptied", None}
+
+
+def test_many_appends_are_read_from_few_folders(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_EVERY", 3)
+    table = AppendTable(spark, out_dir, SCHEMA)
+    for value in range(13):
+        table.append(frame(spark, (FIRST, value)))
+    looks, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: looks.append(name) or has(folder, name))
+    whole = table.read()
+    assert len({path.rpartition("/")[0] for path in whole.inputFiles()}) == 3 and len(looks) <= 4
+    assert sorted(rows_of(whole, "value")) == [(value,) for value in range(13)]
+    assert sorted(rows_of(table.read(skip=2), "value")) == [(value,) for value in range(2, 13)]
 
 
 def test_appending_known_keys_adds_nothing(spark, out_dir):
@@ -34,6 +54,7 @@ def test_appending_known_keys_adds_nothing(spark, out_dir):
     table.append_new(frame(spark, (FIRST, 2)), ["trade_date"])
     table.append_sessions(frame(spark, (FIRST, 3), (SECOND, 4)), [FIRST, SECOND])
     assert sorted(rows_of(AppendTable(spark, out_dir).read())) == [(FIRST, 1), (FIRST, 1), (SECOND, 4)]
+    assert len(table.versions()) == 2
 
 
 def test_a_session_replaces_only_itself_and_can_be_read_alone(spark, out_dir):

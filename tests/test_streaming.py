@@ -13,13 +13,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sectorflow.plans import summaries
+from sectorflow.plans.csv_import import import_csv
 from sectorflow.sources.store import AppendTable
 from sectorflow.streaming import jobs
 from sectorflow.streaming.receivers import SurgeAlerter
 from sectorflow.streaming.runner import Pace
 from sectorflow.vocabulary import MOMENTUM
 from tests.builders import MONDAY, SECTOR_NAMES, arrow_table, evening, index, stock, weekdays, write_tables
-from tests.compare import assert_same_rows, rows_of, settings, sql_rows
+from tests.compare import assert_same_rows, newest_version, rows_of, settings, sql_rows
 from tests.messy import MessyMarket
 
 FEEDS = ("stock_quotes", "index_quotes")
@@ -69,7 +70,7 @@ def test_batches_restarts_and_replayed_files_change_nothing(spark, messy, data_d
 
     def catch_up():
         with ThreadPoolExecutor() as pool:
-            return list(pool.map(lambda job: job(spark, zone.path, out_dir, Pace(max_parts=1)), FILE_JOBS))
+            return list(pool.map(lambda job: job(spark, zone.path, out_dir, Pace(max_files=20)), FILE_JOBS))
 
     zone.land("stock_quotes", stocks[0] + stocks[0])
     zone.land("stock_quotes", stocks[1])
@@ -83,6 +84,51 @@ def test_batches_restarts_and_replayed_files_change_nothing(spark, messy, data_d
         assert_same_rows(result, sql_rows(whole_dir, job.__name__))
 
 
+def test_files_may_be_split_over_parts_that_were_written_in_reverse(spark, messy, data_dir, out_dir):
+    tables, whole_dir = messy
+    zone = LandingZone(data_dir, tables["sector_names"])
+    for feed in FEEDS:
+        for lines in reversed(in_landing_order(tables[feed], 3)):
+            zone.land(feed, lines[::2])
+            zone.land(feed, lines[1::2])
+    with ThreadPoolExecutor() as pool:
+        results = list(pool.map(lambda job: job(spark, zone.path, out_dir, Pace(max_files=35)), FILE_JOBS))
+    for job, result in zip(FILE_JOBS, results):
+        assert_same_rows(result, sql_rows(whole_dir, job.__name__))
+
+
+def test_imported_files_are_taken_in_landing_order(spark, tmp_path, data_dir):
+    (tmp_path / "csv").mkdir()
+    for at, day in enumerate(weekdays(4), 1):
+        file = tmp_path / f"csv/stocks_{day:%Y%m%d}.csv"
+        file.write_text(f"業種,日付,売買代金\n銀行,{day:%Y%m%d},{6 * at * at}\n", "cp932")
+        os.utime(file, (0, 1e9 + at))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        import_csv(spark, str(data_dir), str(tmp_path / "csv"))
+    result = jobs.stream_momentum(spark, str(data_dir), pace=Pace(max_files=1))
+    assert rows_of(result.orderBy("trade_date"), "ma_20") == [(6,), (15,), (28,), (45,)]
+
+
+def test_unseen_lines_of_a_logged_file_are_set_aside_and_reported(spark, data_dir, out_dir, caplog):
+    zone, lines = LandingZone(data_dir), [stock(MONDAY, line_id=at, turnover=10 * at) for at in (1, 2, 900)]
+    for landed in (lines[:1], lines, lines + lines):
+        zone.land("stock_quotes", landed)
+        assert rows_of(jobs.stream_momentum(spark, zone.path, out_dir), "turnover") == [(10,)]
+    late = AppendTable(spark, f"{out_dir}/momentum_stream/late_lines").read()
+    assert sorted(rows_of(late, "line_id", "turnover")) == [(2, "20"), (900, "9000")]
+    assert "2 lines came after their files" in caplog.text
+
+
+def test_the_master_table_is_written_only_for_the_stocks_of_a_batch(spark, data_dir, out_dir):
+    zone, (first, second) = LandingZone(data_dir), weekdays(2)
+    for lines in ([stock(first, 1), stock(first, 2)], [stock(second, 2)]):
+        zone.land("stock_quotes", lines)
+        master = jobs.stream_stock_master(spark, zone.path, out_dir)
+    spans = rows_of(master, "stock_id", "first_session", "last_session")
+    assert sorted(spans) == [(1, first, first), (2, first, second)]
+    assert {row["stock_id"] for row in newest_version(out_dir / "master_stream/master")} == {2}
+
+
 @pytest.mark.parametrize(
     ("job", "failing_table"),
     [
@@ -125,7 +171,7 @@ def test_a_late_session_is_added_but_revises_nothing(spark, data_dir, out_dir):
     zone = LandingZone(data_dir)
     zone.land("stock_quotes", [stock(first, turnover=10), stock(third, turnover=30)])
     zone.land("stock_quotes", [stock(late, turnover=200, landed_at=evening(late, 2)), stock(fourth, turnover=40)])
-    result = jobs.stream_momentum(spark, zone.path, out_dir, Pace(max_parts=1))
+    result = jobs.stream_momentum(spark, zone.path, out_dir, Pace(max_files=1))
     assert sorted(rows_of(result, "trade_date", "ma_20")) == [(first, 10), (late, 105), (third, 20), (fourth, 70)]
 
 
@@ -176,7 +222,7 @@ def test_surges_are_the_same_from_folded_history_even_for_a_very_late_file(spark
 
     for sessions in (days[:25], days[25:30] + days[31:65], [late], days[65:72], days[72:]):
         land(sessions)
-    result = jobs.stream_turnover_surges(spark, zone.path, out_dir, Pace(max_parts=1))
+        result = jobs.stream_turnover_surges(spark, zone.path, out_dir)
     zone.land("index_quotes", [])
     expected = sql_rows(zone.path, "stream_turnover_surges")
     assert late in [alert[1] for alert in expected] and (0, days[75]) in [alert[:2] for alert in expected]

@@ -128,3 +128,20 @@ def test_prices_before_a_split_are_restated_but_a_small_correction_is_no_split(s
     quotes = [stock(day, price=p, price_change=c) for day, (p, c) in zip(weekdays(4), prices_and_changes)]
     result = stocks.split_adjusted_prices(spark, write_tables(data_dir, stock_quotes=quotes)).orderBy("trade_date")
     assert rows_of(result, "split_factor", "adjusted_price") == [(None, 2000), (0.5, 2040), (None, 2100), (10, 2200)]
+
+
+@pytest.mark.parametrize(
+    ("quotes", "adjusted", "doubtful"),
+    [
+        ([(400, 0), ("-", "-"), (202, 2)], [200, 202], []),
+        ([(400, 0), (100, "-"), (101, 1)], [100, 100, 101], []),
+        ([(100, 0), (101, 50), (102, 1)], [100, 101, 102], [101]),
+        ([(100, 0), ("-", "-"), (140, 1)], [100, 140], [140]),
+    ],
+    ids=["across a gap", "without a change", "one bad change", "a rise during a gap"],
+)
+def test_a_split_needs_the_price_to_move_with_it(spark, data_dir, quotes, adjusted, doubtful):
+    lines = [stock(day, price=price, price_change=change) for day, (price, change) in zip(weekdays(3), quotes)]
+    result = stocks.split_adjusted_prices(spark, write_tables(data_dir, stock_quotes=lines)).orderBy("trade_date")
+    found = rows_of(result, "adjusted_price", "is_doubtful")
+    assert found == [(price, price in doubtful) for price in adjusted]
