@@ -93,7 +93,7 @@ def _final_streaks(sided: DataFrame, size: int) -> DataFrame:
     bars = first_rows(sided, series, "score DESC NULLS LAST", size).groupBy(*series).agg(*named(bar="min(score)"))
     last_break = named(last_break=f"max(if(score >= bar, NULL, {recency}))")
     breaks = join_lookup(sided, bars, series).groupBy(*series).agg(*last_break)
-    since = f"sum(if({recency} <= last_break, 0, stands_for))"
+    since = f"sum(if({recency} < last_break, 0, stands_for)) - count_if({recency} = last_break)"
     return join_lookup(sided, breaks, series).groupBy(*series).agg(*named(last_date="max(trade_date)", streak=since))
 
 
