@@ -7,6 +7,7 @@ anyway, and only the pieces that a worker has not met yet go through the library
 import json
 import os
 import string
+from collections.abc import Sequence
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from sectorflow.llm.batches import binary_array, contents
 
 ship_with_tasks(__name__)
 
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 1_200_000
 LONGEST_REMEMBERED = 32
 PIECES_PER_CALL = 64
 
@@ -61,8 +62,7 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
-        self.separators = self.tokenizer.get_added_tokens_decoder()
-        self.by_words = bool(self.separators)
+        self.by_words = True
         if self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() != self._ids(_PROBE).tolist():
             self.by_words = False
             self.known.clear()
@@ -71,23 +71,37 @@ class Encoder:
         (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, self.dtype)
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """A call to the library costs more than a word, so pieces share one, with a special token between them."""
-        if self.by_words:
-            separator = min(self.separators)
-            ids = self._ids(self.separators[separator].content.encode().join(pieces).decode())
-            cuts = np.flatnonzero(ids == separator).tolist()
-            if len(cuts) == len(pieces) - 1:
-                return [ids[start + 1 : end].tobytes() for start, end in pairwise([-1, *cuts, len(ids)])]
-        return [self._ids(piece.decode()).tobytes() for piece in pieces]
+    def _encode_alike(self, pieces: Sequence[bytes], words_each: int) -> list[bytes]:
+        """Encode pieces of so many of the tokenizer's words in one call, since a call costs more than a word."""
+        encoding = self.tokenizer.encode(b"".join(pieces).decode(), add_special_tokens=False)
+        ids, words = np.array(encoding.ids, self.dtype).tobytes(), encoding.word_ids
+        if words[-1:] != [words_each * len(pieces) - 1]:
+            return [self._ids(piece.decode()).tobytes() for piece in pieces]
+        edges = np.searchsorted(words, words_each * np.arange(len(pieces) + 1)) * self.dtype.itemsize
+        return [ids[start:end] for start, end in pairwise(edges.tolist())]
+
+    def _encode_new(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        encoded, after_space = {}, {" ": [], "\n": []}
+        for piece in pieces:
+            text = piece.decode()
+            if self.by_words and text[0] in after_space and text[1:].isalpha():
+                after_space[text[0]].append(piece)
+            else:
+                encoded[piece] = self._ids(text).tobytes()
+        for space, alike in after_space.items():
+            words_each = len(set(self.tokenizer.encode(f"{space}a", add_special_tokens=False).word_ids))
+            for some in batched(alike, PIECES_PER_CALL):
+                encoded.update(zip(some, self._encode_alike(some, words_each)))
+        return encoded
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         found = list(map(self.known.get, pieces))
-        for places in batched([at for at, ids in enumerate(found) if ids is None], PIECES_PER_CALL):
-            for at, ids in zip(places, self._encode_pieces([pieces[at] for at in places])):
-                found[at] = ids
-                if len(pieces[at]) <= LONGEST_REMEMBERED:
-                    self.known[pieces[at]] = ids
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        encoded = self._encode_new([pieces[at] for at in missing])
+        for at in missing:
+            found[at] = encoded[pieces[at]]
+            if len(pieces[at]) <= LONGEST_REMEMBERED:
+                self.known[pieces[at]] = found[at]
         if len(self.known) > REMEMBERED_PIECES:
             # The pieces met last are the rarest.
             while len(self.known) > 0.8 * REMEMBERED_PIECES:
