@@ -109,11 +109,15 @@ class MarketBook:
 
     @cached_property
     def _sheets(self) -> dict[Product, DataFrame]:
-        """The total rows and the momentum rows among the first ``max_rows`` of each log."""
+        """The total rows and the momentum rows among the first ``max_rows`` of each log.
+
+        That bounds them, and in one partition they need no further shuffle.
+        """
 
         def sheet(product: Product) -> DataFrame:
             rows = self._as_book(logs.newest_rows(self.logs[product].read(), self.max_rows))
-            return materialize(rows.where(f"cap_band = {literal(TOTAL_BAND)}") if product is SECTOR else rows)
+            shown = rows.where(f"cap_band = {literal(TOTAL_BAND)}") if product is SECTOR else rows
+            return materialize(shown).coalesce(1)
 
         return dict(zip(PRODUCTS, for_each(self.spark, PRODUCTS, sheet)))
 
@@ -138,7 +142,7 @@ class MarketBook:
         """Store the latest session's leaderboards and put their message into the outbox, unless it is there."""
         if not self._is_logged:
             raise RuntimeError("a session is announced only once, so that waits until both logs are complete")
-        boards = leaderboards.latest_boards(leaderboards.metric_lines(*self._sheets.values()))
+        boards = leaderboards.latest_boards(leaderboards.metric_lines(*self._sheets.values()).coalesce(1))
         self.boards = publish(boards, f"{self.out_dir}/leaderboards")
         post_to_outbox(self.boards, f"{self.out_dir}/outbox")
 
