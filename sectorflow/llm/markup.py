@@ -28,9 +28,10 @@ _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"
 _ENDS["tr"] = {"td", "th", "tr"}
 # Words in a class, id or role that mark what surrounds an article.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup
-    promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies footer header login masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored
+    subscribe toolbar widget""".split()
 )
 
 _MARKUP = re.compile(

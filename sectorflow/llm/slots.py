@@ -9,8 +9,10 @@ from sectorflow.llm.markup import CONTAINERS, FURNITURE, HEADINGS, Element, Page
 
 ship_with_tasks(__name__)
 
-# The share of a page's weight that a box needs to be taken for the article, and that a marked article needs.
+# The share of a page's weight that is needed to be taken for the article: by any box, by one that has the headline, and
+# by what is marked as an article.
 MAIN_SHARE = 0.6
+HEADED_SHARE = 0.35
 ARTICLE_SHARE = 0.2
 
 
@@ -97,10 +99,16 @@ def _article(page: Page, weights: Counter) -> set[Element]:
         return _with_insides(page, articles)
     # A box with paragraphs of its own is the article, even if one box inside it has most of the text.
     writing = {element.parent for element in +weights if element.tag == "p" and element.parent.tag not in ("body", "")}
+    headlines = _totals(page, Counter(element for element in +weights if element.tag == "h1"))
+    inner: dict[Element, Element] = {}
     for element in page.elements:
-        is_box = element.tag in CONTAINERS and element.tag != "section"
-        if is_box and element.parent is box and box not in writing and totals[element] > MAIN_SHARE * whole:
-            box = element
+        if element.tag in CONTAINERS and element.tag != "section":
+            if headlines[element] == headlines[box] > 0 and totals[element] > HEADED_SHARE * whole:
+                inner[element.parent] = element
+            elif totals[element] > MAIN_SHARE * whole:
+                inner.setdefault(element.parent, element)
+    while box in inner and box not in writing:
+        box = inner[box]
     return _with_insides(page, {box})
 
 

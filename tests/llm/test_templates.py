@@ -29,6 +29,7 @@ PAGES = "page_id long, url string, html string"
         ("<form><div class='has-sidebar'><main><p>a</main><div class=sidebar></div></div></form>", "a"),
         ("<h1>a</h1><div><p>long enough<ul><li>c<li><a>link</a></ul></div><div>d</div>", "a\n\nlong enough\n\nc"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table></div></p>d<!-- never closed", "a\n\nb\n\nc\n\nd"),
+        ("<div><h1>a</h1><p>the story</p></div><div><p>a reader says</p></div>", "a\n\nthe story"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         pytest.param("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";<a href='", "deep \ufffd", id="deep"),
     ],
