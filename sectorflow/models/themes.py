@@ -74,12 +74,13 @@ def _cores(clusters: DataFrame) -> DataFrame:
     """The stocks that clearly follow the rest of their cluster, under one ``theme_id`` for clusters that are alike."""
     coordinates = clusters.selectExpr("cluster", "posexplode(point) AS (axis, surge)")
     # One row per cluster and calendar day at most.
-    sums = coordinates.groupBy("cluster", "axis").agg(*named(surge="sum(surge)")).toArrow().to_pandas()
-    sums = sums.pivot(index="cluster", columns="axis", values="surge")
-    lengths, themes = np.linalg.norm(sums, axis=1), sums.index.tolist()
+    summed = coordinates.groupBy("cluster", "axis").agg(*named(surge="sum(surge)")).toArrow().to_pandas()
+    series = summed.pivot(index="cluster", columns="axis", values="surge")
+    sums, themes = series.to_numpy(float), series.index.tolist()
+    lengths = np.linalg.norm(sums, axis=1)
     for later, earlier in np.argwhere(np.tril(sums @ sums.T > SAME_THEME * np.outer(lengths, lengths), -1)):
         themes[later] = min(themes[later], themes[earlier])
-    rows = list(zip(sums.index.tolist(), themes, sums.to_numpy().tolist()))
+    rows = list(zip(series.index.tolist(), themes, sums.tolist()))
     merged = F.broadcast(clusters.sparkSession.createDataFrame(rows, "cluster int, theme_id int, total array<double>"))
     dot = "aggregate(zip_with({}, rest, (a, b) -> a * b), 0D, (sum, product) -> sum + product)"
     return (
