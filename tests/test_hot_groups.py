@@ -143,3 +143,12 @@ def test_the_sector_summary_scans_the_quotes_once_and_only_its_columns(spark, sa
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(summaries.sector_summary(spark, sample_dir)))
     of_quotes = [re.sub(r"#\d+", "", columns) for columns in scans if "file_name" in columns and "sector" in columns]
     assert of_quotes == ["file_name,sector,price_change,change_pct,turnover,market_cap"]
+
+
+@pytest.mark.parametrize(
+    ("job", "scans", "shuffles"),
+    [(summaries.momentum_summary, 3, 4), (stocks.stock_momentum, 3, 4), (digest.digest_leaderboards, 7, 3)],
+)
+def test_plans_keep_their_numbers_of_scans_and_shuffles(spark, sample_dir, job, scans, shuffles):
+    plan = plan_of(job(spark, sample_dir))
+    assert (plan.count("FileScan"), len(re.findall(r"\bExchange ", plan))) == (scans, shuffles)
