@@ -10,7 +10,8 @@ from sectorflow.functions.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 SLICE_BYTES = 4 * 2**20
-SLICE_ROWS = 2048
+# A slice has no more rows than would fit if each had this size.
+BYTES_PER_ROW = 2048
 # A word, as a SQL literal of its pattern: anything between ASCII white space.
 WORD = r"r'[^\x20\x09-\x0D]+'"
 
@@ -46,13 +47,13 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(edges[-1]) + np.repeat(starts - edges[:-1], lengths)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows in slices with a bounded size in ``column``. A larger value makes a slice of its own."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of at most ``size`` bytes in ``column``. A larger value makes a slice of its own."""
     for batch in filter(len, batches):
         _, edges = contents(batch[column])
         start = 0
         while start < len(batch):
-            fitting = np.searchsorted(edges, edges[start] + SLICE_BYTES, "right") - 1 - start
-            rows = int(np.clip(fitting, 1, SLICE_ROWS))
+            fitting = np.searchsorted(edges, edges[start] + size, "right") - 1 - start
+            rows = int(np.clip(fitting, 1, size // BYTES_PER_ROW))
             yield batch.slice(start, rows)
             start += rows

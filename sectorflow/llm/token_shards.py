@@ -47,7 +47,8 @@ def _fill_shards(batches: Iterable[pa.RecordBatch], tokenizer: SharedTokenizer,
         ids = np.concatenate(ids)
         return Shard(pa.concat_arrays(doc_ids), edges_of(np.concatenate(lengths)), WaveletMatrix.build(ids))
 
-    for rows in slices(batches, "text"):
+    # A word is looked up once per slice, so larger slices mean fewer lookups.
+    for rows in slices(batches, "text", 3 * SLICE_BYTES):
         ids, edges = tokenizer.encode(rows["text"])
         first = 0
         while first < len(rows):

@@ -6,9 +6,9 @@ anyway, and only the pieces that a worker has not met yet go through the library
 
 import json
 import os
+import re
 import string
-from collections.abc import Sequence
-from itertools import batched, pairwise
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -23,12 +23,13 @@ ship_with_tasks(__name__)
 
 REMEMBERED_PIECES = 1_200_000
 LONGEST_REMEMBERED = 32
-PIECES_PER_CALL = 64
 
 _MARKS = '!"#$%&()*+,-./:;?'
 # The last two bytes of each white-space character outside ASCII.
 _SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
-_PROBE = "It's  a café's\n\n menu: 12 o'clock \u00a0 x\n" + " ".join(f"ab{mark}{mark}\nc{mark}d" for mark in _MARKS)
+# Latin, Greek and Cyrillic letters, which no Unicode normal form combines with one another.
+_LETTERS = [chr(code) for code in range(0x500) if chr(code).isalpha()]
+_PROBE = "It's  a Café's\n\n menu: 12 o'clock \u00a0 x\n" + " ".join(f"ab{mark}{mark}\nc{mark}d" for mark in _MARKS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,7 +62,11 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.known: dict[bytes, bytes] = {}
+        self.spelling = self._spell_letters()
+        self.plain_word = re.compile(f"(\n?)((?:^ )?[{''.join(map(chr, self.spelling)).strip()}]+)")
+        self.line_feed = self._ids("\n").tobytes()
         self.by_words = True
         if self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() != self._ids(_PROBE).tolist():
             self.by_words = False
@@ -71,35 +76,28 @@ class Encoder:
         (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, self.dtype)
 
-    def _encode_alike(self, pieces: Sequence[bytes], words_each: int) -> list[bytes]:
-        """Encode pieces of so many of the tokenizer's words in one call, since a call costs more than a word."""
-        encoding = self.tokenizer.encode(b"".join(pieces).decode(), add_special_tokens=False)
-        ids, words = np.array(encoding.ids, self.dtype).tobytes(), encoding.word_ids
-        if words[-1:] != [words_each * len(pieces) - 1]:
-            return [self._ids(piece.decode()).tobytes() for piece in pieces]
-        edges = np.searchsorted(words, words_each * np.arange(len(pieces) + 1)) * self.dtype.itemsize
-        return [ids[start:end] for start, end in pairwise(edges.tolist())]
-
-    def _encode_new(self, pieces: list[bytes]) -> dict[bytes, bytes]:
-        encoded, after_space = {}, {" ": [], "\n": []}
-        for piece in pieces:
-            text = piece.decode()
-            if self.by_words and text[0] in after_space and text[1:].isalpha():
-                after_space[text[0]].append(piece)
-            else:
-                encoded[piece] = self._ids(text).tobytes()
-        for space, alike in after_space.items():
-            words_each = len(set(self.tokenizer.encode(f"{space}a", add_special_tokens=False).word_ids))
-            for some in batched(alike, PIECES_PER_CALL):
-                encoded.update(zip(some, self._encode_alike(some, words_each)))
-        return encoded
+    def _spell_letters(self) -> dict[int, str]:
+        """What the tokenizer's model is shown for a blank before a word, and for each letter that stays in its word."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        spelling = {ord("a"): "a"}
+        for character in [*_LETTERS, " "]:
+            text = normalizer.normalize_str(f"{character}a") if normalizer is not None else f"{character}a"
+            words = [word for word, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
+            if len(words) == 1:
+                spelling[ord(character)] = words[0][:-1]
+        return spelling
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """A plain word goes straight to the model, which takes a third of the time of a full call."""
+        if self.by_words and (plain := self.plain_word.fullmatch(piece)):
+            ids = [token.id for token in self.model.tokenize(plain[2].translate(self.spelling))]
+            return self.line_feed * len(plain[1]) + array(self.dtype.char, ids).tobytes()
+        return self._ids(piece).tobytes()
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         found = list(map(self.known.get, pieces))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        encoded = self._encode_new([pieces[at] for at in missing])
-        for at in missing:
-            found[at] = encoded[pieces[at]]
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            found[at] = self._encode_piece(pieces[at].decode())
             if len(pieces[at]) <= LONGEST_REMEMBERED:
                 self.known[pieces[at]] = found[at]
         if len(self.known) > REMEMBERED_PIECES:
