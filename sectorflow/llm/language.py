@@ -17,7 +17,7 @@ from sectorflow.functions.expressions import named
 from sectorflow.functions.workers import ship_with_tasks
 from sectorflow.llm.batches import contents, spans
 from sectorflow.llm.gru import PAD, ByteTagger, train
-from sectorflow.operators.groups import first_rows
+from sectorflow.operators.groups import GroupFacts, first_rows
 
 ship_with_tasks(__name__)
 
@@ -67,9 +67,12 @@ def fit_language_model(
     The sample has at most ``sample_rows`` documents, shared evenly among the languages, and of each a stretch of at
     most ``sample_chars`` characters. Hashes of the texts choose both, so partitioning and ids make no difference.
     """
-    draw = f"xxhash64(text, {seed})"
-    stretch = f"substring(text, int(1 + pmod({draw}, greatest(length(text) - {sample_chars}, 1))), {sample_chars})"
-    examples = labelled.where(f"lang IS NOT NULL AND {_HAS_LETTER}").select("lang", *named(draw=draw, text=stretch))
+    drawn = labelled.where("lang IS NOT NULL").select("lang", "text", *named(draw=f"xxhash64(text, {seed}) >>> 1"))
+    sizes = GroupFacts(drawn.groupBy("lang").agg(*named(docs="count(1)")), ["lang"])
+    # Only about twice a language's share gets as far as the shuffle.
+    likely = sizes.join_to(drawn, "draw").where(f"draw / {2**63}D * docs * {sizes.frame.count()} <= {2 * sample_rows}")
+    stretch = f"substring(text, int(1 + draw % greatest(length(text) - {sample_chars}, 1)), {sample_chars})"
+    examples = likely.where(_HAS_LETTER).select("lang", "draw", *named(text=stretch)).distinct()
     in_turns = first_rows(examples, ["lang"], "draw", sample_rows).orderBy("place", "lang").limit(sample_rows)
     sample = in_turns.select("lang", "text").toArrow()
     if not len(sample):
