@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from sectorflow.functions.expressions import named
 from sectorflow.functions.workers import ship_with_tasks
 from sectorflow.llm.batches import edges_of, slices
+from sectorflow.llm.count_tree import count_vectors, pack_vectors
 from sectorflow.llm.shingles import Sets, shingle_sets
 from sectorflow.sources.scratch import materialize
 
@@ -26,7 +27,8 @@ ship_with_tasks(__name__)
 
 # The size of the one table that is broadcast. It decides only how small the cells are, never which pairs are found.
 COMMON_SHINGLES = 500_000
-_SUMMARY = "doc_id long, version long, bytes long, size long, fingerprint binary, rare array<long>, cells array<long>"
+_SUMMARY = """doc_id long, version long, bytes long, size long, fingerprint binary, counts binary, rare array<long>,
+    cells array<long>"""
 
 
 def common_shingles(texts: DataFrame, width: int) -> pa.Table:
@@ -63,7 +65,7 @@ def _leading(sets: Sets, levels: np.ndarray, threshold: Fraction) -> Sets:
 
 
 def summarize_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Each text's set as ``size``, ``fingerprint``, the ``rare`` leading shingles and the ``cells`` of the others."""
+    """Each set's ``size``, ``fingerprint``, ``counts``, ``rare`` leading shingles, and the others' ``cells``."""
     common = common_shingles(texts, width)
     shared = texts.sparkSession.sparkContext.broadcast([common[name].to_numpy() for name in ("code", "level", "cell")])
 
@@ -81,6 +83,7 @@ def summarize_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
             summary = {
                 "size": sets.sizes,
                 "fingerprint": pa.array(fingerprints, pa.binary()),
+                "counts": pack_vectors(count_vectors(sets)),
                 "rare": pa.ListArray.from_arrays(rare_edges, sets.items[leading.items[is_rare]]),
                 "cells": pa.ListArray.from_arrays(leading.edges - rare_edges, cells[entries[leading.items[~is_rare]]]),
             }
@@ -89,13 +92,18 @@ def summarize_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFra
     return texts.select("*", *named(bytes="bigint(octet_length(text))")).mapInArrow(summarize, _SUMMARY)
 
 
-def cell_members(summaries: DataFrame) -> DataFrame:
-    """The distinct ``cell`` and ``doc_id``. A set that leads only with shingles of its own is in no cell."""
+def cell_members(summaries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct ``cell`` and ``doc_id``. A rare shingle counts only if a set of a fitting size leads with it too."""
     # No window is large: a shingle that many texts have is a common one, and those come with their cell.
-    sharing = (
-        summaries.selectExpr("doc_id", "explode(rare) AS code")
-        .selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY code) AS cell")
-        .where("doc_id != cell")
+    by_size = "OVER (PARTITION BY code ORDER BY size)"
+    part, whole = threshold.as_integer_ratio()
+    fits_smaller = f"lag(size) {by_size} * {whole} >= size * {part}"
+    fits_larger = f"size * {whole} >= lead(size) {by_size} * {part}"
+    cell = "min(doc_id) OVER (PARTITION BY code ORDER BY size ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    by_rare = (
+        summaries.selectExpr("doc_id", "size", "explode(rare) AS code")
+        .select("doc_id", *named(cell=cell, has_partner=f"{fits_smaller} OR {fits_larger}"))
+        .where("has_partner")
     )
-    by_rare = sharing.selectExpr("cell", "explode(array(doc_id, cell)) AS doc_id")
-    return by_rare.unionByName(summaries.selectExpr("explode(array_distinct(cells)) AS cell", "doc_id")).distinct()
+    by_common = summaries.selectExpr("doc_id", "explode(array_distinct(cells)) AS cell")
+    return by_rare.drop("has_partner").union(by_common).distinct()

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
 from sectorflow.functions.workers import ship_with_tasks
 from sectorflow.llm.shingles import Sets
@@ -23,9 +24,19 @@ NODE_PAIRS_AT_ONCE = 64
 _CELL, _SIDE, _SIZE, _COUNTS = 0, 1, 2, slice(3, None)
 
 
-def count_vectors(sets: Sets, groups: int = GROUPS) -> np.ndarray:
+def count_vectors(sets: Sets) -> np.ndarray:
     """A row per set with its number of items in each group. The items must be hashes."""
-    return np.bincount(sets.owners * groups + sets.items % groups, minlength=len(sets.sizes) * groups).reshape(-1, groups)
+    places = sets.owners * GROUPS + sets.items % GROUPS
+    return np.bincount(places, minlength=len(sets.sizes) * GROUPS).reshape(-1, GROUPS)
+
+
+def pack_vectors(counts: np.ndarray) -> pa.Array:
+    """Each vector as bytes, in the narrowest type that holds its counts."""
+    return pa.array([vector.astype(np.min_scalar_type(vector.max())).tobytes() for vector in counts], pa.binary())
+
+
+def unpack_vectors(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.array([np.frombuffer(vector, f"u{len(vector) // GROUPS}") for vector in packed.to_pylist()], np.int64)
 
 
 def reaches(threshold: Fraction, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:

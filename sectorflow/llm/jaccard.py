@@ -2,8 +2,9 @@
 
 Documents with equal sets are merged under the smallest id. These representatives are dealt into cells (``cells``),
 which are sorted by set size and cut into tiles of bounded bytes: many small cells share a tile, and a large cell spans
-several. A task takes one tile, or two whose sizes are compatible. It indexes their count vectors (``count_tree``) and
-computes the overlap of the pairs that survive the tree's bound. Spark then connects what the tasks have found.
+several. A task takes one tile, or two whose sizes are compatible, and indexes their count vectors (``count_tree``).
+Only the documents of pairs that survive the tree's bound are then joined to their texts, and the overlap of those pairs
+is computed. Spark connects what the tasks have found.
 
 A document is a ``doc_id``. Of rows that share one, only that with the smallest hash of its text counts, and a row
 without one is left out. A null text, or one without words, has an empty set and is linked with nothing. Other columns
@@ -24,7 +25,7 @@ from sectorflow.functions.workers import ship_with_tasks
 from sectorflow.llm.batches import edges_of, readable
 from sectorflow.llm.cells import cell_members, summarize_sets
 from sectorflow.llm.columns import Carried
-from sectorflow.llm.count_tree import CountTree, count_vectors, reaches
+from sectorflow.llm.count_tree import CountTree, reaches, unpack_vectors
 from sectorflow.llm.offsets import with_offsets
 from sectorflow.llm.shingles import Sets, shingle_sets
 from sectorflow.operators.groups import first_rows, join_lookup
@@ -37,6 +38,7 @@ TILE_BYTES = 4 * 2**20
 # What a document counts for besides its text, which limits a tile to about a thousand documents.
 ENTRY_BYTES = 4096
 _VERSION = "xxhash64(text)"
+_TASK = ("first", "second")
 
 
 @dataclass(frozen=True)
@@ -49,16 +51,24 @@ class _Matches:
     similarity: np.ndarray
 
 
-def _match(rows: pa.Table, width: int, threshold: Fraction) -> _Matches:
-    sets = shingle_sets(rows["text"].combine_chunks(), width)
+def _candidates(rows: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     tiles = rows["tile"].to_numpy()
     # Pairs within a tile belong to the task that has that tile alone.
     sides = tiles - tiles.min() if np.ptp(tiles) else np.arange(len(rows))
-    left, right = CountTree(count_vectors(sets), rows["cell"].to_numpy(), sides).candidates(threshold)
+    left, right = CountTree(unpack_vectors(rows["counts"]), rows["cell"].to_numpy(), sides).candidates(threshold)
     # Two sets may meet in several cells, and count in the first of them.
     cells = rows["cells_so_far"].combine_chunks()
     is_first = Sets(cells.flatten().to_numpy(), edges_of(cells.value_lengths())).overlaps(left, right) == 1
-    left, right = left[is_first], right[is_first]
+    return left[is_first], right[is_first]
+
+
+def _survivors(rows: pa.Table, threshold: Fraction) -> pa.Table:
+    """The rows that have a candidate. Finding their pairs again costs less than shuffling the pairs would."""
+    return rows.take(np.union1d(*_candidates(rows, threshold)))
+
+
+def _match(rows: pa.Table, width: int, threshold: Fraction) -> _Matches:
+    sets, (left, right) = shingle_sets(rows["text"].combine_chunks(), width), _candidates(rows, threshold)
     overlap, both_sizes = sets.overlaps(left, right), sets.sizes[left] + sets.sizes[right]
     similar = reaches(threshold, overlap, both_sizes)
     return _Matches(rows, left[similar], right[similar], (overlap / (both_sizes - overlap))[similar])
@@ -81,6 +91,11 @@ def _as_stars(found: _Matches) -> pa.Table:
     return pa.table({"node": ids, "parent": ids[roots], "links": links}).filter(links > 0)
 
 
+def _with_details(entries: DataFrame, details: DataFrame) -> DataFrame:
+    """Join a row of ``details`` to each entry, even where the input repeats it."""
+    return entries.hint("shuffle_hash").join(details, ["doc_id", "version"]).distinct()
+
+
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -97,7 +112,8 @@ class JaccardJoin:
         )
         summaries = materialize(summarize_sets(self._texts, width, self.threshold))
         self.membership = materialize(self._merge_copies(summaries))
-        self._tiles = materialize(self._cut_tiles(cell_members(summaries), tile_bytes))
+        self._tiles = materialize(self._cut_tiles(cell_members(summaries, self.threshold), tile_bytes))
+        self._vectors = summaries.select("doc_id", "version", "counts")
 
     @staticmethod
     def _merge_copies(summaries: DataFrame) -> DataFrame:
@@ -131,11 +147,10 @@ class JaccardJoin:
             .where(f"first <= second AND most * {threshold.denominator} >= least * {threshold.numerator}")
             .selectExpr("cell", "first", "second", "explode(array_distinct(array(first, second))) AS tile")
         )
-        routed = self._tiles.join(tasks, ["cell", "tile"]).hint("shuffle_hash")
-        with_texts = routed.join(self._texts, ["doc_id", "version"]).distinct()
-        return with_texts.groupBy("first", "second").applyInArrow(
-            lambda rows: report(_match(rows, width, threshold)), schema
-        )
+        indexed = _with_details(self._tiles.join(tasks, ["cell", "tile"]), self._vectors)
+        survivors = indexed.groupBy(*_TASK).applyInArrow(lambda rows: _survivors(rows, threshold), indexed.schema)
+        with_texts = _with_details(survivors, self._texts).groupBy(*_TASK)
+        return with_texts.applyInArrow(lambda rows: report(_match(rows, width, threshold)), schema)
 
     def pairs(self) -> DataFrame:
         """Each link between two representatives: ``left_id``, the greater ``right_id``, and their ``similarity``."""
