@@ -16,7 +16,7 @@ from sectorflow.operators.groups import join_lookup
 from sectorflow.sources.scratch import materialize
 
 # Never null, so that rows without an id can be joined too.
-_DOCUMENT = "named_struct('doc_id', doc_id, 'version', xxhash64(text))"
+_DOCUMENT = "CAST(struct(doc_id, xxhash64(text)) AS STRUCT<doc_id BIGINT, version BIGINT>)"
 _LINES = r"split(text, '\n')"
 
 
@@ -62,10 +62,11 @@ def repeated_chunks(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     """The chunks whose exact bytes occur earlier: at a smaller ``doc_id``, or higher up in the same text."""
     recurring = chunks.groupBy("digest").count().where("count > 1").select("digest")
     suspects = _per_document(join_lookup(chunks, recurring, ["digest"]))
-    texts = docs.select(*named(document=_DOCUMENT), "text")
+    texts = docs.select("text", *named(document=_DOCUMENT))
     with_bytes = r"""transform(chunks, chunk -> named_struct(
         'chunk', chunk, 'body', array_join(slice(all_lines, chunk.first + 1, chunk.lines), '\n')))"""
-    bodies = materialize(
+    # Not stored, so that the removal can share this join's shuffle of the texts.
+    bodies = (
         join_lookup(texts, suspects, ["document"])
         .select("document", "chunks", *named(all_lines=_LINES))
         .selectExpr("document", f"inline({with_bytes})")
@@ -85,7 +86,7 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2
     """
     repeats = repeated_chunks(docs, materialize(line_chunks(docs, mean_lines, window, passage_words)))
     carried = Carried(docs, "doc_id", "text")
-    keyed = carried.rows.withColumn("document", F.expr(_DOCUMENT))
+    keyed = carried.rows.withColumn("document", F.expr(_DOCUMENT)).drop("doc_id")
     marked = join_lookup(keyed, _per_document(repeats), ["document"], "left")
     above, below = "get(chunks, at - 1)", "get(chunks, at + 1)"
     cuts = f"""filter(coalesce(chunks, array()), (chunk, at) -> 2 <= chunk.weight
@@ -94,8 +95,8 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2
     resumes = "coalesce(get(cuts, at - 1).first + get(cuts, at - 1).lines, 0)"
     between = f"slice(all_lines, {resumes} + 1, coalesce(get(cuts, at).first, size(all_lines)) - {resumes})"
     rest = rf"array_join(flatten(transform(sequence(0, size(cuts)), at -> {between})), '\n')"
-    cut = marked.select("*", *named(cuts=cuts, all_lines=f"if(chunks IS NULL, NULL, {_LINES})")).withColumn(
-        "text", F.expr(f"if(all_lines IS NULL, text, {rest})")
+    cut = marked.select("*", *named(cuts=cuts, all_lines=f"if(chunks IS NULL, NULL, {_LINES})")).withColumns(
+        {"text": F.expr(f"if(all_lines IS NULL, text, {rest})"), "doc_id": F.col("document.doc_id")}
     )
     removed_lines = "aggregate(cuts, 0L, (total, chunk) -> total + chunk.lines)"
     return carried.restore(cut, removed_chunks="bigint(size(cuts))", removed_lines=removed_lines)
