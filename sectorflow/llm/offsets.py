@@ -15,18 +15,24 @@ def _constant(values: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
-def with_offsets(rows: DataFrame, order: Sequence[str], size: str, name: str) -> DataFrame:
+def with_offsets(rows: DataFrame, order: Sequence[str], size: str, name: str, unit: int | None = None) -> DataFrame:
     """Add the sum of the SQL expression ``size`` over all earlier rows, and return the rows range-sorted.
 
     ``order`` names whole-number columns, in which nulls come first. Rows that tie get their offsets in any order.
     ``rows`` should be a stored table, because the narrow columns are read beforehand to find even key ranges. Only the
     first key and the total of each range, one per shuffle partition, are collected. From then on the ranges are
     constants, so a task that runs again gives its rows the same offsets.
+
+    Ranges have about equally many rows. Given a ``unit``, a row counts once more for every unit of its size.
     """
     key = F.array(*(F.col(column).cast("long") for column in order))
     amount = F.expr(size).cast("long")
-    narrow = rows.select(*order, amount.alias("_amount")).repartitionByRange(shuffle_partitions(rows), *order)
-    ranges = sorted(narrow.groupBy(F.spark_partition_id()).agg(F.min(key), F.sum("_amount")).collect())
+    narrow = rows.select(*order, amount.alias("_amount"))
+    if unit:
+        stand_ins = f"array_repeat(0L, int(_amount DIV {unit}))"
+        narrow = narrow.withColumn("_amount", F.expr(f"explode(array_append({stand_ins}, _amount))"))
+    sampled = narrow.repartitionByRange(shuffle_partitions(rows), *order)
+    ranges = sorted(sampled.groupBy(F.spark_partition_id()).agg(F.min(key), F.sum("_amount")).collect())
     if not ranges:
         return rows.withColumn(name, amount)
     _, first_keys, totals = zip(*ranges)

@@ -96,7 +96,8 @@ def pack_along_curve(
 
     texts = docs.select(*named(doc_id="bigint(doc_id)", lap=f"bigint({lap})", text=readable("text")))
     encoded = texts.mapInArrow(encode, "doc_id long, lap long, curve_key long, doc_tokens long, ids binary")
-    placed = with_offsets(materialize(encoded), ["lap", "curve_key", "doc_id"], "doc_tokens", "position")
+    # Long documents lie close together on the curve, so the ranges are evened out by tokens.
+    placed = with_offsets(materialize(encoded), ["lap", "curve_key", "doc_id"], "doc_tokens", "position", unit=1024)
     return placed.mapInArrow(cut, _PIECES)
 
 
