@@ -1,4 +1,4 @@
-"""Passing a caller's columns through an operator, whatever they are called."""
+"""Handing an operator's columns, and the caller's own, back to the caller."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,15 @@ from pyspark.sql import functions as F
 from sectorflow.functions.expressions import named
 
 
+def computed_once(frame: DataFrame) -> DataFrame:
+    """The same rows behind a generator, through which Catalyst pushes no filter.
+
+    It would copy a column's whole expression into the filter, where an array that a lambda uses is computed anew for
+    every element.
+    """
+    return frame.select(F.inline(F.array(F.struct("*"))))
+
+
 class Carried:
     """``rows`` is the frame with all columns but the ``used`` ones renamed, out of the way of working columns."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.expressions import named
 from sectorflow.llm.batches import WORD
-from sectorflow.llm.columns import Carried
+from sectorflow.llm.columns import Carried, computed_once
 from sectorflow.operators.groups import join_lookup
 from sectorflow.sources.scratch import materialize
 
@@ -99,4 +99,4 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2
         {"text": F.expr(f"if(all_lines IS NULL, text, {rest})"), "doc_id": F.col("document.doc_id")}
     )
     removed_lines = "aggregate(cuts, 0L, (total, chunk) -> total + chunk.lines)"
-    return carried.restore(cut, removed_chunks="bigint(size(cuts))", removed_lines=removed_lines)
+    return computed_once(carried.restore(cut, removed_chunks="bigint(size(cuts))", removed_lines=removed_lines))

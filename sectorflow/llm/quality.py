@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.expressions import array_of, named
 from sectorflow.llm.batches import WORD
+from sectorflow.llm.columns import computed_once
 
 REPEAT_WINDOW = 5
 # Common English terms of abuse.
@@ -107,7 +108,7 @@ def build_ledger(docs: DataFrame) -> DataFrame:
     the words that equal the one before. A null text measures as an empty one: all 0, and too few words. Rows are
     judged one by one, whether or not their id is null or repeated. Other columns are ignored.
     """
-    return with_failed_bits(_measure(docs))
+    return with_failed_bits(computed_once(_measure(docs)))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:

@@ -67,6 +67,7 @@ def test_ablations_equal_applying_the_policy_without_each_rule(spark):
 
 
 def test_the_ledger_is_one_scan_in_the_jvm_that_splits_each_text_once(spark, sample_dir):
-    plan = plan_of(quality.build_ledger(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    ledger = quality.build_ledger(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    plan = plan_of(quality.apply_policy(ledger).where("kept"))
     assert not re.search("Exchange|Python|Pandas|Arrow", plan)
     assert len(re.findall(r"regexp_extract_all\([^()]*\[\^\\x20", plan)) == 1
