@@ -368,6 +368,7 @@ EXAMPLES = {
             stock(MON, change_pct=3),
             stock(MON, 2, price_change=0),
             stock(TUE),
+            index_quotes=[index(MON, change_pct=7)],
         ),
         [(MON, BANKS, "small", 1, 1, 2.0, 200, 1), (MON, BANKS, "all", 1, 1, 7.0, 200, 1)],
     ),
