@@ -48,7 +48,7 @@ def _fill_shards(batches: Iterable[pa.RecordBatch], tokenizer: SharedTokenizer,
         return Shard(pa.concat_arrays(doc_ids), edges_of(np.concatenate(lengths)), WaveletMatrix.build(ids))
 
     # A word is looked up once per slice, so larger slices mean fewer lookups.
-    for rows in slices(batches, "text", 3 * SLICE_BYTES):
+    for rows in slices(batches, "text", 2 * SLICE_BYTES):
         ids, edges = tokenizer.encode(rows["text"])
         first = 0
         while first < len(rows):
