@@ -10,9 +10,10 @@ from sectorflow.functions.dates import file_date
 from sectorflow.functions.expressions import literal, named, translated, with_required
 from sectorflow.operators.groups import first_rows
 from sectorflow.plans.daily import market_log
-from sectorflow.plans.ingestion import parse_and_report, summary_records
+from sectorflow.plans.ingestion import parse_and_report, report_rejected, summary_records
 from sectorflow.session import for_each
 from sectorflow.sources.csv_files import files_in, records
+from sectorflow.sources.csv_pieces import lines_in, parse_in_pieces
 from sectorflow.sources.exchange import tokyo_sector_names
 from sectorflow.sources.filesystem import Folder
 from sectorflow.sources.scratch import materialize
@@ -70,8 +71,9 @@ def import_csv(
     # There is one new file per feed and calendar day at most. A test of the time spares opening the older ones.
     landed = F.broadcast(new.selectExpr("file_id", "CAST(modified AS TIMESTAMP_NTZ) AS landed_at"))
     (earliest,) = new.selectExpr("unix_micros(min(modified))").first()
-    to_read = files.where(f"modified >= timestamp_micros({earliest or 0})").join(landed, "file_id", "left_semi")
-    parsed = parse_and_report(to_read, list(FEED_TABLES), out_dir)
+    recent = lines_in(spark, csv_dir).where(f"modified >= timestamp_micros({earliest or 0})")
+    parsed = parse_in_pieces(recent.join(F.broadcast(new.drop("modified")), "file_id"), *FEED_TABLES)
+    report_rejected(parsed, list(FEED_TABLES), out_dir)
     for feed, table in tables.items():
         lines = _as_feed_lines(records(parsed, feed)).join(landed, "file_id").select(*table.columns)
         # Rebalancing keeps a small file in one part and splits a large one among tasks.

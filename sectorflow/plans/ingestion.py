@@ -38,11 +38,15 @@ TYPED_QUOTE = [
 ]
 
 
+def report_rejected(parsed: DataFrame, kinds: list[str], out_dir: str | None) -> None:
+    """List the files that could not be read in ``<out_dir>/rejected_<kinds>_files``."""
+    publish(rejected_files(parsed), f"{output_folder(parsed.sparkSession, out_dir)}/rejected_{'_'.join(kinds)}_files")
+
+
 def parse_and_report(files: DataFrame, kinds: list[str], out_dir: str | None) -> DataFrame:
-    """Parse the files once, and list those that cannot be read in ``<out_dir>/rejected_<kinds>_files``."""
+    """Parse the files once, and report those that cannot be read."""
     parsed = materialize(parse_files(files, *kinds))
-    out_dir = output_folder(files.sparkSession, out_dir)
-    publish(rejected_files(parsed), f"{out_dir}/rejected_{'_'.join(kinds)}_files")
+    report_rejected(parsed, kinds, out_dir)
     return parsed
 
 

@@ -53,6 +53,7 @@ LAYOUTS = {
     **{p.name: Layout(p.headers, required=("trade_date", "sector"), may_be_utf8=True) for p in PRODUCTS},
 }
 
+FILE_ID = "xxhash64(_metadata.file_path)"
 _FILE_FIELDS = {"file_id": pa.int64(), "folder": pa.string(), "file_name": pa.string(), "kind": pa.string()}
 _BATCH_RECORDS = 20_000
 # The csv module ends a record at a lone carriage return, which here is cell text. A surrogate, which no
@@ -124,7 +125,7 @@ def files_in(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     return reader.load(path).select(
         *named(
-            file_id="xxhash64(path)",
+            file_id=FILE_ID,
             folder="regexp_replace(path, '/[^/]*$', '')",
             file_name="substring_index(path, '/', -1)",
             file_bytes="content",
@@ -150,12 +151,14 @@ def parse_files(files: DataFrame, *kinds: str) -> DataFrame:
     """Read the files of the given kinds in one pass. Take ``records`` and ``rejected_files`` from this.
 
     A file that is marked in an optional column ``check_only`` is checked like any other but gives no records.
+    An optional number ``piece`` is passed on.
     """
     if "check_only" not in files.columns:
         files = files.withColumn("check_only", F.lit(False))
     cells = {column: pa.string() for kind in kinds for column in LAYOUTS[kind].headers}
-    schema = pa.schema({**_FILE_FIELDS, "reason": pa.string(), "record_no": pa.int32(), **cells})
-    chosen = files_of_kind(files, *kinds).select(*_FILE_FIELDS, "file_bytes", "check_only")
+    passed_on = _FILE_FIELDS | ({"piece": pa.int64()} if "piece" in files.columns else {})
+    schema = pa.schema({**passed_on, "reason": pa.string(), "record_no": pa.int32(), **cells})
+    chosen = files_of_kind(files, *kinds).select(*passed_on, "file_bytes", "check_only")
     return chosen.mapInArrow(lambda batches: _read_files(batches, schema), from_arrow_schema(schema))
 
 

@@ -5,16 +5,19 @@ import csv
 import io
 import re
 from collections import defaultdict
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from sectorflow.plans.ingestion import read_index_files, read_stock_files, read_summary_files
 from sectorflow.plans.summaries import process_landed_folders
-from sectorflow.vocabulary import INDEX_HEADERS, MOMENTUM, SECTOR, STOCK_HEADERS
+from sectorflow.sources import csv_pieces
+from sectorflow.sources.csv_files import files_in, parse_files, records, rejected_files
 from sectorflow.sources.store import KeyedTable
+from sectorflow.vocabulary import INDEX_HEADERS, MOMENTUM, SECTOR, STOCK_HEADERS, STOCKS
 from tests.builders import BANKS, MONDAY, landed, weekdays, write_tables
-from tests.compare import assert_same_rows, newest_version, rows_of, sql_rows
+from tests.compare import assert_same_rows, newest_version, rows_of, settings, sql_rows
 from tests.plain import to_date, to_grouped, to_number
 
 STOCK_FILE, INDEX_FILE = "stocks_20250106.csv", "indices_20250106.csv"
@@ -51,6 +54,28 @@ def test_a_long_file_is_numbered_throughout(spark, data_dir):
     assert rows_of(result, "count(1)", "count_if(record_no = turnover)") == [(50_000, 50_000)]
 
 
+def test_files_cut_into_pieces_read_as_they_do_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_pieces, "BLOCK_LINES", 3)
+    names = ["表示", '"a,""b""\r\nc"', '"' + "\n" * 9 + '"', "lone\rreturn", "\nafter a blank line", '""']
+    body = "".join(f"{name},銀行,{number}\r\n" for number, name in enumerate(Random(1).choices(names, k=300)))
+    good = ("\n" * 7 + '名称,業種,"売買代金\n\n\n（千円）"\n' + body + "last,x,1").encode("cp932")
+    contents = [good, good + b"\n\x8c", body.encode("cp932"), "業種,売買代金\n".encode("cp932")]
+    folder = tmp_path / "drop folder"
+    folder.mkdir()
+    for day, content in zip(weekdays(4), contents):
+        (folder / f"stocks_{day:%Y%m%d}.csv").write_bytes(content)
+    files = files_in(spark, str(folder))
+    whole = parse_files(files, STOCKS)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        lines = csv_pieces.lines_in(spark, str(folder)).join(files.hint("broadcast"), "file_id")
+        ((largest,),) = rows_of(csv_pieces.cut_into_pieces(lines), "max(length(file_bytes))")
+        in_pieces = csv_pieces.parse_in_pieces(lines, STOCKS)
+    assert largest < len(good) / 10
+    assert (records(whole, STOCKS).count(), rejected_files(whole).count()) == (301, 2)
+    assert_same_rows(records(in_pieces, STOCKS), records(whole, STOCKS))
+    assert_same_rows(rejected_files(in_pieces), rejected_files(whole))
+
+
 def test_unreadable_files_are_reported_and_foreign_ones_ignored(spark, data_dir, out_dir):
     good = "業種,売買代金\n銀行,1\n"
     files = [
