@@ -93,8 +93,8 @@ def stock_days(rows: DataFrame, *columns: str) -> DataFrame:
     makes windows over a stock safe however many lines carry its id.
     """
     days = rows.where("is_current AND stock_id IS NOT NULL").groupBy("trade_date", "stock_id")
-    last_rows = days.agg(*named(last_row=f"max_by(struct({', '.join(columns)}), line_id)"))
-    return last_rows.select("trade_date", "stock_id", "last_row.*")
+    # Numbers are merged in a hash table, while a text or a struct among the values makes Spark sort all rows.
+    return days.agg(*named(**{column: f"max_by({column}, line_id)" for column in columns}))
 
 
 def index_returns(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

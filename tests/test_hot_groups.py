@@ -12,6 +12,7 @@ from sectorflow.operators import groups
 from sectorflow.operators.concentration import concentration
 from sectorflow.operators.constituents import capped_weights
 from sectorflow.plans import audits, digest, reports, stocks, summaries
+from sectorflow.plans.feeds import Feeds
 from tests.builders import MONDAY, write_tables
 from tests.compare import assert_same_rows, plan_of, settings, sql_rows
 from tests.messy import MessyMarket
@@ -152,3 +153,7 @@ def test_the_sector_summary_scans_the_quotes_once_and_only_its_columns(spark, sa
 def test_plans_keep_their_numbers_of_scans_and_shuffles(spark, sample_dir, job, scans, shuffles):
     plan = plan_of(job(spark, sample_dir))
     assert (plan.count("FileScan"), len(re.findall(r"\bExchange ", plan))) == (scans, shuffles)
+
+
+def test_stock_days_of_numbers_are_found_without_sorting_the_quotes(spark, sample_dir):
+    assert "SortAggregate(key=[trade_date" not in plan_of(Feeds.read(spark, sample_dir).stock_days("price", "turnover"))
