@@ -4,12 +4,13 @@ An average covers a series' latest rows, but only those within the last ``HORIZO
 Gaps are not filled with zeros, and a series that was away for long starts afresh.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorflow.functions.expressions import named
+from sectorflow.functions.expressions import named, one_of
 from sectorflow.functions.numbers import three_decimals
 from sectorflow.operators.sessions import with_session_numbers
 
@@ -68,8 +69,8 @@ def momentum_of_companies(days: DataFrame, sessions: DataFrame) -> DataFrame:
     return with_ratios(averages, as_published=False).select("company_id", "trade_date", "listings", *MEASURES)
 
 
-def horizons_at_landing(landings: DataFrame) -> DataFrame:
-    """What could be seen when each session's file landed.
+def horizons_at_landing(landings: DataFrame, sessions: Collection[date] | None = None) -> DataFrame:
+    """What could be seen when the file of each session, or of each of the given ones, landed.
 
     ``horizon`` lists the session and the latest earlier ones that had landed by then, newest first.
     ``late_sessions`` counts those of its true horizon that had not, and ``outstanding`` all earlier ones that
@@ -80,6 +81,7 @@ def horizons_at_landing(landings: DataFrame) -> DataFrame:
     return (
         landings.agg(*named(files="sort_array(collect_list(struct(trade_date, landed_at)), false)"))
         .selectExpr("files", "posexplode(files) AS (newer, own)")
+        .where("true" if sessions is None else one_of("own.trade_date", sessions))
         .select("own.*", *named(earlier="slice(files, newer + 1, size(files))"))
         .select("trade_date", "earlier", *named(known=known, late_sessions=f"size({late})"))
         .select(

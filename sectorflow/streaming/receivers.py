@@ -80,7 +80,7 @@ class MomentumLogger(Receiver):
             turnover = self.table("turnover", TURNOVER_SCHEMA)
             subtotals = quotes.subtotals(delivery.lines(STOCKS), self.sector_names, ["is_current"])
             turnover.append_sessions(daily_turnover(subtotals), sessions)
-            horizons = horizons_at_landing(delivery.stock_landings())
+            horizons = horizons_at_landing(delivery.stock_landings(), sessions)
             self.output.append_sessions(momentum_over_horizons(turnover.read(), horizons), sessions)
 
 
@@ -124,8 +124,7 @@ class SurgeAlerter(Receiver):
         is_past = one_of("trade_date", delivery.sessions_before_all_new())
         days = self._since_usable_tail(history, is_past)
         days = self._latest(days.where(is_past)).unionByName(days.where(f"NOT {is_past}"))
-        horizons = horizons_at_landing(landings).where(one_of("trade_date", new))
-        (outstanding,) = horizons.agg(F.max("outstanding")).first()
+        (outstanding,) = horizons_at_landing(landings, new).agg(F.max("outstanding")).first()
         # There is one landing per calendar day at most.
         self.output.append_sessions(surges(days.join(F.broadcast(landings), "trade_date"), outstanding), new)
 
