@@ -17,6 +17,7 @@ from sectorflow.session import start_session
 from sectorflow.streaming.runner import Pace
 
 FAILED_RUN_STATUS = 2
+MARKET_JOBS = (import_csv, import_summaries, *JOBS)
 
 
 def _parameters(job: Callable[..., DataFrame]) -> tuple[str, list[inspect.Parameter]]:
@@ -40,10 +41,14 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
         parser.add_argument(flag, type=reader, default=option.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("sectorflow", description="Where money is moving between stock-market sectors.")
+def build_parser(
+    program: str = "sectorflow",
+    purpose: str = "Where money is moving between stock-market sectors.",
+    jobs: Sequence[Callable[..., DataFrame]] = MARKET_JOBS,
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=purpose)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (import_csv, import_summaries, *JOBS):
+    for job in jobs:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -56,8 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sectorflow").setLevel(logging.INFO)
     if "every" in arguments:
