@@ -106,3 +106,17 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int =
     """The ten nearest embeddings of each one whose id is a multiple of ``query_every``."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     return nearest_neighbours(vectors, vectors.where(f"vec_id % {query_every} = 0"))
+
+
+JOBS = (
+    url_verdicts,
+    page_texts,
+    document_languages,
+    quality_ledger,
+    documents_without_repeats,
+    near_duplicate_groups,
+    source_mixture,
+    packed_pieces,
+    token_shards,
+    embedding_neighbours,
+)

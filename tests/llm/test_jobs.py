@@ -10,24 +10,13 @@ import pytest
 
 import corpus_pipeline
 from sectorflow.llm import jobs
+from sectorflow.llm.__main__ import main
 from sectorflow.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
 
-JOBS = [
-    corpus_pipeline.run,
-    jobs.near_duplicate_groups,
-    jobs.url_verdicts,
-    jobs.page_texts,
-    jobs.document_languages,
-    jobs.quality_ledger,
-    jobs.documents_without_repeats,
-    jobs.source_mixture,
-    jobs.packed_pieces,
-    jobs.token_shards,
-    jobs.embedding_neighbours,
-]
+JOBS = [corpus_pipeline.run, *jobs.JOBS]
 
 
 def run_all(spark, data_dir):
@@ -76,6 +65,13 @@ def test_the_groups_of_the_sample_are_those_of_comparing_all_pairs(on_sample, sa
     assert_same_rows(found, plain.groups(sets, plain.links(sets, Fraction(9, 10))))
 
 
+def test_the_command_line_runs_a_job_with_its_options(on_sample, sample_dir, tmp_path, out_dir):
+    assert main(["quality_ledger", sample_dir, "--out-dir", str(out_dir), "--save", str(tmp_path / "saved")]) == 0
+    saved, expected = pq.read_table(tmp_path / "saved"), on_sample[jobs.quality_ledger].result()
+    assert saved.sort_by("doc_id").to_pylist() == expected.sort_by("doc_id").to_pylist()
+    assert (out_dir / "quality_ledger").is_dir()
+
+
 def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark):
     random = Random(1)
     clean = [
