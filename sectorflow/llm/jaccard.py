@@ -4,7 +4,8 @@ Documents with equal sets are merged under the smallest id. These representative
 which are sorted by set size and cut into tiles of bounded bytes: many small cells share a tile, and a large cell spans
 several. A task takes one tile, or two whose sizes are compatible, and indexes their count vectors (``count_tree``).
 Only the documents of pairs that survive the tree's bound are then joined to their texts, and the overlap of those pairs
-is computed. Spark connects what the tasks have found.
+is computed. Spark connects what the tasks have found. Where only the groups are wanted, tiles that are already known to
+lie in one group are not compared, so the work on a flood of near copies grows with their number, not with its square.
 
 A document is a ``doc_id``. Of rows that share one, only that with the smallest hash of its text counts, and a row
 without one is left out. A null text, or one without words, has an empty set and is linked with nothing. Other columns
@@ -28,7 +29,7 @@ from sectorflow.llm.columns import Carried
 from sectorflow.llm.count_tree import CountTree, reaches, unpack_vectors
 from sectorflow.llm.offsets import with_offsets
 from sectorflow.llm.shingles import Sets, shingle_sets
-from sectorflow.operators.groups import first_rows, join_lookup
+from sectorflow.operators.groups import GroupFacts, first_rows, join_lookup
 from sectorflow.operators.lineage import smallest_connected
 from sectorflow.sources.scratch import materialize
 
@@ -39,6 +40,7 @@ TILE_BYTES = 4 * 2**20
 ENTRY_BYTES = 4096
 _VERSION = "xxhash64(text)"
 _TASK = ("first", "second")
+_STARS = "node long, parent long, links long"
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,40 @@ def _with_details(entries: DataFrame, details: DataFrame) -> DataFrame:
     return entries.hint("shuffle_hash").join(details, ["doc_id", "version"]).distinct()
 
 
+def _neighbouring_tiles(tiles: DataFrame) -> DataFrame:
+    """Tasks for each tile of a cell alone, and with the next one."""
+    held = tiles.select("cell", "tile").distinct()
+    wanted = held.selectExpr("cell", "tile AS first", "explode(array(tile, tile + 1)) AS second")
+    return wanted.join(held.withColumnRenamed("tile", "second"), ["cell", "second"], "left_semi")
+
+
+def _fitting_tiles(asking: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Tasks for each tile with ``asking`` entries alone, and with each later one of their cell whose sizes fit."""
+    # The top level of the index: the range of sizes that each tile holds of each cell.
+    sizes = named(least="min(n_shingles)", most="max(n_shingles)")
+    firsts = asking.groupBy("cell", "tile").agg(*sizes).toDF("cell", "first", "least", "most")
+    seconds = tiles.groupBy("cell", "tile").agg(*sizes).toDF("cell", "second", "other_least", "other_most")
+    part, whole = threshold.as_integer_ratio()
+    fit = f"most * {whole} >= other_least * {part} AND other_most * {whole} >= least * {part}"
+    return firsts.join(seconds, "cell").where(f"first <= second AND {fit}").select("cell", *_TASK)
+
+
+def _with_cores(tiles: DataFrame, roots: DataFrame) -> DataFrame:
+    """The entries of the cells that reach beyond two tiles. ``in_core`` is 1 in the cell's largest group, else 0."""
+    crowded = tiles.groupBy("cell").agg(*named(reach="max(tile) - min(tile)")).where("reach > 1").select("cell")
+    grouped = materialize(
+        join_lookup(tiles, crowded, ["cell"])
+        .join(roots.selectExpr("node AS doc_id", "parent AS root"), "doc_id", "left")
+        .withColumn("root", F.coalesce("root", "doc_id"))
+    )
+    cores = grouped.groupBy("cell", "root").count().groupBy("cell").agg(*named(core="max(struct(count, root)).root"))
+    return join_lookup(grouped, cores, ["cell"]).select(*tiles.columns, *named(in_core="int(root = core)"))
+
+
+def _links_of(stars: DataFrame) -> DataFrame:
+    return stars.where("parent < node").select("node", "parent")
+
+
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -112,7 +148,8 @@ class JaccardJoin:
         )
         summaries = materialize(summarize_sets(self._texts, width, self.threshold))
         self.membership = materialize(self._merge_copies(summaries))
-        self._tiles = materialize(self._cut_tiles(cell_members(summaries, self.threshold), tile_bytes))
+        self._tile_bytes = tile_bytes
+        self._tiles = self._cut_tiles(self._entries(cell_members(summaries, self.threshold)), "cell")
         self._vectors = summaries.select("doc_id", "version", "counts")
 
     @staticmethod
@@ -124,7 +161,8 @@ class JaccardJoin:
         merged = join_lookup(sets, classes, ["fingerprint", "apart"])
         return merged.selectExpr("doc_id", "size AS n_shingles", "representative", "copies", "version", "bytes")
 
-    def _cut_tiles(self, members: DataFrame, tile_bytes: int) -> DataFrame:
+    def _entries(self, members: DataFrame) -> DataFrame:
+        """A row for each representative in each cell that it shares with another."""
         listed = members.groupBy("doc_id").agg(*named(cells="sort_array(collect_list(cell))"))
         entries = (
             materialize(listed.join(self.membership.where("doc_id = representative"), "doc_id"))
@@ -133,33 +171,52 @@ class JaccardJoin:
             .drop("cells", "at", "representative")
         )
         shared = entries.groupBy("cell").count().where("count > 1").select("cell")
-        entries = materialize(join_lookup(entries, shared, ["cell"]))
-        placed = with_offsets(entries, ["cell", "n_shingles", "doc_id"], f"bytes + {ENTRY_BYTES}", "before")
-        return placed.withColumn("tile", F.expr(f"before DIV {tile_bytes}")).drop("before", "bytes")
+        return join_lookup(entries, shared, ["cell"])
+
+    def _cut_tiles(self, entries: DataFrame, *sections: str) -> DataFrame:
+        order = [*sections, "n_shingles", "doc_id"]
+        placed = with_offsets(materialize(entries), order, f"bytes + {ENTRY_BYTES}", "before")
+        return materialize(placed.withColumn("tile", F.expr(f"before DIV {self._tile_bytes}")).drop("before"))
 
-    def _search(self, report: Callable[[_Matches], pa.Table], schema: str) -> DataFrame:
+    def _search(
+        self, tiles: DataFrame, tasks: DataFrame, texts: DataFrame, report: Callable[[_Matches], pa.Table], schema: str
+    ) -> DataFrame:
         width, threshold = self.width, self.threshold
-        # The top level of the index: the range of sizes that each tile holds of each cell.
-        boxes = self._tiles.groupBy("cell", "tile").agg(*named(least="min(n_shingles)", most="max(n_shingles)"))
-        tasks = (
-            boxes.selectExpr("cell", "tile AS first", "most")
-            .join(boxes.selectExpr("cell", "tile AS second", "least"), "cell")
-            .where(f"first <= second AND most * {threshold.denominator} >= least * {threshold.numerator}")
-            .selectExpr("cell", "first", "second", "explode(array_distinct(array(first, second))) AS tile")
-        )
-        indexed = _with_details(self._tiles.join(tasks, ["cell", "tile"]), self._vectors)
+        needed = tasks.selectExpr("*", "explode(array_distinct(array(first, second))) AS tile")
+        indexed = _with_details(tiles.drop("bytes").join(needed, ["cell", "tile"]), self._vectors)
         survivors = indexed.groupBy(*_TASK).applyInArrow(lambda rows: _survivors(rows, threshold), indexed.schema)
-        with_texts = _with_details(survivors, self._texts).groupBy(*_TASK)
+        with_texts = _with_details(survivors, texts).groupBy(*_TASK)
         return with_texts.applyInArrow(lambda rows: report(_match(rows, width, threshold)), schema)
 
+    def _search_all(self, report: Callable[[_Matches], pa.Table], schema: str) -> DataFrame:
+        tasks = _fitting_tiles(self._tiles, self._tiles, self.threshold)
+        return self._search(self._tiles, tasks, self._texts, report, schema)
+
     def pairs(self) -> DataFrame:
         """Each link between two representatives: ``left_id``, the greater ``right_id``, and their ``similarity``."""
-        return self._search(_as_pairs, "left_id long, right_id long, similarity double")
+        return self._search_all(_as_pairs, "left_id long, right_id long, similarity double")
+
+    def groups(self) -> DataFrame:
+        """Each document's ``component_id``, exactly as in ``components``, but without looking at every link.
+
+        Neighbouring tiles are searched first, which settles the small cells and chains most near copies together. In
+        a larger cell, the links within its largest group so far can change nothing. The cell is therefore tiled anew
+        with that group last, and only the tiles that hold other documents are compared with the rest.
+        """
+        near = self._search(self._tiles, _neighbouring_tiles(self._tiles), self._texts, _as_stars, _STARS)
+        roots = smallest_connected(_links_of(near))
+        tiles = self._cut_tiles(_with_cores(self._tiles, roots), "cell", "in_core")
+        tasks = materialize(_fitting_tiles(tiles.where("in_core = 0"), tiles, self.threshold))
+        if not tasks.isEmpty():
+            texts = GroupFacts(tiles.select("doc_id").distinct(), ["doc_id"]).prefilter(self._texts)
+            roots = smallest_connected(roots.union(_links_of(self._search(tiles, tasks, texts, _as_stars, _STARS))))
+        rooted = self.membership.join(roots.withColumnRenamed("node", "representative"), "representative", "left")
+        return rooted.select("doc_id", *named(component_id="coalesce(parent, representative)"))
 
     def components(self) -> DataFrame:
         """Each document's ``n_shingles``, the smallest id that its links reach as ``component_id``, and ``n_links``."""
-        stars = materialize(self._search(_as_stars, "node long, parent long, links long"))
-        roots = smallest_connected(stars.where("parent < node").select("node", "parent"))
+        stars = materialize(self._search_all(_as_stars, _STARS))
+        roots = smallest_connected(_links_of(stars))
         linked = (
             stars.unionByName(roots, allowMissingColumns=True)
             .groupBy(*named(representative="node"))
@@ -174,6 +231,6 @@ class JaccardJoin:
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One unchanged row for each group of linked documents: that of its smallest id."""
-    firsts = JaccardJoin(docs, width, threshold).components().where("doc_id = component_id").select("doc_id")
+    firsts = JaccardJoin(docs, width, threshold).groups().where("doc_id = component_id").select("doc_id")
     carried = Carried(docs, "doc_id", "text")
     return carried.restore(first_rows(carried.rows, ["doc_id"], _VERSION, 1).join(firsts, "doc_id", "left_semi"))
