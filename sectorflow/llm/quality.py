@@ -15,6 +15,8 @@ from sectorflow.llm.batches import WORD
 from sectorflow.llm.columns import computed_once
 
 REPEAT_WINDOW = 5
+# Enough for the place of a word in any array.
+PLACE_BITS = 31
 # Common English terms of abuse.
 INSULTS = ("idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "worthless")
 
@@ -59,8 +61,34 @@ STRICT = Policy(3, tuple(RULES))
 POLICIES = {policy.version: policy for policy in (BASE, STANDARD, STRICT)}
 
 
+def _with_repeat_starts(split: DataFrame) -> DataFrame:
+    """Add ``starts``: in rising order, the places in ``words`` of the windows that occur twice or more.
+
+    Sorting puts equal windows side by side. All are sorted as one number, a hash above the place, and only the few
+    whose hash recurs are then spelled out and compared.
+    """
+    mixed = " ^ ".join(f"shiftleft(hashes[at + {ahead}], {7 * ahead})" for ahead in range(1, REPEAT_WINDOW))
+    steps = {
+        "hashes": "transform(words, word -> xxhash64(word))",
+        # Spark sorts numbers without boxing them only if their type rules out nulls.
+        "keys": f"""sort_array(transform(slice(hashes, 1, greatest(size(hashes) - {REPEAT_WINDOW - 1}, 0)),
+            (first, at) -> coalesce(((first ^ {mixed}) & {-(2**PLACE_BITS)}L) | at, 0L)))""",
+        "suspects": f"""transform(
+            filter(keys, (key, at) -> (key ^ get(keys, at - 1)) >>> {PLACE_BITS} = 0
+                OR (key ^ get(keys, at + 1)) >>> {PLACE_BITS} = 0),
+            key -> int(key & {2**PLACE_BITS - 1}L))""",
+        "ranked": f"""sort_array(transform(suspects,
+            at -> named_struct('phrase', concat_ws(' ', slice(words, at + 1, {REPEAT_WINDOW})), 'at', at)))""",
+        "starts": """sort_array(filter(ranked, (one, at) ->
+            one.phrase = get(ranked, at - 1).phrase OR one.phrase = get(ranked, at + 1).phrase).at)""",
+    }
+    for name, step in steps.items():
+        split = split.withColumn(name, F.expr(step))
+    return split
+
+
 def _measure(docs: DataFrame) -> DataFrame:
-    # Each array is used at least twice by the next step, which keeps Catalyst from recomputing it inside a lambda.
+    # Each array that a lambda reads is used at least twice, which keeps Catalyst from recomputing it in there.
     split = docs.select("doc_id", *named(text="coalesce(text, '')")).select(
         "*",
         *named(
@@ -68,15 +96,6 @@ def _measure(docs: DataFrame) -> DataFrame:
             lines=rf"filter(split(text, '\n'), line -> line RLIKE {WORD})",
         ),
     )
-    windows = f"""transform(slice(words, 1, greatest(size(words) - {REPEAT_WINDOW - 1}, 0)),
-        (word, at) -> concat_ws(' ', slice(words, at + 1, {REPEAT_WINDOW})))"""
-    # Sorting puts equal windows side by side. Most texts have none and are spared it.
-    ranked = """if(size(array_distinct(windows)) = size(windows), array(),
-        sort_array(transform(windows, (phrase, at) -> named_struct('phrase', phrase, 'at', at))))"""
-    starts = """sort_array(filter(ranked, (one, at) ->
-        one.phrase = get(ranked, at - 1).phrase OR one.phrase = get(ranked, at + 1).phrase).at)"""
-    for name, step in {"windows": windows, "ranked": ranked, "starts": starts}.items():
-        split = split.withColumn(name, F.expr(step))
     measurements = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
@@ -91,7 +110,8 @@ def _measure(docs: DataFrame) -> DataFrame:
         "n_stutters": "size(filter(words, (word, at) -> word = get(words, at - 1)))",
         "n_insults": f"size(filter(words, word -> lower(rtrim('.,;:!?', word)) IN {INSULTS}))",
     }
-    return split.select("doc_id", *named(**{name: f"bigint({sql})" for name, sql in measurements.items()}))
+    counts = named(**{name: f"bigint({sql})" for name, sql in measurements.items()})
+    return _with_repeat_starts(split).select("doc_id", *counts)
 
 
 def with_failed_bits(measured: DataFrame) -> DataFrame:

@@ -24,6 +24,13 @@ def test_measurements_equal_the_plain_ones(spark):
     assert_same_rows(found, [(doc_id, *measurements(text)) for doc_id, text in rows])
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PLACE_BITS", 62)
+    text = prose(Random(4), 200)
+    rows = list(enumerate([text, f"{text} {' '.join(text.split()[20:27])}"]))
+    assert_same_rows(quality.build_ledger(documents(spark, rows)).select("doc_id", "n_repeat_words"), [(0, 0), (1, 14)])
+
+
 def test_each_kind_of_junk_sets_its_own_bit(spark):
     # Made-up junk, each spoiled in one way.
     words = prose(Random(2), 50).split()
