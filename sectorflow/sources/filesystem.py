@@ -31,6 +31,11 @@ class Folder:
         """The absolute address with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._at("")).toUri().toASCIIString().rstrip("/")
 
+    @property
+    def location(self) -> str:
+        """As ``uri``, but unescaped, as Spark takes a path."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -52,6 +57,12 @@ class Folder:
         finally:
             stream.close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Write or replace a small file, so that a reader sees all of it or nothing."""
+        with self.staging() as staging:
+            self.create(f"{staging}/file", content)
+            self.put_in_place(f"{staging}/file", name)
+
     def read(self, name: str) -> bytes:
         """The content of a small file."""
         stream = self._fs.open(self._at(name))

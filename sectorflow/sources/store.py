@@ -28,9 +28,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-class _Table:
+class VersionedTable:
     """The versions in a folder. Without a ``schema``, the table must exist and has that of its last version."""
 
+    MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -53,7 +55,7 @@ class _Table:
 
     def _save(self, rows: DataFrame, name: str, *partition_by: str) -> None:
         writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.folder / name)
+        writer.options(**self.MARKED).parquet(self.folder / name)
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         last = max((int(name[-8:]) for name in self._started(self.folder.names())), default=0)
@@ -69,7 +71,7 @@ class _Table:
         return reader.parquet(*(self.folder / name for name in names)).select(*self.schema.names)
 
 
-class SnapshotTable(_Table):
+class SnapshotTable(VersionedTable):
     """A table whose newest version is its whole content."""
 
     def read(self) -> DataFrame:
@@ -80,7 +82,7 @@ class SnapshotTable(_Table):
         return self._read([self._write(rows)])
 
 
-class AppendTable(_Table):
+class AppendTable(VersionedTable):
     """A table that only grows: its content is all its versions together.
 
     Runs of versions are copied into ``_merged``, so that years of daily writes are read from a few dozen folders.
@@ -182,7 +184,7 @@ class KeyedTable:
         return self.read()
 
 
-class SessionTable(_Table):
+class SessionTable(VersionedTable):
     """A table with a folder per ``trade_date``, in which the newest write of each date counts.
 
     Each write ends by listing the folders that count from then on, and a read needs only the newest list.
@@ -207,9 +209,7 @@ class SessionTable(_Table):
         # Rebalancing gives a small session one file and splits a large one among tasks.
         version = self._write(rows.hint("rebalance", "trade_date"), "trade_date")
         folders |= dict.fromkeys(self._dates_in(version), version)
-        with self.folder.staging() as staging:
-            self.folder.create(f"{staging}/list", json.dumps(folders).encode())
-            self.folder.put_in_place(f"{staging}/list", f"_sessions-{version[-8:]}")
+        self.folder.write(f"_sessions-{version[-8:]}", json.dumps(folders).encode())
         return self.read()
 
 

@@ -39,15 +39,20 @@ def assert_same_rows(got: DataFrame | Iterable[tuple], expected: DataFrame | Ite
     assert len(got) == len(expected), f"got {len(got)} rows, expected {len(expected)}"
 
 
-def run_sql(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a SQL statement of the library."""
+def run_query(data_dir: str, query: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        result = database.execute(statement(name))
+        result = database.execute(query)
         return [column[0] for column in result.description], result.fetchall()
 
 
+def run_sql(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a SQL statement of the library."""
+    return run_query(data_dir, statement(name))
+
+
 def sql_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     names, rows = run_sql(data_dir, name)
     return [tuple(row[names.index(column)] for column in columns) for row in rows] if columns else rows
