@@ -10,5 +10,8 @@
 ``packing``       training sequences in which similar documents are neighbours
 ``token_shards``  token ids as compressed, searchable files
 ``neighbours``    approximate nearest neighbours of embeddings
+``archive``       WARC records (``warc``) with each payload stored once, under its digest
+``alignment``     links between the tokens of two tokenizers, indexed by bitmaps
+``spelling``      groups of spellings that are one edit apart, by finite-state composition
 ``jobs``          each of these on the tables of a data folder
 """

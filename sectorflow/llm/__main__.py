@@ -4,11 +4,12 @@ import sys
 from collections.abc import Sequence
 
 from sectorflow import cli
-from sectorflow.llm.jobs import JOBS
+from sectorflow.llm.jobs import JOBS, export_warc, import_warc
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    return cli.main(argv, cli.build_parser("sectorflow.llm", "Prepare text for training language models.", JOBS))
+    jobs = (*JOBS, import_warc, export_warc)
+    return cli.main(argv, cli.build_parser("sectorflow.llm", "Prepare text for training language models.", jobs))
 
 
 if __name__ == "__main__":

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 from sectorflow.functions.workers import ship_with_tasks
 
@@ -21,6 +22,11 @@ def readable(column: str) -> str:
     return f"make_valid_utf8(coalesce({column}, ''))"
 
 
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's way to an address of Spark's, for a task that reads or writes a file itself."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array, and the edges between its values, from 0 to the number of bytes."""
     is_large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)

@@ -7,7 +7,9 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages``
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.functions.expressions import named
-from sectorflow.llm import quality
+from sectorflow.llm import quality, spelling, warc
+from sectorflow.llm.alignment import PairIndex
+from sectorflow.llm.archive import ContentArchive
 from sectorflow.llm.jaccard import JaccardJoin
 from sectorflow.llm.language import fit_language_model, identify_languages
 from sectorflow.llm.line_chunks import remove_repeated_chunks
@@ -16,6 +18,7 @@ from sectorflow.llm.neighbours import nearest_neighbours
 from sectorflow.llm.packing import pack_along_curve
 from sectorflow.llm.templates import extract_main_text
 from sectorflow.llm.token_shards import TokenStore
+from sectorflow.llm.tokenizer_pair import SharedPair
 from sectorflow.llm.tokenizing import tokenizer_file
 from sectorflow.llm.url_filter import Rule, count_words, judge_urls
 from sectorflow.sources.scratch import output_folder
@@ -108,6 +111,50 @@ def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int =
     return nearest_neighbours(vectors, vectors.where(f"vec_id % {query_every} = 0"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None, revisit_from: int = 0) -> DataFrame:
+    """Write a WARC record for every page into ``archive``, rebuild the records from there and list what they hold.
+
+    Of pages with the same ``html`` of at least ``revisit_from`` bytes, the last is a response that the others revisit.
+    """
+    archive = ContentArchive(spark, f"{output_folder(spark, out_dir)}/archive")
+    archive.add(warc.responses(spark.read.parquet(table_path(data_dir, "pages"))), revisit_from)
+    return warc.list_captures(archive.records())
+
+
+def import_warc(spark: SparkSession, warc_dir: str, out_dir: str) -> DataFrame:
+    """Add the WARC files below a folder to ``archive``; return each archived file's records and false digests."""
+    archive = ContentArchive(spark, f"{out_dir}/archive")
+    archive.add(warc.read_files(spark, warc_dir))
+    counts = named(records="count(1)", false_digests="count_if(NOT digest_agrees)")
+    return archive.heads.read().groupBy("source").agg(*counts)
+
+
+def export_warc(spark: SparkSession, out_dir: str, warc_dir: str) -> DataFrame:
+    """Write all records of ``archive`` as compressed WARC files, and return their list."""
+    return warc.write_files(ContentArchive(spark, f"{out_dir}/archive").records(), warc_dir)
+
+
+def _pair_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None) -> PairIndex:
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    digest = "if(groups = '', '', sha2(groups, 256))"
+    return PairIndex(read_documents(spark, data_dir), SharedPair(spark, *files), groups_as=digest)
+
+
+def alignment_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces, and how usual those links are."""
+    return _pair_index(spark, data_dir, tokenizer_dir).scores().withColumnRenamed("groups", "groups_sha256")
+
+
+def linked_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How often, and in how many documents, each byte-level token overlaps each sentence piece."""
+    return _pair_index(spark, data_dir, tokenizer_dir).pairs()
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every common word of the documents with the commoner spelling that it is a variant of."""
+    return spelling.group_variants(spelling.vocabulary(spelling.words_in(read_documents(spark, data_dir))))
+
+
 JOBS = (
     url_verdicts,
     page_texts,
@@ -119,4 +166,8 @@ JOBS = (
     packed_pieces,
     token_shards,
     embedding_neighbours,
+    archived_pages,
+    alignment_scores,
+    linked_tokens,
+    spelling_variants,
 )

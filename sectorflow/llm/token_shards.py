@@ -10,13 +10,12 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.functions.expressions import named
 from sectorflow.functions.workers import ship_with_tasks
-from sectorflow.llm.batches import SLICE_BYTES, binary_array, edges_of, readable, slices
+from sectorflow.llm.batches import SLICE_BYTES, binary_array, edges_of, file_system, readable, slices
 from sectorflow.llm.offsets import with_offsets
 from sectorflow.llm.tokenizing import SharedTokenizer
 from sectorflow.llm.wavelet import Shard, WaveletMatrix
@@ -32,10 +31,6 @@ LOOKUPS_PER_BATCH = 2**16
 _MANIFEST = "file string, start long, n_tokens long, n_docs long, n_bytes long"
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _fill_shards(batches: Iterable[pa.RecordBatch], tokenizer: SharedTokenizer, shard_tokens: int) -> Iterator[Shard]:
     """A shard ends with the document that fills it."""
     waiting: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
@@ -85,7 +80,7 @@ class TokenStore:
         tokenizer, uri = SharedTokenizer(docs.sparkSession, tokenizer_path, end_id), self.shards_uri
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = _file_system(uri)
+            files, folder = file_system(uri)
             files.create_dir(folder)
             part, attempt = TaskContext.get().partitionId(), uuid4().hex
             for number, shard in enumerate(_fill_shards(batches, tokenizer, shard_tokens)):
@@ -107,7 +102,7 @@ class TokenStore:
         uri = self.shards_uri
 
         def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = _file_system(uri)
+            files, folder = file_system(uri)
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 with files.open_input_file(f"{folder}/{entry['file']}") as stream:
                     shard = Shard.from_bytes(stream.read())

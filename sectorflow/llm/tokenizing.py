@@ -29,7 +29,7 @@ _MARKS = '!"#$%&()*+,-./:;?'
 _SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 # Latin, Greek and Cyrillic letters, which no Unicode normal form combines with one another.
 _LETTERS = [chr(code) for code in range(0x500) if chr(code).isalpha()]
-_PROBE = "It's  a Café's\n\n menu: 12 o'clock \u00a0 x\n" + " ".join(f"ab{mark}{mark}\nc{mark}d" for mark in _MARKS)
+PROBE = "It's  a Café's\n\n menu: 12 o'clock \u00a0 x\n" + " ".join(f"ab{mark}{mark}\nc{mark}d" for mark in _MARKS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,7 +37,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def word_ends(data: np.ndarray) -> np.ndarray:
     """The positions of each blank or line feed after a visible character, and of each mark after a letter."""
     ends_word = np.zeros((256, 256), bool)
     ends_word[ord("!") :, list(b" \n")] = True
@@ -68,7 +68,7 @@ class Encoder:
         self.plain_word = re.compile(f"(\n?)((?:^ )?[{''.join(map(chr, self.spelling)).strip()}]+)")
         self.line_feed = self._ids("\n").tobytes()
         self.by_words = True
-        if self.encode(pa.array([_PROBE]), 0)[0][:-1].tolist() != self._ids(_PROBE).tolist():
+        if self.encode(pa.array([PROBE]), 0)[0][:-1].tolist() != self._ids(PROBE).tolist():
             self.by_words = False
             self.known.clear()
 
@@ -112,7 +112,7 @@ class Encoder:
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[text_edges] = True
         if self.by_words:
-            is_edge[_word_ends(data)] = True
+            is_edge[word_ends(data)] = True
         edges = np.flatnonzero(is_edge)
         pieces = binary_array(data, edges).dictionary_encode()
         distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())

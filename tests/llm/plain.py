@@ -5,9 +5,11 @@ import string
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
+from os.path import commonprefix
 
 import numpy as np
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sectorflow.llm.tokenizing import tokenizer_file
@@ -76,3 +78,67 @@ def nearest(vectors: dict[int, list[float]], query_id: int, count: int = 10) ->
     points = np.array(list(vectors.values()), np.float32).astype(float)
     distances = np.linalg.norm(points - np.array(vectors[query_id], np.float32), axis=1).tolist()
     return sorted((distance, vec_id) for distance, vec_id in zip(distances, vectors) if vec_id != query_id)[:count]
+
+
+@cache
+def _tokenizer_pair() -> tuple[Tokenizer, SentencePieceProcessor, dict[str, int]]:
+    a = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    a.encode_special_tokens = True
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = sorted(set(range(256)) - set(visible))
+    byte_of = {chr(byte): byte for byte in visible} | {chr(256 + at): byte for at, byte in enumerate(hidden)}
+    return a, SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model")), byte_of
+
+
+def alignment(text: str | None) -> tuple[list[tuple], list[tuple[int, int]]]:
+    """The groups of a text as first byte, end, ids of A and ids of B, and its links as pairs of ids."""
+    a, b, byte_of = _tokenizer_pair()
+    a_ids, b_ids = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text or "")
+    a_bytes = [bytes(map(byte_of.get, a.id_to_token(token))) for token in a_ids]
+    pieces = [b.id_to_piece(token).replace("▁", " ") for token in b_ids]
+    b_bytes = [bytes.fromhex(piece[3:5]) if re.fullmatch("<0x..>", piece) else piece.encode() for piece in pieces]
+    if not text or not b"".join(a_bytes) == b"".join(b_bytes) == f" {text}".encode():
+        return [], []
+    owners = list(zip(*([at for at, token in enumerate(side) for _ in token] for side in (a_bytes, b_bytes))))
+    inner = [at for at, (old, new) in enumerate(pairwise(owners), 1) if old[0] != new[0] and old[1] != new[1]]
+    found = [
+        (start, end, a_ids[owners[start][0] : owners[end - 1][0] + 1], b_ids[owners[start][1] : owners[end - 1][1] + 1])
+        for start, end in pairwise([0, *inner, len(owners)])
+    ]
+    return found, [(a_ids[one], b_ids[other]) for one, other in dict.fromkeys(owners)]
+
+
+def alignment_scores(docs: list[tuple]) -> list[tuple]:
+    """Per id and text: tokens of A and B, groups, links, best links, their summed counts, and the groups as text."""
+    aligned = [alignment(text) for _, text in docs]
+    counts, best, scored = Counter(link for _, linked in aligned for link in linked), Counter(), []
+    for (_, b), times in counts.items():
+        best[b] = max(best[b], times)
+    for (doc_id, _), (found, linked) in zip(docs, aligned):
+        sizes = [sum(len(group[side]) for group in found) for side in (2, 3)]
+        scores = sum(counts[link] == best[link[1]] for link in linked), sum(map(counts.get, linked))
+        spelled = ";".join("|".join(",".join(map(str, ids)) for ids in group[2:]) for group in found)
+        scored.append((doc_id, *sizes, len(found), len(linked), *scores, spelled))
+    return scored
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[A-Za-zÀ-ÿ]+", (text or "").translate(_LOWER))
+
+
+def is_one_edit(one: str, other: str) -> bool:
+    shared = len(commonprefix([one, other]))
+    one, other = one[shared:], other[shared:]
+    return one != other and (one[1:] == other[1:] or one[1:] == other or one == other[1:])
+
+
+def variant_groups(counts: dict[str, int]) -> list[tuple]:
+    """Each word's form, root, count, number of near words and form's count, from comparing all pairs."""
+    near = {word: [other for other in counts if is_one_edit(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 2 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]

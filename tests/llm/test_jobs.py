@@ -3,6 +3,7 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
+from hashlib import sha256
 from random import Random
 
 import pyarrow.parquet as pq
@@ -11,8 +12,9 @@ import pytest
 import corpus_pipeline
 from sectorflow.llm import jobs
 from sectorflow.llm.__main__ import main
+from sectorflow.llm.statements import SPELLING_VARIANTS_SQL
 from sectorflow.sources.scratch import materialize
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_query
 from tests.llm import plain
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
 
@@ -24,6 +26,11 @@ def run_all(spark, data_dir):
         return {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in JOBS}
 
 
+def result_of(results, job, *columns):
+    found = results[job].result()
+    return [tuple(row.values()) for row in found.select(columns or found.column_names).to_pylist()]
+
+
 @pytest.fixture(scope="module")
 def on_sample(spark, sample_dir):
     return run_all(spark, sample_dir)
@@ -65,6 +72,16 @@ def test_the_groups_of_the_sample_are_those_of_comparing_all_pairs(on_sample, sa
     assert_same_rows(found, plain.groups(sets, plain.links(sets, Fraction(9, 10))))
 
 
+def test_the_alignment_of_the_sample_is_that_of_counting_every_link(on_sample, sample):
+    scored = plain.alignment_scores([(doc.doc_id, doc.text) for doc in sample("documents").itertuples()])
+    expected = [(*row[:-1], row[-1] and sha256(row[-1].encode()).hexdigest()) for row in scored]
+    assert_same_rows(result_of(on_sample, jobs.alignment_scores), expected)
+
+
+def test_the_spelling_variants_of_the_sample_match_their_sql(on_sample, sample_dir):
+    assert_same_rows(result_of(on_sample, jobs.spelling_variants), run_query(sample_dir, SPELLING_VARIANTS_SQL)[1])
+
+
 def test_the_command_line_runs_a_job_with_its_options(on_sample, sample_dir, tmp_path, out_dir):
     assert main(["quality_ledger", sample_dir, "--out-dir", str(out_dir), "--save", str(tmp_path / "saved")]) == 0
     saved, expected = pq.read_table(tmp_path / "saved"), on_sample[jobs.quality_ledger].result()
