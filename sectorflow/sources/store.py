@@ -8,9 +8,10 @@ has one writer at a time.
 import json
 import re
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,10 @@ from sectorflow.sources.scratch import materialize
 
 # This many appended versions are merged into one folder, this many of those again, and so on.
 MERGE_EVERY = 32
+# The live rows of a table are written anew before a read has to pass over more than this many others for each.
+SUPERSEDED_PER_LIVE = 2
+# The month of a row as the number YYYYMM, or 0 without a date.
+MONTH = "coalesce(year(trade_date) * 100 + month(trade_date), 0)"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -57,9 +62,11 @@ class VersionedTable:
         writer = rows.select(*self.schema.names).write.partitionBy(*partition_by)
         writer.options(**self.MARKED).parquet(self.folder / name)
 
+    def next_write_no(self) -> int:
+        return max((int(name[-8:]) for name in self._started(self.folder.names())), default=0) + 1
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        last = max((int(name[-8:]) for name in self._started(self.folder.names())), default=0)
-        version = f"version={last + 1:08d}"
+        version = f"version={self.next_write_no():08d}"
         self._save(rows, version, *partition_by)
         self.folder.create(f"_done-{version[-8:]}", b"")
         return version
@@ -135,52 +142,75 @@ class AppendTable(VersionedTable):
 class KeyedTable:
     """A table in which the rows of a key are replaced together. A write holds only the keys that it changes.
 
-    It appends their new rows, and for each key a mark that hides the rows of earlier writes. Keys may be null.
+    It appends their new rows, and for each key a mark that hides the rows of earlier writes. Keys may be null. A write
+    that would leave too many hidden rows stores all live ones instead, as a new *base* in a subfolder, and the table
+    goes on there. Nothing outside the newest base is read again.
     """
 
+    _OWN = "write_no int, is_mark boolean, hides bigint"
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
-        own = StructType.fromDDL("write_no int, is_mark boolean")
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = list(keys)
-        self._changes = AppendTable(spark, path, schema and StructType([*schema, *own]))
-        self._columns = self._changes.schema.names[: -len(own)]
+        self.spark, self.folder, self.keys = spark, Folder(spark, path), list(keys)
+        own, schema = StructType.fromDDL(self._OWN), AppendTable(spark, self._newest_base(), schema).schema
+        self._columns = [name for name in schema.names if name not in own.names]
+        self._schema = StructType([*(schema[name] for name in self._columns), *own])
+
+    def _bases(self) -> list[str]:
+        return [name for name in self.folder.names() if re.fullmatch(r"base=[0-9]{8}", name)]
+
+    def _newest_base(self) -> str:
+        finished = (name for name in reversed(self._bases()) if self.folder.has(f"{name}/version={1:08d}/_SUCCESS"))
+        return self.folder / next(finished, "")
+
+    def _changes(self) -> AppendTable:
+        return AppendTable(self.spark, self._newest_base(), self._schema)
 
     def exists(self) -> bool:
-        return bool(self._changes.versions())
+        return bool(self._changes().versions())
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str, condition: str = "true") -> DataFrame:
         others = keys.toDF(*(f"other_{name}" for name in keys.columns))
         same_key = " AND ".join(f"{key} <=> other_{key}" for key in self.keys)
         return rows.join(others, F.expr(f"{same_key} AND {condition}"), how)
 
-    def without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        """Those of the rows whose key none of the others has."""
-        return self._join(rows, others.select(*self.keys).distinct(), "left_anti")
-
     def read(self) -> DataFrame:
-        rows = self._changes.read()
-        if len(self._changes.versions()) > 1:
+        changes = self._changes()
+        rows = changes.read()
+        if len(changes.versions()) > 1:
             marks = rows.where("is_mark").groupBy(*self.keys).agg(*named(write_no="max(write_no)"))
             rows = self._join(rows.where("NOT is_mark"), marks, "left_anti", "write_no < other_write_no")
         return rows.select(*self._columns)
 
-    def _digest(self, sign: int) -> Column:
-        return F.expr(f"{sign} * CAST(xxhash64(to_json(struct({', '.join(self._columns)}))) AS DECIMAL(20)) AS digest")
+    def _tally(self, adds: int, hides: int) -> list[Column]:
+        digest = f"{adds - hides} * CAST(xxhash64(to_json(struct({', '.join(self._columns)}))) AS DECIMAL(20))"
+        return [*map(F.col, self.keys), *named(digest=digest, adds=f"{adds}L", hides=f"{hides}L")]
+
+    def _marks(self, rows: DataFrame, replacing: DataFrame) -> DataFrame:
+        """A mark for each key whose rows would change, with the number that it ``adds`` and ``hides``."""
+        touched = rows.select(*self.keys).union(replacing.select(*self.keys))
+        stored = self._join(self.read(), touched.distinct(), "left_semi")
+        both = rows.select(*self._tally(1, 0)).union(stored.select(*self._tally(0, 1))).groupBy(*self.keys)
+        return both.agg(*named(is_mark="sum(digest) != 0", adds="sum(adds)", hides="sum(hides)")).where("is_mark")
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Put the rows in place of the stored ones with their keys or a key in ``replacing``, and return the table."""
-        write_no, rows = len(self._changes.versions()), rows.select(*self._columns, *named(is_mark="false"))
-        if write_no:
-            rows = materialize(rows)
-            touched = rows.select(*self.keys).union((rows if replacing is None else replacing).select(*self.keys))
-            stored = self._join(self.read(), touched.distinct(), "left_semi")
-            both = rows.select(*self.keys, self._digest(1)).union(stored.select(*self.keys, self._digest(-1)))
-            differences = both.groupBy(*self.keys).agg(*named(is_mark="sum(digest) != 0"))
-            marks = materialize(differences.where("is_mark"))
-            if marks.isEmpty():
-                return self.read()
-            rows = self._join(rows, marks, "left_semi").unionByName(marks, allowMissingColumns=True)
-        self._changes.append(rows.withColumn("write_no", F.lit(write_no)))
+        changes, rows, unmarked = self._changes(), rows.select(*self._columns), named(is_mark="false", hides="0L")
+        if not (write_no := len(changes.versions())):
+            return changes.append(rows.select("*", *unmarked, *named(write_no="0"))).select(*self._columns)
+        rows = materialize(rows)
+        marks = materialize(self._marks(rows, rows if replacing is None else replacing))
+        so_far = changes.read().selectExpr("false AS is_new", "is_mark", "bigint(NOT is_mark) AS adds", "hides")
+        afterwards = so_far.union(marks.selectExpr("true", "is_mark", "adds", "hides"))
+        is_bloated = f"count_if(is_mark) + sum(hides) > {SUPERSEDED_PER_LIVE} * (sum(adds) - sum(hides))"
+        differs, needs_base = afterwards.selectExpr("bool_or(is_new)", is_bloated).first()
+        changed = self._join(rows, marks, "left_semi")
+        if differs and needs_base:
+            live = self._join(self.read(), marks, "left_anti").union(changed)
+            base = self.folder / f"base={max((int(name[-8:]) for name in self._bases()), default=0) + 1:08d}"
+            AppendTable(self.spark, base, self._schema).append(live.select("*", *unmarked, *named(write_no="0")))
+        elif differs:
+            marked = changed.select("*", *unmarked).unionByName(marks, allowMissingColumns=True)
+            changes.append(marked.withColumn("write_no", F.lit(write_no)))
         return self.read()
 
 
@@ -213,6 +243,39 @@ class SessionTable(VersionedTable):
         return self.read()
 
 
+@dataclass(frozen=True)
+class Write:
+    """A finished write: its number, its rows as read back, and how many they are."""
+
+    number: int
+    rows: DataFrame
+    count: int
+
+
+class MonthlyTable(VersionedTable):
+    """Writes of rows with a ``trade_date``, each with a folder per month in which the rows are sorted by date.
+
+    Every row gets the number of the write that it is ``stored_in``. Which rows count is for a catalogue to say, which
+    the caller writes after them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, stored_in int, month int")
+
+    def add(self, rows: DataFrame, *order: str) -> Write:
+        """Write the rows, those of a date in the given order."""
+        number, seen = self.next_write_no(), Observation()
+        by_month = rows.select("*", *named(stored_in=str(number), month=MONTH)).hint("rebalance", "month")
+        ordered = by_month.sortWithinPartitions("month", "trade_date", *order)
+        version = self._write(ordered.observe(seen, *named(rows="count(1)")), "month")
+        return Write(number, self._read([version]).drop("month"), seen.get["rows"])
+
+    def read(self, folders: DataFrame) -> DataFrame:
+        """The rows in the folders that a table of ``stored_in`` and ``month`` names. No other folder is listed."""
+        wanted = sorted(folders.select("stored_in", "month").distinct().collect())
+        return self._read([f"version={number:08d}/month={month}" for number, month in wanted]).drop("month")
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the content of the snapshot table at ``path`` and return them as read back."""
     return SnapshotTable(rows.sparkSession, path, rows.schema).replace(rows)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from sectorflow.session import start_session
+from tests.compare import settings
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +20,15 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture
+def few_rows(spark):
+    """For tests of many runs over a few rows, where generating code and planning would take most of the time."""
+    plain = {"codegen.wholeStage": False, "codegen.factoryMode": "NO_CODEGEN", "adaptive.enabled": False}
+    plain |= {"constraintPropagation.enabled": False, "shuffle.partitions": 1}
+    with settings(spark, {f"spark.sql.{name}": value for name, value in plain.items()}):
+        yield
+
+
 @pytest.fixture
 def data_dir(tmp_path) -> Path:
     return tmp_path / "data"
