@@ -6,6 +6,7 @@ from sectorflow.plans import (
     daily,
     dashboards,
     digest,
+    folders,
     history,
     ingestion,
     learning,
@@ -14,6 +15,7 @@ from sectorflow.plans import (
     stocks,
     summaries,
 )
+from sectorflow.streaming import folders as folder_streams
 from sectorflow.streaming import jobs as streams
 
 JOBS = (
@@ -57,6 +59,9 @@ JOBS = (
     daily.rebuild_history,
     books.daily_book_run,
     books.catch_up_books,
+    books.repair_books,
+    folders.import_landed_feeds,
+    folders.daily_folder_run,
     audits.missing_sessions,
     audits.feed_quality_audit,
     audits.stale_snapshots,
@@ -103,4 +108,5 @@ JOBS = (
     streams.stream_turnover_surges,
     streams.stream_feed_pairing,
     streams.stream_stock_master,
+    folder_streams.stream_landed_folders,
 )

@@ -2,13 +2,16 @@
 
 Each lies in the ``sql`` folder beside the code that it checks, and is written for clarity, not for scale. A
 first line ``-- uses: a, b`` names the statements that it builds on; they become common table expressions.
-The input tables must exist under their own names.
+The input tables must exist under their own names. ``$over(sheets, name)`` is the named statement as a subquery, with
+the numbered lines of ``sheets`` in place of both logs.
 """
 
 import re
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+from sectorflow.vocabulary import PRODUCTS
+
 _PACKAGES = ("operators", "plans", "streaming")
 
 _NUMBER = r"""CASE WHEN regexp_full_match(CELL, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
@@ -47,8 +50,16 @@ def _needs(name: str) -> list[str]:
     return list(dict.fromkeys(step for part in used for step in [*_needs(part), part]))
 
 
+def _over(sheets: str, name: str) -> str:
+    line = "row_no AS line_id, strftime(trade_date, '%Y/%m/%d') AS trade_date"
+    cells = "* EXCLUDE (product, line_id, trade_date, is_keyed)"
+    logs = (f"{p.name}_log AS (SELECT {line}, {cells} FROM {sheets} WHERE product = '{p.name}')" for p in PRODUCTS)
+    return f"(WITH {', '.join(logs)} FROM ({statement(name)}))"
+
+
 def statement(name: str) -> str:
     """The named statement as one self-contained query."""
     steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in [*_needs(name), name])
     query = f"WITH {steps}\nSELECT * FROM {name}"
+    query = re.sub(r"\$over\((\w+), (\w+)\)", lambda use: _over(*use.groups()), query)
     return re.sub(r"\$(\w+)\(([\w.]+)\)", lambda use: _CELL_READERS[use[1]].replace("CELL", use[2]), query)

@@ -117,6 +117,15 @@ def grid_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def grid_facts(rows: DataFrame, name: str) -> DataFrame:
+    """Each grid's latest date and its number of values, as ``<name>_date`` and ``<name>_values``."""
+    facts = {
+        f"{name}_date": f"try_to_date(max(element_at(cells, -1).text), '{SLASHED}')",
+        f"{name}_values": "sum(size(array_compact(cells.value)))",
+    }
+    return rows.groupBy("book_id").agg(*named(**facts))
+
+
 def cells_of(rows: DataFrame, blocks: Mapping[str, str]) -> DataFrame:
     """The reverse of ``grid_rows``: the cells of wide grids by metric, sector and date."""
     is_header = "get(cells, 1).text IS NOT NULL"

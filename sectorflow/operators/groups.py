@@ -38,6 +38,36 @@ def top_and_bottom(rows: DataFrame, keys: Sequence[str], value: str, size: int =
     return first_rows(on_both_sides(rows, value), [*keys, "side"], "score DESC NULLS LAST, sector", size)
 
 
+def with_sizes_before(
+    parts: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    sections: Mapping[str, str],
+    limit: int | None = None,
+    block_bits: Sequence[int] = BLOCK_BITS,
+) -> DataFrame:
+    """Add ``before``, the total ``size`` of the earlier parts of the group, and keep those that start below ``limit``.
+
+    Parts are ordered by ``sections`` (non-null columns, each with ``ASC`` or ``DESC``), then by ``position``. Since
+    that is unique, a block of neighbouring positions has a bounded number of parts. Each block is added up on its own,
+    and learns where it starts from the sizes of the blocks before it, which are added up in the same way.
+    """
+    if block_bits:
+        block = f"block_{len(block_bits)}"
+        partition, order = [*keys, *sections, block], []
+        blocked = parts.withColumn(block, F.shiftright(position, block_bits[0]))
+        blocks = blocked.groupBy(*partition).agg(*named(size="sum(size)"))
+        starts = with_sizes_before(blocks, keys, block, sections, limit, block_bits[1:]).drop("size")
+        # The window needs a shuffle by block anyway, so the join shares it.
+        placed = blocked.join(starts.hint("shuffle_hash"), partition)
+    else:
+        partition, order = keys, [f"{column} {direction}" for column, direction in sections.items()]
+        placed = parts.withColumn("before", F.lit(0))
+    through = f"sum(size) OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join([*order, position])})"
+    counted = placed.select(*parts.columns, *named(before=f"before + {through} - size"))
+    return counted if limit is None else counted.where(f"before < {limit}")
+
+
 def number_lines(
     lines: DataFrame,
     keys: Sequence[str],
@@ -45,31 +75,8 @@ def number_lines(
     limit: int | None = None,
     block_bits: Sequence[int] = BLOCK_BITS,
 ) -> DataFrame:
-    """Add ``row_no``, each line's position in its group, and keep the first ``limit`` lines if one is given.
-
-    Lines are ordered by ``sections`` (non-null columns, each with ``ASC`` or ``DESC``), then by ``line_id``. Since
-    that is unique, a block of neighbouring ids has a bounded number of lines. Each block is numbered on its own, and
-    learns where it starts from the sizes of the blocks before it, which are added up in the same way.
-    """
-    sections = sections or {}
-
-    def with_lines_before(parts: DataFrame, position: str, level: int) -> DataFrame:
-        if level == len(block_bits):
-            partition, order = keys, [f"{column} {direction}" for column, direction in sections.items()]
-            placed = parts.withColumn("before", F.lit(0))
-        else:
-            block = f"block_{level}"
-            partition, order = [*keys, *sections, block], []
-            blocked = parts.withColumn(block, F.shiftright(position, block_bits[level]))
-            blocks = blocked.groupBy(*partition).agg(*named(size="sum(size)"))
-            starts = with_lines_before(blocks, block, level + 1).drop("size")
-            # The window needs a shuffle by block anyway, so the join shares it.
-            placed = blocked.join(starts.hint("shuffle_hash"), partition)
-        through = f"sum(size) OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join([*order, position])})"
-        counted = placed.select(*parts.columns, *named(before=f"before + {through} - size"))
-        return counted if limit is None else counted.where(f"before < {limit}")
-
-    numbered = with_lines_before(lines.withColumn("size", F.lit(1)), "line_id", 0)
+    """Add ``row_no``, each line's place in its group by ``sections`` and ``line_id``, and keep the first ``limit``."""
+    numbered = with_sizes_before(lines.withColumn("size", F.lit(1)), keys, "line_id", sections or {}, limit, block_bits)
     return numbered.select(*lines.columns, *named(row_no="before + 1"))
 
 

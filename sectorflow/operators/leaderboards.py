@@ -21,12 +21,15 @@ RETURN_METRIC = "return_pct"
 RATIO_METRIC = "ratio_5_20"
 
 _SERIES = ["book_id", "metric", "sector"]
+_SIDE = [*_SERIES, "side"]
 _BOARD = ["book_id", "trade_date", "metric", "side"]
 _PER_SERIES = f"PARTITION BY {', '.join(_SERIES)}"
 _OLDEST_FIRST = f"{_PER_SERIES}, side ORDER BY trade_date, line_id DESC"
 _EARLIER = f"({_OLDEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _IS_RETURN = f"metric = {literal(RETURN_METRIC)}"
 _LOWEST = "double('-inf')"
+# Of one date's lines the lowest line_id is the most recent. As one number, that order needs no sort.
+_RECENCY = f"CAST(unix_date(trade_date) AS DECIMAL(6)) * {2**64}BD - line_id"
 
 
 def metric_lines(totals: DataFrame, momentum: DataFrame) -> DataFrame:
@@ -82,19 +85,39 @@ def _as_boards(entries: DataFrame) -> DataFrame:
     )
 
 
+def _best_lines(sided: DataFrame, size: int) -> DataFrame:
+    return first_rows(sided, _SIDE, "score DESC NULLS LAST", size)
+
+
+def _with_last_break(sided: DataFrame, best: DataFrame) -> DataFrame:
+    """Add the recency of the series' latest line below its bar, which is the lowest of its ``best`` scores."""
+    bars = best.groupBy(*_SIDE).agg(*named(bar="min(score)"))
+    last_break = named(last_break=f"max(if(score >= bar, NULL, {_RECENCY}))")
+    return join_lookup(sided, join_lookup(sided, bars, _SIDE).groupBy(*_SIDE).agg(*last_break), _SIDE)
+
+
 def _final_streaks(sided: DataFrame, size: int) -> DataFrame:
     """The ``streak`` that each series ends on, per side, and its ``last_date``. No series is gathered or sorted whole.
 
     The ``size``-th best score is the bar, the latest line below it is the break, and the lines since are counted.
     """
-    series = [*_SERIES, "side"]
-    # Of one date's lines the lowest line_id is the most recent. As one number, that order needs no sort.
-    recency = f"CAST(unix_date(trade_date) AS DECIMAL(6)) * {2**64}BD - line_id"
-    bars = first_rows(sided, series, "score DESC NULLS LAST", size).groupBy(*series).agg(*named(bar="min(score)"))
-    last_break = named(last_break=f"max(if(score >= bar, NULL, {recency}))")
-    breaks = join_lookup(sided, bars, series).groupBy(*series).agg(*last_break)
-    since = f"sum(if({recency} < last_break, 0, stands_for)) - count_if({recency} = last_break)"
-    return join_lookup(sided, breaks, series).groupBy(*series).agg(*named(last_date="max(trade_date)", streak=since))
+    since = f"sum(if({_RECENCY} < last_break, 0, stands_for)) - count_if({_RECENCY} = last_break)"
+    judged = _with_last_break(sided, _best_lines(sided, size))
+    return judged.groupBy(*_SIDE).agg(*named(last_date="max(trade_date)", streak=since))
+
+
+def decisive_lines(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
+    """A few lines per series that give the same latest boards and streaks as all of them, whatever lines are added.
+
+    New lines never lower a bar, so a break stays a break. That leaves each side's best lines, the lines from its last
+    break on, and those that may yet be on a board, which are not older than the book's latest total row.
+    """
+    sided = on_both_sides(lines, "metric_value")
+    best = materialize(_best_lines(sided, size))
+    running = _with_last_break(sided, best).where(f"({_RECENCY} < last_break) IS NOT TRUE")
+    latest = lines.where(_IS_RETURN).groupBy("book_id").agg(*named(latest="max(trade_date)"))
+    recent = join_lookup(lines, latest, ["book_id"], "left").where("(trade_date < latest) IS NOT TRUE")
+    return reduce(DataFrame.union, (kept.select(*lines.columns) for kept in (best, running, recent))).distinct()
 
 
 def streaks(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
@@ -108,9 +131,9 @@ def latest_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The four boards at each book's latest date with total rows. Streaks are found only for their entries."""
     latest = lines.where(_IS_RETURN).groupBy("book_id").agg(*named(trade_date="max(trade_date)"))
     candidates = on_both_sides(lines.join(latest, latest.columns, "left_semi"), "metric_value")
-    entries, series = materialize(_entries(candidates, size)), [*_SERIES, "side"]
-    pasts = on_both_sides(lines, "metric_value").join(entries, series, "left_semi")
-    return _as_boards(entries.join(_final_streaks(pasts, size), series))
+    entries = materialize(_entries(candidates, size))
+    pasts = on_both_sides(lines, "metric_value").join(entries, _SIDE, "left_semi")
+    return _as_boards(entries.join(_final_streaks(pasts, size), _SIDE))
 
 
 def _with_running_bar(series: DataFrame, size: int) -> DataFrame:

@@ -6,14 +6,14 @@ The key is book, date and sector; the band is not part of it, so a sector's band
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorflow.functions.dates import SLASHED, any_date
 from sectorflow.functions.expressions import literal, named, one_of, with_required
 from sectorflow.functions.market import advance_ratio
 from sectorflow.functions.numbers import grouped_number, number
-from sectorflow.operators.groups import join_lookup, number_lines
+from sectorflow.operators.groups import join_lookup
 from sectorflow.operators.momentum import MEASURES, RATIOS
 from sectorflow.operators.sector_names import resolve_aliases
 from sectorflow.vocabulary import BAND_LABELS, TOTAL_BAND, TOTAL_LABEL
@@ -51,41 +51,40 @@ def csv_files(exports: DataFrame) -> DataFrame:
     return exports.where("endswith(file_name, '.csv')")
 
 
-def as_load(lines: DataFrame, load_no: int) -> DataFrame:
-    """Dated lines as a log stores them. Load 0 is the worksheet that the log started from."""
-    source = F.col("file_name") if load_no else F.lit(None).cast("string")
-    return lines.withColumns({"load_no": F.lit(load_no), "source_file": source}).drop("file_name")
-
-
 def _on_offered_dates(log: DataFrame, offered: DataFrame) -> DataFrame:
     """The lines that a dated log has on the offered dates. The rest of its history is not shuffled."""
     # One row per calendar day at most.
     return log.join(F.broadcast(offered.select("trade_date").distinct()), "trade_date", "left_semi")
 
 
-def _logged_keys(log: DataFrame, offered: DataFrame) -> DataFrame:
+def logged_keys(log: DataFrame, offered: DataFrame) -> DataFrame:
+    """The keys that a dated log has on the dates of the offered lines."""
     return _on_offered_dates(log, offered).select(*KEY).distinct()
 
 
-def new_lines(exports: DataFrame, log: DataFrame) -> DataFrame:
-    """The keyed export lines whose key is neither in the dated log nor in a file of an earlier name.
+def unlogged_lines(offered: DataFrame, log: DataFrame) -> DataFrame:
+    """Of keyed export lines, those whose key is neither in the dated log nor in a file of an earlier name.
 
     The contest is held between distinct keys, so a key that is repeated very often costs no more than
     another. All lines of the winning file are taken, repeats included.
     """
-    offered = keyed_lines(exports)
     first_files = offered.groupBy(*KEY).agg(*named(file_name="min(file_name)"))
-    winners = first_files.join(_logged_keys(log, offered), KEY, "left_anti")
+    winners = first_files.join(logged_keys(log, offered), KEY, "left_anti")
     return offered.join(winners, [*KEY, "file_name"], "left_semi")
 
 
+def _band(lines: DataFrame) -> list[Column]:
+    """The ``band`` of a line of either log as a join key, in which null equals null."""
+    return named(band="array(cap_band)" if "cap_band" in lines.columns else "array(string(NULL))")
+
+
 def discarded_values(exports: DataFrame, log: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The numbers on the lines that a load skips which differ from those that the dated log has after it.
 
     A line is compared with the lowest one of its key and band on the sheet, if there is any.
     """
-    offered, added = keyed_lines(exports), new_lines(exports, log)
-    band = named(band="array(cap_band)" if "cap_band" in log.columns else "array(string(NULL))")
+    offered, band = keyed_lines(exports), _band(log)
+    added = unlogged_lines(offered, log)
     cells = f"struct({', '.join(measures)})"
     loaded = _on_offered_dates(log, offered).unionByName(added.drop("file_name"))
     counterparts = loaded.groupBy(*KEY, *band).agg(*named(logged=f"max_by({cells}, line_id)"))
@@ -101,25 +100,28 @@ def discarded_values(exports: DataFrame, log: DataFrame, measures: Sequence[str]
     )
 
 
-def as_sheet(log: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """A stored log as its worksheet shows it: ``row_no`` from the newest load and last file downwards.
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """The dated lines whose key and band are also on a line further down the sheet.
 
-    ``max_rows`` limits the view and deletes nothing, so a key below the cut is still never loaded again.
+    All lines of a key come from one file or from the worksheet, so their own ids tell which is lower.
     """
-    sections = {"load_no": "DESC", "file_order": "DESC"}
-    ordered = log.withColumn("file_order", F.expr("coalesce(source_file, '')"))
-    return number_lines(ordered, ["book_id"], sections, max_rows).drop("file_order")
+    keyed = lines.where("trade_date IS NOT NULL AND sector != ''").select("*", *_band(lines))
+    entries = keyed.groupBy(*KEY, "band").agg(*named(lowest="max(line_id)", copies="count(1)"))
+    contested = join_lookup(keyed, entries.where("copies > 1"), [*KEY, "band"])
+    return contested.where("line_id < lowest").select(*lines.columns)
 
 
-def as_worksheet(sheet: DataFrame) -> DataFrame:
-    """A numbered log in the form of the input tables, so that every job on those can read it."""
-    return sheet.withColumns({"line_id": F.col("row_no"), "trade_date": F.date_format("trade_date", SLASHED)})
+def without_repeats(lines: DataFrame, repaired: DataFrame) -> DataFrame:
+    """The dated lines, with only the lowest of each key and band that a ``repaired`` line has."""
+    entries = repaired.select(*KEY, *_band(lines)).distinct()
+    concerned = lines.select("*", *_band(lines)).join(entries, entries.columns, "left_semi").drop("band")
+    return lines.join(repeated_lines(concerned), [*KEY, "line_id"], "left_anti").select(*lines.columns)
 
 
-def load_report(log: DataFrame, load_no: int, max_rows: int | None = None) -> DataFrame:
-    """Per book, the rows that a load added and the rows that the worksheet has afterwards."""
-    total = "count(1)" if max_rows is None else f"least(count(1), {max_rows})"
-    return log.groupBy("book_id").agg(*named(rows_added=f"count_if(load_no = {load_no})", total_rows=total))
+def as_worksheet(lines: DataFrame) -> DataFrame:
+    """Stored lines in the form of the input tables, so that every job on those can read them."""
+    numbers = {"line_id": F.col("row_no")} if "row_no" in lines.columns else {}
+    return lines.withColumns({**numbers, "trade_date": F.date_format("trade_date", SLASHED)})
 
 
 def newest_rows(summary_log: DataFrame, max_rows: int = SHEET_ROWS) -> DataFrame:
@@ -132,7 +134,7 @@ def newest_rows(summary_log: DataFrame, max_rows: int = SHEET_ROWS) -> DataFrame
 def file_counts(exports: DataFrame, log: DataFrame) -> DataFrame:
     """What a bulk load does with each file: lines offered, unkeyed, added and skipped, and the log's size."""
     offers = with_dates(csv_files(exports)).groupBy(*KEY, "file_name").agg(*named(lines="count(1)"))
-    logged = _logged_keys(keyed_lines(log), offers).withColumn("logged", F.lit(True))
+    logged = logged_keys(keyed_lines(log), offers).withColumn("logged", F.lit(True))
     first_file = f"min(file_name) OVER (PARTITION BY {', '.join(KEY)})"
     judged = offers.join(logged, KEY, "left").select(
         "*",

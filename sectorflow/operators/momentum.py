@@ -96,9 +96,13 @@ def momentum_over_horizons(daily: DataFrame, horizons: DataFrame) -> DataFrame:
     """The momentum summary of daily sector turnover, where each session brings its own ``horizon``."""
     # At most HORIZON rows per calendar day.
     uses = horizons.selectExpr("trade_date AS session", "posexplode(horizon) AS (age, trade_date)")
+    return momentum_by_age(daily.join(F.broadcast(uses), "trade_date"))
+
+
+def momentum_by_age(days: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The momentum summary, from each sector's ``turnover`` at every ``age`` in the horizon of a ``session``."""
     history = (
-        daily.join(F.broadcast(uses), "trade_date")
-        .groupBy("session", "sector")
+        days.groupBy(*scope, "session", "sector")
         .agg(*named(newest="min(age)", recent="sort_array(collect_list(struct(age, turnover))).turnover"))
         .where("newest = 0")
     )
@@ -106,7 +110,7 @@ def momentum_over_horizons(daily: DataFrame, horizons: DataFrame) -> DataFrame:
     total = "aggregate(reverse(slice(recent, 1, {n})), 0D, (total, day) -> total + day)"
     means = {f"ma_{n}": f"{total.format(n=n)} / least(size(recent), {n})" for n in WINDOWS}
     return with_ratios(
-        history.select(*named(trade_date="session"), "sector", *named(turnover="recent[0]", **means))
+        history.select(*scope, *named(trade_date="session"), "sector", *named(turnover="recent[0]", **means))
     )
 
 

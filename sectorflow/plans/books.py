@@ -1,18 +1,18 @@
-"""The two chains over all desks' books: the daily one, and the one that catches up after a pause.
+"""The chains over all desks' books: the daily one, one that catches up after a pause, and one that repairs the logs.
 
-Each stage reads what the one before it has stored and writes only what is missing or different, so either chain can be
+Each stage reads what the one before it has stored and writes only what is missing or different, so a chain can be
 stopped anywhere and started again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorflow.functions.dates import SLASHED
 from sectorflow.functions.expressions import literal, named
 from sectorflow.operators import grids, leaderboards, logs
 from sectorflow.operators.matrices import REFRESH_DATES
+from sectorflow.plans.book_log import BookLog
 from sectorflow.plans.digest import post_to_outbox, typed_lines
 from sectorflow.plans.history import bulk_load, daily_load
 from sectorflow.plans.reports import REPORTS, BookReport, Report
@@ -26,13 +26,19 @@ def _load_both(spark: SparkSession, load: Callable[[Product], DataFrame]) -> dic
     return dict(zip(PRODUCTS, for_each(spark, PRODUCTS, lambda product: materialize(logs.as_worksheet(load(product))))))
 
 
-def _grid_facts(rows: DataFrame, kind: Report) -> DataFrame:
-    """Each grid's latest date and its number of values."""
-    facts = {
-        f"{kind.name}_date": f"try_to_date(max(element_at(cells, -1).text), '{SLASHED}')",
-        f"{kind.name}_values": "sum(size(array_compact(cells.value)))",
-    }
-    return rows.groupBy("book_id").agg(*named(**facts))
+def _counted(lines: DataFrame, name: str) -> DataFrame:
+    return lines.groupBy("book_id").agg(*named(**{name: "count(1)"}))
+
+
+def _announce(sheets: Iterable[DataFrame], out_dir: str) -> DataFrame:
+    return post_to_outbox(leaderboards.latest_boards(typed_lines(*sheets)), f"{out_dir}/digest_outbox")
+
+
+def _of_every_book(spark: SparkSession, data_dir: str, facts: Iterable[DataFrame]) -> DataFrame:
+    """Each book of any worksheet or waiting file, with those of the facts that there are about it."""
+    tables = [f"{product.name}_{kind}" for product in PRODUCTS for kind in ("log", "exports")]
+    books = reduce(DataFrame.union, (read_table(spark, data_dir, name).select("book_id") for name in tables))
+    return reduce(lambda known, more: known.join(more, "book_id", "left"), facts, books.distinct())
 
 
 def daily_book_run(
@@ -49,17 +55,14 @@ def daily_book_run(
     """
     out_dir = output_folder(spark, out_dir)
     sheets = _load_both(spark, lambda product: daily_load(spark, data_dir, out_dir, product, max_rows))
-    facts = [sheet.groupBy("book_id").agg(*named(**{f"{p.name}_lines": "count(1)"})) for p, sheet in sheets.items()]
+    facts = [_counted(sheet, f"{product.name}_lines") for product, sheet in sheets.items()]
     for kind in REPORTS:
         rows, refused = BookReport(spark, kind, data_dir, out_dir).publish(sheets[kind.product])
         refusal = named(**{f"{kind.name}_refusal": literal(f"{kind.name}_refused")})
-        facts += [_grid_facts(rows, kind), refused.select("book_id", *refusal)]
+        facts += [grids.grid_facts(rows, kind.name), refused.select("book_id", *refusal)]
         if not continue_on_error:
             sheets = {product: sheet.join(refused, "book_id", "left_anti") for product, sheet in sheets.items()}
-    facts.append(post_to_outbox(leaderboards.latest_boards(typed_lines(*sheets.values())), f"{out_dir}/digest_outbox"))
-    tables = [f"{product.name}_{kind}" for product in PRODUCTS for kind in ("log", "exports")]
-    books = reduce(DataFrame.union, (read_table(spark, data_dir, name).select("book_id") for name in tables))
-    return reduce(lambda known, more: known.join(more, "book_id", "left"), facts, books.distinct()).selectExpr(
+    return _of_every_book(spark, data_dir, [*facts, _announce(sheets.values(), out_dir)]).selectExpr(
         "book_id",
         "coalesce(ranking_refusal, flow_refusal, 'ok') AS status",
         "coalesce(sector_lines, 0) AS sector_lines",
@@ -73,6 +76,41 @@ def daily_book_run(
     )
 
 
+def repair_books(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = logs.SHEET_ROWS
+) -> DataFrame:
+    """Get refused books publishing again: make the daily load, take repeated lines out, and publish from what is left.
+
+    Of the lines with one date, sector and band, the lowest on the sheet stays. The others go to
+    ``<out_dir>/<product>_removed_lines``, and later jobs on ``out_dir`` no longer see them. The worksheets themselves
+    are not touched. ``status_before`` is how a daily run ends without any repair.
+    """
+    out_dir = output_folder(spark, out_dir)
+
+    def repair(kind: Report) -> tuple[DataFrame, list[DataFrame]]:
+        daily_load(spark, data_dir, out_dir, kind.product, max_rows)
+        log, name = BookLog(spark, out_dir, kind.product), kind.product.name
+        removed = logs.as_worksheet(log.repair(max_rows))
+        sheet = materialize(logs.as_worksheet(log.sheet(max_rows)))
+        rows, _ = BookReport(spark, kind, data_dir, out_dir).publish(sheet)
+        counts = {f"{name}_removed": removed, f"{name}_lines": sheet, f"{kind.name}_rivals": kind.shown_lines(removed)}
+        return sheet, [grids.grid_facts(rows, kind.name), *map(_counted, counts.values(), counts)]
+
+    sheets, (ranking, flow) = zip(*for_each(spark, REPORTS, repair))
+    refusals = " ".join(f"WHEN {kind.name}_rivals > 0 THEN '{kind.name}_refused'" for kind in REPORTS)
+    counts = [f"{product.name}_{what}" for what in ("removed", "lines") for product in PRODUCTS]
+    facts = _of_every_book(spark, data_dir, [*ranking, *flow, _announce(sheets, out_dir)])
+    return facts.fillna(0).selectExpr(
+        "book_id",
+        f"CASE {refusals} ELSE 'ok' END AS status_before",
+        *counts,
+        "ranking_values",
+        "flow_values",
+        "trade_date AS digest_date",
+        "message",
+    )
+
+
 def catch_up_books(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, dates: int = REFRESH_DATES
 ) -> DataFrame:
@@ -86,7 +124,7 @@ def catch_up_books(
 
     def patch(kind: Report) -> DataFrame:
         report = BookReport(spark, kind, data_dir, out_dir)
-        report.refresh_from_text(sheets[kind.product], dates, lay_out_all=True)
+        report.refresh_from_text(sheets[kind.product], dates, catch_up=True)
         cells = grids.grid_cells(report.grids.read())
         return cells.select("book_id", *named(report=literal(kind.name)), *cells.columns[1:])
 

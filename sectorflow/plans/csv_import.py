@@ -1,52 +1,39 @@
 """Jobs that take folders of CSV files in: downloaded feed files, and summaries from before there were feeds."""
 
-from collections.abc import Mapping
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from sectorflow.functions.dates import file_date
 from sectorflow.functions.expressions import literal, named, translated, with_required
 from sectorflow.operators.groups import first_rows
+from sectorflow.operators.landings import as_feed_lines
 from sectorflow.plans.daily import market_log
 from sectorflow.plans.ingestion import parse_and_report, report_rejected, summary_records
 from sectorflow.session import for_each
 from sectorflow.sources.csv_files import files_in, records
 from sectorflow.sources.csv_pieces import lines_in, parse_in_pieces
-from sectorflow.sources.exchange import tokyo_sector_names
+from sectorflow.sources.drop_folders import default_table, name_in_feed
 from sectorflow.sources.filesystem import Folder
-from sectorflow.sources.scratch import materialize
-from sectorflow.sources.store import no_rows
+from sectorflow.sources.scratch import materialize, output_folder
 from sectorflow.sources.tables import FEED_TABLES, SCHEMAS, read_table, table_path
 from sectorflow.vocabulary import BANDS_BY_LABEL, INDICES, PRODUCTS, STOCKS, Product
 
+logger = logging.getLogger(__name__)
+
 
 def _create_missing_tables(spark: SparkSession, data_dir: str) -> None:
     folder = Folder(spark, data_dir)
-    for name, schema in SCHEMAS.items():
+    for name in SCHEMAS:
         if not folder.has(f"{name}.parquet"):
-            rows = tokyo_sector_names(spark) if name == "sector_names" else no_rows(spark, StructType.fromDDL(schema))
-            rows.write.parquet(table_path(data_dir, name))
-
+            default_table(spark, name).write.parquet(table_path(data_dir, name))
 
-def _under_feed_names(files: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
-    """The finished files of the feeds, renamed from their supplier's prefix to the feed's own."""
-    names = [
-        F.when(file_date(prefix).isNotNull(), F.expr(f"{literal(feed)} || substr(file_name, {len(prefix) + 1})"))
-        for feed, prefix in prefixes.items()
-    ]
-    return with_required(files, "file_name", F.coalesce(*names))
 
-
-def _as_feed_lines(found: DataFrame) -> DataFrame:
-    """Give records the ids of feed lines. A line's id is its file's date followed by its place in the file."""
-    ids = {"line_id": F.expr("shiftleft(bigint(substr(file_name, -12, 8)), 32) + record_no")}
-    if "stock_code" in found.columns:
-        # Newer stock codes contain a letter, and get a stable hash as their id.
-        hashed = "if(stock_code IS NULL, NULL, xxhash64(stock_code))"
-        ids["stock_id"] = F.expr(f"coalesce(try_cast(stock_code AS BIGINT), {hashed})")
-    return found.withColumns(ids)
+def _report_newer(files: DataFrame, out_dir: str | None) -> None:
+    path = f"{output_folder(files.sparkSession, out_dir)}/changed_files"
+    # There is one per feed and calendar day at most.
+    if newer := publish(files.select("folder", "file_name", "modified", "imported_at"), path).collect():
+        logger.warning("changed since their import, and left out: %s", ", ".join(sorted(f.file_name for f in newer)))
 
 
 def import_csv(
@@ -61,13 +48,20 @@ def import_csv(
 
     Returns each new file with its number of records or the reason for rejecting it. Input tables that the data
     folder lacks are created: ``sector_names`` for the Tokyo Stock Exchange, the others empty.
+
+    These tables only grow, as the streams over them need. A file that was downloaded again is therefore left out, with
+    a warning, and listed in ``<out_dir>/changed_files``. With ``import_landed_feeds`` it replaces the earlier one.
     """
     _create_missing_tables(spark, data_dir)
     tables = {feed: read_table(spark, data_dir, name) for feed, name in FEED_TABLES.items()}
-    files = _under_feed_names(files_in(spark, csv_dir), {STOCKS: stock_prefix, INDICES: index_prefix})
-    imported = tables[STOCKS].select("file_name").union(tables[INDICES].select("file_name")).distinct()
+    prefixes = {STOCKS: stock_prefix, INDICES: index_prefix}
+    files = with_required(files_in(spark, csv_dir), "file_name", name_in_feed(prefixes))
+    both = DataFrame.union(*(table.select("file_name", "landed_at") for table in tables.values()))
+    imported = both.groupBy("file_name").agg(*named(imported_at="max(landed_at)"))
     newest_copies = first_rows(files.drop("file_bytes"), ["file_name"], "modified DESC, file_id", 1)
-    new = materialize(newest_copies.join(imported, "file_name", "left_anti"))
+    offered = materialize(newest_copies.join(imported, "file_name", "left"))
+    _report_newer(offered.where("CAST(modified AS TIMESTAMP_NTZ) > imported_at"), out_dir)
+    new = offered.where("imported_at IS NULL").drop("imported_at")
     # There is one new file per feed and calendar day at most. A test of the time spares opening the older ones.
     landed = F.broadcast(new.selectExpr("file_id", "CAST(modified AS TIMESTAMP_NTZ) AS landed_at"))
     (earliest,) = new.selectExpr("unix_micros(min(modified))").first()
@@ -75,7 +69,7 @@ def import_csv(
     parsed = parse_in_pieces(recent.join(F.broadcast(new.drop("modified")), "file_id"), *FEED_TABLES)
     report_rejected(parsed, list(FEED_TABLES), out_dir)
     for feed, table in tables.items():
-        lines = _as_feed_lines(records(parsed, feed)).join(landed, "file_id").select(*table.columns)
+        lines = as_feed_lines(records(parsed, feed)).join(landed, "file_id").select(*table.columns)
         # Rebalancing keeps a small file in one part and splits a large one among tasks.
         lines.hint("rebalance", "file_name").write.parquet(table_path(data_dir, FEED_TABLES[feed]), "append")
     outcomes = parsed.groupBy("file_id").agg(*named(records="count(record_no)", rejected_for="max(reason)"))

@@ -149,7 +149,7 @@ class MarketBook:
     def refresh_reports(self, dates: int) -> DataFrame:
         """Patch each log's latest dates into its report, and return all cells."""
         returns, ratios = self._change_reports(
-            lambda report: report.refresh(self._as_book(self.logs[report.kind.product].read()), dates, lay_out_all=True)
+            lambda report: report.refresh(self._as_book(self.logs[report.kind.product].read()), dates, catch_up=True)
         )
         return returns.unionByName(ratios).drop("book_id", "refreshed")
 

@@ -3,16 +3,24 @@
 Given an ``out_dir``, they see the logs as the loads into that folder have left them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sectorflow.functions.expressions import named
 from sectorflow.functions.numbers import grouped_number, number
 from sectorflow.operators import leaderboards, logs
 from sectorflow.operators.digest import render_messages
-from sectorflow.plans.history import current_log
+from sectorflow.plans.book_log import BookLog
+from sectorflow.plans.history import current_log, followed_log
 from sectorflow.sources.scratch import materialize, output_folder
-from sectorflow.sources.store import AppendTable
+from sectorflow.sources.store import AppendTable, SnapshotTable
 from sectorflow.vocabulary import PRODUCTS, SECTOR
 
+_MEMORY_SCHEMA = """book_id bigint, trade_date date, sector string, line_id bigint, metric string, metric_value double,
+    stands_for bigint, advancers bigint, decliners bigint, trace bigint, loads array<int>"""
+
 
 def _typed_totals(sector_log: DataFrame) -> DataFrame:
     numbers = {name: grouped_number(name) for name in ("advancers", "decliners", "return_pct")}
@@ -29,6 +37,34 @@ def _current_lines(spark: SparkSession, data_dir: str, out_dir: str | None) -> D
     return typed_lines(*(current_log(spark, data_dir, out_dir, product) for product in PRODUCTS))
 
 
+def _remember(stored: Sequence[BookLog], path: str) -> DataFrame:
+    """Bring the decisive lines at ``path`` up to date with both logs, and return them.
+
+    Each line notes the ``loads`` of the logs that it is as of, and its book's ``trace`` up to there. While that is the
+    same, only later loads are read. After an edit or a repair the book is read whole, once.
+    """
+    memory = SnapshotTable(stored[0].spark, path, _MEMORY_SCHEMA)
+
+    def traces(loads: Sequence[int]) -> DataFrame:
+        both = DataFrame.union(*map(BookLog.traces, stored, loads))
+        return both.groupBy("book_id").agg(*named(trace="xxhash64(sum(CAST(trace AS DECIMAL(20))))"))
+
+    known = memory.read()
+    (earlier,) = known.select("loads").first() or [(0, 0)]
+    intact = materialize(traces(earlier).join(known, ["book_id", "trace"], "left_semi").select("book_id"))
+    unseen = typed_lines(*(logs.as_worksheet(log.lines_since(at, intact)) for log, at in zip(stored, earlier)))
+    lines = known.join(intact, "book_id", "left_semi").select(*unseen.columns).union(unseen)
+    loads = [log.lines.next_write_no() - 1 for log in stored]
+    decisive = leaderboards.decisive_lines(lines).join(traces(loads), "book_id")
+    return memory.replace(decisive.withColumn("loads", F.lit(loads))).select(*unseen.columns)
+
+
+def _latest_lines(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """Enough lines for the latest boards and streaks. Beside two stored logs they are kept from run to run."""
+    stored = [followed_log(spark, data_dir, out_dir, product) for product in PRODUCTS]
+    return _remember(stored, f"{out_dir}/digest_lines") if all(stored) else _current_lines(spark, data_dir, out_dir)
+
+
 def post_to_outbox(boards: DataFrame, path: str) -> DataFrame:
     """Return the boards' messages, and add those to the outbox whose book and date it does not have yet."""
     messages = render_messages(boards)
@@ -41,7 +77,7 @@ def post_to_outbox(boards: DataFrame, path: str) -> DataFrame:
 
 def digest_leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each book's latest five best and worst sectors by return and by turnover ratio, with their streaks."""
-    return leaderboards.latest_boards(_current_lines(spark, data_dir, out_dir))
+    return leaderboards.latest_boards(_latest_lines(spark, data_dir, out_dir))
 
 
 def digest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,7 +93,7 @@ def digest_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def sector_streaks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The digest's streaks for every sector of every book, including the sectors that are on no board."""
-    return leaderboards.streaks(_current_lines(spark, data_dir, out_dir))
+    return leaderboards.streaks(_latest_lines(spark, data_dir, out_dir))
 
 
 def top_five_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

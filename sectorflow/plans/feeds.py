@@ -14,7 +14,8 @@ from sectorflow.operators.momentum import HORIZON, momentum_of_stocks, summarize
 from sectorflow.operators.sector_names import official_sectors
 from sectorflow.operators.sector_summary import band_rows, summarize_sectors
 from sectorflow.operators.sessions import date_list, file_dates, files_of, trailing_sessions, with_open_flag
-from sectorflow.sources.tables import read_table
+from sectorflow.sources.feed_store import ImportedFeeds
+from sectorflow.sources.tables import FEED_TABLES, feed_table, read_table
 from sectorflow.vocabulary import INDICES, SECTOR, STOCKS, Product
 
 
@@ -23,7 +24,7 @@ class Feeds:
     """Raw feed lines with their sector names.
 
     ``scope`` names columns that separate independent markets in the two summaries. ``keep_unclassified`` admits the
-    lines without a sector as stock rows.
+    lines without a sector as stock rows. Feeds that were ``imported`` have a catalogue to find their sessions in.
     """
 
     stock_lines: DataFrame
@@ -31,30 +32,36 @@ class Feeds:
     sector_names: DataFrame
     scope: Sequence[str] = ()
     keep_unclassified: bool = False
+    imported: ImportedFeeds | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
-        names = ("stock_quotes", "index_quotes", "sector_names")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        names = read_table(spark, data_dir, "sector_names")
+        if imported := ImportedFeeds.at(spark, data_dir):
+            return cls(*(feed_table(imported, feed) for feed in FEED_TABLES), names, imported=imported)
+        return cls(*(read_table(spark, data_dir, name) for name in FEED_TABLES.values()), names)
 
     def lines(self, feed: str) -> DataFrame:
         return self.stock_lines if feed == STOCKS else self.index_lines
 
+    def _file_dates(self, feed: str, scope: Sequence[str] = ()) -> DataFrame:
+        return file_dates(self.imported.files(feed) if self.imported else self.lines(feed), feed, scope)
+
     @cached_property
     def rows(self) -> DataFrame:
         return quotes.stock_rows(self.stock_lines, self.sector_names, self.keep_unclassified)
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return file_dates(self.stock_lines, STOCKS, self.scope)
+        return self._file_dates(STOCKS, self.scope)
 
     @cached_property
     def session_list(self) -> list[date]:
-        return date_list(file_dates(self.stock_lines, STOCKS))
+        return date_list(self._file_dates(STOCKS))
 
     def paired_list(self, holidays: DataFrame | None = None) -> list[date]:
         """The sessions that have an index file too; given holidays, only those on open days."""
-        dates = file_dates(self.index_lines, INDICES)
+        dates = self._file_dates(INDICES)
         if holidays is not None:
             dates = with_open_flag(dates, holidays).where("is_open")
         return sorted(set(self.session_list) & set(date_list(dates)))
@@ -92,8 +99,11 @@ class Feeds:
 
     def on(self, days: Collection[date]) -> Self:
         """The feeds with only the files of the given days."""
-        stocks, indices = files_of(self.stock_lines, STOCKS, days), files_of(self.index_lines, INDICES, days)
-        return replace(self, stock_lines=stocks, index_lines=indices)
+        if imported := self.imported and self.imported.on(days):
+            stocks, indices = (feed_table(imported, feed) for feed in FEED_TABLES)
+        else:
+            stocks, indices = (files_of(self.lines(feed), feed, days) for feed in FEED_TABLES)
+        return replace(self, stock_lines=stocks, index_lines=indices, imported=imported)
 
     def summary_of(self, product: Product, targets: Collection[date]) -> DataFrame:
         """A summary of some sessions, read from only their files and those that their averages go back to."""

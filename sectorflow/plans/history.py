@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectorflow.functions.expressions import literal, named
 from sectorflow.operators import logs
+from sectorflow.plans.book_log import BookLog
 from sectorflow.session import concurrently
 from sectorflow.sources.scratch import output_folder
-from sectorflow.sources.store import AppendTable, publish
-from sectorflow.sources.tables import read_table
+from sectorflow.sources.store import publish
+from sectorflow.sources.tables import read_table, table_stamp
 from sectorflow.vocabulary import MOMENTUM, PRODUCTS, SECTOR, Product
 
 
@@ -26,49 +27,63 @@ def _of_both_products(frame_of: Callable[[Product], DataFrame]) -> DataFrame:
     return sector.unionByName(momentum, allowMissingColumns=True)
 
 
-def _open_log(product: Product, worksheet: DataFrame, out_dir: str) -> tuple[AppendTable, DataFrame]:
-    """The stored log, and the lines of the worksheet that it has not taken over yet."""
-    lines = logs.as_load(logs.with_dates(worksheet), 0)
-    table = AppendTable(worksheet.sparkSession, f"{out_dir}/{product.name}_sheets", lines.schema)
-    return table, lines.join(table.read().where("load_no = 0"), ["book_id", "line_id"], "left_anti")
+def followed_log(spark: SparkSession, data_dir: str, out_dir: str | None, product: Product) -> BookLog | None:
+    """The log that loads have left in ``out_dir``, if any, after it has taken over the worksheets' latest changes."""
+    if not out_dir or not (log := BookLog(spark, out_dir, product)).parts.exists():
+        return None
+    stamp = table_stamp(spark, data_dir, f"{product.name}_log")
+    log.load(_worksheet(spark, data_dir, product), stamp=stamp)
+    return log
 
 
 def current_log(spark: SparkSession, data_dir: str, out_dir: str | None, product: Product) -> DataFrame:
-    """The books' worksheets, with all that has been loaded into ``out_dir`` on top."""
-    worksheet = _worksheet(spark, data_dir, product)
-    if out_dir:
-        table, waiting = _open_log(product, worksheet, out_dir)
-        if table.versions():
-            return logs.as_worksheet(logs.as_sheet(table.read().unionByName(waiting))).select(*worksheet.columns)
-    return worksheet
+    """The books' worksheets as they are now, with all that has been loaded into ``out_dir`` on top."""
+    worksheet, log = _worksheet(spark, data_dir, product), followed_log(spark, data_dir, out_dir, product)
+    return logs.as_worksheet(log.sheet()).select(*worksheet.columns) if log else worksheet
 
 
 def load_log(
-    product: Product, worksheet: DataFrame, exports: DataFrame, out_dir: str | None, max_rows: int | None = None
+    product: Product,
+    worksheet: DataFrame,
+    exports: DataFrame,
+    out_dir: str | None,
+    max_rows: int | None = None,
+    stamp: str | None = None,
 ) -> DataFrame:
-    """Add the new keys of ``exports`` to ``<out_dir>/<product>_sheets`` and return the books' worksheets.
+    """Add the new keys of ``exports`` to the ``BookLog`` in ``out_dir`` and return the books' sheets.
 
-    A load first takes over the worksheet's lines that are not stored yet, and writes only those and the lines that
-    it adds. It is one write, so it either happened or did not. ``<out_dir>/<product>_load_report`` has its counts.
+    The log first follows whatever was edited, removed or added in the worksheet, and keeps its earlier loads.
+    ``<out_dir>/<product>_load_report`` has each book's ``rows_added`` and ``total_rows``.
     """
-    out_dir = output_folder(worksheet.sparkSession, out_dir)
-    table, waiting = _open_log(product, worksheet, out_dir)
-    (load_no,) = table.read().selectExpr("coalesce(max(load_no), 0) + 1").first() if table.versions() else (1,)
-    added = logs.new_lines(exports, table.read().unionByName(waiting))
-    table.append_any(waiting.unionByName(logs.as_load(added, load_no)))
-    stored = table.read()
-    publish(logs.load_report(stored, load_no, max_rows), f"{out_dir}/{product.name}_load_report")
-    return logs.as_sheet(stored, max_rows).select("book_id", "row_no", "source_file", *product.columns)
+    spark = worksheet.sparkSession
+    out_dir = output_folder(spark, out_dir)
+    log = BookLog(spark, out_dir, product)
+    before = log.parts.read().where("load_no > 0").groupBy("book_id").agg(*named(earlier="sum(stored_lines)"))
+    log.load(worksheet, exports, stamp)
+
+    def report() -> None:
+        sizes = log.sizes(max_rows).join(before, "book_id", "left")
+        counts = sizes.select("book_id", *named(rows_added="loaded_rows - coalesce(earlier, 0)"), "total_rows")
+        publish(counts, f"{out_dir}/{product.name}_load_report")
+
+    sheet, _ = concurrently(spark, lambda: log.sheet(max_rows), report)
+    return sheet
+
+
+def _load(
+    spark: SparkSession, data_dir: str, out_dir: str | None, product: Product, exports: DataFrame, max_rows: int | None
+) -> DataFrame:
+    # Taken before the worksheet is read, so that a change in between is noticed by the next run.
+    stamp = table_stamp(spark, data_dir, f"{product.name}_log") if out_dir else None
+    return load_log(product, _worksheet(spark, data_dir, product), exports, out_dir, max_rows, stamp)
 
 
 def daily_load(spark: SparkSession, data_dir: str, out_dir: str | None, product: Product, max_rows: int) -> DataFrame:
-    newest = logs.newest_file(_exports(spark, data_dir, product))
-    return load_log(product, _worksheet(spark, data_dir, product), newest, out_dir, max_rows)
+    return _load(spark, data_dir, out_dir, product, logs.newest_file(_exports(spark, data_dir, product)), max_rows)
 
 
 def bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None, product: Product) -> DataFrame:
-    waiting = logs.csv_files(_exports(spark, data_dir, product))
-    return load_log(product, _worksheet(spark, data_dir, product), waiting, out_dir)
+    return _load(spark, data_dir, out_dir, product, logs.csv_files(_exports(spark, data_dir, product)), None)
 
 
 def load_sector_log(

@@ -22,10 +22,9 @@ from sectorflow.sources.store import KeyedTable, publish
 from sectorflow.sources.tables import read_table
 from sectorflow.vocabulary import MOMENTUM, PRODUCTS, SECTOR, Product
 
-CELL_SCHEMA = """book_id bigint, metric string, sector string, trade_date date, cell_value double, refreshed boolean,
-    is_appended boolean"""
-GRID_SCHEMA = """book_id bigint, row_no int, cells array<struct<text string, value double>>, from_log boolean,
-    is_patched boolean"""
+_PATCH = "metric string, sector string, trade_date date, cell_value double, is_appended boolean"
+_GRID_ROW = "row_no int, cells array<struct<text string, value double>>, from_log boolean, is_patched boolean"
+_DAY = ["book_id", "trade_date"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,16 +65,16 @@ REPORTS = (RANKING, FLOW)
 
 
 class PublishedReport:
-    """One kind of report of all books, kept as ``<name>_grids`` for readers and as ``<name>_cells`` for patching.
+    """One kind of report of all books: ``<name>_grids`` for readers, and the refreshed cells in ``<name>_cells``.
 
     A book's report starts from its imported cells, if any. Publishing from the log replaces it in full, and a refresh
-    patches whichever it is. Either writes only the books or dates that it changes.
+    lays patches over whichever it is. Either writes only the books or dates that it changes.
     """
 
-    def __init__(self, spark: SparkSession, kind: Report, sectors: Sequence[str], folder: str):
+    def __init__(self, spark: SparkSession, kind: Report, sectors: Sequence[str], folder: str, id_type: str = "bigint"):
         self.spark, self.kind, self.sectors, self.path = spark, kind, sectors, f"{folder}/{kind.name}"
-        self.grids = KeyedTable(spark, f"{self.path}_grids", ["book_id"], GRID_SCHEMA)
-        self.cells = KeyedTable(spark, f"{self.path}_cells", ["book_id", "metric", "trade_date"], CELL_SCHEMA)
+        self.grids = KeyedTable(spark, f"{self.path}_grids", ["book_id"], f"book_id {id_type}, {_GRID_ROW}")
+        self.cells = KeyedTable(spark, f"{self.path}_cells", _DAY, f"book_id {id_type}, {_PATCH}")
 
     def imported_cells(self) -> DataFrame:
         return self.cells.read().limit(0)
@@ -100,40 +99,41 @@ class PublishedReport:
         return stored.join(grids.accepted_books(books), "book_id", "left_semi"), refused
 
     def _sources(self) -> tuple[DataFrame, DataFrame]:
-        """The cells that the reports start from, and the stored ones that no publication has replaced since."""
+        """The cells that the reports start from, and the patches that no publication has replaced since."""
         from_log = self.grids.read().where("from_log")
-        unpatched = from_log.where("NOT is_patched")
+        patches = self.cells.read().join(from_log.where("row_no = 1 AND NOT is_patched"), "book_id", "left_anti")
         imported = self.imported_cells().join(from_log.where("row_no = 1"), "book_id", "left_anti")
-        start = imported.select(*CELL_COLUMNS).unionByName(grids.cells_of(unpatched, self.kind.blocks))
-        stored = self.cells.read().join(unpatched.where("row_no = 1"), "book_id", "left_anti")
-        return start.select("*", *named(refreshed="false", is_appended="false")), stored
+        published = grids.cells_of(from_log, self.kind.blocks).join(patches.where("is_appended"), _DAY, "left_anti")
+        return imported.select(*CELL_COLUMNS).unionByName(published).withColumn("is_appended", F.lit(False)), patches
 
     def current_cells(self) -> DataFrame:
-        """Every cell of the reports as they stand."""
-        start, stored = self._sources()
-        patched = stored.where("refreshed").select("book_id", "trade_date").distinct()
-        start = matrices.without_dates(start, patched, self.kind.replaced_metrics)
-        return self.cells.without(stored, start).unionByName(start)
+        """Every cell of the reports as they stand, and whether it has been ``refreshed``."""
+        start, patches = self._sources()
+        kept = matrices.without_dates(start, patches.select(*_DAY).distinct(), self.kind.replaced_metrics)
+        both = kept.withColumn("refreshed", F.lit(False)).unionByName(patches.withColumn("refreshed", F.lit(True)))
+        return both.select(*CELL_COLUMNS, "refreshed", "is_appended")
 
-    def refresh(self, lines: DataFrame, dates: int = REFRESH_DATES, lay_out_all: bool = False) -> DataFrame:
+    def refresh(self, lines: DataFrame, dates: int = REFRESH_DATES, catch_up: bool = False) -> DataFrame:
         """Patch each book's latest ``dates`` of a typed log into its report, and return all cells.
 
-        The grids that exist are patched too; with ``lay_out_all`` every book gets one.
+        Only those dates' cells are stored, and the grids that exist are patched too. To ``catch_up`` gives every book a
+        grid, and withdraws the patch of a date that would be among the latest but has gone from the log.
         """
-        day = ["book_id", "trade_date"]
-        latest = GroupFacts(matrices.latest_dates(lines, dates), day)
-        columns = DataFrame.unionByName(*self._sources()).where(one_of("sector", self.sectors))
-        places = latest.prefilter(columns).groupBy(*day).agg(*named(is_appended="min(is_appended)"))
-        new = self.kind.refreshed_cells(latest.prefilter(lines), latest.frame, self.sectors).join(places, day, "left")
-        kept = matrices.without_dates(self.current_cells(), latest.frame, self.kind.replaced_metrics)
-        patched = kept.unionByName(new.fillna(True, "is_appended").withColumn("refreshed", F.lit(True)))
-        cells = self.cells.upsert(patched, replacing=self.cells.read())
-        if lay_out_all or self.grids.exists():
+        latest = GroupFacts(matrices.latest_dates(lines, dates), _DAY)
+        start, lasting = self._sources()
+        columns = latest.prefilter(start).where(one_of("sector", self.sectors)).select(*_DAY, "is_appended").distinct()
+        new = self.kind.refreshed_cells(latest.prefilter(lines), latest.frame, self.sectors).join(columns, _DAY, "left")
+        if catch_up:
+            reach = latest.frame.groupBy("book_id").agg(*named(since=f"if(count(1) = {dates}, min(trade_date), NULL)"))
+            lasting = lasting.join(reach, "book_id").where("trade_date < since")
+        self.cells.upsert(new.fillna(True, "is_appended"), replacing=self.cells.read().join(lasting, _DAY, "left_anti"))
+        cells = self.current_cells()
+        if catch_up or self.grids.exists():
             origins = self.grids.read().where("row_no = 1").select("book_id", "from_log")
             books = grids.cell_matrices(cells, self.sectors, list(self.kind.blocks))
             rows = grids.grid_rows(materialize(books), self.sectors, self.kind.blocks)
-            rows = rows.join(origins, "book_id", "left" if lay_out_all else "inner").fillna(False, "from_log")
-            self.grids.upsert(rows.withColumn("is_patched", F.lit(True)))
+            rows = rows.join(origins, "book_id", "left" if catch_up else "inner").fillna(False, "from_log")
+            self.grids.upsert(rows.withColumn("is_patched", F.lit(True)), replacing=origins)
         return cells.drop("is_appended")
 
 
@@ -148,11 +148,11 @@ class BookReport(PublishedReport):
         cells = read_table(self.spark, self.data_dir, "report_cells").where(one_of("metric", self.kind.blocks))
         return logs.with_dates(cells).withColumn("cell_value", number("cell"))
 
-    def refresh_from_text(self, log: DataFrame, dates: int, lay_out_all: bool = False) -> DataFrame:
+    def refresh_from_text(self, log: DataFrame, dates: int, catch_up: bool = False) -> DataFrame:
         """``refresh`` from a worksheet, whose aliases are mapped and whose numbers lose any stray characters."""
         lines = resolve_aliases(logs.dated_lines(log), self.names)
         typed = lines.withColumns({name: scrubbed_number(name) for name in self.kind.measures})
-        return self.refresh(typed, dates, lay_out_all)
+        return self.refresh(typed, dates, catch_up)
 
 
 def _publish(spark: SparkSession, data_dir: str, out_dir: str | None, kind: Report) -> DataFrame:
@@ -182,7 +182,7 @@ def refresh_sector_ranking(
 ) -> DataFrame:
     """Rewrite each book's last logged ``dates`` in its return report, as plain means over the size bands.
 
-    The cells are kept in ``<out_dir>/ranking_cells``, and a grid that was published there is patched. Other dates
+    The new cells go to ``<out_dir>/ranking_cells``, and a grid that was published there is patched. Other dates
     and the ranks stay as they are. Units and other stray characters in the log's numbers are ignored.
     """
     log = current_log(spark, data_dir, out_dir, SECTOR)
@@ -194,7 +194,7 @@ def refresh_momentum_flow(
 ) -> DataFrame:
     """Rewrite each book's last logged ``dates`` in its report of both turnover ratios.
 
-    The cells are kept in ``<out_dir>/flow_cells``. A log line that lacks one ratio supplies neither.
+    The new cells go to ``<out_dir>/flow_cells``. A log line that lacks one ratio supplies neither.
     """
     log = current_log(spark, data_dir, out_dir, MOMENTUM)
     return BookReport(spark, FLOW, data_dir, out_dir).refresh_from_text(log, dates)
@@ -203,7 +203,7 @@ def refresh_momentum_flow(
 def report_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How far each book's published report has fallen behind its logs, to tell which books need a refresh.
 
-    Nothing is written. What has been loaded, published or refreshed in ``out_dir`` counts.
+    No report is changed. What has been loaded, published or refreshed in ``out_dir`` counts.
     """
     names = read_table(spark, data_dir, "sector_names")
     history = logs.typed_history(*(current_log(spark, data_dir, out_dir, product) for product in PRODUCTS), names)

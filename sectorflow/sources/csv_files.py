@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sectorflow.functions.dates import file_date
 from sectorflow.functions.expressions import literal, named, one_of, with_required
 from sectorflow.functions.workers import ship_with_tasks
-from sectorflow.sources.tables import read_table
+from sectorflow.sources.tables import read_table, stream_reader
 from sectorflow.vocabulary import INDEX_HEADERS, INDICES, PRODUCTS, STOCK_HEADERS, STOCKS
 
 ship_with_tasks(__name__)
@@ -54,6 +54,7 @@ LAYOUTS = {
 }
 
 FILE_ID = "xxhash64(_metadata.file_path)"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_FIELDS = {"file_id": pa.int64(), "folder": pa.string(), "file_name": pa.string(), "kind": pa.string()}
 _BATCH_RECORDS = 20_000
 # The csv module ends a record at a lone carriage return, which here is cell text. A surrogate, which no
@@ -120,10 +121,10 @@ def _read_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterato
     yield pa.record_batch(pending, schema)
 
 
-def files_in(spark: SparkSession, path: str) -> DataFrame:
+def files_in(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
     """The table of all ``.csv`` files below a folder, each also with the time when it was ``modified``."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return reader.load(path).select(
+    reader = stream_reader(spark, _BINARY_FILE) if as_stream else spark.read
+    return reader.load(str(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv").select(
         *named(
             file_id=FILE_ID,
             folder="regexp_replace(path, '/[^/]*$', '')",

@@ -1,14 +1,17 @@
 """The input tables and their declared schemas.
 
 A data folder holds each table as ``<name>.parquet``, a single file or a folder of parts, or else as the snapshot
-table ``<name>`` that a job has written. Cells are kept as the text that was delivered; ``line_id`` is unique in its
-table and rises within a file or worksheet.
+table ``<name>`` that a job has written. ``<store>/folder=<name>`` is the data folder of a drop folder in a feed store.
+Cells are kept as the text that was delivered; ``line_id`` is unique in its table and rises within a file or worksheet.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from sectorflow.sources.feed_store import ImportedFeeds
 from sectorflow.sources.filesystem import Folder
 from sectorflow.sources.store import SnapshotTable
 from sectorflow.vocabulary import INDEX_HEADERS, INDICES, MOMENTUM, SECTOR, STOCK_HEADERS, STOCKS
@@ -20,6 +23,7 @@ def _text(columns: Iterable[str]) -> str:
 
 STOCK_CELLS = [column for column in STOCK_HEADERS if column != "stock_code"]
 FEED_TABLES = {STOCKS: "stock_quotes", INDICES: "index_quotes"}
+_FEED_OF = {name: feed for feed, name in FEED_TABLES.items()}
 
 _FEED_LINE = "line_id bigint, file_name string, landed_at timestamp_ntz"
 _BOOK_LINE = "line_id bigint, book_id bigint"
@@ -43,21 +47,44 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    if imported := ImportedFeeds.at(spark, data_dir):
+        return name in _FEED_OF or has_table(spark, imported.store.path, name)
     folder = Folder(spark, data_dir)
     return folder.has(f"{name}.parquet") or folder.has(name)
 
 
+def feed_table(imported: ImportedFeeds, feed: str) -> DataFrame:
+    """The imported lines of a feed, with the columns of its input table."""
+    return imported.lines(feed).select(*StructType.fromDDL(SCHEMAS[FEED_TABLES[feed]]).names)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if imported := ImportedFeeds.at(spark, data_dir):
+        if name in _FEED_OF:
+            return feed_table(imported, _FEED_OF[name])
+        data_dir = imported.store.path
     folder = Folder(spark, data_dir)
     if not folder.has(f"{name}.parquet") and (written := SnapshotTable(spark, folder / name, SCHEMAS[name])).versions():
         return written.read()
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A word that changes with the name, size or time of any of the table's files. None of them is opened."""
+    folder = Folder(spark, data_dir)
+    path = table_path(data_dir, name) if folder.has(f"{name}.parquet") else folder / name
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
+def stream_reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    # By default a stream ignores a file that was written a week before the newest one it has seen.
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream. A batch has all the parts that have landed, since a file may lie in any of them."""
-    # By default a stream ignores a part that was written a week before the newest one it has seen.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = stream_reader(spark, SCHEMAS[name])
     # A stream takes a single file only through a glob, but finds a folder's partitions only without one.
     is_one_file = Folder(spark, data_dir).is_file(f"{name}.parquet")
     return reader.parquet(table_path(data_dir, "{" + name + "}" if is_one_file else name))

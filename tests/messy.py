@@ -3,10 +3,13 @@
 Numbers are multiples of a quarter, so that sums are exact in any order and ties are frequent.
 """
 
+import csv
+import io
 from datetime import date, timedelta
 from random import Random
 
-from tests.builders import evening, index, log_line, stock, weekdays
+from sectorflow.vocabulary import INDEX_HEADERS, STOCK_HEADERS
+from tests.builders import evening, index, landed, log_line, stock, weekdays
 
 SECTOR_NAMES = [
     {"raw_sector": raw, "sector": name, "sector_ord": place}
@@ -127,6 +130,34 @@ class MessyMarket:
             for sector in self.random.choices(KNOWN + ODD_SECTORS, k=12)
         ]
 
+    def feed_file(self, folder: str, day: date, is_stocks: bool) -> dict:
+        """A landed file, along with the ``lines`` that it should give, which are ``None`` if it is unusable."""
+        if is_stocks:
+            lines = [self.stock_line(day, code) | {"stock_code": code} for code in range(self.mostly(14, [0, 1], 0.15))]
+        else:
+            names = self.random.choices(OFFICIAL, k=self.mostly(8, [0]))
+            lines = [index(day, name, self.mostly(self.number(-3, 3), ["-0.00"], 0.3)) for name in names]
+        headers = list((STOCK_HEADERS if is_stocks else INDEX_HEADERS).items())
+        self.random.shuffle(headers)
+        for line in lines:
+            cells = {name: "" if line.get(name) is None else str(line[name]) for name, _ in headers}
+            line |= {name: cell.encode("cp932", "ignore").decode("cp932") or None for name, cell in cells.items()}
+        records = ([line[name] for name, _ in headers] for line in [dict(headers), *lines])
+        csv.writer(text := io.StringIO()).writerows(records)
+        content = self.mostly(text.getvalue(), [None, b"", b"<html>401</html>", b"\x81"], 0.1)
+        name = f"{'stocks' if is_stocks else 'indices'}_{day:%Y%m%d}.csv{self.mostly('', ['.part'], 0.05)}"
+        return landed(name, content, folder) | {"lines": lines if isinstance(content, str) else None}
+
+    def landed_files(self) -> list[dict]:
+        """Files in about the order of their dates. Some come late, and some again with the same or other bytes."""
+        arrivals = [(0, landed("notes.txt", "x", "nothing usable") | {"lines": None})]
+        for folder, days in {"long": self.days[:27], "it's/short": self.days[9:16]}.items():
+            for at, day in enumerate(days):
+                for is_stocks in [True] * self.mostly(1, [0, 2, 2, 3], 0.3) + [False] * self.mostly(1, [0, 2], 0.2):
+                    copies = [self.feed_file(folder, day, is_stocks)] * self.mostly(1, [2])
+                    arrivals += [(at + self.random.random() + self.mostly(0, [2, 6], 0.25), file) for file in copies]
+        return [file | {"file_id": at} for at, (_, file) in enumerate(sorted(arrivals, key=lambda one: one[0]), -3)]
+
     def tables(self) -> dict[str, list[dict]]:
         holidays = [None, date(1600, 1, 3), date(2025, 1, 18), *self.days[14:18], self.days[14], self.days[30]]
         outputs = [f"{day:%Y%m%d}_{product}_summary.csv" for day in self.days for product in ("sector", "momentum")]
@@ -144,4 +175,5 @@ class MessyMarket:
             "sector_exports": self.exports(with_bands=True),
             "momentum_exports": self.exports(with_bands=False),
             "report_cells": self.report_cells(),
+            "landed_files": self.landed_files(),
         }

@@ -1,11 +1,13 @@
 """The chains over the books: each stage works on what the one before it has stored."""
 
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
 from sectorflow.plans import digest, history, reports
-from sectorflow.plans.books import catch_up_books, daily_book_run
+from sectorflow.plans.books import catch_up_books, daily_book_run, repair_books
+from sectorflow.session import concurrently, for_each
 from tests.builders import BANKS, OFFICIAL, log_line, weekdays, write_tables
 from tests.compare import assert_same_rows, file_states, rows_of, run_sql, sql_rows
 from tests.messy import MessyMarket
@@ -74,6 +76,46 @@ def test_a_catch_up_patches_the_reports_of_the_daily_run_until_that_runs_again(s
     assert sheet_row(reports.sector_ranking_report(spark, tables, out_dir), BANKS_ROW) == [1, 3, 4]
 
 
+def test_both_chains_follow_a_corrected_worksheet(spark, data_dir, out_dir, few_rows):
+    values, far = {"return_pct": 1, "ratio_5_20": 2}, date(2099, 1, 7)
+    exports = [log_line(THIRD, book_id=3, file_name="a.csv", **values)]
+
+    def write(*lines):
+        log = [log_line(day, book_id=book, **values) for book, day in lines]
+        return write_tables(data_dir, sector_log=log, momentum_log=log, sector_exports=exports)
+
+    def run(job):
+        return rows_of(job(spark, tables, out_dir / job.__name__))
+
+    tables = write((1, FIRST), (1, FIRST), (2, far), (2, FIRST), (3, FIRST), (4, FIRST))
+    daily, _ = for_each(spark, (daily_book_run, catch_up_books), run)
+    assert [(row[1], row[-2]) for row in sorted(daily)[:2]] == [("ranking_refused", None), ("ok", far)]
+    write((1, FIRST), (3, THIRD), (2, SECOND), (2, FIRST), (3, FIRST))
+    daily, caught_up, fresh = concurrently(
+        spark, lambda: run(daily_book_run), lambda: run(catch_up_books), lambda: rows_of(catch_up_books(spark, tables))
+    )
+    assert_same_rows(daily, sql_rows(tables, "daily_book_run"))
+    assert_same_rows(caught_up, fresh)
+    assert {row[1] for row in daily} == {"ok"}
+
+
+def test_a_repair_corrects_the_logs_of_the_daily_run_and_brings_no_line_back(spark, data_dir, out_dir, few_rows):
+    log = [log_line(day, return_pct=at) for at, day in enumerate([THIRD, "2025-1-8", "junk", "junk", SECOND, FIRST])]
+    tables = write_tables(data_dir, sector_log=log)
+    history.load_sector_log(spark, tables, out_dir)
+    for _ in range(2):
+        (row,) = rows_of(repair_books(spark, tables, out_dir, max_rows=5))
+        assert row[:-1] == (1, "ranking_refused", 1, 0, 4, 0, 4, 0, THIRD) and "| 1.00 |" in row[-1]
+    assert [line["return_pct"] for line in newest_version(out_dir / "sector_removed_lines")] == ["0"]
+    assert len(list(out_dir.glob("digest_outbox/version=*"))) == 1
+    sheet = history.load_sector_log(spark, tables, out_dir, max_rows=5)
+    assert sorted(rows_of(sheet, "row_no", "return_pct")) == [(1, "1"), (2, "2"), (3, "3"), (4, "4")]
+    assert newest_version(out_dir / "sector_load_report")[0]["total_rows"] == 4
+    # The desk deletes the line that the repair has kept, so the other one counts again.
+    write_tables(data_dir, sector_log=[log[0], *log[2:]])
+    assert_same_rows(repair_books(spark, tables, out_dir), sql_rows(tables, "repair_books"))
+
+
 def after_loads(folder, tables, load):
     """A data folder whose logs are what the SQL statements of the loads make of the tables."""
     before = write_tables(folder / "before", **tables)

@@ -56,7 +56,7 @@ def test_loads_build_on_each_other_and_a_key_below_the_cut_stays_known(spark, da
 
 def test_a_later_load_takes_over_new_books_and_lines_before_it_tests_keys(spark, data_dir, out_dir):
     first, second = weekdays(2)
-    log = [log_line(first, return_pct=1)]
+    log = [log_line(first, return_pct=1, line_id=-1)]
     history.load_sector_log(spark, write_tables(data_dir, sector_log=log), out_dir)
     log += [log_line(second, return_pct=2), log_line(first, book_id=2, return_pct=5)]
     log += [log_line(second, book_id=2, return_pct=6)]

@@ -57,6 +57,7 @@ def test_a_refresh_replaces_logged_dates_and_builds_on_the_stored_report(spark,
     log = [log_line(second, return_pct="1.5%"), log_line(second, "銀行", cap_band="小型", return_pct=2.5)]
     expected = [(first, "return_pct", 7), (second, "mean_band_return", 2), (second, "return_rank", 9)]
     assert refresh(log) == expected
+    assert {row["trade_date"] for row in newest_version(out_dir / "ranking_cells")} == {second}
     assert refresh(log) == expected
     assert refresh([log_line(third, return_pct=4)]) == [*expected, (third, "mean_band_return", 4)]
     assert {row["trade_date"] for row in newest_version(out_dir / "ranking_cells")} == {third}
