@@ -33,6 +33,11 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split()
 )
+# Words that may stand beside those in a name without changing what it names.
+QUALIFIERS = frozenset(
+    """area articles bar block bottom box buttons container global left links list main media page panel posts primary
+    reader right secondary section site slot top user wrap wrapper""".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""", re.S
@@ -49,12 +54,13 @@ def _code(text: str, context: int) -> int:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. Its start tag is the token ``role``, its end tag ``~role``."""
+    """A block element and its class ``names``. Its start tag is the token ``role``, its end tag ``~role``."""
 
     tag: str
     role: int
     parent: "Element | None" = None
     is_furniture: bool = False
+    names: str = ""
     children: dict[str, int] = field(default_factory=dict)
 
 
@@ -68,14 +74,21 @@ class Token:
     prose: int = 0
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's names without their numbers, and whether it is hidden or named like furniture."""
-    if not attributes:
+def _values(attributes: str) -> dict[str, str]:
+    return {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())} if attributes else {}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+
+
+def _describe(values: dict[str, str]) -> tuple[str, bool]:
+    """An element's names without their numbers, and whether any of them as a whole is that of furniture."""
+    if not values:
         return "", False
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    words = re.findall("[a-z]+", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join(words), is_hidden or not FURNITURE_WORDS.isdisjoint(words)
+    names = [re.findall("[a-z]+", name) for kind in ("class", "id", "role") for name in values.get(kind, "").split()]
+    cores = (set(words) - QUALIFIERS for words in names)
+    return " ".join(map(" ".join, names)), any(core and core <= FURNITURE_WORDS for core in cores)
 
 
 class Page:
@@ -113,14 +126,14 @@ class Page:
             self._linked += self._in_link * len(text.strip())
 
     def _inline(self, tag: str, attributes: str, is_end: bool) -> None:
-        """Controls and inline furniture mute the text up to their end tag, or to the end of the block."""
+        """Controls and hidden inline elements mute the text up to their end tag, or to the end of the block."""
         if tag == "a":
             self._in_link = not is_end
         if tag in VOID or attributes.endswith("/"):
             self._text(" " if tag == "br" else "")
         elif tag in self._muted[-1:]:
             self._muted.pop() if is_end else self._muted.append(tag)
-        elif not is_end and not self._muted and (tag in CONTROLS or _describe(attributes)[1]):
+        elif not is_end and not self._muted and (tag in CONTROLS or _is_hidden(_values(attributes))):
             self._muted.append(tag)
 
     def _end_block(self) -> None:
@@ -135,13 +148,16 @@ class Page:
         if tag == "hr":
             return
         # The names of the outermost elements tell what a page has, not what they are.
-        names, is_marked = _describe("" if tag in ("html", "body") else attributes)
+        values = _values("" if tag in ("html", "body") else attributes)
+        names, is_named = _describe(values)
+        is_own_header = tag == "header" and self._open["article"] > 0
+        is_furniture = _is_hidden(values) or (not is_own_header and (is_named or tag in FURNITURE))
         label, siblings = f"{tag} {names}", self._current.children
         if tag in CONTAINERS:
             # Unnamed columns and boxes differ only in their place.
             siblings[label] = siblings.get(label, 0) + 1
             label += str(siblings[label])
-        self._current = Element(tag, _code(label, self._current.role), self._current, is_marked or tag in FURNITURE)
+        self._current = Element(tag, _code(label, self._current.role), self._current, is_furniture, names)
         self._open[tag] += 1
         self.elements.append(self._current)
         self.tokens.append(Token(self._current.role, self._current))

@@ -1,19 +1,15 @@
 """Laying a host's template over one page: which slots its texts fall in, and which of those make the article."""
 
 import json
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 
 from sectorflow.functions.workers import ship_with_tasks
 from sectorflow.llm.markup import CONTAINERS, FURNITURE, HEADINGS, Element, Page, Token
 
 ship_with_tasks(__name__)
 
-# The share of a page's weight that is needed to be taken for the article: by any box, by one that has the headline, and
-# by what is marked as an article.
-MAIN_SHARE = 0.6
-HEADED_SHARE = 0.35
-ARTICLE_SHARE = 0.2
+_HEADLINES = ("h1", "h2")
 
 
 class Template:
@@ -84,32 +80,72 @@ def _furniture(page: Page, blocks: list[Token]) -> set[Element]:
     prose, landmarks = _totals(page, prose), _totals(page, landmarks)
     boxes = {element for element in marked if element.tag == "form" or element.tag not in FURNITURE}
     wrappers = {element for element in boxes if landmarks[element] and 2 * prose[element] > prose[page.elements[0]]}
-    # The headline belongs to the article, even in the article's own header.
-    headers = {element for element in marked if element.parent.tag == "article" and element.parent not in inside}
-    headlines = {element for element in _with_insides(page, headers) if element.tag == "h1"}
-    return _with_insides(page, marked - wrappers) - headlines
-
-
-def _article(page: Page, weights: Counter) -> set[Element]:
-    """The elements of the marked articles, or else of the smallest box that has most of the weight."""
-    totals, box = _totals(page, weights), page.elements[0]
-    whole = totals[box]
-    articles = {element for element in page.elements if element.tag == "article"}
-    if articles and sum(totals[article] for article in articles) >= ARTICLE_SHARE * whole:
-        return _with_insides(page, articles)
-    # A box with paragraphs of its own is the article, even if one box inside it has most of the text.
-    writing = {element.parent for element in +weights if element.tag == "p" and element.parent.tag not in ("body", "")}
-    headlines = _totals(page, Counter(element for element in +weights if element.tag == "h1"))
-    inner: dict[Element, Element] = {}
+    return _with_insides(page, marked - wrappers)
+
+
+def _outwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _boxes(page: Page) -> dict[Element, Element]:
+    """The innermost container that each element is or lies in."""
+    box_of = {}
+    for element in page.elements:
+        box_of[element] = element if element.tag in CONTAINERS else box_of.get(element.parent, element)
+    return box_of
+
+
+def _core(page: Page, box_of: dict[Element, Element], weights: Counter) -> Element:
+    """The box at the heart of the article: the heaviest beside the headline, and in an ``article`` if any is."""
+    own = Counter()
+    for element, weight in weights.items():
+        own[box_of[element]] += weight * (element.tag not in HEADINGS)
+    totals, candidates = _totals(page, own), list(+own or own) or page.elements[:1]
+    first_rank, second_rank = ([element for element in weights if element.tag == tag] for tag in _HEADLINES)
+    if headlines := first_rank or second_rank:
+        around = {next((box for box in _outwards(headline) if totals[box]), headline.parent) for headline in headlines}
+        near = _with_insides(page, around)
+        candidates = [box for box in candidates if box in near] or candidates
+    marked = _with_insides(page, {element for element in page.elements if element.tag == "article"})
+    heaviest = max(candidates, key=lambda box: (box in marked, own[box]))
+    # A table or an inset belongs to the text that runs around it.
+    running = {box_of[element] for element in +weights if element.tag == "p"}
+    wholes = [box for box in _outwards(heaviest) if box in marked]
+    wholes = wholes or [box for box in _outwards(heaviest) if box in running and box.tag not in ("", "html", "body")]
+    return wholes[-1] if wholes else heaviest
+
+
+def _continues(branch: list[Token], box_of: dict[Element, Element], core: Element, template: Template) -> bool:
+    """Whether the blocks of a branch beside the core are more of the article, whatever their size.
+
+    They must have a paragraph, and no text of the template, such as a sidebar's title. Each box that the template knows
+    must be named like the core or occur exactly when it does, which reader comments do not.
+    """
+    own_class = template.class_of.get(core.role)
+    boxes = {box_of[block.element] for block in branch}
+    return (
+        any(block.prose and block.element.tag == "p" for block in branch)
+        and not any(block.code in template.class_of for block in branch)
+        and all(template.class_of.get(box.role) in (None, own_class) or box.names == core.names != "" for box in boxes)
+    )
+
+
+def _article(page: Page, blocks: list[Token], weights: Counter, template: Template) -> set[Element]:
+    """The elements of the core, and of the branches beside it that continue it. Those stay within ``main``."""
+    box_of = _boxes(page)
+    core = _core(page, box_of, weights)
+    path = list(_outwards(core))
+    trunk = set(path[1 : next((at + 1 for at, box in enumerate(path) if box.tag == "main"), None)])
+    branch_of, branches = {}, defaultdict(list)
     for element in page.elements:
-        if element.tag in CONTAINERS and element.tag != "section":
-            if headlines[element] == headlines[box] > 0 and totals[element] > HEADED_SHARE * whole:
-                inner[element.parent] = element
-            elif totals[element] > MAIN_SHARE * whole:
-                inner.setdefault(element.parent, element)
-    while box in inner and box not in writing:
-        box = inner[box]
-    return _with_insides(page, {box})
+        if element.parent in branch_of or (element.parent in trunk and element not in trunk):
+            branch_of[element] = branch_of.get(element.parent, element)
+    for block in blocks:
+        branches[branch_of.get(block.element)].append(block)
+    alike = (root for root in branches if root and (core.tag != "article" or root.tag == "article"))
+    return _with_insides(page, {core, *(root for root in alike if _continues(branches[root], box_of, core, template))})
 
 
 def _weights(page: Page, filled: list[tuple[Token, int | None]], template: Template) -> Counter:
@@ -128,21 +164,22 @@ def _weights(page: Page, filled: list[tuple[Token, int | None]], template: Templ
 
 
 def main_text(page: Page, template: Template) -> str:
-    """The blocks of the page's article that are not part of the template, in page order."""
+    """Every block of the page's article that is not part of the template, in page order."""
+    if not template.usual_prose:
+        # Where no page has prose of its own, what the pages share is their article.
+        template = Template(None)
     slots, _ = template.match([token.code for token in page.tokens])
-    filled = [(token, slot) for token, slot in zip(page.tokens, slots) if token.text]
-    # Where no page has prose of its own, the pages are copies and what they share is their article.
-    filled = [(block, slot) for block, slot in filled if slot is not None or not template.usual_prose]
-    furniture = _furniture(page, [block for block, _ in filled])
-    filled = [(block, slot) for block, slot in filled if block.element not in furniture]
-    article, headline, texts = _article(page, _weights(page, filled, template)), [], []
+    furniture = _furniture(page, [token for token, slot in zip(page.tokens, slots) if slot is not None])
+    shown = [(token, slot) for token, slot in zip(page.tokens, slots) if token.text and token.element not in furniture]
+    filled = [(block, slot) for block, slot in shown if slot is not None]
+    article = _article(page, [block for block, _ in shown], _weights(page, filled, template), template)
+    headline, texts = [], []
     for block, _ in filled:
-        tag = block.element.tag
-        if block.element not in article:
-            headline = [block.text] if tag == "h1" and not texts else headline
-        elif tag == "p" or tag in HEADINGS or 4 * block.prose > len(block.text):
-            headline = [] if tag == "h1" else headline
+        if block.element in article:
+            headline = [] if block.element.tag == "h1" else headline
             texts.append(block.text)
+        elif block.element.tag == "h1" and not texts:
+            headline = [block.text]
     return "\n\n".join(headline + texts)
 
 

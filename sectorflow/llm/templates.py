@@ -23,7 +23,7 @@ from sectorflow.llm.batches import readable, slices
 from sectorflow.llm.markup import Page
 from sectorflow.llm.slots import Template, main_text, own_prose
 from sectorflow.llm.url_filter import with_host_and_path
-from sectorflow.operators.groups import GroupFacts, join_lookup
+from sectorflow.operators.groups import GroupFacts, first_rows, join_lookup
 from sectorflow.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -105,8 +105,15 @@ def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
     return GroupFacts(stored, ["host"]).join_to(pages, "page_key")
 
 
+def _without_copies(outlines: DataFrame) -> DataFrame:
+    """One of each host's pages with the same prose, or an article under many addresses would pass for template."""
+    content = named(content="xxhash64(filter(codes, (code, at) -> prose[at] > 0))")
+    return first_rows(outlines.select("*", *content), ["host", "content"], "page_key", 1).select(*outlines.columns)
+
+
 def deduce_templates(outlines: DataFrame) -> DataFrame:
-    """Each host's number of ``pages``, its valid ``classes``, and the prose in its ``slots``."""
+    """Each host's number of different ``pages``, its valid ``classes``, and the prose in its ``slots``."""
+    outlines = materialize(_without_copies(outlines))
     hosts = materialize(outlines.groupBy("host").agg(*named(pages="count(1)")))
     tokens = materialize(_equivalence_classes(outlines.where("host != ''"), hosts))
     voters = _with_templates(outlines.select("host", "page_key", "codes"), _templates(tokens, hosts))
@@ -126,17 +133,22 @@ def deduce_templates(outlines: DataFrame) -> DataFrame:
     return templates.join(slots, "host", "left")
 
 
+def outline_pages(pages: DataFrame) -> DataFrame:
+    """For each ``host``, random ``page_key`` and ``html``: the ``codes``, ``elements`` and ``prose`` of its tokens."""
+    schema = "host string, page_key long, codes array<long>, elements array<long>, prose array<int>"
+    return _map_pages(pages.select("host", "page_key", "html"), _outline, schema, "html")
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Each row's ``page_id``, ``url`` and the ``text`` of its article, with a blank line between blocks.
 
     Null ``html`` gives an empty text. A page without a host, or alone on one, has no template and is judged by its
-    markup and its own amounts of text. Every row gets a result, also if its id is null or it repeats another. Other
-    columns are ignored.
+    markup. A long page is read whole. Every row gets a result, also if its id is null or it repeats another. Other
+    columns are ignored, and no rows give no rows.
     """
     located = with_host_and_path(pages.select(*named(page_id="bigint(page_id)", url="make_valid_utf8(url)"), "html"))
     content = named(page_key="xxhash64(page_id, url, html)", html=readable("html"))
     keyed = located.select("page_id", "url", "host", *content)
-    outline = "host string, page_key long, codes array<long>, elements array<long>, prose array<int>"
-    outlines = materialize(_map_pages(keyed.drop("page_id", "url"), _outline, outline, "html"))
-    matched = _with_templates(keyed, deduce_templates(outlines)).select("page_id", "url", "html", "template")
+    templates = deduce_templates(outline_pages(keyed))
+    matched = _with_templates(keyed, templates).select("page_id", "url", "html", "template")
     return _map_pages(matched, _extract, "page_id long, url string, text string", "html")

@@ -1,13 +1,14 @@
 """Reading markup, deducing templates and finding the article. All pages are made up."""
 
 import json
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 
 from sectorflow.llm.markup import Page
 from sectorflow.llm.slots import Template, main_text
-from sectorflow.llm.templates import extract_main_text
+from sectorflow.llm.templates import deduce_templates, extract_main_text, outline_pages
 from sectorflow.operators import groups
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, table, with_clashes
@@ -24,12 +25,19 @@ PAGES = "page_id long, url string, html string"
         ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style><!-- <p>no --><p title='>'>yes", "yes"),
         ("<header>h</header><nav>n</nav><article><h1>a</h1><aside>s</aside><p>b</article><footer>f", "a\n\nb"),
         ("<article><p>a<div class='ad'>x</div><form>y</form><p>b<section id=comments><article>z", "a\n\nb"),
-        ("<article><header><h1>a</h1><p>by someone</p></header><p>b</p><footer>tags</footer>", "a\n\nb"),
+        ("<article><header><h2>a</h2><p>lead</p></header><p>b</p><footer>tags</footer>", "a\n\nlead\n\nb"),
+        ("<div class='layout with-sidebar'><h2>a</h2><p>b</p><div class=cookie-banner><p>x</div></div>", "a\n\nb"),
+        ("<article class='post tag-social-media'><p>a</article><div class='related-posts'><p>x", "a"),
+        ("<article><section id=market-share><p>a</section><h2 id=related-work>b</h2></article>", "a\n\nb"),
+        ("<p>It closed at <span class='share-price'>412</span> <i class=share>yen</i>.", "It closed at 412 yen."),
+        ("<article><p>a<ul><li><a>b</a></ul><table><tr><td><a>c</a></table></article>", "a\n\nb\n\nc"),
+        ("<div><p>a</p><table><tr><td>the heaviest cell<td><a>c</a></table></div>", "a\n\nthe heaviest cell\n\nc"),
+        ("<main><div><p>the story</div><div><p>on</div></main><div><p>x</div>", "the story\n\non"),
         ("<p>a <button>x</button><span hidden><span>y</span>z</span>b<p style='display: none'>c", "a b"),
         ("<form><div class='has-sidebar'><main><p>a</main><div class=sidebar></div></div></form>", "a"),
-        ("<h1>a</h1><div><p>long enough<ul><li>c<li><a>link</a></ul></div><div>d</div>", "a\n\nlong enough\n\nc"),
+        ("<h1>a</h1><div><p>long enough<li><a>c</a></div><div>d</div><p><a>menu</a>", "a\n\nlong enough\n\nc"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table></div></p>d<!-- never closed", "a\n\nb\n\nc\n\nd"),
-        ("<div><h1>a</h1><p>the story</p></div><div><p>a reader says</p></div>", "a\n\nthe story"),
+        ("<div><h1>a</h1><p>the story</p></div><div><p>ends</p></div>", "a\n\nthe story\n\nends"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         pytest.param("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";<a href='", "deep \ufffd", id="deep"),
     ],
@@ -60,6 +68,29 @@ def unmarked_site(random, host, pages, box_moves=False):
         yield f"http://{host}/{at}", f"<html><body>{body}</body></html>", "\n\n".join(blocks)
 
 
+def commented_site(random, host, pages):
+    """Articles in two unequal boxes, between a sidebar and long comments that no name or tag gives away."""
+    for at in range(pages):
+        title, start, end = prose(random, 4), prose(random, 70), prose(random, 10)
+        comments = "".join(f"<div><p>{prose(random, 200)}</p></div>" for _ in range(at % 4))
+        story = f"<div><h1>{title}</h1><p>{start}</p></div><div><p>{end}</p></div>"
+        html = f"<body><div><h3>Popular</h3><p>{prose(random, 90)}</p></div>{story}<div>{comments}</div></body>"
+        yield f"http://{host}/{at}", html, f"{title}\n\n{start}\n\n{end}"
+
+
+def test_the_classes_of_a_template_are_the_tokens_with_equal_occurrence_vectors(spark):
+    random, vectors = Random(2), defaultdict(set)
+    htmls = [html for _, html, _ in commented_site(random, "a.test", 20)]
+    counts = [Counter(token.code for token in Page(html).tokens) for html in htmls]
+    for code in set().union(*counts):
+        vectors[tuple(count[code] for count in counts)].add(code)
+    rows = [("a.test", random.getrandbits(63), html) for html in htmls + htmls[:1] * 30]
+    pages = table(spark, "host string, page_key long, html string", rows)
+    (template,) = deduce_templates(outline_pages(pages)).collect()
+    expected = {frozenset(codes) for vector, codes in vectors.items() if sum(map(bool, vector)) > 1}
+    assert {frozenset(found.tokens) for found in template.classes} == expected and len(expected) == 4
+
+
 @pytest.mark.parametrize("broadcast_bytes", [groups.BROADCAST_BYTES, 0])
 def test_the_template_of_a_host_is_removed_and_its_articles_stay_whole(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(groups, "BROADCAST_BYTES", broadcast_bytes)
@@ -71,6 +102,10 @@ def test_the_template_of_a_host_is_removed_and_its_articles_stay_whole(spark, mo
     for at in range(20):
         blocks = [prose(random, 9), *["A line that many articles quote"][: at % 4]]
         cases.append((f"http://quoting.test/{at}", "<p>" + "<p>".join(blocks), "\n\n".join(blocks)))
+    cases += commented_site(random, "comments.test", 30)
+    for at, words in enumerate([prose(random, 30)] * 4 + [prose(random, 30) for _ in range(3)]):
+        html = f"<nav>{at}</nav><article><p>{words}</p>{'<blockquote>quoted</blockquote>' * (at < 4)}</article>"
+        cases.append((f"http://tracked.test/a?utm={at}", html, words + "\n\nquoted" * (at < 4)))
     long = prose(random, 100_000)
     cases += [(None, f"<p>{long}", long), ("http://a.test/null", None, ""), ("junk", "", "")]
     rows = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
