@@ -15,6 +15,8 @@ from sectorflow.llm.language import fit_language_model, keep_identified
 from sectorflow.llm.line_chunks import remove_repeated_chunks
 from sectorflow.llm.mixing import Mixture
 from sectorflow.sources.scratch import materialize
+from sectorflow.sources.store import SnapshotTable, publish
+from sectorflow.sources.tables import table_stamp
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +56,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    Given an ``out_dir``, the results are kept there, in a subfolder for these very documents. A run that was stopped
+    then goes on after its last finished stage.
+    """
+    folder = out_dir and f"{out_dir}/{table_stamp(spark, sf_dir, 'documents')}"
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not folder:
+            docs = materialize(stage(spark, docs, sf_dir))
+        elif SnapshotTable(spark, f"{folder}/{name}", docs.schema).versions():
+            docs = SnapshotTable(spark, f"{folder}/{name}").read()
+        else:
+            docs = publish(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs

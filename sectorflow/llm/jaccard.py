@@ -197,7 +197,7 @@ class JaccardJoin:
         return self._search_all(_as_pairs, "left_id long, right_id long, similarity double")
 
     def groups(self) -> DataFrame:
-        """Each document's ``component_id``, exactly as in ``components``, but without looking at every link.
+        """Each document's ``n_shingles`` and ``component_id``, as in ``components``, without looking at every link.
 
         Neighbouring tiles are searched first, which settles the small cells and chains most near copies together. In
         a larger cell, the links within its largest group so far can change nothing. The cell is therefore tiled anew
@@ -211,7 +211,7 @@ class JaccardJoin:
             texts = GroupFacts(tiles.select("doc_id").distinct(), ["doc_id"]).prefilter(self._texts)
             roots = smallest_connected(roots.union(_links_of(self._search(tiles, tasks, texts, _as_stars, _STARS))))
         rooted = self.membership.join(roots.withColumnRenamed("node", "representative"), "representative", "left")
-        return rooted.select("doc_id", *named(component_id="coalesce(parent, representative)"))
+        return rooted.select("doc_id", "n_shingles", *named(component_id="coalesce(parent, representative)"))
 
     def components(self) -> DataFrame:
         """Each document's ``n_shingles``, the smallest id that its links reach as ``component_id``, and ``n_links``."""

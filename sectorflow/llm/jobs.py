@@ -75,7 +75,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked by sharing nine tenths of their three-word shingles."""
-    return JaccardJoin(read_documents(spark, data_dir), width=3, threshold=0.9).components()
+    return JaccardJoin(read_documents(spark, data_dir), width=3, threshold=0.9).groups()
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

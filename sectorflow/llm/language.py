@@ -5,6 +5,7 @@ windows, so that a thousand windows of any documents advance together and a long
 short one.
 """
 
+import logging
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from sectorflow.operators.groups import GroupFacts, first_rows
 
 ship_with_tasks(__name__)
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
 WINDOWS_AT_ONCE = 1024
@@ -101,7 +104,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with ``lang_pred`` and its probability as ``score``, in place of any columns of those names.
 
     Only ``text`` is read. If it is null or has no letter, or the model knows no language, the result is ``und`` with
-    a score of 0. Of equally likely languages the first in alphabetical order wins.
+    a score of 0. Of equally likely languages the first in alphabetical order wins. No rows give no rows.
     """
     guess = _guess(model)
     return docs.withColumns({"lang_pred": guess["lang_pred"], "score": guess["score"]})
@@ -110,7 +113,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.4, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of ``languages`` (by default any learned one) with ``min_score`` or more."""
+    """The rows, unchanged, that are in one of ``languages`` (by default any learned one) with ``min_score`` or more.
+
+    A model that had no labels to learn from cannot reject a language. All rows with a letter then stay, with a warning,
+    and asking it for certain ``languages`` is an error.
+    """
+    if not model.languages:
+        if languages is not None:
+            raise ValueError("no language can be chosen, because the model had no labelled text to learn from")
+        logger.warning("there was no labelled text to learn languages from, so only texts without a letter are dropped")
+        return docs.where(_HAS_LETTER)
     guess = _guess(model)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
     return docs.where(guess["lang_pred"].isin(sorted(wanted)) & (guess["score"] >= min_score))

@@ -20,19 +20,17 @@ _DOCUMENT = "CAST(struct(doc_id, xxhash64(text)) AS STRUCT<doc_id BIGINT, versio
 _LINES = r"split(text, '\n')"
 
 
-def line_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2, passage_words: int = 50) -> DataFrame:
+def line_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2) -> DataFrame:
     """The chunks of each ``document``: their ``first`` line from 0, number of ``lines``, ``weight`` and ``digest``.
 
-    A chunk ends where the rolling hash of the last ``window`` lines is divisible by ``mean_lines``. A line of more than
-    ``passage_words`` words is a paragraph that was not wrapped. It makes a chunk of its own and weighs 2, where another
-    line with a word weighs 1.
+    A chunk ends where the rolling hash of the last ``window`` lines is divisible by ``mean_lines``, and with the text.
+    Its weight is its number of lines that have a word.
     """
-    passage = rf"r'^\s*+(?:\S++\s++){{{passage_words}}}+\S'"
     hashed = docs.select(*named(document=_DOCUMENT, lines=_LINES)).select(
         "document",
         *named(
             hashes="transform(lines, line -> xxhash64(line))",
-            weights=f"transform(lines, line -> if(line RLIKE {passage}, 2, int(line RLIKE {WORD})))",
+            weights=f"transform(lines, line -> int(line RLIKE {WORD}))",
         ),
     )
     # A cyclic polynomial: the hash of each line is rotated by its distance from the newest one.
@@ -40,8 +38,7 @@ def line_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2, passage_w
     rolling = " ^ ".join(
         f"(shiftleft({line}, {age}) | shiftrightunsigned({line}, {64 - age}))" for age, line in enumerate(earlier)
     )
-    lasts = f"""filter(sequence(0, size(hashes) - 1), at -> at = size(weights) - 1
-        OR get(weights, at) = 2 OR get(weights, at + 1) = 2 OR pmod({rolling}, {mean_lines}) = 0)"""
+    lasts = f"filter(sequence(0, size(hashes) - 1), at -> at = size(weights) - 1 OR pmod({rolling}, {mean_lines}) = 0)"
     previous = "coalesce(get(lasts, at - 1), -1)"
     bounds = f"transform(lasts, (last, at) -> named_struct('first', {previous} + 1, 'lines', last - {previous}))"
     chunks = f"""transform({bounds}, chunk -> named_struct(
@@ -76,15 +73,16 @@ def repeated_chunks(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     return join_lookup(bodies, originals, ["body"]).where("place > original").select("place.document", "place.chunk.*")
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2, passage_words: int = 50) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2) -> DataFrame:
     """Every row with its repeats cut from ``text``, and the numbers of ``removed_chunks`` and ``removed_lines``.
 
-    A repeat goes if it weighs at least 2, together with the repeats that touch it. A lone short line, like a heading,
-    and blank lines therefore stay, while a full copy of a document becomes empty. Null and empty texts stay as they
-    are. Rows that agree in ``doc_id`` and ``text`` are one document and get one result; a null id counts as the
-    smallest. Other columns are passed on, unless they have the name of one of the two counts.
+    A repeat goes if it weighs at least 2, together with the repeats that touch it. A lone line of any length and blank
+    lines therefore stay, while a full copy of a document of several lines becomes empty. Null and empty texts stay as
+    they are, and a long one is read whole. Rows that agree in ``doc_id`` and ``text`` are one document and get one
+    result; a null id counts as the smallest. Other columns are passed on, unless they have the name of one of the two
+    counts. No rows give no rows.
     """
-    repeats = repeated_chunks(docs, materialize(line_chunks(docs, mean_lines, window, passage_words)))
+    repeats = repeated_chunks(docs, materialize(line_chunks(docs, mean_lines, window)))
     carried = Carried(docs, "doc_id", "text")
     keyed = carried.rows.withColumn("document", F.expr(_DOCUMENT)).drop("doc_id")
     marked = join_lookup(keyed, _per_document(repeats), ["document"], "left")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorflow.functions.expressions import array_of, literal, named
+from sectorflow.functions.expressions import array_of, literal, named, one_of
 from sectorflow.functions.workers import ship_with_tasks
 from sectorflow.operators.groups import join_lookup
 from sectorflow.sources.scratch import materialize, materialize_and_measure
@@ -24,10 +24,10 @@ ship_with_tasks(__name__)
 # Words that mark gambling, adult, pharmacy, advertising and spam sites.
 SEED_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
 LONGEST_WORD = 24
-# A seed counts as at least this share of all words, so that it is found in a name even if no page uses it.
-SEED_SHARE = 1e-3
-# An unknown word is less likely than one seen once, by this factor for each letter.
-UNKNOWN_LETTER_ODDS = 0.1
+# A seed of this length counts as seen once, so that it can be found in a name. Shorter ones lie in many harmless words.
+SHORTEST_HIDDEN_SEED = 5
+# An unknown word below this length is most likely a scrap of a longer one, and counts as unknown twice over.
+SHORTEST_UNKNOWN_WORD = 4
 # A class's word probabilities take this share from those of both classes.
 SMOOTHING = 0.1
 # In a smaller corpus, an unknown word would be hardly more surprising than a known one.
@@ -64,21 +64,31 @@ def with_host_and_path(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"host": F.expr(lowered), "path": F.expr(path)})
 
 
-def count_words(pages: DataFrame) -> DataFrame:
+def count_words(pages: DataFrame, longest: int = LONGEST_WORD) -> DataFrame:
     """The ``uses`` of each ``word`` in all pages. Markup, and names inside addresses, are not counted."""
     text = "lower(regexp_replace(html, '<[^<>]*+>', ' '))"
-    words = rf"regexp_extract_all({text}, r'(?<!\S)\p{{L}}{{1,{LONGEST_WORD}}}+(?=[.,;:!?]?(?!\S))', 0)"
+    words = rf"regexp_extract_all({text}, r'(?<!\S)\p{{L}}{{1,{longest}}}+(?=[.,;:!?]?(?!\S))', 0)"
     return pages.selectExpr(f"explode({words}) AS word").groupBy("word").agg(*named(uses="count(1)"))
 
 
-def segment(name: str, known: Mapping[str, float], unknown: float) -> list[str]:
-    """The likeliest words of a name, given the log probabilities of ``known`` words and of an ``unknown`` one."""
+@dataclass(frozen=True)
+class LetterModel:
+    """The log probability of a word that the corpus lacks: that of a word seen ``once``, spelled letter by letter."""
+
+    once: float
+    letters: Mapping[str, float]
+
+    def __call__(self, word: str) -> float:
+        spelling = sum(self.letters.get(letter, self.once) for letter in word)
+        return self.once * (1 + (len(word) < SHORTEST_UNKNOWN_WORD)) + spelling
+
+
+def segment(name: str, known: Mapping[str, float], unknown: LetterModel, longest: int = LONGEST_WORD) -> list[str]:
+    """The likeliest words of a name, by the log probabilities of ``known`` and ``unknown`` words."""
     best, starts = [0.0], [0]
     for end in range(1, len(name) + 1):
-        score, start = max(
-            (best[start] + known.get(name[start:end], unknown + (end - start) * math.log(UNKNOWN_LETTER_ODDS)), start)
-            for start in range(max(0, end - LONGEST_WORD), end)
-        )
+        words = ((name[start:end], start) for start in range(max(0, end - longest), end))
+        score, start = max((best[at] + (known[word] if word in known else unknown(word)), at) for word, at in words)
         best.append(score)
         starts.append(start)
     words, end = [], len(name)
@@ -88,20 +98,27 @@ def segment(name: str, known: Mapping[str, float], unknown: float) -> list[str]:
     return words[::-1]
 
 
-def segment_names(names: DataFrame, word_counts: DataFrame, seeds: Collection[str] = SEED_WORDS) -> DataFrame:
+def segment_names(
+    names: DataFrame, word_counts: DataFrame, seeds: Collection[str] = SEED_WORDS, longest: int = LONGEST_WORD
+) -> DataFrame:
     """Each distinct ``name`` with its ``words``. A name gets only the entries of the model that are parts of it."""
-    seeded = names.sparkSession.range(1).selectExpr(f"explode({array_of(seeds)}) AS word", "0L AS uses")
+    hidden = array_of(seed for seed in seeds if len(seed) >= SHORTEST_HIDDEN_SEED)
+    seeded = names.sparkSession.range(1).selectExpr(f"explode({hidden}) AS word", "1L AS uses")
     counts, total = materialize_and_measure(word_counts.select("word", "uses").unionByName(seeded), "sum(uses)")
     total = max(total, LEAST_CORPUS_WORDS)
-    model = counts.selectExpr("word", f"ln(if(uses > 0, uses / {total}L, {SEED_SHARE}D)) AS log_share")
+    model = counts.selectExpr("word", f"ln(uses / {total}L) AS log_share")
+    # One row per letter of Unicode at most.
+    letters = dict(counts.selectExpr("explode(split(word, '')) AS letter").groupBy("letter").count().collect())
+    spelled = sum(letters.values())
+    unknown = LetterModel(-math.log(total), {letter: math.log(uses / spelled) for letter, uses in letters.items()})
 
     @F.pandas_udf("array<string>")
     def split(name: pd.Series, words: pd.Series, log_shares: pd.Series) -> pd.Series:
-        entries = zip(name, words, log_shares)
-        return pd.Series([segment(one, dict(zip(*known)), -math.log(total)) for one, *known in entries])
+        entries = zip(name, map(dict, map(zip, words, log_shares)))
+        return pd.Series([[one] if one in seeds else segment(one, known, unknown, longest) for one, known in entries])
 
     keyed = materialize(names.select("name").distinct().select("name", *named(name_key="xxhash64(name)")))
-    parts = keyed.selectExpr("name_key", rf"explode(regexp_extract_all(name, r'(?=(.{{1,{LONGEST_WORD}}}))')) AS rest")
+    parts = keyed.selectExpr("name_key", rf"explode(regexp_extract_all(name, r'(?=(.{{1,{longest}}}))')) AS rest")
     parts = parts.selectExpr("name_key", "explode(transform(sequence(1, length(rest)), n -> left(rest, n))) AS word")
     # Sorted, so that the likelier of two entries for a seed comes last and counts.
     entries = parts.join(model, "word").groupBy("name_key").agg(*named(known="collect_set(struct(word, log_share))"))
@@ -110,12 +127,24 @@ def segment_names(names: DataFrame, word_counts: DataFrame, seeds: Collection[st
     return joined.select("name", split("name", known["word"], known["log_share"]).alias("words"))
 
 
-def _url_words(addresses: DataFrame, word_counts: DataFrame, seeds: Collection[str]) -> DataFrame:
-    """The ``words`` of the host and then the path of each ``address`` that has a letter."""
+def _url_words(addresses: DataFrame, word_counts: DataFrame, seeds: Collection[str], longest: int) -> DataFrame:
+    """The ``words`` of the host and then the path of each ``address`` with a letter, and any ``seed`` that it names."""
     spelled = "lower(host || ' ' || coalesce(try_url_decode(path), path))"
     names = addresses.selectExpr("address", rf"posexplode(regexp_extract_all({spelled}, r'\p{{L}}+', 0)) AS (at, name)")
-    split = join_lookup(names, segment_names(names, word_counts, seeds), ["name"])
-    return split.groupBy("address").agg(*named(words="flatten(sort_array(collect_list(struct(at, words))).words)"))
+    split = join_lookup(names, segment_names(names, word_counts, seeds, longest), ["name"])
+    words = "flatten(sort_array(collect_list(struct(at, words))).words)"
+    return split.groupBy("address").agg(*named(words=words, seed=f"min(if({one_of('name', seeds)}, name, NULL))"))
+
+
+def _labelled_by_seeds(bags: DataFrame, seeds: Collection[str]) -> DataFrame:
+    """An address in which a seed stands alone is blocked, and teaches its other words. Each seed is one more example.
+
+    An address in which a seed was only found by splitting may be either, so it teaches nothing.
+    """
+    certain = bags.where(f"seed IS NOT NULL OR NOT arrays_overlap(words, {array_of(seeds)})")
+    masked = certain.select(*named(words="array_except(words, array(seed))", blocked="seed IS NOT NULL"))
+    alone = bags.sparkSession.range(1).selectExpr(f"explode({array_of(seeds)}) AS seed")
+    return masked.union(alone.selectExpr("array(seed)", "true"))
 
 
 def fit_naive_bayes(examples: DataFrame) -> tuple[float, DataFrame]:
@@ -143,14 +172,17 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     examples: DataFrame | None = None,
     seeds: Collection[str] = SEED_WORDS,
+    longest: int = LONGEST_WORD,
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, deciding ``rule``, ``verdict``, ``words`` and ``block_probability``.
 
     The classifier learns from ``examples`` with ``url`` and ``blocked``. Without them it learns from all distinct
-    addresses of the pages, of which those with one of the ``seeds`` among their words stand for the blocked class.
+    addresses of the pages, of which those that name one of the ``seeds`` on its own stand for the blocked class. A
+    name of any length is split, into words of at most ``longest`` letters.
 
     A URL without letters, a null one too, has the prior probability and is allowed unless a rule blocks it. So is one
-    whose odds are even. Every row is judged, also if its id is null or repeated. Other columns are ignored.
+    whose odds are even. Every row is judged, also if its id is null or repeated. Other columns are ignored, and no
+    rows give no rows.
     """
 
     def located(rows: DataFrame, kept: str) -> DataFrame:
@@ -160,11 +192,11 @@ def judge_urls(
     urls = located(pages, "page_id")
     taught = None if examples is None else located(examples.where("blocked IS NOT NULL"), "blocked")
     every = urls if taught is None else urls.unionByName(taught, allowMissingColumns=True)
-    worded = materialize(_url_words(every.select("address", "host", "path").distinct(), word_counts, seeds))
+    worded = materialize(_url_words(every.select("address", "host", "path").distinct(), word_counts, seeds, longest))
     # A word counts once per address, or one endless path would outweigh whole sites.
     bags = worded.withColumn("words", F.array_distinct("words"))
     if taught is None:
-        labelled = bags.withColumn("blocked", F.expr(f"arrays_overlap(words, {array_of(seeds)})"))
+        labelled = _labelled_by_seeds(bags, seeds)
     else:
         labelled = bags.join(taught.select("address", "blocked").distinct(), "address")
     prior, evidence = fit_naive_bayes(labelled)

@@ -1,18 +1,21 @@
 """Slow and obvious versions of the corpus operators, to compare them with."""
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 from os.path import commonprefix
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from sectorflow.llm.tokenizing import tokenizer_file
+from sectorflow.llm.url_filter import SEED_WORDS
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -21,6 +24,42 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def url_scores(addresses: set[tuple[str, str]], htmls: list[str]) -> dict[tuple[str, str], tuple[list[str], float]]:
+    """The words and the probability of blocking of each host and path, by trying all splits and counting."""
+    tokens = (token for html in htmls for token in words_of(re.sub("<[^<>]*>", " ", html).lower()))
+    uses = Counter(word for token in tokens if (word := re.sub("[.,;:!?]$", "", token)).isalpha() and len(word) <= 24)
+    hidden = [seed for seed in SEED_WORDS if len(seed) >= 5]
+    letters, total = Counter("".join([*uses, *hidden])), max(uses.total() + len(hidden), 10**6)
+
+    def share(word: str) -> float:
+        spelling = math.prod(letters[letter] / letters.total() or 1 / total for letter in word)
+        return (uses[word] or word in hidden or spelling / (total if len(word) < 4 else 1)) / total
+
+    @cache
+    def split(name: str) -> list[str]:
+        options = [[name[:size], *split(name[size:])] for size in range(1, len(name) + 1)]
+        return max(options, key=lambda words: math.prod(map(share, words)), default=[])
+
+    worded, examples = {}, {True: [{seed} for seed in SEED_WORDS], False: []}
+    for address in addresses:
+        names = re.findall(r"[^\W\d_]+", " ".join(address).lower())
+        words = worded[address] = [word for name in names for word in ([name] if name in SEED_WORDS else split(name))]
+        if seed := min(set(names) & set(SEED_WORDS), default=None):
+            examples[True].append(set(words) - {seed})
+        elif set(words).isdisjoint(SEED_WORDS):
+            examples[False].append(set(words))
+    bad, good = (Counter(word for bag in examples[side] for word in bag) for side in (True, False))
+    both, scores = bad + good, {}
+    for address, words in worded.items():
+        blocked, allowed = (
+            (len(examples[side]) + 1)
+            * math.prod(0.9 * own[word] / own.total() + 0.1 * both[word] / both.total() for word in both.keys() & words)
+            for side, own in ((True, bad), (False, good))
+        )
+        scores[address] = words, blocked / (blocked + allowed)
+    return scores
+
+
 def measurements(text: str | None) -> tuple[int, ...]:
     """Words, their characters, symbols, repeated lines, and words in repeated five-word windows."""
     words = words_of(text)
@@ -73,6 +112,24 @@ def groups(sets: dict[int, set], linked: list[tuple[int, int]]) -> list[tuple[in
     return [(doc_id, len(sets[doc_id]), roots[doc_id], len(neighbours[doc_id])) for doc_id in sets]
 
 
+def without_repeats(docs: list[tuple[int, str]]) -> list[tuple[int, str, int]]:
+    """Each id with what is left of its text and the lines removed, from walking through the corpus with a set."""
+    seen, cleaned = set(), []
+    for doc_id, text in sorted(docs):
+        chunks, kept, before = [[]], [], 0
+        for line in text.split("\n"):
+            chunks[-1].append(line)
+            own = xxh64_intdigest(line.encode(), seed=42)
+            rolling, before = (own ^ (before << 1 | before >> 63)) % 2**64, own
+            if (rolling - (rolling >> 63 << 64)) % 3 == 0:
+                chunks.append([])
+        for is_repeat, run in groupby(map(tuple, chunks), lambda chunk: chunk in seen or bool(seen.add(chunk))):
+            lines = [line for chunk in run for line in chunk]
+            kept += [] if is_repeat and sum(bool(words_of(line)) for line in lines) > 1 else lines
+        cleaned.append((doc_id, "\n".join(kept), sum(map(len, chunks)) - len(kept)))
+    return cleaned
+
+
 def nearest(vectors: dict[int, list[float]], query_id: int, count: int = 10) -> list[tuple[float, int]]:
     """The distances and ids of a vector's nearest others."""
     points = np.array(list(vectors.values()), np.float32).astype(float)

@@ -68,7 +68,7 @@ def test_the_join_loses_no_link_however_it_is_sharded(spark, monkeypatch, width,
     links = plain.links(sets, Fraction(threshold))
     join = JaccardJoin(documents(spark, texts.items()), width, float(threshold), tile_bytes)
     assert_same_rows(join.components(), plain.groups(sets, links))
-    assert_same_rows(join.groups(), [(doc_id, root) for doc_id, _, root, _ in plain.groups(sets, links)])
+    assert_same_rows(join.groups(), [group[:3] for group in plain.groups(sets, links)])
     copies = {other for one, other in links if sets[one] == sets[other]}
     between = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in links if not {a, b} & copies]
     assert_same_rows(join.pairs(), between)
@@ -84,7 +84,7 @@ def test_grouping_a_flood_of_near_copies_takes_few_tasks_for_each_tile(spark, mo
         return search(join, tiles, tasks, *rest)
 
     monkeypatch.setattr(JaccardJoin, "_search", recording)
-    groups = JaccardJoin(documents(spark, rows), tile_bytes=60_000).groups()
+    groups = JaccardJoin(documents(spark, rows), tile_bytes=60_000).groups().drop("n_shingles")
     assert_same_rows(groups, [(at, 0) for at in range(400)] + [(400, 400)])
     tiles = len({first for first, _ in searched[0]})
     assert tiles >= 40 and sum(map(len, searched)) <= 4 * tiles

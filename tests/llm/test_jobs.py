@@ -1,10 +1,13 @@
 """Every corpus job and the pipeline, on the sample tables and on empty ones."""
 
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 from hashlib import sha256
+from html import unescape
 from random import Random
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,8 +71,55 @@ def test_the_standard_policy_agrees_with_the_quality_labels(on_sample, sample):
 
 def test_the_groups_of_the_sample_are_those_of_comparing_all_pairs(on_sample, sample):
     sets = {doc.doc_id: set(map(hash, plain.shingles(doc.text, 3))) for doc in sample("documents").itertuples()}
-    found = [tuple(row.values()) for row in on_sample[jobs.near_duplicate_groups].result().to_pylist()]
-    assert_same_rows(found, plain.groups(sets, plain.links(sets, Fraction(9, 10))))
+    expected = [group[:3] for group in plain.groups(sets, plain.links(sets, Fraction(9, 10)))]
+    assert_same_rows(result_of(on_sample, jobs.near_duplicate_groups), expected)
+
+
+def test_the_repeats_of_the_sample_are_those_of_walking_through_it(on_sample, sample):
+    expected = plain.without_repeats([(doc.doc_id, doc.text) for doc in sample("documents").itertuples()])
+    assert_same_rows(result_of(on_sample, jobs.documents_without_repeats, "doc_id", "text", "removed_lines"), expected)
+
+
+def test_the_texts_of_the_sample_are_the_blocks_of_its_article_elements(on_sample, sample):
+    expected = []
+    for page in sample("pages").itertuples():
+        article = re.sub("<br>", " ", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])
+        blocks = (unescape(re.sub("<[^<>]*>", "", block)).split() for block in re.split("</?(?:p|h.|li)>", article))
+        expected.append((page.page_id, "\n\n".join(map(" ".join, filter(None, blocks)))))
+    assert_same_rows(result_of(on_sample, jobs.page_texts, "page_id", "text"), expected)
+
+
+def test_the_ledger_of_the_sample_has_the_plain_measurements_and_base_rules(on_sample, sample):
+    measured = [(doc.doc_id, *plain.measurements(doc.text)) for doc in sample("documents").itertuples()]
+    found = result_of(on_sample, jobs.quality_ledger)
+    assert_same_rows([row[:7] for row in found], [(*row, row[1] < 10 or 5 * row[5] > row[1]) for row in measured])
+    assert not any(row[6] and row[7] for row in found)
+
+
+def test_the_shards_of_the_sample_hold_the_ids_of_the_tokenizer(on_sample, sample):
+    expected, start = [], 0
+    for doc in sample("documents").sort_values("doc_id").itertuples():
+        ids = plain.token_ids("word_bpe_49k.json", doc.text, end_id=1)
+        expected.append((doc.doc_id, start, len(ids), crc32(plain.as_bytes(ids))))
+        start += len(ids)
+    assert_same_rows(result_of(on_sample, jobs.token_shards), expected)
+
+
+def test_the_verdicts_of_the_sample_are_those_of_plain_viterbi_and_bayes(on_sample, sample):
+    judged = result_of(on_sample, jobs.url_verdicts, "host", "path", "rule", "verdict", "words", "block_probability")
+    expected = plain.url_scores({row[:2] for row in judged}, sample("pages").html)
+    for host, path, rule, verdict, words, probability in judged:
+        assert (words, probability) == (expected[host, path][0], pytest.approx(expected[host, path][1], abs=1e-4))
+        assert rule or verdict == ("block" if probability > 0.5 else "allow")
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_stage_and_needs_no_labels(spark, data_dir, out_dir, monkeypatch):
+    documents(spark, [(1, "no label"), (2, "1 2 3")]).write.parquet(f"{data_dir}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], ("last", lambda *_: 1 / 0)])
+    with pytest.raises(ZeroDivisionError):
+        corpus_pipeline.run(spark, data_dir, out_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("language_id", None), ("last", lambda _, docs, __: docs)])
+    assert [row.doc_id for row in corpus_pipeline.run(spark, data_dir, out_dir).collect()] == [1]
 
 
 def test_the_alignment_of_the_sample_is_that_of_counting_every_link(on_sample, sample):
@@ -96,7 +146,8 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark):
         for at, lang in enumerate(list(SYLLABLES) * 20)
     ]
     letterless = [(100, None), (101, ""), (102, "1 2 3"), (None, None)]
-    copy, quoting = (103, clean[1][1]), (104, f"{prose(random, 60)}\n{clean[3][1].splitlines()[1]}", None, "large")
+    clean[3] = (3, "\n".join(prose(random, 6) for _ in range(30)), *clean[3][2:])
+    copy, quoting = (103, clean[1][1]), (104, f"{prose(random, 60)}\n{clean[3][1]}", None, "large")
     rewrapped = (105, clean[2][1].replace("\n", " ") + " да")
     docs = documents(spark, [*clean, clean[4], *letterless, copy, quoting, rewrapped])
     docs = with_clashes(docs, "score", "removed_lines", "component_id", "epoch", "lap")
@@ -109,7 +160,8 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind_of_document(spark):
     assert ids["language_id"] == Counter([*range(60), 4, 103, 104, 105])
     assert ids["line_dedup"] == Counter([*range(60), 4, 104, 105])
     shortened = after["line_dedup"].query("doc_id == 104").iloc[0]
-    assert shortened.text == quoting[1].splitlines()[0] and shortened.n_chars == len(shortened.text)
+    _, (_, left, removed) = plain.without_repeats([clean[3][:2], quoting[:2]])
+    assert removed > 20 and (shortened.text, shortened.n_chars) == (left, len(left))
     assert ids["near_duplicates"] == Counter([*range(60), 104])
     assert 0.3 < (after["source_mixing"].source == "small").mean() < 0.45
     firsts = after["packing"].query("start == 0")

@@ -2,13 +2,12 @@
 
 import re
 from collections import defaultdict
-from itertools import groupby
 from random import Random
 
 from sectorflow.llm.line_chunks import line_chunks, remove_repeated_chunks, repeated_chunks
 from tests.compare import assert_same_rows, plan_of, rows_of, settings
+from tests.llm import plain
 from tests.llm.corpus import documents, prose, with_clashes
-from tests.llm.plain import words_of
 
 
 def lines(random, count):
@@ -34,21 +33,13 @@ def test_removal_equals_walking_through_the_corpus_with_a_set(spark):
     random = Random(2)
     blocks = [*(lines(random, random.randint(1, 12)) for _ in range(12)), [""], ["", " ", ""], [prose(random, 60)]]
     texts = [sum((random.choice(blocks) + lines(random, random.randrange(3)) for _ in range(4)), []) for _ in range(80)]
-    docs = documents(spark, enumerate("\n".join(text) for text in [*texts, lines(random, 5000) * 2]))
-    seen, expected = set(), []
-    for doc_id, chunks in sorted(chunks_of(docs).items()):
-        kept = []
-        for is_repeat, run in groupby(chunks, lambda chunk: chunk in seen or bool(seen.add(chunk))):
-            run = [line for chunk in run for line in chunk]
-            sizes = [len(words_of(line)) for line in run]
-            kept += [] if is_repeat and (sum(map(bool, sizes)) > 1 or max(sizes) > 50) else run
-        expected.append((doc_id, "\n".join(kept), sum(map(len, chunks)) - len(kept)))
-    result = remove_repeated_chunks(docs)
+    rows = list(enumerate("\n".join(text) for text in [*texts, lines(random, 5000) * 2]))
+    result, expected = remove_repeated_chunks(documents(spark, rows)), plain.without_repeats(rows)
     assert_same_rows(result.select("doc_id", "text", "removed_lines"), expected)
     assert sum(removed > 0 for _, _, removed in expected) > 60 and not re.search("Python|Pandas|Arrow", plan_of(result))
 
 
-def test_copies_and_long_passages_go_and_everything_else_is_left_alone(spark):
+def test_copies_go_and_a_lone_line_of_any_length_is_left_alone(spark):
     random = Random(3)
     article, passage, almost = "\n".join(lines(random, 9)), prose(random, 51), prose(random, 50)
     cases = [
@@ -56,7 +47,7 @@ def test_copies_and_long_passages_go_and_everything_else_is_left_alone(spark):
         (1, article, ""),
         (2, f"a\n{passage}\nb", f"a\n{passage}\nb"),
         (2, f"a\n{passage}\nb", f"a\n{passage}\nb"),
-        (3, f"c\n{passage}\nd\n", "c\nd\n"),
+        (3, f"c\n{passage}\nd\n", f"c\n{passage}\nd\n"),
         (4, almost, almost),
         (5, almost, almost),
         *((6 + at, text, text) for at, text in enumerate([None, None, "", "", "\n\n\n", "\n\n\n"])),

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from sectorflow.llm.jobs import URL_RULES
-from sectorflow.llm.url_filter import count_words, fit_naive_bayes, judge_urls, segment
+from sectorflow.llm.url_filter import LetterModel, count_words, fit_naive_bayes, judge_urls, segment
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import table, with_clashes
 
@@ -24,14 +24,14 @@ def test_viterbi_finds_the_best_of_all_splits():
     random = Random(1)
 
     def likelihood(words):
-        return sum(known.get(word, -9 + len(word) * math.log(0.1)) for word in words)
+        return sum(known.get(word, -3 * (1 + (len(word) < 4)) - len(word) - word.count("b")) for word in words)
 
     for _ in range(40):
         known = {"".join(random.choices("ab", k=random.randint(1, 4))): -random.uniform(1, 9) for _ in range(6)}
         name = "".join(random.choices("ab", k=8))
         cuts = [(0, *inner, 8) for size in range(8) for inner in combinations(range(1, 8), size)]
         best = max(likelihood(name[start:end] for start, end in pairwise(cut)) for cut in cuts)
-        words = segment(name, known, -9)
+        words = segment(name, known, LetterModel(-3, {"a": -1, "b": -2}))
         assert "".join(words) == name and likelihood(words) == pytest.approx(best)
 
 
@@ -82,3 +82,13 @@ def test_unseen_names_are_judged_by_the_words_inside_them(spark, word_counts):
         ("the garden test best tools", "allow"),
         ("zzq test free lucky spins", "block"),
     ]
+
+
+def test_words_beside_seeds_are_learned_and_a_seed_inside_a_harmless_word_is_not_seen(spark, sample_dir):
+    sample = spark.read.parquet(f"{sample_dir}/pages.parquet").select("page_id", "url", "html")
+    teaching = [f"http://casino-{name}.example.com/" for name in ("slots", "roulette")]
+    harmless = [f"http://{name}.example.com/{name}/" for name in ("downloads", "threads", "crossroads", "alphabets")]
+    suspect = ["http://slots-roulette.example.com/", "http://thecasino.example.com/"]
+    pages = table(spark, PAGES, enumerate(harmless + suspect + teaching, -8)).union(sample.drop("html"))
+    judged = judge_urls(pages, count_words(sample)).where("page_id < -2").orderBy("page_id")
+    assert rows_of(judged, "verdict") == [("allow",)] * 4 + [("block",)] * 2
