@@ -87,7 +87,10 @@ class BookLog:
     def _write(self, lines: DataFrame, touched: DataFrame) -> None:
         """Store the lines, with ``is_hidden``, as their parts. The ``touched`` parts are listed even without any."""
         shown_so_far = f"count_if(NOT is_hidden) OVER (PARTITION BY {', '.join(PART)} ORDER BY line_id)"
-        written = self.lines.add(lines.select("*", *named(place=f"int(if(is_hidden, NULL, {shown_so_far}))")))
+        placed = lines.select("*", *named(place=f"int(if(is_hidden, NULL, {shown_so_far}))"))
+        written, digests = concurrently(
+            self.spark, lambda: self.lines.add(placed), lambda: materialize(touched.select(*PART, "digest"))
+        )
         facts = named(
             digest=f"if(load_no = 0, {self._digest()}, max(digest))",
             size="count(place)",
@@ -98,7 +101,7 @@ class BookLog:
             stored_in=str(written.number),
             write_lines=f"{written.count}L",
         )
-        listed = written.rows.unionByName(touched.select(*PART, "digest"), allowMissingColumns=True)
+        listed = written.rows.unionByName(digests, allowMissingColumns=True)
         self.parts.upsert(listed.groupBy(*PART).agg(*facts))
 
     def _change(self, worksheet: DataFrame, offered: DataFrame, is_followed: bool) -> None:

@@ -106,13 +106,15 @@ class PublishedReport:
         published = grids.cells_of(from_log, self.kind.blocks).join(patches.where("is_appended"), _DAY, "left_anti")
         return imported.select(*CELL_COLUMNS).unionByName(published).withColumn("is_appended", F.lit(False)), patches
 
-    def current_cells(self) -> DataFrame:
-        """Every cell of the reports as they stand, and whether it has been ``refreshed``."""
-        start, patches = self._sources()
+    def _patched(self, start: DataFrame, patches: DataFrame) -> DataFrame:
         kept = matrices.without_dates(start, patches.select(*_DAY).distinct(), self.kind.replaced_metrics)
         both = kept.withColumn("refreshed", F.lit(False)).unionByName(patches.withColumn("refreshed", F.lit(True)))
         return both.select(*CELL_COLUMNS, "refreshed", "is_appended")
 
+    def current_cells(self) -> DataFrame:
+        """Every cell of the reports as they stand, and whether it has been ``refreshed``."""
+        return self._patched(*self._sources())
+
     def refresh(self, lines: DataFrame, dates: int = REFRESH_DATES, catch_up: bool = False) -> DataFrame:
         """Patch each book's latest ``dates`` of a typed log into its report, and return all cells.
 
@@ -126,8 +128,8 @@ class PublishedReport:
         if catch_up:
             reach = latest.frame.groupBy("book_id").agg(*named(since=f"if(count(1) = {dates}, min(trade_date), NULL)"))
             lasting = lasting.join(reach, "book_id").where("trade_date < since")
-        self.cells.upsert(new.fillna(True, "is_appended"), replacing=self.cells.read().join(lasting, _DAY, "left_anti"))
-        cells = self.current_cells()
+        withdrawn = self.cells.read().join(lasting, _DAY, "left_anti")
+        cells = self._patched(start, self.cells.upsert(new.fillna(True, "is_appended"), replacing=withdrawn))
         if catch_up or self.grids.exists():
             origins = self.grids.read().where("row_no = 1").select("book_id", "from_log")
             books = grids.cell_matrices(cells, self.sectors, list(self.kind.blocks))
