@@ -117,35 +117,41 @@ def _core(page: Page, box_of: dict[Element, Element], weights: Counter) -> Eleme
     return wholes[-1] if wholes else heaviest
 
 
-def _continues(branch: list[Token], box_of: dict[Element, Element], core: Element, template: Template) -> bool:
+def _continues(blocks: list[Token], boxes: set[Element], core: Element, template: Template) -> bool:
     """Whether the blocks of a branch beside the core are more of the article, whatever their size.
 
-    They must have a paragraph, and no text of the template, such as a sidebar's title. Each box that the template knows
-    must be named like the core or occur exactly when it does, which reader comments do not.
+    They must be more than links and loose text, and have no text of the template, such as a sidebar's title. Each of
+    their boxes that the template knows must be named like the core or occur exactly when it does, unlike comments.
     """
     own_class = template.class_of.get(core.role)
-    boxes = {box_of[block.element] for block in branch}
     return (
-        any(block.prose and block.element.tag == "p" for block in branch)
-        and not any(block.code in template.class_of for block in branch)
+        any(2 * block.prose > len(block.text) and block.element.tag != "div" for block in blocks)
+        and not any(block.code in template.class_of for block in blocks)
         and all(template.class_of.get(box.role) in (None, own_class) or box.names == core.names != "" for box in boxes)
     )
 
 
 def _article(page: Page, blocks: list[Token], weights: Counter, template: Template) -> set[Element]:
-    """The elements of the core, and of the branches beside it that continue it. Those stay within ``main``."""
+    """The elements of the core, and of the branches beside it that continue it.
+
+    Those lie within the same ``main``, and beside an ``article`` they are articles themselves.
+    """
     box_of = _boxes(page)
-    core = _core(page, box_of, weights)
-    path = list(_outwards(core))
-    trunk = set(path[1 : next((at + 1 for at, box in enumerate(path) if box.tag == "main"), None)])
-    branch_of, branches = {}, defaultdict(list)
+    core, *path = _outwards(_core(page, box_of, weights))
+    trunk = set(path[: next((at for at, box in enumerate([core, *path]) if box.tag == "main"), None)])
+    beside, branch_of, branches = _with_insides(page, trunk) - trunk, {}, defaultdict(list)
     for element in page.elements:
-        if element.parent in branch_of or (element.parent in trunk and element not in trunk):
-            branch_of[element] = branch_of.get(element.parent, element)
+        if element.parent in branch_of:
+            branch_of[element] = branch_of[element.parent]
+        elif element in beside and (core.tag != "article" or element.tag == "article"):
+            branch_of[element] = element
     for block in blocks:
         branches[branch_of.get(block.element)].append(block)
-    alike = (root for root in branches if root and (core.tag != "article" or root.tag == "article"))
-    return _with_insides(page, {core, *(root for root in alike if _continues(branches[root], box_of, core, template))})
+    kept = {core}
+    for root, own in branches.items():
+        if root and _continues(own, {box_of[block.element] for block in own} - trunk, core, template):
+            kept.add(root)
+    return _with_insides(page, kept)
 
 
 def _weights(page: Page, filled: list[tuple[Token, int | None]], template: Template) -> Counter:

@@ -32,6 +32,8 @@ PAGES = "page_id long, url string, html string"
         ("<p>It closed at <span class='share-price'>412</span> <i class=share>yen</i>.", "It closed at 412 yen."),
         ("<article><p>a<ul><li><a>b</a></ul><table><tr><td><a>c</a></table></article>", "a\n\nb\n\nc"),
         ("<div><p>a</p><table><tr><td>the heaviest cell<td><a>c</a></table></div>", "a\n\nthe heaviest cell\n\nc"),
+        ("<h2>a</h2><div><p>the story</div><ol><li>b</ol><ul><li><a>menu</a> |</ul>", "a\n\nthe story\n\nb"),
+        ("<div><article><p>one</article></div><div><p>x</p><article><p>two</article></div>", "one\n\ntwo"),
         ("<main><div><p>the story</div><div><p>on</div></main><div><p>x</div>", "the story\n\non"),
         ("<p>a <button>x</button><span hidden><span>y</span>z</span>b<p style='display: none'>c", "a b"),
         ("<form><div class='has-sidebar'><main><p>a</main><div class=sidebar></div></div></form>", "a"),
