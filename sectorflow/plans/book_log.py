@@ -2,8 +2,9 @@
 
 A log is kept in *parts*. A part has the lines of a book's worksheet, or those added from one of its files, that fall
 into a block of neighbouring ids. A catalogue tells of each part how many lines it has, their dates, and which write
-holds them. So a key test opens only the months that are offered, and row numbers, row limits and counts come from the
-catalogue. A part that changes is written anew, and the catalogue is written last: a load either happened or did not.
+holds them. So a key test opens only the months that are offered, a refresh only those of the latest dates, and row
+numbers, row limits and counts come from the catalogue. A part that changes is written anew, and the catalogue is
+written last: a load either happened or did not.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from sectorflow.functions.expressions import array_of, named, one_of
 from sectorflow.operators import logs
 from sectorflow.operators.groups import join_lookup, number_lines, with_sizes_before
+from sectorflow.operators.matrices import latest_dates
 from sectorflow.operators.sessions import date_list
 from sectorflow.session import concurrently
 from sectorflow.sources.scratch import materialize
@@ -22,9 +24,10 @@ from sectorflow.vocabulary import Product
 PART = ["book_id", "load_no", "file_name", "block"]
 PART_BITS = 12
 _FILE = ["book_id", "file_name"]
+_DAY = ["book_id", "trade_date"]
 _PART_SCHEMA = "book_id bigint, load_no int, file_name string, block bigint"
 _CATALOGUE_SCHEMA = f"""{_PART_SCHEMA}, digest bigint, size bigint, stored_lines bigint, first_date date,
-    last_date date, months array<int>, stored_in int, write_lines bigint"""
+    last_date date, months array<int>, shown_dates array<date>, stored_in int, write_lines bigint"""
 
 
 class BookLog:
@@ -49,9 +52,9 @@ class BookLog:
         return f"bit_xor(if(line_id IS NULL, NULL, xxhash64(line_id, {cells})))"
 
     def _stored(self, parts: DataFrame, months: str = "true") -> DataFrame:
-        """The lines of the parts, hidden or not, each with its part's row of the catalogue."""
+        """The lines of the parts, hidden or not, each with its part's figures from the catalogue."""
         folders = parts.selectExpr("stored_in", "explode(months) AS month").where(months)
-        return self.lines.read(folders).join(parts, [*PART, "stored_in"])
+        return self.lines.read(folders).join(parts.drop("months", "shown_dates"), [*PART, "stored_in"])
 
     def _stored_on_dates(self, parts: DataFrame, others: DataFrame) -> DataFrame:
         """The lines that the parts have on the dates of the other lines. No other month or write is opened."""
@@ -98,6 +101,7 @@ class BookLog:
             first_date="min(trade_date)",
             last_date="max(trade_date)",
             months=f"sort_array(collect_set(if(line_id IS NULL, NULL, {MONTH})))",
+            shown_dates="sort_array(collect_set(if(place IS NULL, NULL, trade_date)))",
             stored_in=str(written.number),
             write_lines=f"{written.count}L",
         )
@@ -152,14 +156,20 @@ class BookLog:
         if stamp is not None and not folder.has(note := f"_followed-{self.lines.next_write_no()}-{stamp}"):
             folder.create(note, b"")
 
-    def _as_loaded(self, max_rows: int | None) -> DataFrame:
-        """The sheet before any repair. The parts below the cut are not read."""
+    def _placed(self, max_rows: int | None = None) -> DataFrame:
+        """The parts that start above the cut, each with the number of rows ``before`` it on its book's sheet."""
         newest_first = {"load_no": "DESC", "file_name": "DESC"}
         parts = self.parts.read().where("size > 0").select(*PART, "size", "stored_in", "months")
-        placed = materialize(with_sizes_before(parts, ["book_id"], "block", newest_first, max_rows, block_bits=[26]))
+        return with_sizes_before(parts, ["book_id"], "block", newest_first, max_rows, block_bits=[26])
+
+    def _shown(self, placed: DataFrame) -> DataFrame:
         numbered = named(row_no="before + place", source_file="if(load_no = 0, NULL, file_name)")
-        lines = self._stored(placed).where("place IS NOT NULL")
-        sheet = lines.select("book_id", *numbered, "line_id", *self.product.columns)
+        lines = self._stored(materialize(placed)).where("place IS NOT NULL")
+        return lines.select("book_id", *numbered, "line_id", *self.product.columns)
+
+    def _as_loaded(self, max_rows: int | None) -> DataFrame:
+        """The sheet before any repair. The parts below the cut are not read."""
+        sheet = self._shown(self._placed(max_rows))
         return sheet if max_rows is None else sheet.where(f"row_no <= {max_rows}")
 
     def sheet(self, max_rows: int | None = None) -> DataFrame:
@@ -174,6 +184,17 @@ class BookLog:
         left = logs.without_repeats(sheet, self.removed.read()).drop("line_id").withColumnRenamed("row_no", "line_id")
         return number_lines(materialize(left), ["book_id"]).select(*sheet.drop("line_id").columns)
 
+    def latest(self, dates: int) -> DataFrame:
+        """The lines of the sheet on each book's latest ``dates``. Only the writes and months that hold them are read.
+
+        ``row_no`` is in the order of the sheet, but has gaps where a repair has removed lines.
+        """
+        shown = self.parts.read().select(*PART, *named(trade_date="explode(shown_dates)"))
+        latest = materialize(latest_dates(shown, dates))
+        months = shown.join(latest, _DAY, "left_semi").groupBy(*PART).agg(*named(months=f"collect_set({MONTH})"))
+        lines = self._shown(self._placed().drop("months").join(months, PART)).join(latest, _DAY, "left_semi")
+        return logs.without_repeats(lines, self.removed.read()).drop("line_id")
+
     def repair(self, max_rows: int | None = None) -> DataFrame:
         """Set aside and return each line of the sheet that repeats the key and band of one further down.
 

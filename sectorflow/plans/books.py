@@ -120,11 +120,16 @@ def catch_up_books(
     a report did not have becomes a new column at its end.
     """
     out_dir = output_folder(spark, out_dir)
-    sheets = _load_both(spark, lambda product: bulk_load(spark, data_dir, out_dir, product))
+
+    def load(product: Product) -> DataFrame:
+        bulk_load(spark, data_dir, out_dir, product)
+        return BookLog(spark, out_dir, product).latest(dates)
+
+    latest = _load_both(spark, load)
 
     def patch(kind: Report) -> DataFrame:
         report = BookReport(spark, kind, data_dir, out_dir)
-        report.refresh_from_text(sheets[kind.product], dates, catch_up=True)
+        report.refresh_from_text(latest[kind.product], dates, catch_up=True)
         cells = grids.grid_cells(report.grids.read())
         return cells.select("book_id", *named(report=literal(kind.name)), *cells.columns[1:])
 

@@ -36,10 +36,17 @@ def followed_log(spark: SparkSession, data_dir: str, out_dir: str | None, produc
     return log
 
 
-def current_log(spark: SparkSession, data_dir: str, out_dir: str | None, product: Product) -> DataFrame:
-    """The books' worksheets as they are now, with all that has been loaded into ``out_dir`` on top."""
+def current_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None, product: Product, dates: int | None = None
+) -> DataFrame:
+    """The books' worksheets as they are now, with all that has been loaded into ``out_dir`` on top.
+
+    If only each book's latest ``dates`` are needed, a stored log leaves the others unread.
+    """
     worksheet, log = _worksheet(spark, data_dir, product), followed_log(spark, data_dir, out_dir, product)
-    return logs.as_worksheet(log.sheet()).select(*worksheet.columns) if log else worksheet
+    if not log:
+        return worksheet
+    return logs.as_worksheet(log.sheet() if dates is None else log.latest(dates)).select(*worksheet.columns)
 
 
 def load_log(

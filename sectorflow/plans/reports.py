@@ -187,7 +187,7 @@ def refresh_sector_ranking(
     The new cells go to ``<out_dir>/ranking_cells``, and a grid that was published there is patched. Other dates
     and the ranks stay as they are. Units and other stray characters in the log's numbers are ignored.
     """
-    log = current_log(spark, data_dir, out_dir, SECTOR)
+    log = current_log(spark, data_dir, out_dir, SECTOR, dates)
     return BookReport(spark, RANKING, data_dir, out_dir).refresh_from_text(log, dates)
 
 
@@ -198,7 +198,7 @@ def refresh_momentum_flow(
 
     The new cells go to ``<out_dir>/flow_cells``. A log line that lacks one ratio supplies neither.
     """
-    log = current_log(spark, data_dir, out_dir, MOMENTUM)
+    log = current_log(spark, data_dir, out_dir, MOMENTUM, dates)
     return BookReport(spark, FLOW, data_dir, out_dir).refresh_from_text(log, dates)
 
 

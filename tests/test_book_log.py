@@ -6,11 +6,11 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from sectorflow.plans import book_log, digest, history
+from sectorflow.plans import book_log, digest, history, reports
 from sectorflow.plans.book_log import BookLog
 from sectorflow.session import for_each
 from sectorflow.sources.store import KeyedTable, MonthlyTable
-from sectorflow.vocabulary import PRODUCTS, SECTOR
+from sectorflow.vocabulary import MOMENTUM, PRODUCTS, SECTOR
 from tests.builders import BANKS, MINING, OFFICIAL, log_line, weekdays, write_tables
 from tests.compare import assert_same_rows, newest_version, rows_of, sql_rows
 from tests.messy import MessyMarket
@@ -79,6 +79,32 @@ def test_a_daily_load_opens_only_the_offered_month_and_what_shows(spark, data_di
     assert newest_version(out_dir / "sector_load_report") == [{"book_id": 1, "rows_added": 2, "total_rows": 2}]
 
 
+def test_a_refresh_opens_only_the_months_of_each_books_latest_dates(spark, data_dir, out_dir, opened):
+    def line(day, ratio, sector=BANKS, **cells):
+        return log_line(day, sector, ratio_5_20=ratio, ratio_3_10=ratio, **cells)
+
+    # The alias is another key to the load, but the same sector to the report, in which the lower line wins.
+    log = [line(APRIL, 1, "銀行"), line(MARCH, 2), line(FEBRUARY, 3), line("junk", 4), line(JANUARY, 5, book_id=2)]
+    exports = [line(APRIL, 6, file_name="a.csv"), line(FEBRUARY, 7, MINING, file_name="a.csv")]
+    tables = write_tables(data_dir, momentum_log=log, momentum_exports=exports)
+    history.bulk_load_momentum_log(spark, tables, out_dir)
+    opened.clear()
+    cells = reports.refresh_momentum_flow(spark, tables, out_dir, dates=2).where("metric = 'ratio_5_20'")
+    filled = cells.where("cell_value IS NOT NULL").select("book_id", "trade_date", "cell_value")
+    assert_same_rows(filled, [(1, APRIL, 1.0), (1, MARCH, 2.0), (2, JANUARY, 5.0)])
+    assert opened == {(1, 202504), (1, 202503), (1, 202501)}
+
+
+def test_the_latest_lines_are_those_of_the_sheet_after_an_edit_and_a_repair(spark, data_dir, out_dir):
+    log = [log_line(day, turnover=at) for at, day in enumerate(["2099/1/1", MARCH, MARCH, FEBRUARY, JANUARY])]
+    exports = [log_line(APRIL, sector, file_name="a.csv", turnover=sector) for sector in (BANKS, MINING)]
+    history.bulk_load_momentum_log(spark, write_tables(data_dir, momentum_log=log, momentum_exports=exports), out_dir)
+    log[0] = log_line(APRIL, turnover="corrected")
+    stored = history.followed_log(spark, write_tables(data_dir, momentum_log=log), out_dir, MOMENTUM)
+    stored.repair()
+    assert values(stored.latest(3)) == values(stored.sheet())[:-1] == [MINING, "corrected", "2", "3"]
+
+
 def test_a_load_that_stopped_before_its_catalogue_did_not_happen(spark, data_dir, out_dir, monkeypatch):
     for count, day in enumerate((MARCH, APRIL), 1):
         tables = write_tables(data_dir, sector_exports=[log_line(day, file_name="a.csv", turnover=day.month)])
