@@ -38,14 +38,14 @@ def test_an_upsert_writes_only_the_keys_that_it_changes(spark, out_dir):
 
 def test_a_read_after_many_updates_scans_a_small_multiple_of_the_live_rows(spark, out_dir, few_rows):
     table, expected = KeyedTable(spark, out_dir, ["key"], "key bigint, value int"), {}
-    for value, keys in enumerate([100, 100, 60, 100, 10, 100, 30, 100]):
+    for value, keys in enumerate([100, 100, 60, 100, 10, 100, 30, 100, 1, 100] * 10):
         (out_dir / f"base={2 * value + 1:08d}" / "version=00000001").mkdir(parents=True)  # left by a stopped write
         stored = table.upsert(spark.range(0, keys, 1, 1).selectExpr("id AS key", f"{value} AS value"))
         expected |= dict.fromkeys(range(keys), value)
         assert sum(pq.read_metadata(path).num_rows for path in stored.inputFiles()) <= 300
     assert_same_rows(KeyedTable(spark, out_dir, ["key"]).read(), expected.items())
     left = table.upsert(stored.where("key = 0"), replacing=stored)
-    assert sum(pq.read_metadata(path).num_rows for path in left.inputFiles()) == 1 and rows_of(left) == [(0, 7)]
+    assert sum(pq.read_metadata(path).num_rows for path in left.inputFiles()) == 1 and rows_of(left) == [(0, 99)]
 
 
 def test_many_appends_are_read_from_few_folders(spark, out_dir, monkeypatch):
