@@ -4,11 +4,12 @@ import sys
 from collections.abc import Sequence
 
 from sectorflow import cli
+from sectorflow.llm.inspection import QUESTIONS
 from sectorflow.llm.jobs import JOBS, export_warc, import_warc
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    jobs = (*JOBS, import_warc, export_warc)
+    jobs = (*JOBS, import_warc, export_warc, *QUESTIONS)
     return cli.main(argv, cli.build_parser("sectorflow.llm", "Prepare text for training language models.", jobs))
 
 
