@@ -13,7 +13,7 @@ from sectorflow.llm.archive import ContentArchive
 from sectorflow.llm.jaccard import JaccardJoin
 from sectorflow.llm.language import fit_language_model, identify_languages
 from sectorflow.llm.line_chunks import remove_repeated_chunks
-from sectorflow.llm.mixing import Mixture
+from sectorflow.llm.mixing import Mixture, model_tokens
 from sectorflow.llm.neighbours import nearest_neighbours
 from sectorflow.llm.packing import pack_along_curve
 from sectorflow.llm.templates import extract_main_text
@@ -31,6 +31,7 @@ URL_RULES = (
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 )
+TRAINING_TOKENIZER = "byte_bpe_50k.json"
 # A quarter of the documents, on which the language model can be scored because it never learns from them.
 HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
@@ -78,15 +79,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(read_documents(spark, data_dir), width=3, threshold=0.9).groups()
 
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row for each time that a document is read in a mixture as large as the corpus, but with more even sources."""
-    drawn = Mixture(read_documents(spark, data_dir)).schedule()
+def source_mixture(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """A row for each time that a document is read in a mixture as large as the corpus, but with more even sources.
+
+    Shares and budgets are in the tokens that we train on, since their number per word differs between languages.
+    """
+    tokens = model_tokens(spark, tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
+    drawn = Mixture(read_documents(spark, data_dir), tokens=tokens).schedule()
     return drawn.select("doc_id", "source", "epoch", "block", "source_weight", "progress")
 
 
 def pack_for_training(docs: DataFrame, lap: str = "0", tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the documents in sequences of 1024 byte-level tokens, with their ``ids`` and a checksum."""
-    pieces = pack_along_curve(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0, lap=lap)
+    pieces = pack_along_curve(docs, tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir), end_id=0, lap=lap)
     checksum = named(ids_crc32="crc32(ids)")
     return pieces.select("doc_id", "start", "length", *checksum, "doc_tokens", "sequence_id", "offset", "lap", "ids")
 

@@ -12,13 +12,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorflow.functions.expressions import named
-from sectorflow.llm.batches import WORD
+from sectorflow.llm.batches import WORD, readable, slices
 from sectorflow.llm.columns import Carried
 from sectorflow.llm.offsets import with_offsets
+from sectorflow.llm.tokenizing import SharedTokenizer
 from sectorflow.operators.groups import GroupFacts
 from sectorflow.sources.scratch import materialize
 
@@ -40,6 +42,19 @@ class Target:
             raise ValueError("the entropy must be from 0 to 1, and the budget above 0 and within max_epochs")
 
 
+def model_tokens(spark: SparkSession, tokenizer_path: str) -> Column:
+    """The number of ids that a tokenizer gives the whole ``text``, and one to end it. A null text counts as empty."""
+    tokenizer = SharedTokenizer(spark, tokenizer_path, end_id=0)
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], "text")
+        counts = [np.diff(tokenizer.encode(rows["text"])[1]) for rows in parts]
+        return pa.chunked_array(counts, pa.int64()).combine_chunks()
+
+    return count(F.expr(readable("text")))
+
+
 def _bisect(holds: Callable[[float], bool], good: float, wanted: float) -> float:
     """The value nearest to ``wanted`` for which a monotonic condition still holds that does at ``good``."""
     if holds(wanted):
@@ -68,7 +83,7 @@ def solve_exponent(sizes: np.ndarray, sources: np.ndarray, target: Target) -> fl
 
 
 class Mixture:
-    """The plan for a corpus. ``tokens`` is SQL for a row's size, which counts as 1 at least.
+    """The plan for a corpus. ``tokens`` is a row's size, as SQL or from ``model_tokens``, and counts as 1 at least.
 
     Rows without a ``source`` make a source of their own. A null or empty text is drawn like any other, and a long one
     is never cut, so a source may miss its budget by half a document. Rows that agree in ``source``, ``doc_id`` and
@@ -79,14 +94,15 @@ class Mixture:
         self,
         docs: DataFrame,
         target: Target = Target(),
-        tokens: str = WORD_TOKENS,
+        tokens: str | Column = WORD_TOKENS,
         block_tokens: int = 2**16,
         seed: int = 0,
     ):
         self.seed = seed
         self._carried = Carried(docs, "doc_id", "text", "source")
         self._keys = named(source_key="xxhash64(source, source IS NULL)", doc_key=f"xxhash64(doc_id, text, {seed})")
-        sized = materialize(docs.select("source", *self._keys, *named(tokens=f"bigint(greatest({tokens}, 1))")))
+        size = F.greatest(F.expr(tokens) if isinstance(tokens, str) else tokens, F.lit(1)).cast("long")
+        sized = materialize(docs.select("source", *self._keys, size.alias("tokens")))
         sources = materialize(sized.groupBy("source_key", "source").agg(*named(available="sum(tokens)")))
         budgets = GroupFacts(self._budgets(sources, target, block_tokens), ["source_key"])
         self._facts = GroupFacts(budgets.frame.join(self._stops(sized, budgets), "source_key", "left"), ["source_key"])

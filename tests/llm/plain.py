@@ -8,12 +8,14 @@ from fractions import Fraction
 from functools import cache
 from itertools import combinations, groupby, pairwise
 from os.path import commonprefix
+from struct import pack
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
+from sectorflow.llm.gru import ByteTagger
 from sectorflow.llm.tokenizing import tokenizer_file
 from sectorflow.llm.url_filter import SEED_WORDS
 
@@ -199,3 +201,58 @@ def variant_groups(counts: dict[str, int]) -> list[tuple]:
         return root(forms[word]) if word in forms else word
 
     return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
+
+
+def _chained_hash(*values: bytes | None) -> int:
+    """Spark's ``xxhash64`` of several values: each seeds the next, and nulls are skipped."""
+    state = 42
+    for value in values:
+        state = state if value is None else xxh64_intdigest(value, state)
+    return state - 2**64 * (state >> 63)
+
+
+def mixture(docs: list[tuple[int, str, str]], tokens: dict[int, int], block_tokens: int = 2**16) -> list[tuple]:
+    """The id, source, epoch, block and source's weight of each draw, for an entropy of 95% within four epochs."""
+    sizes = Counter()
+    for doc_id, _, source in docs:
+        sizes[source] += tokens[doc_id]
+    low, high, drawn = 0, 1, []
+    for _ in range(60):
+        exponent = (low + high) / 2
+        weights = {source: size**exponent / sum(n**exponent for n in sizes.values()) for source, size in sizes.items()}
+        is_diverse = -sum(weight * math.log(weight) for weight in weights.values()) >= 0.95 * math.log(len(sizes))
+        is_stale = any(weights[source] * sizes.total() > 4 * size for source, size in sizes.items())
+        low, high = (exponent, high) if is_diverse or is_stale else (low, exponent)
+    seed = pack("<i", 0)
+    for source, size in sizes.items():
+        left, blocks = round(weights[source] * sizes.total()), math.ceil(size / block_tokens)
+        own = {_chained_hash(pack("<q", at), text.encode(), seed): at for at, text, name in docs if name == source}
+        for epoch in range(4):
+            numbers = (_chained_hash(source.encode(), pack("<i", False)), epoch)
+            turns = [_chained_hash(*(pack("<q", n) for n in (*numbers, block)), seed) for block in range(blocks)]
+            for key in sorted(own, key=lambda key: (turns[key % blocks], key)):
+                if tokens[own[key]] <= 2 * left:
+                    drawn.append((own[key], source, epoch, key % blocks, weights[source]))
+                left -= tokens[own[key]]
+    return drawn
+
+
+def language_shares(network: ByteTagger, text: str, window: int = 128) -> np.ndarray:
+    """The mean probability of each class over a text's bytes, taking the network one byte at a time."""
+
+    def squash(values: np.ndarray) -> np.ndarray:
+        return values / (1 + abs(values))
+
+    data, labelled = text.encode(), []
+    for start in range(0, len(data), window):
+        places = list(enumerate(data[start : start + window]))
+        scores = np.tile(network.bias.astype(float), (len(places), 1))
+        for direction, walk in enumerate([places, places[::-1]]):
+            state = np.zeros(network.readout.shape[2])
+            for at, byte in walk:
+                fed, carried = network.inputs[direction, :, byte], state @ network.recurrent[direction]
+                update, reset = (squash(fed[:2] + carried[:2]) + 1) / 2
+                state = (1 - update) * state + update * squash(fed[2] + reset * carried[2])
+                scores[at] += network.readout[direction] @ state
+        labelled += [np.exp(score) / np.exp(score).sum() for score in scores]
+    return np.mean(labelled, axis=0)

@@ -1,5 +1,6 @@
 """The recurrent network and language identification."""
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -10,6 +11,7 @@ from sectorflow.llm import jobs
 from sectorflow.llm.gru import PAD, ByteTagger, train
 from sectorflow.llm.language import fit_language_model, identify_languages, keep_identified
 from tests.compare import rows_of
+from tests.llm import plain
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
 
 LANGUAGES = list(SYLLABLES)
@@ -66,6 +68,22 @@ def test_every_row_gets_a_result_and_letterless_texts_are_undetermined(spark, mo
     assert keep_identified(docs, model, languages=["east"]).isEmpty()
 
 
+def test_languages_and_scores_are_those_of_taking_one_byte_at_a_time(spark, model):
+    random = Random(5)
+    texts = [prose(random, words, lang) for words in (1, 25, 200) for lang in LANGUAGES]
+    texts += ["k" * 128, "k" * 129, f"{texts[3]} {texts[8]} 😀"]
+    found = identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    for text, (lang, score) in zip(texts, rows_of(found, "lang_pred", "score"), strict=True):
+        shares = plain.language_shares(model.network, text)
+        assert (lang, score) == (model.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-4))
+
+
+def test_of_equally_likely_languages_the_first_by_name_wins(spark, model):
+    blind = replace(model.network, readout=0 * model.network.readout, bias=0 * model.network.bias)
+    found = identify_languages(documents(spark, [(1, "word")]), replace(model, network=blind))
+    assert rows_of(found, "lang_pred", "score") == [("east", pytest.approx(1 / 3))]
+
+
 def test_without_labels_nothing_is_identified(spark):
     docs = documents(spark, [(1, "some words")])
     assert rows_of(identify_languages(docs, fit_language_model(docs)), "lang_pred", "score") == [("und", 0)]

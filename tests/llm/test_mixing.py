@@ -6,11 +6,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from sectorflow.llm.mixing import Mixture, Target, solve_exponent
+from sectorflow.llm import jobs
+from sectorflow.llm.mixing import Mixture, Target, model_tokens, solve_exponent
+from sectorflow.llm.tokenizing import tokenizer_file
 from sectorflow.operators import groups
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import documents, prose, with_clashes
-from tests.llm.plain import words_of
+from tests.llm import plain
+from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashes
 
 SIZES = np.array([10.0, 100, 100, 5000])
 
@@ -36,7 +38,7 @@ def test_every_source_is_drawn_to_its_budget_in_whole_blocks(spark, monkeypatch)
     random = Random(1)
     sources = ["web"] * 900 + ["books"] * 150 + [None] * 60 + [""] * 40
     rows = [(at, prose(random, random.randint(0, 30)), None, source) for at, source in enumerate(sources)]
-    tokens = [len(words_of(row[1])) + 1 for row in rows]
+    tokens = [len(plain.words_of(row[1])) + 1 for row in rows]
     mixture = Mixture(documents(spark, rows), Target(entropy=0.85), block_tokens=200)
     drawn = rows_of(mixture.schedule(), "progress", "doc_id", "source", "epoch", "block")
     copies, report = Counter(row[1] for row in drawn), rows_of(mixture.report())
@@ -65,3 +67,20 @@ def test_a_corpus_that_meets_the_target_is_returned_as_it_is(spark):
     mixed = Mixture(docs).rows()
     assert mixed.columns == docs.columns
     assert_same_rows(mixed, docs)
+
+
+def test_model_tokens_are_those_of_the_tokenizer_for_any_text(spark):
+    rows = list(enumerate([*AWKWARD_TEXTS, prose(Random(1), 30_000)]))
+    counted = documents(spark, rows).select("doc_id", model_tokens(spark, tokenizer_file(jobs.TRAINING_TOKENIZER)))
+    assert_same_rows(counted, [(at, len(plain.token_ids(jobs.TRAINING_TOKENIZER, text, 0))) for at, text in rows])
+
+
+def test_the_job_draws_what_reading_the_blocks_one_by_one_draws(spark, data_dir):
+    random = Random(2)
+    kinds = [("north", "web")] * 900 + [("east", "books")] * 150 + [("south", "news")] * 130
+    rows = [(at, prose(random, random.randint(0, 160), lang), lang, source) for at, (lang, source) in enumerate(kinds)]
+    documents(spark, rows).write.parquet(f"{data_dir}/documents.parquet")
+    tokens = {at: len(plain.token_ids(jobs.TRAINING_TOKENIZER, text, 0)) for at, text, *_ in rows}
+    expected = plain.mixture([(at, text, source) for at, text, _, source in rows], tokens)
+    assert max(epoch for _, _, epoch, _, _ in expected) > 0 and max(block for *_, block, _ in expected) > 0
+    assert_same_rows(jobs.source_mixture(spark, str(data_dir)).drop("progress"), expected)
