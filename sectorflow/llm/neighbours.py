@@ -4,6 +4,11 @@ Every curve has its own projection to a few dimensions and its own shift, so poi
 another. All vectors are ranked along each curve. A query's candidates are those within a window of ranks around its own
 place; the windows of all curves are merged and reranked by exact distance.
 
+Whole vectors do not travel along the curves. Ranks are counted in *landmarks*, a hashed share of the vectors, and only
+those and the queries are sorted beforehand. Every vector then goes once to its stretch of each curve, as a short code
+(``vector_codes``). The codes rule out what cannot be among the nearest in a query's windows, and only the vectors of
+the remaining finalists are fetched.
+
 How wide a window must be depends on the data, so it is measured: a bounded sample of the queries is answered by brute
 force, and the window is the smallest that finds the wanted share of those answers. Clustered vectors need few ranks.
 Vectors without structure need a fixed share of all ranks, and then no index is much cheaper than a scan.
@@ -11,6 +16,7 @@ Vectors without structure need a fixed share of all ranks, and then no index is
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,34 +25,40 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.expressions import named
 from sectorflow.functions.workers import ship_with_tasks
+from sectorflow.llm.batches import edges_of
 from sectorflow.llm.hilbert import hilbert_keys
 from sectorflow.llm.offsets import with_offsets
-from sectorflow.operators.groups import first_rows, join_lookup
+from sectorflow.llm.vector_codes import Decoded, encode
+from sectorflow.operators.groups import first_rows, shuffle_partitions
 from sectorflow.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 BLOCK_ROWS = 4096
-QUERIES_PER_TASK = 4096
+QUERIES_PER_TASK = 16384
 QUERIES_AT_ONCE = 256
 MIN_WINDOW = 64
+LANDMARK_EVERY = 5
+# How many ranks a row takes up: a landmark stands for the vectors that are none.
+_PLACES = f"if(is_indexed = 1 AND pmod(xxhash64(vec_id), {LANDMARK_EVERY}) = 0, {LANDMARK_EVERY}, 0)"
+# A query stands before all copies of its vector, next to those with the smallest ids.
+_ORDER = ["curve", "key", "same", "is_indexed", "vec_id"]
 _FOUND = "query_id long, vec_id long, score double"
+_BOUNDED = "query_id long, vec_id long, least float, most float"
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
-def closest(queries: pa.Table, candidates: pa.Table, count: int, window: int | None = None) -> pa.Table:
-    """The nearest candidates of each query but itself; with a ``window``, of those that many ranks from it at most."""
+def closest(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
+    """The nearest candidates of each query but itself."""
     query_ids, ids, found = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy(), []
     asked, points = _matrix(queries), _matrix(candidates)
     squares = (points**2).sum(axis=1)
     for first in range(0, len(asked), QUERIES_AT_ONCE):
         some = slice(first, first + QUERIES_AT_ONCE)
         allowed = query_ids[some, None] != ids
-        if window is not None:
-            allowed &= np.abs(queries["rank"].to_numpy()[some, None] - candidates["rank"].to_numpy()) <= window
         # A matrix product is fast but rounds. It only rules out what is too far even allowing for that.
         scale = (asked[some] ** 2).sum(axis=1)[:, None] + squares
         rough, error = np.where(allowed, scale - 2 * asked[some] @ points.T, np.inf), 1e-11 * scale
@@ -75,11 +87,15 @@ def exact_neighbours(queries: pa.Table, vectors: DataFrame, count: int) -> DataF
 
 @dataclass(frozen=True)
 class Curves:
-    """By curve and axis: a direction, a sample's sorted coordinates along it, and a shift."""
+    """By curve and axis: a direction, a sample's sorted coordinates along it, and a shift.
+
+    Codes are taken from the sample's ``centre``.
+    """
 
     directions: np.ndarray
     quantiles: np.ndarray
     shifts: np.ndarray
+    centre: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, curves: int, dimensions: int, seed: int) -> "Curves":
@@ -89,70 +105,162 @@ class Curves:
         blends = centred.T @ random.normal(size=(curves, len(sample), min(dimensions, sample.shape[1])))
         directions = np.linalg.qr(blends).Q.transpose(0, 2, 1)
         quantiles = np.quantile(directions @ sample.T, np.linspace(0, 1, 65), axis=2).transpose(1, 2, 0)
-        return cls(directions, quantiles, random.random(directions.shape[:2]))
+        return cls(directions, quantiles, random.random(directions.shape[:2]), np.median(sample, axis=0))
 
     def keys(self, points: np.ndarray) -> np.ndarray:
         """A row per point with its key on each curve. Along each axis the points fill a shifted half of the grid."""
         keys, evenly = [], np.linspace(0, 1, self.quantiles.shape[2])
         for directions, quantiles, shifts in zip(self.directions, self.quantiles, self.shifts):
-            spread = [np.interp(axis, steps, evenly) for axis, steps in zip(directions @ points.T, quantiles)]
+            # Unlike a matrix product, this rounds a point alike wherever it stands in a batch.
+            axes = np.einsum("ad,nd->an", np.ascontiguousarray(directions), points)
+            spread = [np.interp(axis, steps, evenly) for axis, steps in zip(axes, quantiles)]
             keys.append(hilbert_keys((np.column_stack(spread) + shifts) / 2))
         return np.column_stack(keys)
 
 
-def _usable(vectors: DataFrame, is_query: bool) -> DataFrame:
-    finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    valid = vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
-    unique = valid.groupBy(*named(vec_id="bigint(vec_id)")).agg(*named(embedding="min(embedding)"))
-    return unique.withColumn("is_query", F.lit(is_query))
+def _usable(vectors: DataFrame, is_indexed: bool) -> DataFrame:
+    """One valid vector for each id. Only those of repeated ids are shuffled."""
+    # Looking for a value gives null, not false, in an array that holds a null.
+    numbers = "NOT array_contains(embedding, float('nan'))"
+    largest = "greatest(array_max(embedding), -array_min(embedding))"
+    rows = vectors.where("vec_id IS NOT NULL").selectExpr("bigint(vec_id) AS vec_id", "embedding")
+    valid = rows.where(f"{numbers} AND {largest} > 0 AND {largest} < double('inf')")
+    repeated = materialize(rows.groupBy("vec_id").count().where("count > 1"))
+    if not repeated.isEmpty():
+        smallest = valid.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(*named(embedding="min(embedding)"))
+        valid = materialize(valid.join(repeated, "vec_id", "left_anti").union(smallest))
+    return valid.select("*", *named(is_indexed=f"{int(is_indexed)}L"))
 
 
 def _sample(points: DataFrame, rows: int, seed: int) -> pa.Table:
     return points.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(rows).select("vec_id", "embedding").toArrow()
 
 
-def _rank_along(curves: Curves, points: DataFrame, indexed: int) -> DataFrame:
-    """The ``rank`` of every point on every ``curve``: how many of the ``indexed`` vectors come before it."""
+def _positions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Records that compare as the rows do along the curves."""
+    return np.rec.fromarrays([rows[name].to_numpy() for name in _ORDER], names=_ORDER)
 
-    @F.arrow_udf("array<long>")
-    def keys_of(embedding: pa.Array) -> pa.Array:
-        keys = curves.keys(_matrix(pa.table({"embedding": embedding})))
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())
 
-    keys = F.posexplode(keys_of("embedding")).alias("curve", "key")
-    keyed = points.select("vec_id", "is_query", keys, *named(same="xxhash64(embedding)", places="int(NOT is_query)"))
-    # A query stands before all copies of its vector, next to those with the smallest ids.
-    ranked = with_offsets(materialize(keyed), ["curve", "key", "same", "places", "vec_id"], "places", "before")
-    return ranked.select("vec_id", "is_query", "curve", *named(rank=f"before - curve * {indexed}L"))
+def _on_curves(curves: Curves, points: DataFrame, ends: np.ndarray | None = None) -> DataFrame:
+    """Each point's ``code`` and position on each curve, and how many of the sorted ``ends`` it has ``passed``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            matrix, own = _matrix(pa.table(batch)), {name: batch[name] for name in _ORDER[2:]}
+            codes = encode(matrix - curves.centre)
+            for curve, keys in enumerate(curves.keys(matrix).T):
+                rows = pa.record_batch({"curve": np.full(len(keys), curve), "key": keys, **own, "code": codes})
+                passed = np.zeros_like(keys) if ends is None else np.searchsorted(ends, _positions(rows))
+                yield rows.append_column("passed", pa.array(passed))
+
+    schema = ", ".join([*(f"{name} long" for name in _ORDER), "code binary", "passed long"])
+    return points.select("*", *named(same="xxhash64(embedding)")).mapInArrow(place, schema)
 
 
-def _measure_window(truth: DataFrame, ranks: DataFrame, recall: float) -> tuple[int, float]:
+def _rank_along(curves: Curves, points: DataFrame, queries: DataFrame, truth: DataFrame, length: int) -> DataFrame:
+    """The ``rank``, from 0 to ``length``, of the landmarks, the queries and a trial's true neighbours on each curve."""
+    neighbours = F.broadcast(truth.select("vec_id", *named(is_neighbour="true")).distinct())
+    marks = points.join(neighbours, "vec_id", "left").where(f"is_neighbour OR {_PLACES} > 0").drop("is_neighbour")
+    of_queries = named(code="if(is_indexed = 0, code, NULL)")
+    keyed = _on_curves(curves, marks.unionByName(queries)).select(*_ORDER, *of_queries)
+    ranked = with_offsets(materialize(keyed), _ORDER, _PLACES, "before")
+    return ranked.select(*_ORDER, "code", *named(rank=f"before - curve * {length}L"))
+
+
+def _measure_window(truth: DataFrame, ranks: DataFrame, recall: float, count: int) -> tuple[int, float]:
     """The window that holds the wanted share of a sample's true neighbours, and the share that it does hold."""
-    ends = truth.selectExpr("struct(query_id, vec_id) AS pair", "stack(2, query_id, true, vec_id, false) AS (id, asks)")
-    placed = ranks.join(F.broadcast(ends), F.expr("vec_id = id AND is_query = asks"))
+    ends = truth.selectExpr("struct(query_id, vec_id) AS pair", "stack(2, query_id, 0, vec_id, 1) AS (id, is_answer)")
+    placed = ranks.join(F.broadcast(ends), F.expr("vec_id = id AND is_indexed = is_answer"))
     on_curves = placed.groupBy("pair", "curve").agg(*named(gap="max(rank) - min(rank)"))
     gaps = np.array([gap for _, gap in on_curves.groupBy("pair").min("gap").collect()] or [0])
-    window = max(int(np.quantile(gaps, recall, method="higher")), MIN_WINDOW)
+    # Even at the end of a curve, the landmarks of a window are enough for a full answer.
+    window = max(int(np.quantile(gaps, recall, method="higher")), MIN_WINDOW, (count + 1) * LANDMARK_EVERY)
     return window, float((gaps <= window).mean())
 
 
-def _search_windows(ranks: DataFrame, points: DataFrame, indexed: int, window: int, count: int) -> DataFrame:
-    """Send each query to the blocks of ranks that its windows touch. A block with many queries serves several tasks."""
-
-    def search(rows: pa.Table) -> pa.Table:
-        is_query = rows["is_query"].to_numpy()
-        if not is_query.any():
-            return pa.table({"query_id": rows["vec_id"][:0], "vec_id": rows["vec_id"][:0], "score": np.empty(0)})
-        return closest(rows.filter(is_query), rows.filter(~is_query), count, window)
-
-    first, last = f"greatest(rank - {window}, 0)", f"least(rank + {window}, {indexed - 1}L)"
-    touched = f"explode(sequence({first} DIV {BLOCK_ROWS}, {last} DIV {BLOCK_ROWS}))"
-    visits = ranks.where("is_query").withColumn("block", F.expr(touched))
-    residents = ranks.where("NOT is_query").withColumn("block", F.expr(f"rank DIV {BLOCK_ROWS}"))
-    loads = visits.groupBy("curve", "block").agg(*named(lanes=f"ceil(count(1) / {QUERIES_PER_TASK})"))
-    lane = "explode(if(is_query, array(pmod(xxhash64(vec_id), lanes)), sequence(0L, lanes - 1)))"
-    routed = join_lookup(visits.unionByName(residents), loads, ["curve", "block"]).withColumn("lane", F.expr(lane))
-    return routed.join(points, ["vec_id", "is_query"]).groupBy("curve", "block", "lane").applyInArrow(search, _FOUND)
+class _Walk:
+    """Queries, sorted by rank, that are shown the vectors of a stretch in order and remember the best bounds so far."""
+
+    def __init__(self, queries: pa.Table, window: int, count: int):
+        self.ids, self.ranks = queries["vec_id"].to_numpy(), queries["rank"].to_numpy()
+        self.codes = Decoded.of(queries["code"].combine_chunks())
+        self.window, self.count, self.walked = window, count, 0
+        self.best = np.full((len(queries), count), np.inf)
+
+    def candidates(self, block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The pairs of a query and a vector of the next block that may be among the nearest in the query's window."""
+        ids, same, places, starts = (block[name].to_numpy() for name in ("vec_id", "same", "places", "rank"))
+        ranks, codes = starts + self.walked + edges_of(places)[:-1], Decoded.of(block["code"])
+        self.walked += int(places.sum())
+        first, last = np.searchsorted(self.ranks, [ranks[0] - self.window, ranks[-1] + self.window + 1])
+        enough = self.count + 1
+        for start in range(first, last, QUERIES_AT_ONCE):
+            some = slice(start, min(start + QUERIES_AT_ONCE, last))
+            allowed = np.abs(self.ranks[some, None] - ranks) <= self.window
+            # Copies follow one another by id, and ties go to the smaller one.
+            allowed[:, enough:] &= ~(allowed[:, :-enough] & (same[enough:] == same[:-enough]))
+            allowed &= self.ids[some, None] != ids
+            least, most = self.codes[some].distance_bounds(codes)
+            known = np.hstack([self.best[some], np.where(allowed, most, np.inf)])
+            self.best[some] = np.partition(known, self.count - 1, axis=1)[:, : self.count]
+            asking, found = np.nonzero(allowed & ~(least > self.best[some, -1:]))
+            bounds = {"least": least[asking, found].astype(np.float32), "most": most[asking, found].astype(np.float32)}
+            yield pa.record_batch({"query_id": self.ids[some][asking], "vec_id": ids[found], **bounds})
+
+
+def _search_stretch(batches: Iterator[pa.RecordBatch], window: int, count: int) -> Iterator[pa.RecordBatch]:
+    """Take the queries, which come first, past the vectors. Only one block of those is held at a time."""
+    queries, walk = [], None
+    for batch in batches:
+        if asking := len(batch) - int(batch["is_indexed"].to_numpy().sum()):
+            queries.append(batch[:asking])
+        for start in range(asking, len(batch) if queries else 0, BLOCK_ROWS):
+            walk = walk or _Walk(pa.Table.from_batches(queries), window, count)
+            yield from walk.candidates(batch.slice(start, BLOCK_ROWS))
+
+
+def _deal_stretches(curves: Curves, points: DataFrame, ranks: DataFrame, length: int, window: int) -> DataFrame:
+    """A partition for each stretch of a curve: the queries whose windows touch it, then its vectors in their order.
+
+    All curves together have about as many stretches as a shuffle has partitions, and only a row for each is collected.
+    A stretch with many queries serves several tasks. A vector's ``rank`` is that at which its stretch starts.
+    """
+    stretches = -(-shuffle_partitions(points) // len(curves.shifts))
+    stride = (length // LANDMARK_EVERY // stretches + 1) * LANDMARK_EVERY
+    ends = ranks.where(f"{_PLACES} > 0 AND (rank + {LANDMARK_EVERY}) % {stride}L = 0").select(*_ORDER).toArrow()
+    stretch = f"passed - curve * {length // stride}"
+    residents = _on_curves(curves, points, np.sort(_positions(ends))).select(
+        *_ORDER, "code", *named(rank=f"({stretch}) * {stride}L", stretch=stretch)
+    )
+    first, last = f"greatest(rank - {window}L, 0) DIV {stride}L", f"least(rank + {window}L, {length}L) DIV {stride}L"
+    visits = ranks.where("is_indexed = 0").select("*", *named(stretch=f"explode(sequence({first}, {last}))"))
+    loads = visits.groupBy("curve", "stretch").agg(*named(lanes=f"ceil(count(1) / {QUERIES_PER_TASK})")).toArrow()
+    tasks = edges_of(loads["lanes"].to_numpy())
+    routes = points.sparkSession.createDataFrame(loads.append_column("first_task", pa.array(tasks[:-1])))
+    lane = "explode(if(is_indexed = 0, array(pmod(xxhash64(vec_id), lanes)), sequence(0L, lanes - 1)))"
+    return (
+        visits.unionByName(residents)
+        .join(F.broadcast(routes), ["curve", "stretch"])
+        .select("*", *named(lane=lane))
+        .select(*_ORDER[1:], "code", "rank", *named(task="int(first_task + lane)"))
+        .repartitionById(int(tasks[-1]), "task")
+        .sortWithinPartitions("is_indexed", "key", "same", "vec_id")
+        .select("is_indexed", "vec_id", "same", "code", "rank", *named(places=_PLACES))
+    )
+
+
+def _score_finalists(bounded: DataFrame, points: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    """Merge the candidates of all windows, and take the exact distance of those that ``count`` others do not beat."""
+    merged = bounded.repartition("query_id").dropDuplicates(["query_id", "vec_id"])
+    whole = "PARTITION BY query_id ORDER BY most ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    judged = merged.select("*", *named(is_beaten=f"least > nth_value(most, {count}) OVER ({whole})"))
+    finalists = materialize(judged.where("is_beaten IS NOT TRUE").select("query_id", "vec_id"))
+    squares = "zip_with(embedding, asked, (x, y) -> (double(x) - y) * (double(x) - y))"
+    return (
+        finalists.join(points, "vec_id")
+        .join(queries.selectExpr("vec_id AS query_id", "embedding AS asked"), "query_id")
+        .select("query_id", "vec_id", *named(score=f"sqrt(aggregate({squares}, 0D, (total, x) -> total + x))"))
+    )
 
 
 def nearest_neighbours(
@@ -176,17 +284,19 @@ def nearest_neighbours(
     in length from most vectors. Of rows that share an id the smallest vector counts. Without queries or vectors the
     result is empty.
     """
-    points = materialize(_usable(vectors, False).unionByName(_usable(queries, True)))
-    tallies = named(indexed="count_if(NOT is_query)", asking="count_if(is_query)")
-    usual = points.groupBy(*named(length="size(embedding)")).agg(*tallies).orderBy(F.desc("indexed"), "length").first()
+    points, asking = _usable(vectors, is_indexed=True), materialize(_usable(queries, is_indexed=False))
+    tallies = named(indexed="sum(is_indexed)", asking="count_if(is_indexed = 0)", length=f"sum({_PLACES})")
+    by_size = points.unionByName(asking).groupBy(*named(components="size(embedding)")).agg(*tallies)
+    usual = by_size.orderBy(F.desc("indexed"), "components").first()
     if not (usual and usual.indexed and usual.asking):
         found, window, trial_recall = vectors.sparkSession.createDataFrame([], _FOUND), MIN_WINDOW, 1.0
     else:
-        points = points.where(F.size("embedding") == usual.length)
-        fitted = Curves.fit(_matrix(_sample(points.where("NOT is_query"), fit_rows, seed)), curves, dimensions, seed)
-        ranks = materialize(_rank_along(fitted, points, usual.indexed))
-        trial = _sample(points.where("is_query"), trial_queries, seed)
-        truth = exact_neighbours(trial, points.where("NOT is_query"), count)
-        window, trial_recall = _measure_window(truth, ranks, recall)
-        found = _search_windows(ranks, points, usual.indexed, window, count).distinct()
+        points, asking = (rows.where(F.size("embedding") == usual.components) for rows in (points, asking))
+        fitted = Curves.fit(_matrix(_sample(points, fit_rows, seed)), curves, dimensions, seed)
+        truth = materialize(exact_neighbours(_sample(asking, trial_queries, seed), points, count))
+        ranks = materialize(_rank_along(fitted, points, asking, truth, usual.length))
+        window, trial_recall = _measure_window(truth, ranks, recall, count)
+        stretches = _deal_stretches(fitted, points, ranks, usual.length, window)
+        bounded = stretches.mapInArrow(partial(_search_stretch, window=window, count=count), _BOUNDED)
+        found = _score_finalists(bounded, points, asking, count)
     return _rerank(found, count).select("*", *named(window=f"{window}L", trial_recall=f"{trial_recall}D"))

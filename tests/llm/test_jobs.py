@@ -105,6 +105,21 @@ def test_the_shards_of_the_sample_hold_the_ids_of_the_tokenizer(on_sample, sampl
     assert_same_rows(result_of(on_sample, jobs.token_shards), expected)
 
 
+def test_every_hundredth_embedding_of_the_sample_gets_ten_neighbours_at_their_exact_distance(on_sample, sample):
+    vectors = {row.vec_id: row.embedding for row in sample("embeddings").itertuples()}
+    found = sorted(result_of(on_sample, jobs.embedding_neighbours, "query_id", "rank", "vec_id", "score"))
+    queries = sorted(vec_id for vec_id in vectors if vec_id % 100 == 0)
+    assert [row[:2] for row in found] == [(query_id, rank) for query_id in queries for rank in range(1, 11)]
+    exact = {
+        (query_id, vec_id): (rank, score)
+        for query_id in queries
+        for rank, (score, vec_id) in enumerate(plain.nearest(vectors, query_id, len(vectors)), 1)
+    }
+    ranks, scores = zip(*(exact[query_id, vec_id] for query_id, _, vec_id, _ in found))
+    assert [row[3] for row in found] == pytest.approx(scores, rel=1e-12)
+    assert sum(rank <= 10 for rank in ranks) >= 0.9 * len(found)
+
+
 def test_the_verdicts_of_the_sample_are_those_of_plain_viterbi_and_bayes(on_sample, sample):
     judged = result_of(on_sample, jobs.url_verdicts, "host", "path", "rule", "verdict", "words", "block_probability")
     expected = plain.url_scores({row[:2] for row in judged}, sample("pages").html)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from sectorflow.llm import neighbours
-from tests.compare import assert_same_rows, rows_of
+from sectorflow.llm.vector_codes import Decoded, encode
+from tests.compare import assert_same_rows, rows_of, settings
 from tests.llm import plain
 from tests.llm.corpus import table, with_clashes
 
@@ -53,3 +54,46 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert sorted(rows_of(result, "query_id", "rank", "vec_id", "score")) == [(0, 1, 1, 5), (1, 1, 0, 5)]
     alone = frame.where("vec_id = 0")
     assert neighbours.nearest_neighbours(alone, alone).isEmpty()
+
+
+@pytest.mark.parametrize("scale", [1e-42, 1e-20, 1, 1e30])
+def test_codes_bound_every_distance(scale):
+    random = np.random.default_rng(2)
+    points = scale * random.normal(size=(60, 64))
+    points = np.vstack([points, points[:9], points[:9] * (1 + 1e-7), np.zeros((1, 64))])
+    codes, distances = Decoded.of(encode(points)[1:]), np.linalg.norm(points[1:, None] - points[1:], axis=2)
+    least, most = codes.distance_bounds(codes)
+    assert (least <= distances).all() and (distances <= most).all()
+    assert scale < 1e-38 or (most - least).max() < 0.04 * np.median(distances)
+
+
+def test_codes_and_stretches_lose_nothing_that_lies_in_a_window(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 12)
+    random = np.random.default_rng(3)
+    points = random.normal(size=(1200, 16))
+    # Exact copies, and near ones that the codes cannot tell apart.
+    points[:400], points[400:600] = points[0], points[400] + 1e-4 * points[400:600]
+    points = random.permutation(points).astype(np.float32).astype(float)
+    frame = table(spark, VECTORS, enumerate(points.tolist()))
+    with settings(spark, {"spark.sql.shuffle.partitions": 10}):
+        result = neighbours.nearest_neighbours(frame, frame.where("vec_id % 20 = 0"), recall=0.5, curves=2)
+        found = rows_of(result, "query_id", "rank", "vec_id", "score", "window")
+    hashes = rows_of(frame.orderBy("vec_id"), "xxhash64(vec_id)", "xxhash64(embedding)", "xxhash64(vec_id, 0)")
+    of_id, same, drawn = np.array(hashes).T
+    places = neighbours.LANDMARK_EVERY * (of_id % neighbours.LANDMARK_EVERY == 0)
+    in_windows = defaultdict(set)
+    for keys in neighbours.Curves.fit(points[drawn.argsort()], 2, 8, 0).keys(points).T:
+        order = sorted(range(1200), key=lambda at: (keys[at], same[at], at))
+        ranks = dict(zip(order, np.cumsum(places[order]) - places[order]))
+        for query_id in range(0, 1200, 20):
+            own = min(rank for at, rank in ranks.items() if same[at] == same[query_id])
+            in_windows[query_id] |= {at for at, rank in ranks.items() if abs(rank - own) <= found[0][-1]}
+    expected = [
+        (query_id, rank, vec_id, score)
+        for query_id, near in in_windows.items()
+        for vectors in [{at: points[at].tolist() for at in near | {query_id}}]
+        for rank, (score, vec_id) in enumerate(plain.nearest(vectors, query_id), 1)
+    ]
+    assert max(map(len, in_windows.values())) < 600
+    assert_same_rows([row[:-1] for row in found], expected)
