@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from sectorflow.llm.columns import Carried
 from sectorflow.llm.jaccard import drop_near_duplicates
-from sectorflow.llm.jobs import pack_for_training, read_documents
+from sectorflow.llm.jobs import TRAINING_TOKENIZER, pack_for_training, read_documents
 from sectorflow.llm.language import fit_language_model, keep_identified
 from sectorflow.llm.line_chunks import remove_repeated_chunks
-from sectorflow.llm.mixing import Mixture
+from sectorflow.llm.mixing import Mixture, model_tokens
+from sectorflow.llm.tokenizing import tokenizer_file
 from sectorflow.sources.scratch import materialize
 from sectorflow.sources.store import SnapshotTable, publish
 from sectorflow.sources.tables import table_stamp
@@ -37,8 +38,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out dominant sources and repeat small ones, keeping the corpus's size. A repeat is an equal row."""
-    return Mixture(docs).rows()
+    """Thin out dominant sources and repeat small ones, keeping the number of tokens to pack. A repeat is an equal row."""
+    return Mixture(docs, tokens=model_tokens(spark, tokenizer_file(TRAINING_TOKENIZER))).rows()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
