@@ -5,7 +5,8 @@ which are sorted by set size and cut into tiles of bounded bytes: many small cel
 several. A task takes one tile, or two whose sizes are compatible, and indexes their count vectors (``count_tree``).
 Only the documents of pairs that survive the tree's bound are then joined to their texts, and the overlap of those pairs
 is computed. Spark connects what the tasks have found. Where only the groups are wanted, tiles that are already known to
-lie in one group are not compared, so the work on a flood of near copies grows with their number, not with its square.
+lie in one group are not compared, nor are those of two large groups that have too few shingles in common. So the work
+on floods of near copies grows with their number, not with its square.
 
 A document is a ``doc_id``. Of rows that share one, only that with the smallest hash of its text counts, and a row
 without one is left out. A null text, or one without words, has an empty set and is linked with nothing. Other columns
@@ -40,7 +41,13 @@ TILE_BYTES = 4 * 2**20
 ENTRY_BYTES = 4096
 _VERSION = "xxhash64(text)"
 _TASK = ("first", "second")
+_SIZES = {"least": "min(n_shingles)", "most": "max(n_shingles)"}
 _STARS = "node long, parent long, links long"
+# The standing of a group in a cell. A large group fills a tile, and the core is the largest of those.
+_SMALL, _LARGE, _CORE = range(3)
+_PIECE = ["cell", "tile", "standing", "section"]
+_OUTLINES = "cell long, tile long, standing int, section long, usual array<long>, unusual long"
+_UNSETTLED = "coalesce(root != other_root, true)"
 
 
 @dataclass(frozen=True)
@@ -105,27 +112,81 @@ def _neighbouring_tiles(tiles: DataFrame) -> DataFrame:
     return wanted.join(held.withColumnRenamed("tile", "second"), ["cell", "second"], "left_semi")
 
 
-def _fitting_tiles(asking: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Tasks for each tile with ``asking`` entries alone, and with each later one of their cell whose sizes fit."""
-    # The top level of the index: the range of sizes that each tile holds of each cell.
-    sizes = named(least="min(n_shingles)", most="max(n_shingles)")
-    firsts = asking.groupBy("cell", "tile").agg(*sizes).toDF("cell", "first", "least", "most")
-    seconds = tiles.groupBy("cell", "tile").agg(*sizes).toDF("cell", "second", "other_least", "other_most")
+def _sizes_fit(threshold: Fraction) -> str:
     part, whole = threshold.as_integer_ratio()
-    fit = f"most * {whole} >= other_least * {part} AND other_most * {whole} >= least * {part}"
-    return firsts.join(seconds, "cell").where(f"first <= second AND {fit}").select("cell", *_TASK)
+    return f"most * {whole} >= other_least * {part} AND other_most * {whole} >= least * {part}"
+
+
+def _fitting_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Tasks for each tile of a cell alone, and with each later one whose sizes fit."""
+    # The top level of the index: the range of sizes that each tile holds of each cell.
+    ranges = tiles.groupBy("cell", "tile").agg(*named(**_SIZES))
+    seconds = ranges.toDF("cell", "second", "other_least", "other_most")
+    facing = ranges.withColumnRenamed("tile", "first").join(seconds, "cell")
+    return facing.where(f"first <= second AND {_sizes_fit(threshold)}").select("cell", *_TASK)
 
 
-def _with_cores(tiles: DataFrame, roots: DataFrame) -> DataFrame:
-    """The entries of the cells that reach beyond two tiles. ``in_core`` is 1 in the cell's largest group, else 0."""
-    crowded = tiles.groupBy("cell").agg(*named(reach="max(tile) - min(tile)")).where("reach > 1").select("cell")
-    grouped = materialize(
-        join_lookup(tiles, crowded, ["cell"])
+def _crowded(tiles: DataFrame, roots: DataFrame) -> DataFrame:
+    """The entries of the cells that reach beyond two tiles, each with the ``root`` of its group so far."""
+    cells = tiles.groupBy("cell").agg(*named(reach="max(tile) - min(tile)")).where("reach > 1").select("cell")
+    return (
+        join_lookup(tiles, cells, ["cell"])
         .join(roots.selectExpr("node AS doc_id", "parent AS root"), "doc_id", "left")
         .withColumn("root", F.coalesce("root", "doc_id"))
     )
-    cores = grouped.groupBy("cell", "root").count().groupBy("cell").agg(*named(core="max(struct(count, root)).root"))
-    return join_lookup(grouped, cores, ["cell"]).select(*tiles.columns, *named(in_core="int(root = core)"))
+
+
+def _in_sections(entries: DataFrame, tile_bytes: int) -> DataFrame:
+    """The entries with their group's ``standing``. A large group's ``section`` is its root; the small ones share 0."""
+    weights = entries.groupBy("cell", "root").agg(*named(weight=f"sum(bytes + {ENTRY_BYTES})"))
+    standing = f"if(row_number() OVER (PARTITION BY cell ORDER BY weight DESC, root) = 1, {_CORE}, {_LARGE})"
+    large = weights.where(f"weight >= {tile_bytes}").select("cell", "root", *named(standing=standing, section="root"))
+    return join_lookup(entries, large, ["cell", "root"], "left").fillna({"standing": _SMALL, "section": 0}).drop("root")
+
+
+def _outline(piece: pa.Table, width: int) -> pa.Table:
+    """Of a group's sets in one tile: the ``usual`` shingles, which most have, and the most ``unusual`` ones of any."""
+    sets = shingle_sets(piece["text"].combine_chunks(), width)
+    codes, which, holders = np.unique(sets.items, return_inverse=True, return_counts=True)
+    is_usual = 2 * holders > len(piece)
+    unusual = np.bincount(sets.owners[~is_usual[which]], minlength=1).max()
+    return pa.table({name: piece[name][:1] for name in _PIECE} | {"usual": [codes[is_usual]], "unusual": [unusual]})
+
+
+def _facing_pieces(tiles: DataFrame, outlines: DataFrame, threshold: Fraction) -> DataFrame:
+    """Tasks that may hold a link between groups, with the root of each large group and the usual shingles ``shared``.
+
+    Beyond those, two sets can share only their unusual shingles. Without ``outlines`` of both, the sizes alone decide.
+    """
+    sized = tiles.groupBy(*_PIECE).agg(*named(**_SIZES)).join(outlines, _PIECE, "left")
+    pieces = materialize(sized.withColumn("root", F.expr(f"if(standing = {_SMALL}, NULL, section)")))
+    others = pieces.toDF(*(name if name == "cell" else f"other_{name}" for name in pieces.columns))
+    part, whole = threshold.as_integer_ratio()
+    enough = f"(shared + unusual + other_unusual) * {whole + part} >= (least + other_least) * {part}"
+    return (
+        pieces.where(f"standing != {_CORE}")
+        .join(others, "cell")
+        .where(f"tile <= other_tile AND {_UNSETTLED} AND {_sizes_fit(threshold)}")
+        .withColumn("shared", F.expr("array_size(array_intersect(usual, other_usual))"))
+        .where(f"coalesce({enough}, true)")
+        .select("cell", *named(first="tile", second="other_tile"), "root", "other_root", "shared")
+    )
+
+
+def _nearest_tiles(facing: DataFrame) -> DataFrame:
+    """For each two large groups that face each other in several tasks, the task most likely to link them."""
+    pairs = facing.where("root != other_root").groupBy("cell", "root", "other_root")
+    nearest = pairs.agg(*named(task="max(struct(shared, first, second))", tasks="count(1)")).where("tasks > 1")
+    return nearest.select("cell", "task.first", "task.second").distinct()
+
+
+def _still_facing(facing: DataFrame, roots: DataFrame) -> DataFrame:
+    """Without the tasks between large groups that the ``roots`` have since put together."""
+    large = facing.where("root != other_root")
+    for side in ("root", "other_root"):
+        rooted = join_lookup(large, roots.selectExpr(f"node AS {side}", "parent"), [side], "left")
+        large = rooted.withColumn(side, F.coalesce("parent", side)).drop("parent")
+    return facing.where("root IS NULL OR other_root IS NULL").unionByName(large.where(_UNSETTLED))
 
 
 def _links_of(stars: DataFrame) -> DataFrame:
@@ -189,27 +250,46 @@ class JaccardJoin:
         return with_texts.applyInArrow(lambda rows: report(_match(rows, width, threshold)), schema)
 
     def _search_all(self, report: Callable[[_Matches], pa.Table], schema: str) -> DataFrame:
-        tasks = _fitting_tiles(self._tiles, self._tiles, self.threshold)
+        tasks = _fitting_tiles(self._tiles, self.threshold)
         return self._search(self._tiles, tasks, self._texts, report, schema)
 
     def pairs(self) -> DataFrame:
         """Each link between two representatives: ``left_id``, the greater ``right_id``, and their ``similarity``."""
         return self._search_all(_as_pairs, "left_id long, right_id long, similarity double")
 
+    def _settle(self, crowded: DataFrame, roots: DataFrame) -> DataFrame:
+        """The roots once all links between different groups of the crowded cells are taken into account.
+
+        The cells are tiled anew, group by group. Two large groups are first tried where they are nearest, since one
+        link between them settles all their other tasks.
+        """
+        width = self.width
+        tiles = self._cut_tiles(_in_sections(crowded, self._tile_bytes), "cell", "standing", "section")
+        texts = GroupFacts(tiles.select("doc_id").distinct(), ["doc_id"]).prefilter(self._texts)
+        contested = tiles.where(f"standing = {_LARGE}").select("cell").distinct()
+        rivals = _with_details(join_lookup(tiles.where(f"standing != {_SMALL}"), contested, ["cell"]), texts)
+        outlines = rivals.groupBy(*_PIECE).applyInArrow(lambda piece: _outline(piece, width), _OUTLINES)
+        facing = materialize(_facing_pieces(tiles, outlines, self.threshold))
+
+        def after(tasks: DataFrame) -> DataFrame:
+            return smallest_connected(roots.union(_links_of(self._search(tiles, tasks, texts, _as_stars, _STARS))))
+
+        if not (trials := materialize(_nearest_tiles(facing))).isEmpty():
+            roots = after(trials)
+            facing = _still_facing(facing, roots)
+        rest = materialize(facing.select("cell", *_TASK).distinct())
+        return roots if rest.isEmpty() else after(rest)
+
     def groups(self) -> DataFrame:
         """Each document's ``n_shingles`` and ``component_id``, as in ``components``, without looking at every link.
 
         Neighbouring tiles are searched first, which settles the small cells and chains most near copies together. In
-        a larger cell, the links within its largest group so far can change nothing. The cell is therefore tiled anew
-        with that group last, and only the tiles that hold other documents are compared with the rest.
+        a larger cell, only the links between different groups can then change anything.
         """
         near = self._search(self._tiles, _neighbouring_tiles(self._tiles), self._texts, _as_stars, _STARS)
         roots = smallest_connected(_links_of(near))
-        tiles = self._cut_tiles(_with_cores(self._tiles, roots), "cell", "in_core")
-        tasks = materialize(_fitting_tiles(tiles.where("in_core = 0"), tiles, self.threshold))
-        if not tasks.isEmpty():
-            texts = GroupFacts(tiles.select("doc_id").distinct(), ["doc_id"]).prefilter(self._texts)
-            roots = smallest_connected(roots.union(_links_of(self._search(tiles, tasks, texts, _as_stars, _STARS))))
+        if not (crowded := materialize(_crowded(self._tiles, roots))).isEmpty():
+            roots = self._settle(crowded, roots)
         rooted = self.membership.join(roots.withColumnRenamed("node", "representative"), "representative", "left")
         return rooted.select("doc_id", "n_shingles", *named(component_id="coalesce(parent, representative)"))
 

@@ -74,22 +74,52 @@ def test_the_join_loses_no_link_however_it_is_sharded(spark, monkeypatch, width,
     assert_same_rows(join.pairs(), between)
 
 
-def test_grouping_a_flood_of_near_copies_takes_few_tasks_for_each_tile(spark, monkeypatch):
-    random, search, searched = Random(3), JaccardJoin._search, []
-    text = prose(random, 300)
-    rows = [(at, f"{text} {at}") for at in range(400)] + [(400, f"{text} {'a ' * 5}" + " ".join(map(str, range(90))))]
+@pytest.fixture
+def searched(monkeypatch) -> list[set]:
+    """The tasks of each search that a join makes."""
+    search, seen = JaccardJoin._search, []
 
     def recording(join, tiles, tasks, *rest):
-        searched.append(set(rows_of(tasks, "first", "second")))
+        seen.append(set(rows_of(tasks, "first", "second")))
         return search(join, tiles, tasks, *rest)
 
     monkeypatch.setattr(JaccardJoin, "_search", recording)
+    return seen
+
+
+def test_grouping_a_flood_of_near_copies_takes_few_tasks_for_each_tile(spark, few_rows, searched):
+    text = prose(Random(3), 300)
+    rows = [(at, f"{text} {at}") for at in range(400)] + [(400, f"{text} {'a ' * 5}" + " ".join(map(str, range(90))))]
     groups = JaccardJoin(documents(spark, rows), tile_bytes=60_000).groups().drop("n_shingles")
     assert_same_rows(groups, [(at, 0) for at in range(400)] + [(400, 400)])
     tiles = len({first for first, _ in searched[0]})
     assert tiles >= 40 and sum(map(len, searched)) <= 4 * tiles
 
 
+def test_several_floods_in_one_cell_take_few_tasks_for_each_tile(spark, few_rows, searched):
+    """The second flood is just unlike the others, and its sizes keep the first and third from being neighbours."""
+    shared = " ".join(f"w{at}" for at in range(300))
+    endings = [" ".join(f"{mark}{at}" for at in range(words)) for mark, words in [("a", 50), ("b", 51), ("a", 52)]]
+    rows = [(at, f"{shared} {endings[at // 200]} {at}") for at in range(600)]
+    groups = JaccardJoin(documents(spark, rows), tile_bytes=60_000).groups().drop("n_shingles")
+    assert_same_rows(groups, [(at, 200 if at // 200 == 1 else 0) for at in range(600)])
+    tiles = len({first for first, _ in searched[0]})
+    assert tiles >= 50 and len(searched) > 1 and sum(map(len, searched)) <= 3 * tiles
+
+
+def test_a_single_link_between_two_floods_is_found(spark, few_rows):
+    """The floods are too unlike to be linked, but for one text that takes some of its ending from the other flood."""
+    shared = " ".join(f"w{at}" for at in range(300))
+    one, other = ([f"{mark}{at}" for at in range(words)] for mark, words in [("a", 40), ("b", 41)])
+    texts = {at: f"{shared} {' '.join(one if at < 60 else other)} {at}" for at in range(120)}
+    texts[25] = f"{shared} {' '.join(one[:20] + other[:20])} 25"
+    sets = {doc_id: plain.shingles(text, 5) for doc_id, text in texts.items()}
+    links = plain.links(sets, Fraction(4, 5))
+    assert {a for a, b in links if a < 60 <= b} == {25}
+    groups = JaccardJoin(documents(spark, texts.items()), tile_bytes=60_000).groups()
+    assert_same_rows(groups, [group[:3] for group in plain.groups(sets, links)])
+
+
 def test_one_row_of_each_group_stays(spark):
     random = Random(2)
     text, other = prose(random, 200), prose(random, 200)
