@@ -96,8 +96,16 @@ class GroupFacts:
         texts = [f"coalesce(octet_length({name}), 0)" for name, kind in facts.dtypes if kind == "string"]
         row_bytes = " + ".join([str(8 * (len(facts.columns) + 1)), *texts])
         self.keys = list(keys)
-        self.frame, size = materialize_and_measure(facts, f"sum({row_bytes})")
-        self.is_small = size <= BROADCAST_BYTES
+        self.frame, self._size = materialize_and_measure(facts, f"sum({row_bytes})")
+        self.is_small = self._size <= BROADCAST_BYTES
+
+    def strategy(self, tables: int = 1) -> str:
+        """The join hint for so many tables that are each no larger than these facts."""
+        return "broadcast" if tables * self._size <= BROADCAST_BYTES else "merge"
+
+    def filter(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """Exactly the rows of these groups, or with ``left_anti`` those of all others."""
+        return rows.join(self.frame.hint(self.strategy()), self.keys, how).select(*rows.columns)
 
     def join_to(self, rows: DataFrame, spread_by: str = "stock_id") -> DataFrame:
         """The rows with their group's facts. If those are too large to broadcast, the join is salted."""

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from sectorflow.functions.dates import CALENDAR_DAYS
 from sectorflow.functions.expressions import literal, named
 from sectorflow.functions.market import advance_ratio
-from sectorflow.operators.groups import BOARD_SIZE, first_rows, join_lookup, number_lines, on_both_sides, top_and_bottom
+from sectorflow.operators.groups import (
+    BOARD_SIZE,
+    GroupFacts,
+    first_rows,
+    join_lookup,
+    number_lines,
+    on_both_sides,
+    top_and_bottom,
+)
 from sectorflow.operators.logs import KEY
 from sectorflow.sources.scratch import materialize
 
@@ -89,20 +97,25 @@ def _best_lines(sided: DataFrame, size: int) -> DataFrame:
     return first_rows(sided, _SIDE, "score DESC NULLS LAST", size)
 
 
-def _with_last_break(sided: DataFrame, best: DataFrame) -> DataFrame:
-    """Add the recency of the series' latest line below its bar, which is the lowest of its ``best`` scores."""
+def _with_last_break(sided: DataFrame, best: DataFrame, strategy: str = "merge") -> DataFrame:
+    """Add the recency of the series' latest line below its bar, which is the lowest of its ``best`` scores.
+
+    The joins are told their ``strategy``. Left alone, the planner goes by the size of the lines' files, in which
+    millions take a few megabytes, and would broadcast the lines themselves.
+    """
     bars = best.groupBy(*_SIDE).agg(*named(bar="min(score)"))
     last_break = named(last_break=f"max(if(score >= bar, NULL, {_RECENCY}))")
-    return join_lookup(sided, join_lookup(sided, bars, _SIDE).groupBy(*_SIDE).agg(*last_break), _SIDE)
+    breaks = join_lookup(sided, bars.hint(strategy), _SIDE).groupBy(*_SIDE).agg(*last_break)
+    return join_lookup(sided, breaks.hint(strategy), _SIDE)
 
 
-def _final_streaks(sided: DataFrame, size: int) -> DataFrame:
+def _final_streaks(sided: DataFrame, size: int, strategy: str = "merge") -> DataFrame:
     """The ``streak`` that each series ends on, per side, and its ``last_date``. No series is gathered or sorted whole.
 
     The ``size``-th best score is the bar, the latest line below it is the break, and the lines since are counted.
     """
     since = f"sum(if({_RECENCY} < last_break, 0, stands_for)) - count_if({_RECENCY} = last_break)"
-    judged = _with_last_break(sided, _best_lines(sided, size))
+    judged = _with_last_break(sided, _best_lines(sided, size), strategy)
     return judged.groupBy(*_SIDE).agg(*named(last_date="max(trade_date)", streak=since))
 
 
@@ -131,9 +144,11 @@ def latest_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The four boards at each book's latest date with total rows. Streaks are found only for their entries."""
     latest = lines.where(_IS_RETURN).groupBy("book_id").agg(*named(trade_date="max(trade_date)"))
     candidates = on_both_sides(lines.join(latest, latest.columns, "left_semi"), "metric_value")
-    entries = materialize(_entries(candidates, size))
-    pasts = on_both_sides(lines, "metric_value").join(entries, _SIDE, "left_semi")
-    return _as_boards(entries.join(_final_streaks(pasts, size), _SIDE))
+    entries = GroupFacts(_entries(candidates, size), _SIDE)
+    pasts = entries.filter(on_both_sides(lines, "metric_value"))
+    # Besides the entries there are bars, breaks and streaks, each with at most a row per entry.
+    strategy = entries.strategy(tables=4)
+    return _as_boards(entries.frame.join(_final_streaks(pasts, size, strategy).hint(strategy), _SIDE))
 
 
 def _with_running_bar(series: DataFrame, size: int) -> DataFrame:

@@ -1,15 +1,18 @@
 """Leaderboards, streaks and the chat message."""
 
 import json
+import re
 from random import Random
 
 import pyarrow as pa
+import pytest
 
-from sectorflow.operators import leaderboards
+from sectorflow.operators import groups, leaderboards
 from sectorflow.plans import digest
 from sectorflow.sources.scratch import materialize
 from tests.builders import BANKS, MINING, MONDAY, log_line, weekdays, write_tables
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of, settings, sql_rows
+from tests.messy import MessyMarket
 
 
 def test_a_streak_compares_a_sector_with_its_own_past(spark, data_dir):
@@ -84,3 +87,23 @@ def test_condensing_heavily_repeated_keys_changes_no_board(spark):
     assert condensed.count() < lines.count() / 4
     for boards in (leaderboards.latest_boards, leaderboards.replayed_boards, leaderboards.streaks):
         assert_same_rows(boards(condensed), boards(lines))
+
+
+@pytest.mark.parametrize("operator", [leaderboards.streaks, leaderboards.latest_boards, leaderboards.decisive_lines])
+def test_lines_are_not_broadcast_however_small_their_files_are(spark, operator):
+    keys = ["id AS line_id", "id div 12 AS book_id", "'s' AS sector", "date_from_unix_date(int(id % 12)) AS trade_date"]
+    values = [f"double(id % 12) AS {name}" for name in ("return_pct", "ratio_5_20", "advancers", "decliners")]
+    log = spark.range(0, 12_000, 1, 1).selectExpr(*keys, *values)
+    # The lines' files are below this limit, and the best lines of all series, once shuffled, are above it.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        result = operator(materialize(leaderboards.metric_lines(log, log)))
+        assert {row.book_id for row in result.collect()} == set(range(1000))
+    assert not re.search(r"BroadcastHashJoin .*BuildLeft", plan_of(result))
+
+
+def test_boards_with_too_many_entries_to_broadcast_are_the_same(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
+    tables = write_tables(data_dir, **MessyMarket(seed=3).tables())
+    boards = digest.digest_leaderboards(spark, tables)
+    assert "Broadcast" not in plan_of(boards)
+    assert_same_rows(boards, sql_rows(tables, "digest_leaderboards"))
