@@ -94,7 +94,8 @@ class GroupFacts:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         texts = [f"coalesce(octet_length({name}), 0)" for name, kind in facts.dtypes if kind == "string"]
-        row_bytes = " + ".join([str(8 * (len(facts.columns) + 1)), *texts])
+        lists = [f"4 * coalesce(array_size({name}), 0)" for name, kind in facts.dtypes if kind == "array<int>"]
+        row_bytes = " + ".join([str(8 * (len(facts.columns) + 1)), *texts, *lists])
         self.keys = list(keys)
         self.frame, self._size = materialize_and_measure(facts, f"sum({row_bytes})")
         self.is_small = self._size <= BROADCAST_BYTES

@@ -143,7 +143,7 @@ def streaks(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
 def latest_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The four boards at each book's latest date with total rows. Streaks are found only for their entries."""
     latest = lines.where(_IS_RETURN).groupBy("book_id").agg(*named(trade_date="max(trade_date)"))
-    candidates = on_both_sides(lines.join(latest, latest.columns, "left_semi"), "metric_value")
+    candidates = on_both_sides(GroupFacts(latest, latest.columns).filter(lines), "metric_value")
     entries = GroupFacts(_entries(candidates, size), _SIDE)
     pasts = entries.filter(on_both_sides(lines, "metric_value"))
     # Besides the entries there are bars, breaks and streaks, each with at most a row per entry.

@@ -13,9 +13,10 @@ from sectorflow.functions.dates import SLASHED, any_date
 from sectorflow.functions.expressions import literal, named, one_of, with_required
 from sectorflow.functions.market import advance_ratio
 from sectorflow.functions.numbers import grouped_number, number
-from sectorflow.operators.groups import join_lookup
+from sectorflow.operators.groups import GroupFacts, join_lookup
 from sectorflow.operators.momentum import MEASURES, RATIOS
 from sectorflow.operators.sector_names import resolve_aliases
+from sectorflow.sources.scratch import materialize
 from sectorflow.vocabulary import BAND_LABELS, TOTAL_BAND, TOTAL_LABEL
 
 KEY = ["book_id", "trade_date", "sector"]
@@ -100,22 +101,43 @@ def discarded_values(exports: DataFrame, log: DataFrame, measures: Sequence[str]
     )
 
 
+def _fingerprinted(lines: DataFrame) -> DataFrame:
+    """The keyed ones of dated lines, with a ``fingerprint`` of their key and band."""
+    keyed = lines.where("trade_date IS NOT NULL AND sector != ''")
+    return keyed.withColumn("fingerprint", F.xxhash64(*KEY, *_band(lines)))
+
+
+def _suspects(lines: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """The lines with one of the fingerprints, and their ``band``. Only these are shuffled whole and compared by key."""
+    found = GroupFacts(fingerprints.select("fingerprint"), ["fingerprint"]).filter(_fingerprinted(lines))
+    return materialize(found.drop("fingerprint")).select("*", *_band(lines))
+
+
+def _above_the_lowest(suspects: DataFrame) -> DataFrame:
+    entries = suspects.groupBy(*KEY, "band").agg(*named(lowest="max(line_id)"))
+    return join_lookup(suspects, entries.hint("merge"), [*KEY, "band"]).where("line_id < lowest")
+
+
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """The dated lines whose key and band are also on a line further down the sheet.
 
     All lines of a key come from one file or from the worksheet, so their own ids tell which is lower.
     """
-    keyed = lines.where("trade_date IS NOT NULL AND sector != ''").select("*", *_band(lines))
-    entries = keyed.groupBy(*KEY, "band").agg(*named(lowest="max(line_id)", copies="count(1)"))
-    contested = join_lookup(keyed, entries.where("copies > 1"), [*KEY, "band"])
-    return contested.where("line_id < lowest").select(*lines.columns)
+    shared = _fingerprinted(lines).groupBy("fingerprint").count().where("count > 1")
+    return _above_the_lowest(_suspects(lines, shared)).select(*lines.columns)
+
+
+def repeats_of(lines: DataFrame, repaired: DataFrame) -> DataFrame:
+    """Those of the ``repeated_lines`` whose key and band a ``repaired`` line has."""
+    entries = repaired.select(*KEY, *_band(lines)).distinct()
+    suspects = _suspects(lines, _fingerprinted(repaired).select("fingerprint").distinct())
+    return _above_the_lowest(suspects.join(entries.hint("merge"), entries.columns, "left_semi")).select(*lines.columns)
 
 
 def without_repeats(lines: DataFrame, repaired: DataFrame) -> DataFrame:
     """The dated lines, with only the lowest of each key and band that a ``repaired`` line has."""
-    entries = repaired.select(*KEY, *_band(lines)).distinct()
-    concerned = lines.select("*", *_band(lines)).join(entries, entries.columns, "left_semi").drop("band")
-    return lines.join(repeated_lines(concerned), [*KEY, "line_id"], "left_anti").select(*lines.columns)
+    repeats = repeats_of(lines, repaired).select(*KEY, "line_id")
+    return GroupFacts(repeats, repeats.columns).filter(lines, "left_anti")
 
 
 def as_worksheet(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sectorflow.functions.expressions import array_of, named, one_of
 from sectorflow.operators import logs
-from sectorflow.operators.groups import join_lookup, number_lines, with_sizes_before
+from sectorflow.operators.groups import GroupFacts, join_lookup, with_sizes_before
 from sectorflow.operators.matrices import latest_dates
 from sectorflow.operators.sessions import date_list
 from sectorflow.session import concurrently
@@ -41,6 +41,7 @@ class BookLog:
         self.spark, self.product, path = spark, product, f"{out_dir}/{product.name}"
         cells = ", ".join(f"{name} {'date' if name == 'trade_date' else 'string'}" for name in product.columns)
         self._line = [*PART, "line_id", *product.columns]
+        self._row = ["book_id", "row_no", "source_file", *product.columns]
         self.lines = MonthlyTable(spark, f"{path}_sheets", f"{_PART_SCHEMA}, line_id bigint, {cells}, place int")
         self.parts = KeyedTable(spark, f"{path}_parts", PART, _CATALOGUE_SCHEMA)
         removed = f"book_id bigint, row_no bigint, source_file string, line_id bigint, {cells}"
@@ -51,10 +52,13 @@ class BookLog:
         cells = ", ".join(f"{name}, isnull({name})" for name in self.product.columns)
         return f"bit_xor(if(line_id IS NULL, NULL, xxhash64(line_id, {cells})))"
 
+    def _opened(self, parts: DataFrame, months: str = "true") -> DataFrame:
+        """All lines in the folders in which the parts lie."""
+        return self.lines.read(parts.selectExpr("stored_in", "explode(months) AS month").where(months))
+
     def _stored(self, parts: DataFrame, months: str = "true") -> DataFrame:
         """The lines of the parts, hidden or not, each with its part's figures from the catalogue."""
-        folders = parts.selectExpr("stored_in", "explode(months) AS month").where(months)
-        return self.lines.read(folders).join(parts.drop("months", "shown_dates"), [*PART, "stored_in"])
+        return self._opened(parts, months).join(parts.drop("months", "shown_dates"), [*PART, "stored_in"])
 
     def _stored_on_dates(self, parts: DataFrame, others: DataFrame) -> DataFrame:
         """The lines that the parts have on the dates of the other lines. No other month or write is opened."""
@@ -156,21 +160,39 @@ class BookLog:
         if stamp is not None and not folder.has(note := f"_followed-{self.lines.next_write_no()}-{stamp}"):
             folder.create(note, b"")
 
-    def _placed(self, max_rows: int | None = None) -> DataFrame:
+    @staticmethod
+    def _stacked(parts: DataFrame, max_rows: int | None = None) -> DataFrame:
         """The parts that start above the cut, each with the number of rows ``before`` it on its book's sheet."""
         newest_first = {"load_no": "DESC", "file_name": "DESC"}
-        parts = self.parts.read().where("size > 0").select(*PART, "size", "stored_in", "months")
         return with_sizes_before(parts, ["book_id"], "block", newest_first, max_rows, block_bits=[26])
 
+    def _placed(self, max_rows: int | None = None) -> DataFrame:
+        """The parts as they are stacked before any repair, each with its ``last_place`` above the cut."""
+        parts = self.parts.read().where("size > 0").select(*PART, "size", "stored_in", "months")
+        last_place = "size" if max_rows is None else f"least(size, {max_rows} - before)"
+        return self._stacked(parts, max_rows).select("*", *named(last_place=last_place))
+
     def _shown(self, placed: DataFrame) -> DataFrame:
-        numbered = named(row_no="before + place", source_file="if(load_no = 0, NULL, file_name)")
-        lines = self._stored(materialize(placed)).where("place IS NOT NULL")
-        return lines.select("book_id", *numbered, "line_id", *self.product.columns)
+        """The numbered lines that show of the placed parts, each with its part's figures. No other part is read."""
+        parts = GroupFacts(placed, [*PART, "stored_in"])
+        lines = parts.join_to(self._opened(parts.frame), spread_by="block").where("place <= last_place")
+        return lines.select("*", *named(row_no="before + place", source_file="if(load_no = 0, NULL, file_name)"))
+
+    def _closed_up(self, placed: DataFrame) -> DataFrame:
+        """As ``_shown``, without the lines that a repair has removed and with those below them moved up.
 
-    def _as_loaded(self, max_rows: int | None) -> DataFrame:
-        """The sheet before any repair. The parts below the cut are not read."""
-        sheet = self._shown(self._placed(max_rows))
-        return sheet if max_rows is None else sheet.where(f"row_no <= {max_rows}")
+        Each part is told its ``gaps`` and stacked again by its smaller size, so its lines are numbered where they lie.
+        """
+        placed = materialize(placed)
+        repeats = logs.repeats_of(self._shown(placed), self.removed.read())
+        gaps = repeats.groupBy(*PART).agg(*named(gaps="collect_list(place)"))
+        parts = placed.join(gaps.hint("merge"), PART, "left").withColumn("gaps", F.expr("coalesce(gaps, array())"))
+        smaller = parts.withColumn("size", F.expr("size - array_size(gaps)")).drop("before")
+        left = self._shown(self._stacked(materialize(smaller))).where("NOT array_contains(gaps, place)")
+        return left.withColumn("row_no", F.expr("row_no - array_size(filter(gaps, gap -> gap < place))"))
+
+    def _corrected(self, lines: DataFrame) -> DataFrame:
+        return logs.without_repeats(lines, self.removed.read()) if self.removed.exists() else lines
 
     def sheet(self, max_rows: int | None = None) -> DataFrame:
         """The log as its worksheet shows it: ``row_no`` from the newest load and last file downwards.
@@ -178,11 +200,8 @@ class BookLog:
         ``max_rows`` limits the view and deletes nothing, so a key below the cut is still never loaded again. A line
         that a repair has removed counts towards the limit, so none that was cut off comes back in its place.
         """
-        sheet = self._as_loaded(max_rows)
-        if not self.removed.exists():
-            return sheet.drop("line_id")
-        left = logs.without_repeats(sheet, self.removed.read()).drop("line_id").withColumnRenamed("row_no", "line_id")
-        return number_lines(materialize(left), ["book_id"]).select(*sheet.drop("line_id").columns)
+        placed = self._placed(max_rows)
+        return (self._closed_up(placed) if self.removed.exists() else self._shown(placed)).select(*self._row)
 
     def latest(self, dates: int) -> DataFrame:
         """The lines of the sheet on each book's latest ``dates``. Only the writes and months that hold them are read.
@@ -193,7 +212,7 @@ class BookLog:
         latest = materialize(latest_dates(shown, dates))
         months = shown.join(latest, _DAY, "left_semi").groupBy(*PART).agg(*named(months=f"collect_set({MONTH})"))
         lines = self._shown(self._placed().drop("months").join(months, PART)).join(latest, _DAY, "left_semi")
-        return logs.without_repeats(lines, self.removed.read()).drop("line_id")
+        return self._corrected(lines).select(*self._row)
 
     def repair(self, max_rows: int | None = None) -> DataFrame:
         """Set aside and return each line of the sheet that repeats the key and band of one further down.
@@ -201,14 +220,15 @@ class BookLog:
         From then on only the lowest line of those keys shows, whichever that is after later edits. Each repair starts
         from the lines as they were loaded, so it also forgets the keys that are no longer repeated.
         """
-        return self.removed.upsert(logs.repeated_lines(self._as_loaded(max_rows)), replacing=self.removed.read())
+        as_loaded = self._shown(self._placed(max_rows)).select(*self._row, "line_id")
+        return self.removed.upsert(logs.repeated_lines(as_loaded), replacing=self.removed.read())
 
     def lines_since(self, load_no: int, books: DataFrame) -> DataFrame:
         """The lines of the ``books`` that came after a load, and all lines of the other books, without row numbers."""
         parts = self.parts.read()
         earlier = parts.where(f"load_no <= {load_no}").join(books, "book_id", "left_anti")
         lines = self._stored(parts.where(f"load_no > {load_no}").unionByName(earlier)).where("place IS NOT NULL")
-        return logs.without_repeats(lines.select("book_id", "line_id", *self.product.columns), self.removed.read())
+        return self._corrected(lines.select("book_id", "line_id", *self.product.columns))
 
     def traces(self, load_no: int) -> DataFrame:
         """Numbers per book that stay the same for as long as what shows of its loads up to ``load_no`` does."""

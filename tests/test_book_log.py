@@ -5,14 +5,16 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from sectorflow.operators import groups, logs
 from sectorflow.plans import book_log, digest, history, reports
 from sectorflow.plans.book_log import BookLog
 from sectorflow.session import for_each
 from sectorflow.sources.store import KeyedTable, MonthlyTable
 from sectorflow.vocabulary import MOMENTUM, PRODUCTS, SECTOR
 from tests.builders import BANKS, MINING, OFFICIAL, log_line, weekdays, write_tables
-from tests.compare import assert_same_rows, newest_version, rows_of, sql_rows
+from tests.compare import assert_same_rows, newest_version, plan_of, rows_of, settings, sql_rows
 from tests.messy import MessyMarket
 
 pytestmark = pytest.mark.usefixtures("few_rows")
@@ -105,6 +107,46 @@ def test_the_latest_lines_are_those_of_the_sheet_after_an_edit_and_a_repair(spar
     assert values(stored.latest(3)) == values(stored.sheet())[:-1] == [MINING, "corrected", "2", "3"]
 
 
+def test_a_repair_neither_shuffles_nor_copies_the_lines_that_are_not_repeated(spark, data_dir, out_dir):
+    log = [log_line(day, turnover=at) for at, day in enumerate([JANUARY, *weekdays(40)])]
+    history.load_sector_log(spark, write_tables(data_dir, sector_log=log), out_dir)
+    stored = BookLog(spark, out_dir, SECTOR)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        repeated = logs.repeated_lines(stored.sheet().withColumnRenamed("row_no", "line_id"))
+        assert sum(pq.read_metadata(path).num_rows for path in repeated.inputFiles()) == 2
+        assert values(stored.repair()) == ["0"]
+        sheet = stored.sheet()
+        assert "Exchange hashpartitioning" not in plan_of(sheet)
+        assert any("sector_sheets" in path for path in sheet.inputFiles())
+        assert sorted(rows_of(sheet, "row_no", "turnover")) == [(at, str(at)) for at in range(1, 41)]
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "max_rows"), [(groups.BROADCAST_BYTES, 70), (0, None)])
+def test_a_repaired_sheet_closes_up_across_parts_even_if_fingerprints_collide(
+    spark, data_dir, out_dir, monkeypatch, broadcast_bytes, max_rows
+):
+    random, exact = Random(4), logs._fingerprinted
+    monkeypatch.setattr(book_log, "PART_BITS", 3)
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(logs, "_fingerprinted", lambda lines: exact(lines).withColumn("fingerprint", F.lit(0)))
+
+    def lines(count, days, **cells):
+        keys = (map(random.choice, (days, [BANKS, MINING, ""], [1, 2])) for _ in range(count))
+        bands = random.choices(["全体", "小型", None], k=count)
+        return [log_line(*key, cap_band=bands[at], turnover=at, **cells) for at, key in enumerate(keys)]
+
+    log, exports = lines(160, [JANUARY, FEBRUARY, MARCH, "junk"]), lines(30, [APRIL], file_name="a.csv")
+    tables = write_tables(data_dir, sector_log=log, sector_exports=exports)
+    columns = ["book_id", "row_no", "trade_date", "sector", "cap_band", "turnover"]
+    loaded = sorted(rows_of(history.load_sector_log(spark, tables, out_dir, max_rows), *columns))
+    lowest = {(row[0], *row[2:5]) if row[2] and row[3] else row: row for row in loaded}
+    sheets = {book: [row[2:] for row in sorted(lowest.values()) if row[0] == book] for book in (1, 2)}
+    stored = BookLog(spark, out_dir, SECTOR)
+    assert_same_rows(rows_of(stored.repair(max_rows), *columns), set(loaded) - set(lowest.values()))
+    expected = [(book, row_no, *cells) for book, sheet in sheets.items() for row_no, cells in enumerate(sheet, 1)]
+    assert_same_rows(rows_of(stored.sheet(max_rows), *columns), expected)
+
+
 def test_a_load_that_stopped_before_its_catalogue_did_not_happen(spark, data_dir, out_dir, monkeypatch):
     for count, day in enumerate((MARCH, APRIL), 1):
         tables = write_tables(data_dir, sector_exports=[log_line(day, file_name="a.csv", turnover=day.month)])
