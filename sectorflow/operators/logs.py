Stop repair_books from redoing its own reads

Symptom: repair_books read 48.5 million rows for 3.6 million rows of logs and exports.
Evidence: Each log was searched for repeats a second time to close up the sheet and then copied whole to scratch, and the newest export files were picked again for every use: 48,486,956 rows read, 133 scans, 241 stages, 648 MB shuffled, 142 MB of files written.
Fix: Use what is already stored. The repair and the corrected sheet share one search, reports and digest read the stored log instead of a copy, and the newest files are picked once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1802 -> 1412 s, shuffle 6.28 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 3.08 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 7077 -> 7041 s, shuffle 51.38 -> 49.56 GB, spill 8.11 -> 6.01 GB, read 26.88 -> 18.26 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 810 -> 810 MB; with hot keys, at 1 GB of input CPU 1593 -> 1597 s, shuffle 6.13 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.14 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -42,9 +42,10 @@ def keyed_totals(sector_log: DataFrame) -> DataFrame:
 
 
 def newest_file(exports: DataFrame) -> DataFrame:
-    """The lines of each book's last file by name."""
-    newest = exports.select("book_id", "file_name").distinct().groupBy("book_id")
-    return exports.join(newest.agg(*named(file_name="max(file_name)")), ["book_id", "file_name"], "left_semi")
+    """The lines of each book's last file by name. They are picked once, since a load goes over them several times."""
+    files = exports.select("book_id", "file_name").distinct()
+    newest = files.groupBy("book_id").agg(*named(file_name="max(file_name)"))
+    return materialize(exports.join(newest, ["book_id", "file_name"], "left_semi"))
 
 
 def csv_files(exports: DataFrame) -> DataFrame:
@@ -118,19 +119,24 @@ def _above_the_lowest(suspects: DataFrame) -> DataFrame:
     return join_lookup(suspects, entries.hint("merge"), [*KEY, "band"]).where("line_id < lowest")
 
 
-def repeated_lines(lines: DataFrame) -> DataFrame:
+def suspected_repeats(lines: DataFrame) -> DataFrame:
+    """A stored copy of the dated lines that may share their key and band with another. All that do are among them."""
+    return _suspects(lines, _fingerprinted(lines).groupBy("fingerprint").count().where("count > 1"))
+
+
+def repeated_lines(lines: DataFrame, are_suspects: bool = False) -> DataFrame:
     """The dated lines whose key and band are also on a line further down the sheet.
 
-    All lines of a key come from one file or from the worksheet, so their own ids tell which is lower.
+    All lines of a key come from one file or from the worksheet, so their own ids tell which is lower. Lines that
+    ``are_suspects`` come from ``suspected_repeats``, and are not sifted again.
     """
-    shared = _fingerprinted(lines).groupBy("fingerprint").count().where("count > 1")
-    return _above_the_lowest(_suspects(lines, shared)).select(*lines.columns)
+    return _above_the_lowest(lines if are_suspects else suspected_repeats(lines)).select(*lines.columns)
 
 
-def repeats_of(lines: DataFrame, repaired: DataFrame) -> DataFrame:
+def repeats_of(lines: DataFrame, repaired: DataFrame, are_suspects: bool = False) -> DataFrame:
     """Those of the ``repeated_lines`` whose key and band a ``repaired`` line has."""
     entries = repaired.select(*KEY, *_band(lines)).distinct()
-    suspects = _suspects(lines, _fingerprinted(repaired).select("fingerprint").distinct())
+    suspects = lines if are_suspects else _suspects(lines, _fingerprinted(repaired).select("fingerprint").distinct())
     return _above_the_lowest(suspects.join(entries.hint("merge"), entries.columns, "left_semi")).select(*lines.columns)
 
 

@@ -178,13 +178,16 @@ class BookLog:
         lines = parts.join_to(self._opened(parts.frame), spread_by="block").where("place <= last_place")
         return lines.select("*", *named(row_no="before + place", source_file="if(load_no = 0, NULL, file_name)"))
 
-    def _closed_up(self, placed: DataFrame) -> DataFrame:
+    def _closed_up(self, placed: DataFrame, suspects: DataFrame | None) -> DataFrame:
         """As ``_shown``, without the lines that a repair has removed and with those below them moved up.
 
         Each part is told its ``gaps`` and stacked again by its smaller size, so its lines are numbered where they lie.
         """
-        placed = materialize(placed)
-        repeats = logs.repeats_of(self._shown(placed), self.removed.read())
+        if suspects is None:
+            placed = materialize(placed)
+            repeats = logs.repeats_of(self._shown(placed), self.removed.read())
+        else:
+            repeats = logs.repeats_of(suspects, self.removed.read(), are_suspects=True)
         gaps = repeats.groupBy(*PART).agg(*named(gaps="collect_list(place)"))
         parts = placed.join(gaps.hint("merge"), PART, "left").withColumn("gaps", F.expr("coalesce(gaps, array())"))
         smaller = parts.withColumn("size", F.expr("size - array_size(gaps)")).drop("before")
@@ -194,14 +197,14 @@ class BookLog:
     def _corrected(self, lines: DataFrame) -> DataFrame:
         return logs.without_repeats(lines, self.removed.read()) if self.removed.exists() else lines
 
-    def sheet(self, max_rows: int | None = None) -> DataFrame:
+    def sheet(self, max_rows: int | None = None, suspects: DataFrame | None = None) -> DataFrame:
         """The log as its worksheet shows it: ``row_no`` from the newest load and last file downwards.
 
         ``max_rows`` limits the view and deletes nothing, so a key below the cut is still never loaded again. A line
         that a repair has removed counts towards the limit, so none that was cut off comes back in its place.
         """
         placed = self._placed(max_rows)
-        return (self._closed_up(placed) if self.removed.exists() else self._shown(placed)).select(*self._row)
+        return (self._closed_up(placed, suspects) if self.removed.exists() else self._shown(placed)).select(*self._row)
 
     def latest(self, dates: int) -> DataFrame:
         """The lines of the sheet on each book's latest ``dates``. Only the writes and months that hold them are read.
@@ -214,14 +217,22 @@ class BookLog:
         lines = self._shown(self._placed().drop("months").join(months, PART)).join(latest, _DAY, "left_semi")
         return self._corrected(lines).select(*self._row)
 
-    def repair(self, max_rows: int | None = None) -> DataFrame:
+    def suspects(self, max_rows: int | None = None) -> DataFrame:
+        """The lines of the sheet as loaded that may be repeated.
+
+        Until the next load, ``repair`` and ``sheet`` with the same ``max_rows`` can take them instead of searching.
+        """
+        as_loaded = self._shown(self._placed(max_rows))
+        return logs.suspected_repeats(as_loaded.select(*self._line, "place", "row_no", "source_file"))
+
+    def repair(self, max_rows: int | None = None, suspects: DataFrame | None = None) -> DataFrame:
         """Set aside and return each line of the sheet that repeats the key and band of one further down.
 
         From then on only the lowest line of those keys shows, whichever that is after later edits. Each repair starts
         from the lines as they were loaded, so it also forgets the keys that are no longer repeated.
         """
-        as_loaded = self._shown(self._placed(max_rows)).select(*self._row, "line_id")
-        return self.removed.upsert(logs.repeated_lines(as_loaded), replacing=self.removed.read())
+        repeated = logs.repeated_lines(self.suspects(max_rows) if suspects is None else suspects, are_suspects=True)
+        return self.removed.upsert(repeated, replacing=self.removed.read())
 
     def lines_since(self, load_no: int, books: DataFrame) -> DataFrame:
         """The lines of the ``books`` that came after a load, and all lines of the other books, without row numbers."""

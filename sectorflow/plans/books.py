@@ -90,8 +90,9 @@ def repair_books(
     def repair(kind: Report) -> tuple[DataFrame, list[DataFrame]]:
         daily_load(spark, data_dir, out_dir, kind.product, max_rows)
         log, name = BookLog(spark, out_dir, kind.product), kind.product.name
-        removed = logs.as_worksheet(log.repair(max_rows))
-        sheet = materialize(logs.as_worksheet(log.sheet(max_rows)))
+        suspects = log.suspects(max_rows)
+        removed = logs.as_worksheet(log.repair(max_rows, suspects))
+        sheet = logs.as_worksheet(log.sheet(max_rows, suspects))
         rows, _ = BookReport(spark, kind, data_dir, out_dir).publish(sheet)
         counts = {f"{name}_removed": removed, f"{name}_lines": sheet, f"{kind.name}_rivals": kind.shown_lines(removed)}
         return sheet, [grids.grid_facts(rows, kind.name), *map(_counted, counts.values(), counts)]

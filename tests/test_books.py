@@ -3,11 +3,14 @@
 from collections import defaultdict
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
+from sectorflow.operators import logs
 from sectorflow.plans import digest, history, reports
 from sectorflow.plans.books import catch_up_books, daily_book_run, repair_books
 from sectorflow.session import concurrently, for_each
+from sectorflow.sources.tables import read_table
 from tests.builders import BANKS, OFFICIAL, log_line, weekdays, write_tables
 from tests.compare import assert_same_rows, file_states, newest_version, rows_of, run_sql, sql_rows
 from tests.messy import MessyMarket
@@ -116,6 +119,47 @@ def test_a_repair_corrects_the_logs_of_the_daily_run_and_brings_no_line_back(spa
     assert_same_rows(repair_books(spark, tables, out_dir), sql_rows(tables, "repair_books"))
 
 
+def test_a_repair_searches_each_log_once_and_publishes_without_a_copy(spark, data_dir, monkeypatch, few_rows):
+    searches, sources, search, publish = [], {}, logs._suspects, reports.BookReport.publish
+
+    def noting_search(lines, fingerprints):
+        searches.append(lines)
+        return search(lines, fingerprints)
+
+    def noting_source(report, log):
+        sources[report.kind.name] = " ".join(log.inputFiles())
+        return publish(report, log)
+
+    monkeypatch.setattr(logs, "_suspects", noting_search)
+    monkeypatch.setattr(reports.BookReport, "publish", noting_source)
+    log = [log_line(day, cap_band=band, return_pct=1) for day in (SECOND, FIRST, FIRST) for band in ("小型", "全体")]
+    tables = write_tables(data_dir, sector_log=log, momentum_log=log)
+    assert_same_rows(repair_books(spark, tables), sql_rows(tables, "repair_books"))
+    assert len(searches) == 2
+    assert "sector_sheets" in sources["ranking"] and "momentum_sheets" in sources["flow"]
+
+
+def test_the_newest_files_are_picked_once(spark, data_dir):
+    exports = [log_line(FIRST, file_name=name) for name in ("a.csv", "a.csv", "b.csv", None)]
+    newest = logs.newest_file(read_table(spark, write_tables(data_dir, sector_exports=exports), "sector_exports"))
+    assert rows_of(newest, "file_name") == [("b.csv",)]
+    assert sum(pq.read_metadata(path).num_rows for path in newest.inputFiles()) == 1
+
+
+def test_a_repair_counts_the_lines_that_show_despite_nulls_and_repeated_ids(spark, data_dir, few_rows):
+    unkeyed = [log_line(None), log_line(FIRST, None), log_line(FIRST, "")]
+    log = [
+        *(line | {"book_id": book} for book, line in enumerate(unkeyed, 1) for _ in range(2)),
+        *[log_line(FIRST, book_id=4, cap_band=None)] * 2,
+        *[log_line(FIRST, book_id=None)] * 2,
+        # Lines with one id share a row: neither is the lower one, and the row limit cuts off both.
+        *[log_line(SECOND, book_id=5, line_id=20), log_line(FIRST, book_id=5, line_id=21)] * 2,
+    ]
+    result = repair_books(spark, write_tables(data_dir, sector_log=log), max_rows=3)
+    expected = [*((book, 0, 2, None) for book in (1, 2, 3)), (4, 1, 1, None), (0, 0, 0, None), (5, 0, 2, SECOND)]
+    assert_same_rows(rows_of(result, "book_id", "sector_removed", "sector_lines", "digest_date"), expected)
+
+
 def after_loads(folder, tables, load):
     """A data folder whose logs are what the SQL statements of the loads make of the tables."""
     before = write_tables(folder / "before", **tables)
