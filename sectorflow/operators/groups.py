Shuffle ordinary books only once in digest_replay

Symptom: digest_replay shuffled 144 MB for 0.05 GB of logs.
Evidence: Lines were shuffled by series (31 MB), then doubled for both sides and shuffled by board (90 MB), then by date (23 MB). The top-five cut before the second shuffle removed little, because each board was already scattered over the tasks.
Fix: Partition by book once, which serves streaks, boards and the test for total rows. A book with more than a partition's share of the lines, or more than one series may have, is still condensed and spread over tasks as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 437 -> 419 s, shuffle 1.58 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 772 -> 201 MB; at 6 GB of input CPU 1590 -> 1216 s, shuffle 9.77 -> 2.04 GB, spill 7.27 -> 0.99 GB, read 1.50 -> 1.49 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 1845 -> 1174 MB; with hot keys, at 1 GB of input CPU 423 -> 518 s, shuffle 1.42 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.32 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -121,6 +121,13 @@ class GroupFacts:
         return rows.join(F.broadcast(self.frame), self.keys, "left_semi") if self.is_small else rows
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], most: int) -> GroupFacts | None:
+    """The non-null keys, if any, that have more than ``most`` rows or more than one shuffle partition's share."""
+    sizes, total = materialize_and_measure(rows.groupBy(*keys).count().dropna(), "sum(count)")
+    large = sizes.where(f"count > {min(most, total // shuffle_partitions(rows))}").drop("count")
+    return None if large.isEmpty() else GroupFacts(large, keys)
+
+
 def distinct_id_blocks(rows: DataFrame, keys: Sequence[str], id_column: str, **aggregates: str) -> DataFrame:
     """A first aggregation whose ``ids`` add up to each group's exact number of distinct non-null ids.
 

@@ -18,6 +18,7 @@ from sectorflow.operators.groups import (
     GroupFacts,
     first_rows,
     join_lookup,
+    large_groups,
     number_lines,
     on_both_sides,
     top_and_bottom,
@@ -183,9 +184,23 @@ def _with_running_streak(series: DataFrame, size: int) -> DataFrame:
     )
 
 
-def replayed_boards(lines: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
-    """The boards of every date with total rows, each from the lines up to that date only."""
-    series = on_both_sides(lines.repartition(*_SERIES), "metric_value")
+def split_off_large_books(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of the books that a task can take whole, and those of the other books.
+
+    No book is taken whole that is longer than a single series may be, so the largest group in a task does not grow.
+    """
+    large = large_groups(lines, ["book_id"], CALENDAR_DAYS)
+    return (large.filter(lines, "left_anti"), large.filter(lines)) if large else (lines, lines.limit(0))
+
+
+def replayed_boards(lines: DataFrame, size: int = BOARD_SIZE, whole_books: bool = False) -> DataFrame:
+    """The boards of every date with total rows, each from the lines up to that date only.
+
+    A book is spread over the tasks by series, by board and by date in turn. If a task can take ``whole_books``, one
+    shuffle serves all three steps.
+    """
+    dealt = lines.repartition("book_id") if whole_books else lines.repartition(*_SERIES)
+    series = on_both_sides(dealt, "metric_value")
     boards = _as_boards(_entries(_with_running_streak(series, size), size))
     has_totals = F.expr(f"bool_or({_IS_RETURN}) OVER (PARTITION BY book_id, trade_date)")
     return boards.withColumn("has_totals", has_totals).where("has_totals").drop("has_totals")

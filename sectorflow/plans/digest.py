@@ -88,7 +88,9 @@ def digest_messages(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def digest_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The leaderboards that each book's digest would have shown on every past date, without hindsight."""
-    return leaderboards.replayed_boards(leaderboards.condense_long_series(_current_lines(spark, data_dir, out_dir)))
+    ordinary, large = leaderboards.split_off_large_books(_current_lines(spark, data_dir, out_dir))
+    spread = leaderboards.replayed_boards(leaderboards.condense_long_series(large))
+    return leaderboards.replayed_boards(ordinary, whole_books=True).union(spread)
 
 
 def sector_streaks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

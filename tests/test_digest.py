@@ -10,7 +10,7 @@ import pytest
 from sectorflow.operators import groups, leaderboards
 from sectorflow.plans import digest
 from sectorflow.sources.scratch import materialize
-from tests.builders import BANKS, MINING, MONDAY, log_line, weekdays, write_tables
+from tests.builders import BANKS, MINING, MONDAY, OFFICIAL, log_line, weekdays, write_tables
 from tests.compare import assert_same_rows, plan_of, rows_of, settings, sql_rows
 from tests.messy import MessyMarket
 
@@ -89,6 +89,37 @@ def test_condensing_heavily_repeated_keys_changes_no_board(spark):
         assert_same_rows(boards(condensed), boards(lines))
 
 
+def test_a_replay_of_ordinary_books_takes_one_shuffle(spark, data_dir):
+    random = Random(5)
+    keys = [(day, sector, book) for day in weekdays(8) for sector in OFFICIAL[:7] for book in range(20)]
+    log = [log_line(*key, return_pct=random.randint(0, 9), ratio_5_20=random.randint(0, 9)) for key in keys]
+    tables = write_tables(data_dir, sector_log=log[200:], momentum_log=log)
+    boards = digest.digest_replay(spark, tables)
+    assert plan_of(boards).count("Exchange") == 1
+    assert_same_rows(boards, sql_rows(tables, "digest_replay"))
+
+
+def test_a_replay_spreads_a_large_book_and_cuts_its_boards_before_the_shuffle(spark, data_dir):
+    tables = MessyMarket(seed=3).tables()
+    tables["sector_log"].append(log_line(MONDAY, book_id=99, return_pct=1))
+    folder = write_tables(data_dir, **tables)
+    boards = digest.digest_replay(spark, folder)
+    assert re.search(r"Exchange hashpartitioning\(.*side.*\n.*WindowGroupLimit .*, Partial", plan_of(boards))
+    assert_same_rows(boards, sql_rows(folder, "digest_replay"))
+
+
+@pytest.mark.parametrize("most_lines", [0, leaderboards.CALENDAR_DAYS])
+def test_a_replay_keeps_null_books_missing_values_and_repeated_ids(spark, data_dir, monkeypatch, few_rows, most_lines):
+    monkeypatch.setattr(leaderboards, "CALENDAR_DAYS", most_lines)
+    first, second = weekdays(2)
+    twice = [log_line(first, line_id=9, return_pct=1)] * 2
+    log = [*twice, log_line(first, book_id=None), log_line(first, None), log_line(first, ""), log_line(None)]
+    tables = write_tables(data_dir, sector_log=log, momentum_log=[log_line(second, ratio_5_20=1)])
+    boards = rows_of(digest.digest_replay(spark, tables), "book_id", "trade_date", "place", "metric_value", "streak")
+    assert_same_rows(boards, [(1, first, 1, 1.0, 2), (1, first, 2, 1.0, 2), (None, first, 1, None, 0)] * 2)
+    assert digest.digest_replay(spark, write_tables(data_dir)).isEmpty()
+
+
 @pytest.mark.parametrize("operator", [leaderboards.streaks, leaderboards.latest_boards, leaderboards.decisive_lines])
 def test_lines_are_not_broadcast_however_small_their_files_are(spark, operator):
     keys = ["id AS line_id", "id div 12 AS book_id", "'s' AS sector", "date_from_unix_date(int(id % 12)) AS trade_date"]
