Shuffle quotes only once in stock_classification_history

Symptom: stock_classification_history shuffled 285 MB for 0.08 GB of quotes.
Evidence: Name, market and sector of every quote were shuffled by date and stock to find the stock days (163 MB), which merged under 1% of the rows, and again by stock to find the runs (123 MB).
Fix: Partition by stock once for both steps, with each stock's rows side by side so that their repeated texts compress. A count of the ids first finds any stock too large for a task, which is still merged to a row per day before it is gathered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 444 -> 358 s, shuffle 2.84 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.37 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 1757 -> 1148 s, shuffle 17.70 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.18 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 393 -> 363 s, shuffle 2.37 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.64 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -14,6 +14,7 @@ from sectorflow.functions.dates import any_date, compact_date, file_date
 from sectorflow.functions.expressions import literal, named, with_required
 from sectorflow.functions.market import cap_band
 from sectorflow.functions.numbers import grouped_number, market_cap, number
+from sectorflow.operators.groups import GroupFacts, shuffle_partitions
 from sectorflow.operators.sector_names import resolve_aliases
 from sectorflow.vocabulary import INDICES, PSEUDO_SECTOR, STOCKS
 
@@ -86,17 +87,34 @@ def unusable_lines(lines: DataFrame) -> DataFrame:
     return with_required(with_dates, "reason", F.expr(reason)).drop("trade_date")
 
 
-def stock_days(rows: DataFrame, *columns: str) -> DataFrame:
+def stock_days(rows: DataFrame, *columns: str, by_stock: bool = False) -> DataFrame:
     """``trade_date``, ``stock_id`` and the given columns of every stock day.
 
     Repeats are merged before the shuffle. Afterwards a stock has at most one row per calendar day, which is what
-    makes windows over a stock safe however many lines carry its id.
+    makes windows over a stock safe however many lines carry its id. Rows that are already dealt ``by_stock`` are
+    grouped in the order of those windows, so that one sort serves both.
     """
-    days = rows.where("is_current AND stock_id IS NOT NULL").groupBy("trade_date", "stock_id")
+    keys = ["stock_id", "trade_date"] if by_stock else ["trade_date", "stock_id"]
+    days = rows.where("is_current AND stock_id IS NOT NULL").groupBy(*keys)
     # Numbers are merged in a hash table, while a text or a struct among the values makes Spark sort all rows.
     return days.agg(*named(**{column: f"max_by({column}, line_id)" for column in columns}))
 
 
+def dealt_by_stock(rows: DataFrame, columns: Sequence[str], crowded: GroupFacts | None) -> DataFrame:
+    """Stock rows in partitions of whole stocks, so that ``stock_days`` and windows over a stock share one shuffle.
+
+    The ``crowded`` stocks have too many rows for one task. They are first merged to a row per day.
+    """
+    rows = rows.select("trade_date", "stock_id", "line_id", *columns, "is_current")
+    if crowded:
+        merged = stock_days(crowded.filter(rows), "line_id", *columns).withColumn("is_current", F.lit(True))
+        rows = crowded.filter(rows, "left_anti").union(merged)
+    # A stock's rows mostly have the same texts. Side by side, they compress to a fraction in the shuffle.
+    ordered = rows.sortWithinPartitions("stock_id", "trade_date")
+    # Without a count, Spark would merge partitions by that small size and give each task many more rows to sort.
+    return ordered.repartition(shuffle_partitions(rows), "stock_id")
+
+
 def index_returns(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ``index_return`` per date and index, under the name ``sector``; aliases do not apply to indices.
 

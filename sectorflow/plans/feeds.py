@@ -8,8 +8,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorflow.functions.dates import CALENDAR_DAYS
 from sectorflow.functions.expressions import one_of
 from sectorflow.operators import quotes
+from sectorflow.operators.groups import large_groups
 from sectorflow.operators.momentum import HORIZON, momentum_of_stocks, summarize_momentum
 from sectorflow.operators.sector_names import official_sectors
 from sectorflow.operators.sector_summary import band_rows, summarize_sectors
@@ -76,8 +78,12 @@ class Feeds:
     def subtotals(self, *by: str) -> DataFrame:
         return quotes.subtotals(self.stock_lines, self.sector_names, [*self.scope, *by])
 
-    def stock_days(self, *columns: str) -> DataFrame:
-        return quotes.stock_days(self.rows, *columns)
+    def stock_days(self, *columns: str, by_stock: bool = False) -> DataFrame:
+        """The stock days. Partitioned ``by_stock``, they need no further shuffle for windows over a stock."""
+        rows = self.rows
+        if by_stock:
+            rows = quotes.dealt_by_stock(rows, columns, large_groups(self.stock_lines, ["stock_id"], CALENDAR_DAYS))
+        return quotes.stock_days(rows, *columns, by_stock=by_stock)
 
     def index_returns(self) -> DataFrame:
         return quotes.index_returns(self.index_lines, self.scope)

@@ -61,7 +61,7 @@ def cap_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_classification_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each stock's name, market and sector with their validity dates, stored in ``<out_dir>/stock_history``."""
     attributes = ["stock_name", "market", "sector"]
-    history = stock_history.versions(Feeds.read(spark, data_dir).stock_days(*attributes), attributes)
+    history = stock_history.versions(Feeds.read(spark, data_dir).stock_days(*attributes, by_stock=True), attributes)
     return publish(history, f"{output_folder(spark, out_dir)}/stock_history")
 
 
