Keep the fullest task of digest_replay small

Symptom: On 33 million log lines, the largest task of digest_replay rose from 168 to 235 MB.
Evidence: Books fill partitions less evenly than series: the event log shows 272,651 lines in the fullest instead of 219,457.
Fix: Deal whole books over twice the shuffle partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 437 -> 419 s, shuffle 1.58 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 772 -> 201 MB; at 6 GB of input CPU 1590 -> 1216 s, shuffle 9.77 -> 2.04 GB, spill 7.27 -> 0.99 GB, read 1.50 -> 1.49 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 1845 -> 1174 MB; with hot keys, at 1 GB of input CPU 423 -> 518 s, shuffle 1.42 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.32 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -21,6 +21,7 @@ from sectorflow.operators.groups import (
     large_groups,
     number_lines,
     on_both_sides,
+    shuffle_partitions,
     top_and_bottom,
 )
 from sectorflow.operators.logs import KEY
@@ -199,7 +200,8 @@ def replayed_boards(lines: DataFrame, size: int = BOARD_SIZE, whole_books: bool
     A book is spread over the tasks by series, by board and by date in turn. If a task can take ``whole_books``, one
     shuffle serves all three steps.
     """
-    dealt = lines.repartition("book_id") if whole_books else lines.repartition(*_SERIES)
+    # Books fill partitions less evenly than series, so they get twice as many to keep the fullest one small.
+    dealt = lines.repartition(2 * shuffle_partitions(lines), "book_id") if whole_books else lines.repartition(*_SERIES)
     series = on_both_sides(dealt, "metric_value")
     boards = _as_boards(_entries(_with_running_streak(series, size), size))
     has_totals = F.expr(f"bool_or({_IS_RETURN}) OVER (PARTITION BY book_id, trade_date)")
